@@ -20,6 +20,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _columns(table: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}" for field in table.schema]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is None, value) for value in row if not isinstance(value, float)])
@@ -34,8 +38,8 @@ def _same(found, expected) -> bool:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """Same columns, same types and the same rows in any order. Returns the number of rows."""
     found, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
-    assert list(zip(found.schema.names, found.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert _columns(found) == _columns(expected), f"found {_columns(found)}, expected {_columns(expected)}"
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert all(map(_same, found_row, expected_row)), f"found {found_row}, expected {expected_row}"
-    assert found.num_rows == expected.num_rows
+    assert found.num_rows == expected.num_rows, f"found {found.num_rows} rows, expected {expected.num_rows}"
     return found.num_rows

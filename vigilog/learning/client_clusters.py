@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.http import is_error
@@ -28,13 +28,14 @@ def client_behavior_clusters(web: DataFrame, clusters: int = 6, seed: int = 1) -
         **{f"mean_{index}": F.avg(measure) for index, measure in enumerate(measures)},
         **{f"spread_{index}": F.stddev_pop(measure) for index, measure in enumerate(measures)},
     )
-    if not clients.row_count:
+    varying = [
+        (measure - clients.totals[f"mean_{index}"]) / spread
+        for index, measure in enumerate(measures)
+        if (spread := clients.totals[f"spread_{index}"] or 0) > 1e-12
+    ]
+    if not varying:
         return clients.rows.withColumn("cluster_no", F.lit(0))
 
-    def standardized(index: int) -> Column:
-        mean, spread = clients.totals[f"mean_{index}"], clients.totals[f"spread_{index}"]
-        return (measures[index] - mean) / spread if spread > 1e-12 else F.lit(0.0)
-
-    points = clients.rows.withColumn("features", array_to_vector(F.array(*map(standardized, range(len(measures))))))
+    points = clients.rows.withColumn("features", array_to_vector(F.array(*varying)))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")

@@ -106,8 +106,8 @@ FROM ({STORED_EVENTS_SQL}) GROUP BY ALL
 """
 
 
-def _after_staged_batch(spark: SparkSession, data_dir: str, kind: LogKind, summary_type: type) -> DataFrame:
-    summary, batch = summary_type(spark, new_folder(spark, "summary").path), BatchId(STAGED_TABLES[kind])
+def _after_staged_batch(spark: SparkSession, data_dir: str, kind: LogKind) -> DataFrame:
+    summary, batch = summaries.SUMMARIES[kind](spark, new_folder(spark, "summary").path), BatchId(STAGED_TABLES[kind])
     summary.apply(read_table(spark, data_dir, kind.table), BatchId(kind.table))
     summary.apply(typed_events(check_records(read_table(spark, data_dir, STAGED_TABLES[kind]), kind), kind), batch)
     return summary.changes(batch)
@@ -115,7 +115,7 @@ def _after_staged_batch(spark: SparkSession, data_dir: str, kind: LogKind, summa
 
 def refresh_traffic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly traffic table after the staged requests have been upserted into it."""
-    return _after_staged_batch(spark, data_dir, ACCESS, summaries.TrafficTimeline)
+    return _after_staged_batch(spark, data_dir, ACCESS)
 
 
 _STAGED_TIME_SQL = r"""
@@ -144,7 +144,7 @@ FROM (SELECT * FROM web_logs UNION ALL BY NAME {VALID_STAGED_REQUESTS_SQL}) GROU
 
 def merge_auth_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per address after the staged SSH events have been merged in, with those newly flagged."""
-    return _after_staged_batch(spark, data_dir, AUTH, summaries.AuthActivity)
+    return _after_staged_batch(spark, data_dir, AUTH)
 
 
 VALID_STAGED_SSH_EVENTS_SQL = f"""

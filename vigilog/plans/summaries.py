@@ -10,7 +10,7 @@ from vigilog.functions.times import HOUR, day_of, slot_start
 from vigilog.operators.frames import stack, sum_if
 from vigilog.operators.ssh.activity import auth_totals
 from vigilog.operators.web.traffic import client_hours
-from vigilog.schemas import BIGINT, BOOLEAN, CLOCK_TIME, FAILED_LOGIN, FAILURE_THRESHOLD, STRING
+from vigilog.schemas import ACCESS, AUTH, BIGINT, BOOLEAN, CLOCK_TIME, FAILED_LOGIN, FAILURE_THRESHOLD, STRING
 from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable
 from vigilog.sources.scratch import store
 
@@ -98,3 +98,7 @@ class AuthActivity:
         crossed = (F.col("count_before") <= self.threshold) & (F.col("event_count") > self.threshold)
         flagged = crossed & (F.col("auth_result") == FAILED_LOGIN) & (F.col("changed_by") == str(batch))
         return self.totals.read().withColumn("newly_flagged", flagged).drop("count_before", "changed_by")
+
+
+# The summary that is kept of each kind of log.
+SUMMARIES = {ACCESS: TrafficTimeline, AUTH: AuthActivity}

@@ -45,6 +45,17 @@ def _retire_archived(live: LogTable, archive: LogTable) -> None:
         live.retire_days(taken["folders"], taken["before"])
 
 
+def recluster(workspace: Workspace) -> list[LogTable]:
+    """Replace both tables by their clustered copies, which also merges the small files of many loads."""
+
+    def rewrite(kind: LogKind) -> LogTable:
+        live = workspace.table(kind)
+        _retire_archived(live, workspace.archive(kind))
+        return cluster_logs(live.read(), kind, workspace.tables_folder)
+
+    return side_by_side(workspace.spark, rewrite, LOG_KINDS)
+
+
 def _archive_days(live: LogTable, archive: LogTable, before: date) -> int:
     """Rows and the note of their origin enter the archive together, so a stop at any point can be resumed."""
     _retire_archived(live, archive)

@@ -32,6 +32,9 @@ class Workspace:
     def dashboard_csv(self, dataset: str) -> str:
         return f"{self.root}/dashboards/{dataset}.csv"
 
+    def summary_folder(self, kind: LogKind) -> str:
+        return f"{self.root}/summaries/{kind.table}"
+
     def rejected_lines(self, kind: LogKind) -> BatchTable:
         """Raw lines that match their format but have an invalid time or size."""
         fields = dict(log_file=STRING, line=STRING, reject_reason=STRING)

@@ -56,6 +56,7 @@ AUTH = LogKind(
     category="action",
 )
 LOG_KINDS = (ACCESS, AUTH)
+KINDS_BY_TABLE = {kind.table: kind for kind in LOG_KINDS}
 
 DIRECTORY_FIELDS = ("username", "approved_ip", "employee_name", "department")
 

@@ -15,9 +15,11 @@ log = logging.getLogger(__name__)
 
 _DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
-# Null is written as nothing and the empty string as "". Spark reads both as null unless it is told that
-# null has some other spelling, for which two Unicode noncharacters serve.
-_READ_OPTIONS = dict(_DIALECT, nullValue="\ufdd0\ufdd1", enforceSchema=False, columnPruning=False)
+# Null is written as nothing and the empty string as "". Spark reads both as null unless null has some other
+# spelling, and takes NUL for an escape unless given another. Unicode noncharacters fill both roles.
+_READ_OPTIONS = dict(
+    _DIALECT, nullValue="\ufdd0\ufdd0", charToEscapeQuoteEscaping="\ufdd1", enforceSchema=False, columnPruning=False
+)
 _WRITE_OPTIONS = dict(_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilog.schemas import LOG_KINDS, TABLE_SCHEMAS
+from vigilog.schemas import KINDS_BY_TABLE, TABLE_SCHEMAS
 from vigilog.sources import files
 from vigilog.sources.csv_files import read_records
 from vigilog.sources.directory_files import read_directory
@@ -21,9 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.schema(schema).parquet(files.literal(f"{path}.parquet"))
 
-    stored_kinds = {kind.table: kind for kind in LOG_KINDS}
-    if name in stored_kinds:
-        return LogTable(spark, data_dir, stored_kinds[name]).events()
+    if name in KINDS_BY_TABLE:
+        return LogTable(spark, data_dir, KINDS_BY_TABLE[name]).events()
 
     if "line_id" in schema.names:
         lines = scan_log_files(spark, files.literal(path))

@@ -41,7 +41,7 @@ class LogTable(BatchTable):
         return self.read().select("id", *self.kind.fields)
 
     def last_id(self) -> int | None:
-        """The largest id ever stored, so that ids are not given out again after old days have expired."""
+        """The largest id ever stored, so that no id is given out again after rows have expired or been replaced."""
         return self.manifest().notes.get("last_id")
 
     def insert(
@@ -62,7 +62,7 @@ class LogTable(BatchTable):
         name = self._stage_clustered(events) if clustered else self.stage(events)
         written, last_id = self.read_folders([name]).agg(F.count("*"), F.max("id")).first()
         verify_count(f"The new batch of {self.path}", written, events.count())
-        known_ids = [known for known in (last_id, None if overwrite else self.last_id()) if known is not None]
+        known_ids = [known for known in (last_id, self.last_id()) if known is not None]
         self.commit([name], batch, overwrite, last_id=max(known_ids, default=None), **notes)
         log.info("Stored %d rows in %s", written, self.path)
         return written
@@ -113,5 +113,5 @@ def append_logs(rows: DataFrame, table: LogTable, batch: BatchId | None = None,
     """
     if table.has(batch):
         return 0
-    last_id = None if overwrite else table.last_id()
+    last_id = table.last_id()
     return table.insert(assign_ids(rows, 1 if last_id is None else last_id + 1), batch, overwrite)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilog.schemas import TABLE_SCHEMAS
+from vigilog.operators.ingest.parsing import parse_events
+from vigilog.operators.ingest.validation import accepted
+from vigilog.schemas import DEFAULT_YEAR, KINDS_BY_TABLE, TABLE_SCHEMAS
 from vigilog.sources.positions import file_name
 from vigilog.sources.text_logs import as_bytes
 
@@ -13,9 +15,12 @@ def stream_parquet(spark: SparkSession, folder: str, table: str, **options) -> D
     return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options).parquet(folder)
 
 
-def stream_log_files(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
-    """Follow raw log files as one of the tables of lines. Their `line_id` is null."""
-    columns = TABLE_SCHEMAS[table].names
-    scan = spark.readStream.options(**options).text(folder)
-    lines = scan.select(F.lit(None).cast("long"), file_name(), "value").toDF("line_id", "log_file", "line")
-    return (as_bytes(lines) if "line_bytes" in columns else lines).select(*columns)
+def stream_log_files(spark: SparkSession, folder: str, table: str, year: int = DEFAULT_YEAR, **options) -> DataFrame:
+    """Follow raw log files as a table of lines or, parsed on the way, as a table of events. Ids are null."""
+    id_column, *columns = TABLE_SCHEMAS[table].names
+    rows = spark.readStream.options(**options).text(folder).select(file_name(), "value").toDF("log_file", "line")
+    if table in KINDS_BY_TABLE:
+        rows = accepted(parse_events(rows, KINDS_BY_TABLE[table], year))
+    elif "line_bytes" in columns:
+        rows = as_bytes(rows)
+    return rows.select(F.lit(None).cast("long").alias(id_column), *columns)
