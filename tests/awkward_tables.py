@@ -67,7 +67,8 @@ class _Maker(random.Random):
             status = self.choice([200, 200, 299, 300, 399, 400, 401, 401, 401, 404, 500, 99])
             ip, url = self.rarely(ODD_TEXTS, self.address(), 0.03), self.rarely(URLS, "/signin", 0.7)
             url += self.rarely(ODD_TEXTS, "")
-            rows.append((ip, time, self.choice(["GET", "POST", "POST", "post"]), url, status, self.choice([0, 7, 2**40])))
+            method = self.choice(["GET", "POST", "POST", "post"])
+            rows.append((ip, time, method, url, status, self.choice([0, 7, 2**40])))
         for ip in ADDRESSES[:6]:
             step, paths = self.choice([9, 60]), self.randint(8, 12)
             rows += [(ip, at(7200 + n * step + self.randint(0, 2)), "GET", "/poll", 200, 1) for n in range(paths + 3)]
@@ -84,16 +85,19 @@ class _Maker(random.Random):
         for number in range(40):
             words = self.sample(range(number // 4 * 9, number // 4 * 9 + 15), self.choice([2, 9, 10, 12, 15, 15]))
             rows += [(at(9000 + word), f"172.16.0.{number}", FAILED_LOGIN, f"word{word}", None) for word in words]
-            rows += [(at(self.randint(0, 20000)), f"172.16.0.{number + n}", SUCCESSFUL_LOGIN, f"u{number}", "") for n in (0, 1)]
+            for ip in (f"172.16.0.{number}", f"172.16.0.{number + 1}"):
+                rows.append((at(self.randint(0, 20000)), ip, SUCCESSFUL_LOGIN, f"u{number}", ""))
         return rows + self.sample(rows, 40)
 
     def spoiled(self, line: str) -> str:
         cut = line[: self.randrange(len(line))]
-        return self.rarely(["", " \t", f"\xa0{line}\u3000\r", cut, cut + line, line.replace(" from", "\xa0 from")], line)
+        padded, oddly_spaced = f"\xa0{line}\u3000\r", line.replace(" from", "\xa0 from")
+        return self.rarely(["", " \t", padded, cut, cut + line, oddly_spaced], line)
 
     def access_line(self, time: datetime) -> str:
         written = self.rarely(ACCESS_TIMES, f"{time:%d/%b/%Y:%H:%M:%S} +0100", 0.2)
-        asked = self.rarely(["-", "GET /", "GET /a b HTTP/1.1", "GET /\u2028 HTTP"], f"GET {self.choice(URLS)} HTTP/1.1")
+        odd_requests = ["-", "GET /", "GET /a b HTTP/1.1", "GET /\N{LINE SEPARATOR} HTTP"]
+        asked = self.rarely(odd_requests, f"GET {self.choice(URLS)} HTTP/1.1")
         tails = ["200 -", "20 5", "2000 5", "200 12kB", "007 007", f"200 {2**63}", f"200 {2**63 - 1}", '404 1 "\u2028"']
         return self.spoiled(f'{self.address()} - - [{written}] "{asked}" {self.rarely(tails, "200 5", 0.3)}')
 

@@ -44,15 +44,17 @@ def test_from_raw_logs_to_answers(vigilog, data, tmp_path):
 
 
 def test_a_named_batch_is_stored_once(vigilog, tmp_path):
-    csv = write_log(tmp_path / "batch.csv", ["ip,timestamp,method,url,status,bytes", "a,2026-03-03 10:00:00,GET,/only,200,1"])
+    records = ["ip,timestamp,method,url,status,bytes", "a,2026-03-03 10:00:00,GET,/only,200,1"]
+    csv = write_log(tmp_path / "batch.csv", records)
     for _ in range(2):
         vigilog("store", tmp_path, "web_logs", csv, "monday")
     assert vigilog("find", tmp_path, "web_logs").count("/only") == 1
 
 
 def test_streams_follow_raw_log_folders(vigilog, data, tmp_path):
-    assert "/../x" in vigilog("stream", "probe_then_login", tmp_path / "pairs", data / "access_lines", data / "auth_lines")
-    printed = vigilog("stream", "login_audit", tmp_path / "audit", data / "auth_lines", "--directory", tmp_path / "none.csv")
+    access, auth = data / "access_lines", data / "auth_lines"
+    assert "/../x" in vigilog("stream", "probe_then_login", tmp_path / "pairs", access, auth)
+    printed = vigilog("stream", "login_audit", tmp_path / "audit", auth, "--directory", tmp_path / "none.csv")
     assert "UNKNOWN_USER" in printed and "auth.log" in printed
 
 

@@ -80,7 +80,8 @@ def test_any_depth_of_encoding_is_removed_and_nothing_else(spark):
 
 
 def test_hours_count_errors_from_400_and_are_not_filled_in(spark):
-    rows = [request(second=2 * HOUR - 1, status=399), *[request(second=2 * HOUR, status=400)] * 2, request(second=4 * HOUR)]
+    rows = [request(second=2 * HOUR - 1, status=399), request(second=4 * HOUR)]
+    rows += [request(second=2 * HOUR, status=400)] * 2
     assert values(traffic.traffic_timeline(table(spark, "web_logs", rows))) == [
         ("2026-03-08 01:00:00", 1, 1, 0),
         ("2026-03-08 02:00:00", 2, 1, 2),
@@ -90,7 +91,7 @@ def test_hours_count_errors_from_400_and_are_not_filled_in(spark):
 
 def test_the_earlier_hour_wins_a_tie_for_busiest(spark):
     web = table(spark, "web_logs", [request(second=hour * HOUR) for hour in (6, 6, 5, 4, 3, 2, 1)])
-    assert [label[11:13] for label in values(traffic.busiest_hours(web), "hour_bucket")] == ["06", "01", "02", "03", "04"]
+    assert values(traffic.busiest_hours(web), "hour_bucket") == [str(at(hour * HOUR)) for hour in (6, 1, 2, 3, 4)]
 
 
 def test_a_spike_must_be_strictly_above_three_deviations(spark):
@@ -121,4 +122,5 @@ def test_a_variation_of_exactly_a_tenth_is_not_a_beacon(spark):
 
 def test_a_silence_is_longer_than_fifteen_minutes_and_may_span_days(spark):
     web = table(spark, "web_logs", [request(second=second) for second in (0, 900, 1801, 3 * DAY)])
-    assert unordered(log_silences(web)) == [(at(900), at(1801), 901), (at(1801), at(3 * DAY), 3 * DAY - 1801)]
+    expected = [("a", at(900), at(1801), 901), ("a", at(1801), at(3 * DAY), 3 * DAY - 1801)]
+    assert unordered(log_silences(web, per="ip")) == expected

@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import connect
 from tests.rows import request, table, values
@@ -13,6 +12,10 @@ from vigilog.operators.sketches.estimates import ClientSketches, heavy_hitters
 from vigilog.operators.sketches.known_addresses import KnownAddresses
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    return connect(data_dir).sql(sql).fetchall()
+
+
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
@@ -24,7 +27,7 @@ def test_unique_clients(spark, data_dir):
     exact = {
         (grain, start): counts
         for grain, period in periods.items()
-        for start, *counts in connect(data_dir).sql(f"SELECT {period}, count(*), count(DISTINCT ip) FROM web_logs GROUP BY 1").fetchall()
+        for start, *counts in fetch(data_dir, f"SELECT {period}, count(*), count(DISTINCT ip) FROM web_logs GROUP BY 1")
     }
     found = values(queries.approx_unique_clients(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted(exact)
@@ -53,17 +56,17 @@ def test_heavy_hitters(spark, data_dir):
             WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY 100 * count(*) >= total"""
         for name, (column, rows) in dimensions.items()
     )
-    assert sorted(values(queries.approx_heavy_hitters(spark, data_dir))) == sorted(connect(data_dir).sql(sql).fetchall())
+    assert sorted(values(queries.approx_heavy_hitters(spark, data_dir))) == sorted(fetch(data_dir, sql))
 
 
 def test_a_value_at_exactly_the_limit_is_found_among_unique_ones(spark):
-    items = spark.range(0, 70_000, numPartitions=7).select(F.when(F.col("id") % 100 == 0, -1).otherwise(F.col("id")).alias("x"))
+    items = spark.range(0, 70_000, numPartitions=7).selectExpr("if(id % 100 = 0, -1, id) AS x")
     assert values(heavy_hitters(items, "x")) == [(-1, 700, 70_000)]
 
 
 def test_response_size_percentiles(spark, data_dir):
     sql = "SELECT timestamp::DATE, status // 100, list(bytes ORDER BY bytes) FROM web_logs GROUP BY ALL"
-    exact = {(day, status_class): sizes for day, status_class, sizes in connect(data_dir).sql(sql).fetchall()}
+    exact = {(day, status_class): sizes for day, status_class, sizes in fetch(data_dir, sql)}
     found = values(queries.approx_response_size_percentiles(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted(exact)
     for day, status_class, requests, *estimates, largest in found:
@@ -78,7 +81,7 @@ def test_response_size_percentiles(spark, data_dir):
 def test_seen_before(spark, data_dir):
     sql = f"""SELECT ip, count(*), min(timestamp), ip IN (SELECT ip FROM web_logs UNION SELECT source_ip FROM auth_logs)
               FROM ({KEPT_REQUESTS_SQL}) GROUP BY ip"""
-    exact, found = sorted(connect(data_dir).sql(sql).fetchall()), sorted(values(queries.approx_seen_before(spark, data_dir)))
+    exact, found = sorted(fetch(data_dir, sql)), sorted(values(queries.approx_seen_before(spark, data_dir)))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert all(row[3] for row, truth in zip(found, exact) if truth[3])
     newcomers = [row[3] for row, truth in zip(found, exact) if not truth[3]]
@@ -87,7 +90,8 @@ def test_seen_before(spark, data_dir):
 
 def test_the_stored_summary_alone_answers_with_few_false_positives(spark, tmp_path):
     clients = spark.range(100_000).selectExpr("id", "string(id) AS ip", "string(id) AS source_ip", "id AS timestamp")
-    KnownAddresses(spark, str(tmp_path)).rebuild(clients.where("id < 30000"), clients.where("id BETWEEN 20000 AND 49999"))
+    web, auth = clients.where("id < 30000"), clients.where("id BETWEEN 20000 AND 49999")
+    KnownAddresses(spark, str(tmp_path)).rebuild(web, auth)
     screened = KnownAddresses(spark, str(tmp_path)).screen(clients).where("seen_before")
     assert screened.where("first_seen < 50000").count() == 50_000
     assert screened.where("first_seen >= 50000").count() < 500

@@ -56,7 +56,8 @@ def test_a_damaged_file_loses_bytes_but_no_line(spark, tmp_path):
 
 
 def test_ids_follow_file_order_without_gaps(spark, tmp_path, tiny_splits):
-    for name, numbers in {"part-00002-x": range(100), "part-20000-x": range(100, 105), "part-100000-x": range(105, 400)}.items():
+    parts = {"part-00002-x": range(100), "part-20000-x": range(100, 105), "part-100000-x": range(105, 400)}
+    for name, numbers in parts.items():
         write_log(tmp_path / name, map(str, numbers))
     even = scan_log_files(spark, str(tmp_path)).where(F.col("line").cast("int") % 2 == 0)
     assert unordered(assign_ids(even, start=50), "id", "line") == [(50 + n, str(2 * n)) for n in range(200)]

@@ -7,7 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.crashes import Crash, crash_at_commit
-from tests.rows import accepted_password, access_line, failed_password, failures, sshd_line, table, unordered, values, write_log
+from tests.rows import (
+    accepted_password,
+    access_line,
+    failed_password,
+    failures,
+    sshd_line,
+    table,
+    unordered,
+    values,
+    write_log,
+)
 from vigilog.operators.ssh.activity import auth_totals
 from vigilog.operators.web.traffic import traffic_timeline
 from vigilog.plans import ingest, reports, scheduled_load, stages, summaries
@@ -41,7 +51,8 @@ def test_parsing_reports_previews_and_quarantines(workspace, logs):
     assert (result.rows, result.quarantined) == (4, 1)
     assert [event.url for event in result.preview] == ['/a,"b\\', "/../x", "/"]
     assert values(workspace.rejected_lines(ACCESS).read()) == [("access.log", BAD_TIME, "invalid timestamp")]
-    assert values(ingest.read_clean_csv(workspace.spark, workspace.cleaned_csv(ACCESS), ACCESS))[:3] == list(result.preview)
+    cleaned = ingest.read_clean_csv(workspace.spark, workspace.cleaned_csv(ACCESS), ACCESS)
+    assert values(cleaned)[:3] == result.preview
 
 
 def test_a_second_load_repeats_the_rows_under_new_ids(workspace, tmp_path):
@@ -60,7 +71,7 @@ def test_a_second_load_repeats_the_rows_under_new_ids(workspace, tmp_path):
         (3, "Unknown", None),
         (4, "null", " m "),
     ]
-    assert unordered(workspace.rejected_records(AUTH).read().distinct(), "timestamp", "reject_reason") == [
+    assert unordered(workspace.rejected_records(AUTH).read().distinct(), "record.timestamp", "reject_reason") == [
         ("2026-02-30 02:30:00", "invalid timestamp"),
         ("2026-03-08 02:30:00", "missing source_ip"),
     ]
@@ -81,7 +92,7 @@ def test_a_failed_stage_stops_the_chain_and_a_new_run_starts_there(workspace, lo
     assert failure.value.stage == "store"
     assert not workspace.detection_report().exists()
 
-    made = [row for stage in ("store", "hunt", "export") for row in values(stages.logs_to_reports(workspace, stages=[stage]))]
+    made = [row for stage in stages.STAGES[1:] for row in values(stages.logs_to_reports(workspace, stages=[stage]))]
     assert dict(made) == MANIFEST
 
 
@@ -124,7 +135,8 @@ def test_scheduled_loads_store_each_file_once(workspace, tmp_path, stopped_in):
     [(ACCESS, traffic_timeline, "hours"), (ACCESS, traffic_timeline, "clients"), (AUTH, auth_totals, "summary")],
 )
 def test_a_summary_takes_each_batch_once(spark, awkward_dir, tmp_path, kind, recount, stopped_in):
-    events, summary = read_table(spark, awkward_dir, kind.table), summaries.SUMMARIES[kind](spark, f"{tmp_path}/summary")
+    events = read_table(spark, awkward_dir, kind.table)
+    summary = summaries.SUMMARIES[kind](spark, f"{tmp_path}/summary")
     first, second = events.where(F.col("id") % 2 == 0), events.where(F.col("id") % 2 != 0)
     summary.apply(first, BatchId("first"))
     with crash_at_commit(stopped_in), pytest.raises(Crash):

@@ -55,7 +55,10 @@ def test_a_saved_request_model_scores_alike_whatever_the_holdout_said(spark, sam
     ("labels", "expected"),
     [
         ("(1, NULL, true), (9, true, false)", [("unlabeled", None), ("unlabeled", None)]),
-        ("(1, true, NULL), (1, false, false), (2, false, true), (2, false, false)", [("train", True), ("holdout", False)]),
+        (
+            "(1, true, NULL), (1, false, NULL), (2, false, true), (2, false, NULL)",
+            [("train", True), ("holdout", False)],
+        ),
     ],
 )
 def test_verdicts_are_settled_and_scores_exist_without_both_classes(spark, tmp_path, labels, expected):
@@ -100,13 +103,18 @@ def test_the_forecast_beats_the_mean_without_seeing_the_last_week(spark, large_s
 
 @pytest.mark.parametrize(("days", "rows"), [([], 0), ([0, 6], 0), ([0, 7], 168), ([0, 30], 168)])
 def test_the_forecast_needs_a_day_to_learn_from(spark, days, rows):
-    expected = values(forecast.traffic_forecast(table(spark, "web_logs", [request(second=day * DAY) for day in days])), "expected_requests")
+    web = table(spark, "web_logs", [request(second=day * DAY) for day in days])
+    expected = values(forecast.traffic_forecast(web), "expected_requests")
     assert len(expected) == rows and all(0 <= value < 2 for value in expected)
 
 
 def test_odd_logins_score_highest_each_for_its_reason(spark):
     people = [(f"user{n}", f"desk{n}", "Someone", "Ops") for n in range(5)]
-    odd = [success("desk0", 3 * HOUR, "user0"), success("abroad", 9 * HOUR, "user1"), success("desk2", 10 * HOUR, "user2")]
+    odd = [
+        success("desk0", 3 * HOUR, "user0"),
+        success("abroad", 9 * HOUR, "user1"),
+        success("desk2", 10 * HOUR, "user2"),
+    ]
     newcomer = success("desk4", 9 * HOUR, "user4")
     usual = [success(f"desk{n}", day * DAY + 9 * HOUR, f"user{n}") for n in range(4) for day in range(20)]
     auth = table(spark, "auth_logs", [*odd, newcomer, *usual, *failures("desk2", range(10 * HOUR - 9, 10 * HOUR))])
@@ -122,6 +130,7 @@ def test_templates_keep_fixed_words_and_hide_the_rest(spark):
     messages = [f"Accepted publickey for {name} from 10.0.0.{n} port {n} ssh2" for n, name in enumerate(names)]
     messages += [f"Connection closed by {name} 2001:db8::{n}" for n, name in enumerate(names[:40])]
     messages += [f"Connection reset by peer 10.0.0.{n}" for n in range(30)]
+    messages += [f"{name} ran a command" for name in names[:20]]
     parsed = sshd_line("Failed password for kim from 10.0.0.1 port 1 ssh2")
     auth_lines = lines(spark, *map(sshd_line, messages), parsed, "")
     system_lines = lines(spark, sshd_line(messages[0], "2026-03-03T10:00:00Z gw sshd[1]:"), parsed, "-- MARK --", " ")
@@ -130,6 +139,7 @@ def test_templates_keep_fixed_words_and_hide_the_rest(spark):
         ("sshd", "Accepted publickey for <*> from <ip> port <num> ssh2", 60, 1),
         ("sshd", "Connection closed by <*> <ip>", 40, 0),
         ("sshd", "Connection reset by peer <ip>", 30, 0),
+        ("sshd", "<*> ran a command", 20, 0),
         (None, "-- MARK --", 0, 1),
     ]
 

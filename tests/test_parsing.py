@@ -105,8 +105,8 @@ def test_the_year_decides_whether_a_leap_day_exists(spark, year, expected):
 
 
 def test_very_long_lines_are_parsed_whole(spark):
-    padding = "x  " * 100_000
-    assert values(parsing.parse_events(lines(spark, sshd_line(padding + FAILED)), AUTH), "message") == [padding + FAILED]
+    message = "x  " * 100_000 + FAILED
+    assert values(parsing.parse_events(lines(spark, sshd_line(message)), AUTH), "message") == [message]
     assert values(parsing.parse_events(lines(spark, access_line(url="/" * 300_000)), ACCESS), "url") == ["/" * 300_000]
 
 

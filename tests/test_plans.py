@@ -39,4 +39,5 @@ def test_top_rows_are_cut_before_they_are_shuffled(plan_of):
 
 def test_the_library_keeps_rows_in_spark():
     ways_out = re.compile(r"localCheckpoint|crossJoin|toPandas|toLocalIterator|\.rdd\b|\budf\b|InPandas|InArrow")
-    assert [path.name for path in Path(vigilog.__file__).parent.rglob("*.py") if ways_out.search(path.read_text())] == []
+    modules = Path(vigilog.__file__).parent.rglob("*.py")
+    assert [module.name for module in modules if ways_out.search(module.read_text())] == []

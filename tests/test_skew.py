@@ -50,7 +50,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(skewed, lookup, monkeypatch
 
 def test_a_tiled_join_gives_every_pair_once_and_spreads_them(spark, as_on_a_cluster):
     key = F.when(F.col("id") < 80, 0).otherwise(F.col("id") % 7).alias("key")
-    left, right = spark.range(100).select(key, F.col("id").alias("a")), spark.range(90).select(key, F.col("id").alias("b"))
+    left = spark.range(100).select(key, F.col("id").alias("a"))
+    right = spark.range(90).select(key, F.col("id").alias("b"))
     tiled = joins.tiled_join(left, right, ["key"], tile_rows=8)
     assert unordered(tiled, "key", "a", "b") == unordered(left.join(right, "key"))
     assert largest_share(tiled) < 1 / 3

@@ -70,7 +70,8 @@ def test_ingest(spark, awkward_dir, tmp_path, job_type, stopped_in):
     stored = runner.feed_with_crash(awkward_dir, stopped_in)
     parsed = parse_events(read_table(spark, awkward_dir, *job_type.inputs), job_type.kind)
     assert unordered(stored) == unordered(accepted(parsed), *stored.columns)
-    assert unordered(runner.job().quarantine.read(), "line_id", "line") == unordered(rejected(parsed), "line_id", "line")
+    quarantined = runner.job().quarantine.read()
+    assert unordered(quarantined) == unordered(rejected(parsed), *quarantined.columns)
 
 
 def test_traffic_timeline(spark, awkward_dir, tmp_path):
@@ -124,7 +125,8 @@ def test_probe_then_login(spark, awkward_dir, tmp_path, stopped_in):
     markers = (b"..", b"/etc/", b"/win.ini", b"boot.ini")
     probes = [row for row in rows_of(awkward_dir, "web_logs") if any(m in row["url"].encode().lower() for m in markers)]
     expected = [
-        (probe["id"], login["id"], probe["ip"], probe["timestamp"], probe["url"], login["timestamp"], login["target_user"])
+        (probe["id"], login["id"], probe["ip"], probe["timestamp"], probe["url"])
+        + (login["timestamp"], login["target_user"])
         for login in rows_of(awkward_dir, "auth_logs")
         for probe in probes
         if login["action"] == SUCCESSFUL_LOGIN

@@ -93,7 +93,7 @@ def test_expiry_can_stop_anywhere_and_be_rerun(four_days, stopped_in):
 def test_a_late_row_of_an_expired_day_stays_until_it_is_archived(spark, four_days):
     upkeep.expire_old_logs(four_days, 2)
     live = four_days.table(ACCESS)
-    assert [os.path.basename(folder) for folder in live.unused_folders()] == ["event_date=2026-03-08", "event_date=2026-03-09"]
+    assert list(map(os.path.basename, live.unused_folders())) == ["event_date=2026-03-08", "event_date=2026-03-09"]
     assert live.last_id() == 4
 
     live.insert(table(spark, "web_logs", [request("late")]))

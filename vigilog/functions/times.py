@@ -46,11 +46,11 @@ def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
-def clock_reading(year: Column, month_name: Column, day: Column, clock: list[Column]) -> Column:
-    """Build a time from texts, `clock` being hour, minute and second; null unless that time exists."""
-    year, day, hour, minute, second = (part.try_cast("int") for part in (year, day, *clock))
+def clock_reading(year: Column, month_name: Column, day: Column, clock: Column) -> Column:
+    """Build a time from the texts `yyyy`, `Mon`, `d[d]` and `H[H]:m[m]:s[s]`; null unless that time exists."""
     month = F.find_in_set(F.lower(month_name), F.lit(_MONTHS))
-    return F.when((year > 0) & (second < 60), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    written = F.concat(F.concat_ws("-", year, month, day), F.lit(" "), clock)
+    return F.when(year != "0000", written.try_cast("timestamp_ntz"))
 
 
 def iso_clock_reading(text: Column | str) -> Column:

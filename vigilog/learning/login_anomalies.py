@@ -50,7 +50,11 @@ def _surprises(logins: DataFrame) -> DataFrame:
     """(username, trait, value, bits). A login is left out of its own counts, so it cannot vouch for itself."""
     values = logins.unpivot(["peers", "username"], list(BASE_RATES), "trait", "value")
     habits = rates = materialize(values.groupBy("peers", "username", "trait", "value").count())
-    levels = {"own_all": ["username", "trait"], "peers_same": ["peers", "trait", "value"], "peers_all": ["peers", "trait"]}
+    levels = {
+        "own_all": ["username", "trait"],
+        "peers_same": ["peers", "trait", "value"],
+        "peers_all": ["peers", "trait"],
+    }
     for name, keys in levels.items():
         rates = lookup_join(rates, habits.groupBy(*keys).agg((F.sum("count") - 1).alias(name)), keys)
 

@@ -12,20 +12,20 @@ from vigilog.sources.scratch import materialize
 # Terms are hashed into this many features, which bounds the model whatever the number of distinct URLs.
 FEATURE_COUNT = 2**14
 
-# An escape, a run of dots, a word or number with the sign before it, or any other single character.
-_TERM = r"%[0-9a-f]{2}|\.{2,}|/?[^a-z0-9%]?(?:[a-z]+|[0-9]+)|[^/]"
+# An escape, or a word with the dots and slashes before it. Numbers are mostly ids, and make no term.
+_TERM = r"%[0-9][0-9a-f]|[./\\]{0,3}[a-z]+"
 
 
 def request_terms() -> Column:
-    """The distinct terms of a request: the pieces of its whole URL, its method, and the shape of its path."""
-    url = F.regexp_replace(F.lower("url"), r"(?<![%0-9])[0-9]+", "0")
-    shape = F.regexp_replace(url_path(url), "[a-z]+", "a")
-    traits = F.array(F.concat(F.lit("method "), "method"), F.concat(F.lit("shape "), shape), F.concat_ws(" ", "method", shape))
-    return F.array_union(F.regexp_extract_all(url, F.lit(_TERM), 0), traits)
+    """The terms of a request: the pieces of its whole URL, and its method alone and with its site section."""
+    method = F.concat(F.lit("method "), "method")
+    section = F.concat_ws(" ", method, F.substring_index(url_path(), "/", 2))
+    return F.concat(F.regexp_extract_all(F.lower("url"), F.lit(_TERM), 0), F.array(method, section))
 
 
 def _scores(web: DataFrame, model: PipelineModel) -> DataFrame:
-    return verdicts.with_scores(web.select("id", request_terms().alias("terms")), model, "malicious_score").drop("terms")
+    requests = web.select("id", request_terms().alias("terms"))
+    return verdicts.with_scores(requests, model, "malicious_score").drop("terms")
 
 
 def score_requests(web: DataFrame, model_path: str) -> DataFrame:

@@ -69,7 +69,8 @@ FROM hits WHERE hit.ip <> ''
 
 
 def verdict_sql(approved_ip: str) -> str:
-    return f"CASE WHEN {approved_ip} = ip THEN 'APPROVED' WHEN {approved_ip} <> ip THEN 'IP_MISMATCH' ELSE 'UNKNOWN_USER' END"
+    listed = f"WHEN {approved_ip} = ip THEN 'APPROVED' WHEN {approved_ip} <> ip THEN 'IP_MISMATCH'"
+    return f"CASE {listed} ELSE 'UNKNOWN_USER' END"
 
 
 def audit_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def compromise_spread(auth: DataFrame, threshold: int = FAILURE_THRESHOLD) -> Da
         found.append(frontier)
 
     arrivals = stack([sources.rows.withColumn("source", F.lit(True)), *(step.rows for step in found)])
-    return arrivals.groupBy(*node).agg(F.min("reached_at").alias("reached_at"), (F.count("source") > 0).alias("is_source"))
+    is_source = (F.count("source") > 0).alias("is_source")
+    return arrivals.groupBy(*node).agg(F.min("reached_at").alias("reached_at"), is_source)
 
 
 def _nodes(edges: DataFrame, side: str, is_source: Column) -> DataFrame:

@@ -5,13 +5,14 @@ of them work on streams too. Lines that do not match are dropped, unless `keep_s
 which case their event fields are null.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions import sshd
 from vigilog.functions.text import captured_groups, strip
 from vigilog.functions.times import clock_reading, offset_minutes
 from vigilog.operators.frames import evaluate_once
+from vigilog.operators.ingest.validation import keep_as_evidence
 from vigilog.schemas import (
     ACCESS,
     DEFAULT_YEAR,
@@ -27,22 +28,22 @@ from vigilog.schemas import (
 # The start of a line in the common or combined access log format. A time in another form still matches,
 # leaving its groups empty, so that the line is quarantined rather than skipped.
 _ACCESS_TIME = (
-    r"([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+    r"([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
     r" (Z|[+-](?:[01][0-9]|2[0-3]):?[0-5][0-9])"
 )
 _ACCESS_LINE = rf'(\S++) \S++ \S++ \[(?:{_ACCESS_TIME}|[^\]]++)\] "(\S++) (\S++) [^"]++" ([0-9]{{3}}) ([0-9]+|-)'
-_ACCESS_GROUPS = "ip day month year hour minute second offset method url status bytes".split()
+_ACCESS_GROUPS = "ip day month year clock offset method url status bytes".split()
 
 # A classic syslog line written by the SSH daemon.
 _SSHD_LINE = (
-    r"([\p{L}0-9_]{3})\s++([0-9]++)\s++([0-9]{2}):([0-9]{2}):([0-9]{2})\s++(\S++)\s++sshd\[([0-9]++)\]:\s++(.+)"
+    r"([\p{L}0-9_]{3})\s++([0-9]++)\s++([0-9]{2}:[0-9]{2}:[0-9]{2})\s++(\S++)\s++sshd\[([0-9]++)\]:\s++(.*\S)"
 )
-_SSHD_GROUPS = "month day hour minute second host pid message".split()
+_SSHD_GROUPS = "month day clock host pid message".split()
 
 
 def _match(lines: DataFrame, pattern: str, groups: list[str], keep_skipped: bool) -> tuple[DataFrame, dict]:
-    """Match each stripped line once. Returns the lines with a `_groups` array, and its elements by name."""
-    matched = evaluate_once(lines, _groups=captured_groups(strip("line"), pattern, len(groups)))
+    """Match each line once, past any padding. Returns the lines with a `_groups` array, and its items by name."""
+    matched = evaluate_once(lines, _groups=captured_groups(F.col("line"), rf"\s*+{pattern}", len(groups)))
     is_match = F.col("_groups")[0] != ""
     if keep_skipped:
         matched = matched.withColumn("_groups", F.when(is_match, F.col("_groups")))
@@ -51,17 +52,13 @@ def _match(lines: DataFrame, pattern: str, groups: list[str], keep_skipped: bool
     return matched, {name: F.col("_groups")[index] for index, name in enumerate(groups)}
 
 
-def _clock(group: dict) -> list[Column]:
-    return [group["hour"], group["minute"], group["second"]]
-
-
 def parse_access_log(lines: DataFrame, to_utc: bool = False, keep_skipped: bool = False) -> DataFrame:
     """Add ip, timestamp, offset_minutes, method, url, status and bytes, the last two still as text.
 
     `timestamp` is the host's own clock reading, or that reading moved to UTC with `to_utc`.
     """
     matched, group = _match(lines, _ACCESS_LINE, _ACCESS_GROUPS, keep_skipped)
-    reading = clock_reading(group["year"], group["month"], group["day"], _clock(group))
+    reading = clock_reading(group["year"], group["month"], group["day"], group["clock"])
     offset = offset_minutes(group["offset"])
     fields = {
         "ip": group["ip"],
@@ -83,9 +80,8 @@ def clean_web_logs(parsed: DataFrame) -> DataFrame:
 def parse_sshd_envelope(lines: DataFrame, year: int = DEFAULT_YEAR, keep_skipped: bool = False) -> DataFrame:
     """Add timestamp, host, pid and message to the SSH daemon's lines. An impossible time is null."""
     matched, group = _match(lines, _SSHD_LINE, _SSHD_GROUPS, keep_skipped)
-    day = F.when(F.length(group["day"]) <= 2, group["day"])
     fields = {
-        "timestamp": clock_reading(F.lit(year), group["month"], day, _clock(group)),
+        "timestamp": clock_reading(F.lit(f"{year:04d}"), group["month"], group["day"], group["clock"]),
         **{name: group[name] for name in ("host", "pid", "message")},
     }
     return matched.withColumns(fields).drop("_groups")
@@ -133,11 +129,16 @@ def parse_events(lines: DataFrame, kind: LogKind, year: int = DEFAULT_YEAR, keep
     return clean_auth_logs(classify_auth_events(parse_sshd_envelope(lines, year, keep_skipped), keep_skipped))
 
 
+def check_lines(lines: DataFrame, kind: LogKind, year: int = DEFAULT_YEAR) -> DataFrame:
+    """`parse_events`, trimmed to what a load stores: only a rejected event keeps its `line`."""
+    parsed = parse_events(lines, kind, year).select(*lines.columns, *kind.fields, "reject_reason")
+    return keep_as_evidence(parsed, "line")
+
+
 def with_fate(lines: DataFrame, kind: LogKind, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every line with its event fields and its `fate` in the ingest: blank, skipped, quarantined or kept."""
     fate = (
-        F.when(strip("line") == "", "blank")
-        .when(F.isnull(kind.category), "skipped")
+        F.when(F.isnull(kind.category), F.when(strip("line") == "", "blank").otherwise("skipped"))
         .when(F.isnotnull("reject_reason"), "quarantined")
         .otherwise("kept")
     )

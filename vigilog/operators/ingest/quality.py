@@ -57,17 +57,18 @@ def late_arrivals(lines: DataFrame, kind: LogKind, year: int = DEFAULT_YEAR) ->
     )
 
 
-def log_silences(events: DataFrame, longer_than: int = 900) -> DataFrame:
+def log_silences(events: DataFrame, per: str, longer_than: int = 900) -> DataFrame:
     """Stretches of more than `longer_than` seconds without any event: an outage, or erased logs.
 
-    No such stretch fits inside a slot of that length, so only each slot's first and last event matter. The
-    window therefore sees at most 96 rows a day by default, whatever the size of the table.
+    `per` is the column that tells the logs apart. No such stretch fits inside a slot of that length, so only
+    each slot's first and last event matter, and a window sees at most 96 rows a day by default.
     """
-    slots = events.groupBy(slot_of("timestamp", longer_than)).agg(
+    slots = events.groupBy(per, slot_of("timestamp", longer_than)).agg(
         F.min("timestamp").alias("silent_until"), F.max("timestamp").alias("last_event")
     )
+    silent_from = F.lag("last_event").over(Window.partitionBy(per).orderBy("silent_until"))
     return (
-        slots.select(F.lag("last_event").over(Window.orderBy("silent_until")).alias("silent_from"), "silent_until")
+        slots.select(per, silent_from.alias("silent_from"), "silent_until")
         .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
         .where(F.col("silent_seconds") > longer_than)
     )

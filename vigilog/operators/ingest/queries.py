@@ -223,8 +223,8 @@ FROM sightings GROUP BY ip HAVING audit_failures <> ingest_failures
 
 def log_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of more than 15 minutes in which a table has no event."""
-    silences = {kind.table: quality.log_silences(read_table(spark, data_dir, kind.table)) for kind in LOG_KINDS}
-    return stack_named("table_name", silences)
+    tables = {kind.table: read_table(spark, data_dir, kind.table) for kind in LOG_KINDS}
+    return quality.log_silences(stack_named("table_name", tables), per="table_name")
 
 
 STORED_EVENTS_SQL = """

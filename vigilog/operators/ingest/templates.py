@@ -23,8 +23,9 @@ _ANY_HEADER = (
     r"\s++\S++\s++([^\s\[:]++)(?:\[[0-9]*+\])?:\s*+)?(.*)"
 )
 
-# Values that are recognized by their form, in the order in which they are masked.
+# What stands in for white space and for values that are recognized by their form, in the order of replacing.
 _MASKS = {
+    " ": r"(?U)\s\s+|[\s&&[^ ]]",
     "<time>": r"(?<![\w:])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}T\S+|[0-9]{2}:[0-9]{2}:[0-9]{2}(?![\w:]))",
     "<ip>": r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b|(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}\b",
     "<num>": r"\b[0-9]+\b",
@@ -47,27 +48,24 @@ def _masked(message: Column) -> Column:
     return message
 
 
-def _refine(messages: DataFrame, min_share: float, min_coverage: float) -> DataFrame:
-    """Spell out the words that are fixed text within each current template.
+def _refine(messages: DataFrame, words: Column, min_share: float, min_coverage: float) -> DataFrame:
+    """Within each `group` of messages, make a `template` of the `words` that are fixed text, and regroup by it.
 
-    A word is fixed if it fills its place in `min_share` of the template's lines, and such words together fill
-    it in `min_coverage` of them. The second test keeps a busy account's name from being taken for fixed text.
+    A word is fixed if it fills its place in `min_share` of the group's lines, and such words together fill it
+    in `min_coverage` of them. The second test keeps a busy account's name from being taken for fixed text.
     """
-    group = ["process", "template"]
-    sizes = messages.groupBy(*group).agg(F.sum("lines").alias("size"))
-    # A digest stands for the template here, which would otherwise be repeated for each of its words.
-    digest = F.sha2(F.concat_ws(" ", *group), 256).alias("digest")
-    words = messages.select(digest, "lines", F.posexplode("words").alias("place", "word"))
-    counts = words.groupBy("digest", "place", "word").agg(F.sum("lines").alias("lines"))
-
     lines, size = F.col("lines"), F.col("size")
-    sized = lookup_join(counts, sizes.select(digest, "size"), ["digest"])
-    frequent = sized.where(lines >= F.greatest(size * min_share, F.least(size, F.lit(2))))
-    # At most 1 / min_share words per place are left, which bounds the window and the list.
+    sizes = messages.groupBy("group").agg(F.sum(lines).alias("size"))
+    placed = messages.select("group", lines, F.posexplode(words).alias("place", "word"))
+    counts = placed.groupBy("group", "place", "word").agg(F.sum(lines).alias("lines"))
+    is_frequent = lines >= F.greatest(size * min_share, F.least(size, F.lit(2)))
+    # At most 1 / min_share words per place are frequent, which bounds the window and the list.
     fixed = (
-        frequent.withColumn("covered", F.sum("lines").over(Window.partitionBy("digest", "place")))
+        lookup_join(counts, sizes, ["group"])
+        .where(is_frequent)
+        .withColumn("covered", F.sum(lines).over(Window.partitionBy("group", "place")))
         .where(F.col("covered") >= size * min_coverage)
-        .groupBy("digest")
+        .groupBy("group")
         .agg(F.collect_list(F.concat_ws(" ", "place", "word")).alias("fixed"))
     )
 
@@ -75,37 +73,43 @@ def _refine(messages: DataFrame, min_share: float, min_coverage: float) -> DataF
         return F.when(F.array_contains("fixed", F.concat_ws(" ", place, word)), word).otherwise(WILDCARD)
 
     return (
-        lookup_join(messages.select("*", digest), fixed, ["digest"], "left")
-        .withColumn("template", F.array_join(F.transform("words", spelled), " "))
-        .select(*messages.columns)
+        lookup_join(messages, fixed, ["group"], "left")
+        .withColumn("template", F.array_join(F.transform(words, spelled), " "))
+        .withColumn("group", F.xxhash64("group", "template"))
+        .drop("fixed")
     )
 
 
 def mine_templates(lines: DataFrame, min_share: float = 0.1, min_coverage: float = 0.85) -> DataFrame:
     """Group the result of `unparsed_lines` into templates, the most frequent first. Every line counts once.
 
-    Messages start out grouped by process, first word and number of words. One refinement separates the
-    messages that share such a group, and a second finds the words that are fixed in only one of them.
+    Messages start out grouped by process and number of words. They are split by their first word, where that
+    is fixed text, then by all fixed words; a last pass finds the words that are fixed in only one of the parts.
     `process` is null for lines without a syslog header.
     """
-    parts = evaluate_once(lines, parts=captured_groups(F.col("line"), _ANY_HEADER, 2))
-    distinct = parts.groupBy(F.col("parts")[0].alias("process"), _masked(F.col("parts")[1]).alias("message")).agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("source") == "auth").alias("auth_lines"),
-        F.min("line").alias("example"),
+    process, message = F.col("parts")[0].alias("process"), _masked(F.col("parts")[1]).alias("message")
+    distinct = store(
+        evaluate_once(lines, parts=captured_groups(F.col("line"), _ANY_HEADER, 2))
+        .groupBy(process, message)
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("source") == "auth").alias("auth_lines"),
+            F.min("line").alias("example"),
+        ),
+        lines=F.sum("lines"),
     )
-    stored = store(distinct, lines=F.sum("lines"))
-    messages = stored.rows.withColumn("words", F.split("message", r"(?U)\s+")).drop("message")
-    messages = messages.withColumn("template", F.concat_ws(" ", F.col("words")[0], F.size("words")))
-    messages = materialize(_refine(messages, min_share, min_coverage))
+    words = F.split("message", " ")
+    messages = distinct.rows.withColumn("group", F.xxhash64("process", F.size(words)))
+    messages = _refine(messages, F.slice(words, 1, 1), min_share / 10, min_coverage)
+    messages = materialize(_refine(messages, words, min_share, min_coverage))
     return (
-        _refine(messages, min_share, min_coverage)
+        _refine(messages, words, min_share, min_coverage)
         .groupBy(F.nullif(F.col("process"), F.lit("")).alias("process"), "template")
         .agg(
             F.sum("lines").alias("lines"),
             F.sum("auth_lines").alias("auth_lines"),
             F.sum(F.col("lines") - F.col("auth_lines")).alias("system_lines"),
-            (F.sum("lines") / (stored.totals["lines"] or 1)).alias("share"),
+            (F.sum("lines") / (distinct.totals["lines"] or 1)).alias("share"),
             F.min("example").alias("example"),
         )
         .orderBy(F.desc("lines"), "process", "template")

@@ -26,6 +26,11 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reject_reason"))
 
 
+def keep_as_evidence(checked: DataFrame, column: str) -> DataFrame:
+    """Blank a bulky column in the accepted rows. Only the quarantine needs it."""
+    return checked.withColumn(column, F.when(F.isnotnull("reject_reason"), F.col(column)))
+
+
 def missing_fields(required: Sequence[str], blank_is_missing: bool = False) -> Column:
     """The names of the required fields that are null or empty, joined by commas."""
     values = {name: strip(name) if blank_is_missing else F.col(name).cast("string") for name in required}
@@ -51,16 +56,11 @@ def _conversions(kind: LogKind) -> dict[str, Column]:
 
 
 def check_records(records: DataFrame, kind: LogKind) -> DataFrame:
-    """Add a `reject_reason` to the text records of a cleaned CSV, leaving their fields as written."""
-    required = REQUIRED_FIELDS[kind]
-    missing = missing_fields(required)
-    reason = F.when(missing != "", F.concat(F.lit("missing "), missing))
-    for name, value in _conversions(kind).items():
+    """Type the text records of a cleaned CSV. A rejected one keeps its fields as written in `record`."""
+    required, conversions = REQUIRED_FIELDS[kind], _conversions(kind)
+    typed = records.withColumns({"record": F.struct(*kind.fields), "_missing": missing_fields(required), **conversions})
+    reason = F.when(F.col("_missing") != "", F.concat(F.lit("missing "), "_missing"))
+    for name in conversions:
         if name in required:
-            reason = reason.when(value.isNull(), f"invalid {name}")
-    return records.withColumn("reject_reason", reason)
-
-
-def typed_events(checked: DataFrame, kind: LogKind) -> DataFrame:
-    """The records that `check_records` accepted, with the types of the stored table."""
-    return accepted(checked).withColumns(_conversions(kind))
+            reason = reason.when(F.isnull(name), f"invalid {name}")
+    return keep_as_evidence(typed.withColumn("reject_reason", reason).drop("_missing"), "record")

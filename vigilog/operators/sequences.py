@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vigilog.functions.times import HOUR
 from vigilog.operators.frames import stack
+from vigilog.session import shuffle_partitions
 from vigilog.sources.scratch import materialize
 
 
@@ -76,7 +77,8 @@ def with_running(
         for name, running, direction in measures
     }
     return (
-        pieces.withColumns(within_piece)
+        pieces.repartitionById(shuffle_partitions(rows.sparkSession), "_piece")
+        .withColumns(within_piece)
         .join(F.broadcast(carried), ["_piece", *keys], "left")
         .select(
             *rows.columns,

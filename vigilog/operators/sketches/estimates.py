@@ -30,7 +30,7 @@ class ClientSketches:
         hour = F.col("hour")
         # Hour 0 fell on a Thursday, 72 hours after its week began.
         starts = {"hour": hour, "day": hour - F.pmod(hour, 24), "week": hour - F.pmod(hour + 72, 168), "total": None}
-        periods = (F.struct(F.lit(grain).alias("grain"), F.lit(start).alias("start")) for grain, start in starts.items())
+        periods = (F.struct(F.lit(name).alias("grain"), F.lit(start).alias("start")) for name, start in starts.items())
         return (
             self.table.read()
             .select("*", F.inline(F.array(*periods)))

@@ -45,4 +45,5 @@ class KnownAddresses:
         clients = web.groupBy("ip").agg(F.count("*").alias("requests"), F.min("timestamp").alias("first_seen"))
         probed = clients.select("*", *self._probe(self.table.manifest().notes["words"]))
         seen_before = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-        return probed.join(self.table.read(), "word_no", "left").select(*clients.columns, seen_before.alias("seen_before"))
+        tested = probed.join(self.table.read(), "word_no", "left")
+        return tested.select(*clients.columns, seen_before.alias("seen_before"))

@@ -28,7 +28,9 @@ def web_scanners(web: DataFrame, min_missing_paths: int = 10) -> DataFrame:
         )
         .where((F.col("misses") >= min_missing_paths) & (2 * F.col("error_requests") >= F.col("requests")))
     )
-    answers = requests.where(missing | is_served()).select("ip", "hour", url_path().alias("path"), missing.alias("missing"))
+    answers = requests.where(missing | is_served()).select(
+        "ip", "hour", url_path().alias("path"), missing.alias("missing")
+    )
     return (
         lookup_join(answers, candidates, ["ip", "hour"])
         .distinct()
@@ -62,7 +64,11 @@ def beaconing_clients(web: DataFrame, min_calls: int = 12, max_variation: float
     sums = (
         ticks.withColumn("gap", gap)
         .groupBy(*series)
-        .agg(F.count("*").alias("calls"), F.sum("gap").alias("span"), F.sum(F.col("gap") * F.col("gap")).alias("squares"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.sum("gap").alias("span"),
+            F.sum(F.col("gap") * F.col("gap")).alias("squares"),
+        )
     )
     gaps, span = F.col("calls") - 1, F.col("span")
     # The variation is sqrt(spread) / span. It is compared in whole numbers, so rounding cannot tip it.

@@ -8,23 +8,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.operators.frames import stack, stack_named
-from vigilog.operators.ingest.parsing import parse_events
-from vigilog.operators.ingest.validation import (
-    REQUIRED_FIELDS,
-    accepted,
-    check_records,
-    check_required,
-    rejected,
-    typed_events,
-)
+from vigilog.operators.ingest.parsing import check_lines
+from vigilog.operators.ingest.validation import REQUIRED_FIELDS, accepted, check_records, check_required, rejected
 from vigilog.plans.workspace import Workspace
 from vigilog.schemas import ACCESS, AUTH, DEFAULT_YEAR, DIRECTORY_FIELDS, LogKind
-from vigilog.session import side_by_side
-from vigilog.sources import files
+from vigilog.session import side_by_side, together
+from vigilog.sources import files, scratch
 from vigilog.sources.batch_tables import BatchId, BatchTable
 from vigilog.sources.csv_files import export_csv, read_records
 from vigilog.sources.log_tables import append_logs, verify_count
-from vigilog.sources.scratch import Stored, store
 from vigilog.sources.text_logs import scan_log_files
 
 log = logging.getLogger(__name__)
@@ -50,32 +42,31 @@ def _checked_records(spark: SparkSession, path: str, kind: LogKind) -> DataFrame
 
 def read_clean_csv(spark: SparkSession, path: str, kind: LogKind) -> DataFrame:
     """The valid events of a cleaned CSV, typed as they would be stored."""
-    return typed_events(_checked_records(spark, path, kind), kind).select(*kind.fields)
-
-
-def parse_once(lines: DataFrame, kind: LogKind, year: int) -> Stored:
-    """Parse lines for several readers. Only rejected rows keep their text; `totals` has their number."""
-    is_rejected = F.isnotnull("reject_reason")
-    evidence = F.when(is_rejected, F.col("line")).alias("line")
-    parsed = parse_events(lines, kind, year).select("log_file", "position", *kind.fields, "reject_reason", evidence)
-    return store(parsed, rejected=F.count_if(is_rejected))
+    return accepted(_checked_records(spark, path, kind)).select(*kind.fields)
 
 
+@scratch.scope()
 def parse_logs(workspace: Workspace, kind: LogKind, paths: files.Paths, year: int = DEFAULT_YEAR) -> ParseResult:
-    """Parse raw log files into the workspace's cleaned CSV, quarantining lines with an invalid time or size."""
-    parsed = parse_once(scan_log_files(workspace.spark, paths), kind, year)
+    """Parse raw log files into the workspace's cleaned CSV, quarantining lines with an invalid time or size.
+
+    Nothing is shuffled, so the CSV keeps the order of lines within each split of a file, not across splits.
+    """
+    checked = check_lines(scan_log_files(workspace.spark, paths), kind, year)
+    parsed = scratch.store(checked, rejected=F.count("reject_reason"))
     events, quarantined = accepted(parsed.rows), parsed.totals["rejected"]
-    rows = write_clean_csv(events, workspace.cleaned_csv(kind), kind)
-    if quarantined:
-        workspace.rejected_lines(kind).append(rejected(parsed.rows))
-    preview = events.orderBy("position").select(*kind.fields).take(PREVIEW_ROWS)
-    parsed.folder.remove()
+    rows, _, preview = together(
+        workspace.spark,
+        lambda: write_clean_csv(events, workspace.cleaned_csv(kind), kind),
+        lambda: workspace.rejected_lines(kind).append(rejected(parsed.rows)),
+        lambda: events.orderBy("position").select(*kind.fields).take(PREVIEW_ROWS),
+    )
     log.info("Parsed %d %s events and quarantined %d lines. The first are:", rows, kind.name, quarantined)
     for event in preview:
         log.info("  %s", " | ".join(map(str, event)))
     return ParseResult(rows, quarantined, preview)
 
 
+@scratch.scope()
 def store_logs(workspace: Workspace, kind: LogKind, csv_path: str | None = None, batch: BatchId | None = None) -> int:
     """Append the valid rows of a cleaned CSV to their table under new ids, and return the table's row count.
 
@@ -85,8 +76,7 @@ def store_logs(workspace: Workspace, kind: LogKind, csv_path: str | None = None,
     table = workspace.table(kind)
     table.create()
     expected = table.read().count()
-    workspace.rejected_records(kind).append(rejected(checked), batch)
-    expected += append_logs(typed_events(checked, kind), table, batch)
+    expected += append_logs(checked, table, workspace.rejected_records(kind), batch)
     verify_count(table.path, table.read().count(), expected)
     log.info("%s now holds %d rows", kind.table, expected)
     return expected

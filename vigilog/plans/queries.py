@@ -6,7 +6,7 @@ They write to scratch space and return what they wrote, as read back. To keep th
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilog.operators.ingest.queries import STORED_EVENTS_SQL, stripped_sql
-from vigilog.operators.ingest.validation import check_records, typed_events
+from vigilog.operators.ingest.validation import accepted, check_records
 from vigilog.operators.ssh.queries import BRUTE_FORCE_COMPROMISES_SQL, BRUTE_FORCE_SOURCES_SQL
 from vigilog.operators.web.queries import BUSIEST_HOURS_SQL, PATH_TRAVERSAL_SQL
 from vigilog.plans import ingest, reports, summaries, upkeep
@@ -86,8 +86,10 @@ def _missing_fields_sql(table: str, required: str, prepared=str) -> str:
 REQUIRED_FIELDS_SQL = f"""
 SELECT dataset, row_id, missing_fields = '' AS is_valid, missing_fields FROM (
     {_missing_fields_sql("staged_web_rows", "ip timestamp method url status bytes")}
-    UNION ALL {_missing_fields_sql("staged_auth_rows", "timestamp source_ip action")}
-    UNION ALL {_missing_fields_sql("directory_additions", "username approved_ip employee_name department", stripped_sql)}
+    UNION ALL
+    {_missing_fields_sql("staged_auth_rows", "timestamp source_ip action")}
+    UNION ALL
+    {_missing_fields_sql("directory_additions", "username approved_ip employee_name department", stripped_sql)}
 )
 """
 
@@ -109,7 +111,7 @@ FROM ({STORED_EVENTS_SQL}) GROUP BY ALL
 def _after_staged_batch(spark: SparkSession, data_dir: str, kind: LogKind) -> DataFrame:
     summary, batch = summaries.SUMMARIES[kind](spark, new_folder(spark, "summary").path), BatchId(STAGED_TABLES[kind])
     summary.apply(read_table(spark, data_dir, kind.table), BatchId(kind.table))
-    summary.apply(typed_events(check_records(read_table(spark, data_dir, STAGED_TABLES[kind]), kind), kind), batch)
+    summary.apply(accepted(check_records(read_table(spark, data_dir, STAGED_TABLES[kind]), kind)), batch)
     return summary.changes(batch)
 
 

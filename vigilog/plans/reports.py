@@ -13,6 +13,7 @@ from vigilog.operators.web.traffic import busiest_hours, traffic_timeline
 from vigilog.operators.web.traversal import path_traversal_requests, web_attack_details
 from vigilog.schemas import ACCESS, AUTH, LogKind
 from vigilog.session import side_by_side
+from vigilog.sources import scratch
 from vigilog.sources.batch_tables import BatchTable
 from vigilog.sources.csv_files import export_csv
 
@@ -53,6 +54,7 @@ class DetectionsFailed(RuntimeError):
     """Some detections could not run. The report holds the findings of the others."""
 
 
+@scratch.scope()
 def run_detections(
     events: EventSource, report: BatchTable, detections: Mapping[str, Detection] = DETECTIONS
 ) -> dict[str, int]:

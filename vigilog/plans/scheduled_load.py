@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.operators.frames import stack_named
-from vigilog.operators.ingest.parsing import parse_events
-from vigilog.operators.ingest.validation import accepted, rejected
+from vigilog.operators.ingest.parsing import check_lines
 from vigilog.plans.workspace import Workspace
 from vigilog.schemas import DEFAULT_YEAR, LOG_KINDS, LogKind
 from vigilog.session import side_by_side
@@ -49,9 +48,8 @@ def _complete_last_load(workspace: Workspace, kind: LogKind, year: int) -> int:
     if not load.number or table.has(load):
         return 0
     paths = [row.path for row in ledger.read().where(F.col("load_no") == load.number).select("path").collect()]
-    parsed = parse_events(lines_of(workspace.spark.read.text(list(map(files.literal, paths)))), kind, year)
-    workspace.rejected_lines(kind).append(rejected(parsed), load)
-    rows = append_logs(accepted(parsed).select("log_file", "position", *kind.fields), table, load)
+    lines = lines_of(workspace.spark.read.text([files.literal(path) for path in paths]))
+    rows = append_logs(check_lines(lines, kind, year), table, workspace.rejected_lines(kind), load)
     log.info("Load %d stored %d rows from %d %s files", load.number, rows, len(paths), kind.name)
     return len(paths)
 

@@ -12,7 +12,7 @@ from vigilog.operators.ssh.activity import auth_totals
 from vigilog.operators.web.traffic import client_hours
 from vigilog.schemas import ACCESS, AUTH, BIGINT, BOOLEAN, CLOCK_TIME, FAILED_LOGIN, FAILURE_THRESHOLD, STRING
 from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable
-from vigilog.sources.scratch import store
+from vigilog.sources.scratch import scope, store
 
 
 class TrafficTimeline:
@@ -29,6 +29,7 @@ class TrafficTimeline:
         self.hours = KeyedTable(spark, f"{folder}/hours", fields, ["timestamp_hour"])
         self.clients = BatchTable(spark, f"{folder}/clients", dict(start=CLOCK_TIME, ip=STRING), dated_by="start")
 
+    @scope()
     def apply(self, web: DataFrame, batch: BatchId) -> None:
         if self.clients.has(batch):
             return
@@ -70,10 +71,15 @@ class AuthActivity:
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = FAILURE_THRESHOLD):
         fields = dict.fromkeys(self.KEYS, STRING) | dict(
-            event_count=BIGINT, first_attempt=CLOCK_TIME, last_attempt=CLOCK_TIME, count_before=BIGINT, changed_by=STRING
+            event_count=BIGINT,
+            first_attempt=CLOCK_TIME,
+            last_attempt=CLOCK_TIME,
+            count_before=BIGINT,
+            changed_by=STRING,
         )
         self.totals, self.threshold = KeyedTable(spark, folder, fields, self.KEYS), threshold
 
+    @scope()
     def apply(self, auth: DataFrame, batch: BatchId) -> None:
         if self.totals.has(batch):
             return

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from vigilog.schemas import BIGINT, CLOCK_TIME, STRING, LogKind
+from vigilog.schemas import BIGINT, CLOCK_TIME, STRING, LogKind, schema_of
 from vigilog.sources.batch_tables import BatchTable
 from vigilog.sources.log_tables import LogTable
 
@@ -42,7 +42,7 @@ class Workspace:
 
     def rejected_records(self, kind: LogKind) -> BatchTable:
         """Records of a cleaned CSV that could not be stored, as they were written."""
-        fields = dict.fromkeys([*kind.fields, "reject_reason"], STRING)
+        fields = dict(record=schema_of(**dict.fromkeys(kind.fields, STRING)), reject_reason=STRING)
         return BatchTable(self.spark, f"{self.root}/quarantine/{kind.name}_records", fields)
 
     def loaded_files(self, kind: LogKind) -> BatchTable:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,12 +29,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    """Call `job` on a few items at once, so that one job's last tasks do not leave the cluster idle.
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run a few independent jobs at once, so that one job's last tasks do not leave the cluster idle.
 
-    Results come in the order of the items. A failure is raised once all jobs have ended.
+    Results come in the order of the jobs. A failure is raised once all of them have ended.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [run.result() for run in runs]
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Run one job on each of a few items, all `together`."""
+    return together(spark, *(partial(job, item) for item in items))

@@ -1,6 +1,7 @@
 """CSV as spreadsheet and dashboard tools know it: a header, doubled quotes, and nothing trimmed."""
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,10 +23,12 @@ _READ_OPTIONS = dict(
 )
 _WRITE_OPTIONS = dict(_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
 
+# The names that Spark leaves in the folder of an export, finished or not.
+_PART_OF_EXPORT = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+
 
 def _require_replaceable(spark: SparkSession, path: str) -> None:
-    foreign = [name for name in files.list_names(spark, path) if not name.startswith(("part-", "_", "."))]
-    if foreign or files.is_file(spark, path):
+    if files.is_file(spark, path) or not all(map(_PART_OF_EXPORT.fullmatch, files.list_names(spark, path))):
         raise FileExistsError(f"{path} holds something other than an earlier export, and is left as it is")
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilog.operators.ingest.validation import accepted, rejected
 from vigilog.schemas import BIGINT, LOG_KINDS, STRING, LogKind
 from vigilog.sources.batch_tables import BatchId, BatchTable
 from vigilog.sources.positions import assign_ids
@@ -105,13 +106,16 @@ def create_log_tables(spark: SparkSession, folder: str) -> list[LogTable]:
     return tables
 
 
-def append_logs(rows: DataFrame, table: LogTable, batch: BatchId | None = None, overwrite: bool = False) -> int:
-    """Store cleaned rows read from files under the next free ids, and return their number.
+def append_logs(
+    checked: DataFrame, table: LogTable, quarantine: BatchTable, batch: BatchId | None = None, overwrite: bool = False
+) -> int:
+    """Store the accepted rows of some files under the next free ids, and return their number.
 
-    Nothing is deduplicated, since identical events within a second are real. Only a `batch` that the table
-    already has is left out.
+    The files are read once, and rejected rows go to the quarantine. Nothing is deduplicated, since identical
+    events within a second are real. Only a `batch` that the table already has is left out.
     """
     if table.has(batch):
         return 0
-    last_id = table.last_id()
-    return table.insert(assign_ids(rows, 1 if last_id is None else last_id + 1), batch, overwrite)
+    numbered = assign_ids(checked, (table.last_id() or 0) + 1, only=F.isnull("reject_reason"))
+    quarantine.append(rejected(numbered), batch)
+    return table.insert(accepted(numbered), batch, overwrite)

@@ -22,7 +22,7 @@ def file_name() -> Column:
     return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
-def _number(rows: DataFrame, name: str, start: int, splits_in_order: WindowSpec) -> DataFrame:
+def _number(rows: DataFrame, name: str, start: int, only: Column, splits_in_order: WindowSpec) -> DataFrame:
     """Count the rows within each split, and shift each split by the sizes of those before it.
 
     The rows are not shuffled; the window sees one row per split. They are written out first because two
@@ -30,22 +30,32 @@ def _number(rows: DataFrame, name: str, start: int, splits_in_order: WindowSpec)
     """
     columns = [column for column in rows.columns if column != "position"]
     split = [F.col("position.file").alias("_file"), F.col("position.split").alias("_split")]
-    counted = materialize(rows.select(*columns, *split, F.monotonically_increasing_id().alias("_counter")))
-    sizes = counted.groupBy("_file", "_split").agg(F.count("*").alias("size"), F.min("_counter").alias("first"))
+    # The counter advances only where it is evaluated, so it leaves no gaps for the other rows.
+    counter = F.when(only, F.monotonically_increasing_id()).alias("_counter")
+    counted = materialize(rows.select(*columns, *split, counter))
+
+    size, first = F.count("_counter").alias("size"), F.min("_counter").alias("first")
     earlier = F.sum("size").over(splits_in_order) - F.col("size")
-    shifts = sizes.select("_file", "_split", (earlier - F.col("first") + start).alias("_shift"))
+    shifts = (
+        counted.groupBy("_file", "_split")
+        .agg(size, first)
+        .select("_file", "_split", (earlier - F.col("first") + start).alias("_shift"))
+    )
     numbered = lookup_join(counted, shifts, ["_file", "_split"])
     return numbered.select((F.col("_counter") + F.col("_shift")).alias(name), *columns)
 
 
-def assign_ids(rows: DataFrame, start: int = 1, name: str = "id") -> DataFrame:
-    """Replace `position` by consecutive ids in reading order. `rows` is a scan, filtered but not shuffled."""
+def assign_ids(rows: DataFrame, start: int = 1, name: str = "id", only: Column | bool = True) -> DataFrame:
+    """Replace `position` by consecutive ids in reading order; rows that fail `only` get null instead.
+
+    `rows` is a scan that may be filtered but not shuffled. The result does not read those files again.
+    """
     # Spark pads part numbers to five digits only, so part 100000 would sort before part 20000.
     padded = F.regexp_replace("_file", r"/part-(?=[0-9]+-[^/]*$)", "/part-0000000")
     file_order = F.regexp_replace(padded, r"/part-0*([0-9]{12}-[^/]*)$", "/part-$1")
-    return _number(rows, name, start, Window.orderBy(file_order, "_file", "_split"))
+    return _number(rows, name, start, F.lit(only), Window.orderBy(file_order, "_file", "_split"))
 
 
 def number_within_files(rows: DataFrame, name: str) -> DataFrame:
     """Like `assign_ids`, starting again at 1 in every file."""
-    return _number(rows, name, 1, Window.partitionBy("_file").orderBy("_split"))
+    return _number(rows, name, 1, F.lit(True), Window.partitionBy("_file").orderBy("_split"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigilog.sources.files import TemporaryFolder
+from vigilog.sources.files import TemporaryFolder, literal
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,7 +50,7 @@ def new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
 
 @contextmanager
 def scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, for jobs that run on and on."""
+    """Remove the scratch folders made inside a block or a decorated job as soon as it ends."""
     folders: list[TemporaryFolder] = []
     token = _scope.set(folders)
     try:
@@ -62,31 +62,29 @@ def scope() -> Iterator[None]:
 
 
 def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(8 + 8 * len(schema))
-    for field in schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+    """About what a row takes in memory: a word per field, and the content of the fields of varying size."""
+    varying = T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType
+    contents = (
+        f"coalesce(octet_length(string(`{field.name}`)), 0)" for field in schema if isinstance(field.dataType, varying)
+    )
+    return F.expr(" + ".join([f"{8 + 8 * len(schema)}L", *contents]))
 
 
-def store(rows: DataFrame, **totals: Column) -> Stored:
-    """Compute `rows` once and write them out; `totals` are aggregates to take in the same pass."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
+def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/data"
-    observation = Observation()
-    measures = dict(totals, row_count=F.count("*"), byte_count=F.sum(_row_bytes(rows.schema)))
-    rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())).write.parquet(path)
-    measured = observation.get
-    return Stored(
-        rows=spark.read.schema(rows.schema).parquet(path),
-        row_count=measured.pop("row_count"),
-        byte_count=measured.pop("byte_count") or 0,
-        totals=measured,
-        folder=folder,
-    )
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """The same rows, computed once however often they are read."""
-    return store(rows).rows
+    """The same rows, computed now and only once, however often they are read."""
+    return _write(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def store(rows: DataFrame, **totals: Column) -> Stored:
+    """`materialize`, measuring the rows on the way; `totals` are further aggregates to take in that pass."""
+    folder, observation = new_folder(rows.sparkSession, "rows"), Observation()
+    measures = dict(totals, row_count=F.count("*"), byte_count=F.sum(_row_bytes(rows.schema)))
+    written = _write(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), folder)
+    measured = observation.get
+    return Stored(written, measured.pop("row_count"), measured.pop("byte_count") or 0, measured, folder)

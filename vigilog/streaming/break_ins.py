@@ -100,7 +100,8 @@ class ProbeThenLogin(StreamJob):
             "probe": web.where(is_traversal()).select("id", "ip", "timestamp", "url"),
             "login": auth.where(is_success()).select("id", "source_ip", "timestamp", "target_user"),
         }
-        return stack_named("side", {name: rows.toDF("id", "ip", "timestamp", "subject") for name, rows in sides.items()})
+        columns = ("id", "ip", "timestamp", "subject")
+        return stack_named("side", {name: rows.toDF(*columns) for name, rows in sides.items()})
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         reach = from_epoch_seconds(epoch_seconds("timestamp") - self.within)

@@ -52,11 +52,12 @@ class BruteForceAlerts(FailureJob):
                 F.sum("count").alias("failed_attempts"), F.max("timestamp").alias("attack_end")
             )
         )
+        copies = F.least("count", F.lit(kept)).cast("int")
         # Spark cuts to the first few ticks in each task, before the window's shuffle.
         first_ticks = (
             ticks.withColumn("place", F.row_number().over(Window.partitionBy("source_ip").orderBy("timestamp")))
             .where(F.col("place") <= kept)
-            .select("source_ip", F.array_repeat("timestamp", F.least("count", F.lit(kept)).cast("int")).alias("earliest"))
+            .select("source_ip", F.array_repeat("timestamp", copies).alias("earliest"))
         )
         merged = (
             stack([gains.rows, first_ticks, self.addresses.read(matching=gains)])
@@ -112,7 +113,10 @@ class FailureWindows(FailureJob):
         recounted = (
             lookup_join(self.names.read(since=arrived.totals["since"]), touched, self.KEYS, "left_semi")
             .groupBy(*self.KEYS)
-            .agg(F.sum("failed_attempts").alias("failed_attempts"), F.count_distinct("target_user").alias("accounts_tried"))
+            .agg(
+                F.sum("failed_attempts").alias("failed_attempts"),
+                F.count_distinct("target_user").alias("accounts_tried"),
+            )
         )
         self.windows.upsert(recounted.where(F.col("failed_attempts") > self.threshold), batch)
 

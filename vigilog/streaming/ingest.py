@@ -1,14 +1,14 @@
 """Parsing and storing log lines as they arrive, and keeping the traffic dashboard current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vigilog.operators.ingest.parsing import parse_events
+from vigilog.operators.ingest.parsing import check_lines
 from vigilog.operators.ingest.validation import accepted, rejected
 from vigilog.plans.summaries import TrafficTimeline
 from vigilog.schemas import ACCESS, AUTH, BIGINT, DEFAULT_YEAR, STRING, LogKind
+from vigilog.session import together
 from vigilog.sources.batch_tables import BatchId, BatchTable
-from vigilog.sources.scratch import store
+from vigilog.sources.scratch import materialize
 from vigilog.streaming.job import StreamJob
 
 
@@ -25,14 +25,15 @@ class LineIngest(StreamJob):
         self.year = year
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        evidence = F.when(F.isnotnull("reject_reason"), F.col("line")).alias("line")
-        return parse_events(lines, self.kind, self.year).select(*self.events.fields, "reject_reason", evidence)
+        return check_lines(lines, self.kind, self.year)
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        parsed = store(rows, rejected=F.count("reject_reason"))
-        if parsed.totals["rejected"]:
-            self.quarantine.append(rejected(parsed.rows), batch)
-        self.events.append(accepted(parsed.rows), batch)
+        checked = materialize(rows)
+        together(
+            self.spark,
+            lambda: self.events.append(accepted(checked), batch),
+            lambda: self.quarantine.append(rejected(checked), batch),
+        )
 
     def read(self) -> DataFrame:
         return self.events.read().drop("event_date")

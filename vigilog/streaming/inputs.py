@@ -9,16 +9,20 @@ from vigilog.schemas import DEFAULT_YEAR, KINDS_BY_TABLE, TABLE_SCHEMAS
 from vigilog.sources.positions import file_name
 from vigilog.sources.text_logs import as_bytes
 
+# By default Spark ignores a file that is dated a week before the newest one, as a late delivery may be.
+_FOLLOW = dict(recursiveFileLookup=True, maxFileAge="36500d")
+
 
 def stream_parquet(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
     """Follow Parquet files with the declared schema of one of the `TABLE_SCHEMAS`."""
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options).parquet(folder)
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**_FOLLOW | options).parquet(folder)
 
 
 def stream_log_files(spark: SparkSession, folder: str, table: str, year: int = DEFAULT_YEAR, **options) -> DataFrame:
     """Follow raw log files as a table of lines or, parsed on the way, as a table of events. Ids are null."""
     id_column, *columns = TABLE_SCHEMAS[table].names
-    rows = spark.readStream.options(**options).text(folder).select(file_name(), "value").toDF("log_file", "line")
+    scan = spark.readStream.options(**_FOLLOW | options).text(folder)
+    rows = scan.select(file_name().alias("log_file"), F.col("value").alias("line"))
     if table in KINDS_BY_TABLE:
         rows = accepted(parse_events(rows, KINDS_BY_TABLE[table], year))
     elif "line_bytes" in columns:
