@@ -1,5 +1,7 @@
 """The learned analyses: accuracy on held-out data, no leaks from it, and sane answers on poor input."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -25,12 +27,15 @@ def with_holdout_flipped(labels, verdict: str):
     return labels.withColumn(verdict, F.col(verdict) != F.col("holdout"))
 
 
-def test_hostile_sources_are_recognized(spark, large_sample_dir):
-    assert holdout_auc(queries.hostile_source_classifier(spark, large_sample_dir), "hostile_score") >= 0.85
-
-
-def test_malicious_requests_are_recognized(spark, large_sample_dir):
-    assert holdout_auc(queries.malicious_request_classifier(spark, large_sample_dir), "malicious_score") >= 0.85
+@pytest.mark.parametrize(
+    ("classifier", "score"),
+    [(queries.hostile_source_classifier, "hostile_score"), (queries.malicious_request_classifier, "malicious_score")],
+)
+def test_held_out_verdicts_are_predicted_as_well_as_reported(spark, large_sample_dir, tmp_path, classifier, score):
+    area = holdout_auc(classifier(spark, large_sample_dir, f"{tmp_path}/model"), score)
+    assert area >= 0.85
+    reported = json.loads((tmp_path / "model" / "quality.json").read_text())
+    assert reported["area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
 def test_a_saved_source_model_scores_alike_whatever_the_holdout_said(spark, sample_dir, tmp_path):

@@ -79,17 +79,19 @@ def test_traffic_timeline(spark, awkward_dir, tmp_path):
     assert unordered(timeline) == unordered(traffic_timeline(read_table(spark, awkward_dir, "web_logs")))
 
 
-def test_brute_force_alerts(spark, awkward_dir, tmp_path, failures_by_address):
+@pytest.mark.parametrize("stopped_in", ["alerts", "addresses"])
+def test_brute_force_alerts(spark, awkward_dir, tmp_path, failures_by_address, stopped_in):
     expected = [
         (ip, len(rows), rows[0]["timestamp"], rows[5]["timestamp"], rows[-1]["timestamp"])
         for ip, rows in failures_by_address.items()
         if len(rows) > 5
     ]
-    alerts = Runner(spark, tmp_path, BruteForceAlerts).feed_with_crash(awkward_dir, "addresses")
+    alerts = Runner(spark, tmp_path, BruteForceAlerts).feed_with_crash(awkward_dir, stopped_in)
     assert unordered(alerts) == in_any_order(expected)
 
 
-def test_failure_windows(spark, awkward_dir, tmp_path, failures_by_address):
+@pytest.mark.parametrize("stopped_in", ["windows", "names"])
+def test_failure_windows(spark, awkward_dir, tmp_path, failures_by_address, stopped_in):
     names = defaultdict(list)
     for ip, rows in failures_by_address.items():
         for row in rows:
@@ -97,7 +99,7 @@ def test_failure_windows(spark, awkward_dir, tmp_path, failures_by_address):
             for window in (start, start - timedelta(minutes=5)):
                 names[ip, window].append(row["target_user"])
     expected = [(*key, len(tried), len(set(tried) - {None})) for key, tried in names.items() if len(tried) > 5]
-    windows = Runner(spark, tmp_path, FailureWindows).feed_with_crash(awkward_dir, "names")
+    windows = Runner(spark, tmp_path, FailureWindows).feed_with_crash(awkward_dir, stopped_in)
     assert unordered(windows) == in_any_order(expected)
 
 

@@ -79,5 +79,5 @@ def hostile_source_classifier(web: DataFrame, auth: DataFrame, labels: DataFrame
     labeled = materialize(verdicts.with_verdicts(behavior, verdicts.settle_verdicts(labels, "ip", "hostile"), "ip"))
     model = verdicts.train(labeled, inputs, VectorAssembler(inputCols=inputs, outputCol="features"), 0.01, model_path)
     scored = verdicts.with_scores(labeled, model, "hostile_score")
-    verdicts.holdout_quality(scored, "hostile_score")
+    verdicts.report_quality(scored, "hostile_score", model_path)
     return scored.select("ip", "label_use", "verdict", "hostile_score")

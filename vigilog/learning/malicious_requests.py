@@ -39,6 +39,6 @@ def malicious_request_classifier(web: DataFrame, labels: DataFrame, model_path:
     labeled = materialize(web.join(settled, "id").select(*settled.columns, request_terms().alias("terms")))
     encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
     model = verdicts.train(labeled, ["terms"], encoder, 0.1, model_path)
-    verdicts.holdout_quality(verdicts.with_scores(labeled, model, "malicious_score"), "malicious_score")
+    verdicts.report_quality(verdicts.with_scores(labeled, model, "malicious_score"), "malicious_score", model_path)
     scored = verdicts.with_verdicts(_scores(web, model), labeled.drop("terms"), "id")
     return scored.select("id", "label_use", "verdict", "malicious_score")

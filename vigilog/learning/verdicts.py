@@ -1,5 +1,6 @@
 """What the two classifiers share: settling analysts' verdicts, training, scoring and evaluation."""
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.operators.frames import stack
+from vigilog.sources import files
 from vigilog.sources.scratch import materialize, store
 
 log = logging.getLogger(__name__)
@@ -64,13 +66,15 @@ def with_scores(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
-def holdout_quality(scored: DataFrame, score: str) -> float | None:
-    """Log and return the area under the ROC curve on the holdout rows; None unless both verdicts occur."""
+def report_quality(scored: DataFrame, score: str, model_path: str) -> None:
+    """Log the area under the ROC curve on the holdout rows, and keep it with the model in `quality.json`.
+
+    The area is null unless both verdicts occur among them.
+    """
     holdout = scored.where(F.col("label_use") == HOLDOUT).select(score, F.col("verdict").cast("double").alias("label"))
     stored = store(holdout, bad=F.count_if(F.col("label") == 1))
-    if not 0 < stored.totals["bad"] < stored.row_count:
-        log.warning("The holdout rows do not include both verdicts, so %s cannot be evaluated", score)
-        return None
-    area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(stored.rows)
-    log.info("%s: area under the ROC curve %.3f on %d holdout rows", score, area, stored.row_count)
-    return area
+    bad, good = stored.totals["bad"], stored.row_count - stored.totals["bad"]
+    area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(stored.rows) if bad and good else None
+    quality = {"holdout_bad": bad, "holdout_good": good, "area_under_roc": area}
+    files.create_text(scored.sparkSession, f"{model_path}/quality.json", json.dumps(quality))
+    log.info("Quality of %s: %s", score, quality)

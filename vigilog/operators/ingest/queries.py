@@ -9,6 +9,7 @@ from vigilog.operators.frames import stack_named
 from vigilog.operators.ingest import parsing, quality, templates
 from vigilog.operators.ingest.validation import accepted
 from vigilog.schemas import ACCESS, AUTH, LOG_KINDS, LogKind
+from vigilog.session import side_by_side
 from vigilog.sources.datasets import read_table, read_tables
 from vigilog.sources.text_logs import decode_lines
 
@@ -23,8 +24,10 @@ def stripped_sql(text: str) -> str:
 
 
 def _per_raw_log(spark: SparkSession, data_dir: str, analysis: Callable[[DataFrame, LogKind], DataFrame]) -> DataFrame:
-    results = {kind.name: analysis(read_table(spark, data_dir, f"{kind.name}_lines"), kind) for kind in LOG_KINDS}
-    return stack_named("log_kind", results)
+    def analyse(kind: LogKind) -> tuple[str, DataFrame]:
+        return kind.name, analysis(read_table(spark, data_dir, f"{kind.name}_lines"), kind)
+
+    return stack_named("log_kind", dict(side_by_side(spark, analyse, LOG_KINDS)))
 
 
 def read_log_lines_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

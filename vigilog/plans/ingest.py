@@ -36,13 +36,10 @@ def write_clean_csv(events: DataFrame, path: str, kind: LogKind) -> int:
     return export_csv(events.select(*kind.fields), path)
 
 
-def _checked_records(spark: SparkSession, path: str, kind: LogKind) -> DataFrame:
-    return check_records(read_records(spark, path, list(kind.fields)), kind)
-
-
-def read_clean_csv(spark: SparkSession, path: str, kind: LogKind) -> DataFrame:
+def read_clean_csv(spark: SparkSession, path: str, kind: LogKind, multiline: bool = True) -> DataFrame:
     """The valid events of a cleaned CSV, typed as they would be stored."""
-    return accepted(_checked_records(spark, path, kind)).select(*kind.fields)
+    records = read_records(spark, path, list(kind.fields), multiline)
+    return accepted(check_records(records, kind)).select(*kind.fields)
 
 
 @scratch.scope()
@@ -67,12 +64,15 @@ def parse_logs(workspace: Workspace, kind: LogKind, paths: files.Paths, year: in
 
 
 @scratch.scope()
-def store_logs(workspace: Workspace, kind: LogKind, csv_path: str | None = None, batch: BatchId | None = None) -> int:
+def store_logs(
+    workspace: Workspace, kind: LogKind, csv_path: str, batch: BatchId | None = None, multiline: bool = True
+) -> int:
     """Append the valid rows of a cleaned CSV to their table under new ids, and return the table's row count.
 
-    Loading the same CSV again stores its rows again, unless both loads name the same `batch`.
+    Loading the same CSV again stores its rows again, unless both loads name the same `batch`. If no field holds
+    a line break, as in the output of `parse_logs`, `multiline=False` lets many tasks share a large file.
     """
-    checked = _checked_records(workspace.spark, csv_path or files.literal(workspace.cleaned_csv(kind)), kind)
+    checked = check_records(read_records(workspace.spark, csv_path, list(kind.fields), multiline), kind)
     table = workspace.table(kind)
     table.create()
     expected = table.read().count()

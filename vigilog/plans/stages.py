@@ -30,9 +30,12 @@ class StageFailed(RuntimeError):
 def _store_both(workspace: Workspace) -> dict[str, int]:
     """Load both cleaned CSVs as one numbered batch. If only one got in, the next run adds just the other."""
     loads = min(workspace.table(kind).manifest().applied.get("store", 0) for kind in LOG_KINDS)
-    batch = BatchId("store", loads + 1)
-    counts = side_by_side(workspace.spark, lambda kind: store_logs(workspace, kind, batch=batch), LOG_KINDS)
-    return {kind.table: count for kind, count in zip(LOG_KINDS, counts)}
+
+    def store(kind: LogKind) -> tuple[str, int]:
+        csv_path = files.literal(workspace.cleaned_csv(kind))
+        return kind.table, store_logs(workspace, kind, csv_path, BatchId("store", loads + 1), multiline=False)
+
+    return dict(side_by_side(workspace.spark, store, LOG_KINDS))
 
 
 def logs_to_reports(

@@ -34,8 +34,8 @@ class TrafficTimeline:
         if self.clients.has(batch):
             return
         counted = client_hours(web).withColumn("start", slot_start("hour", HOUR))
-        arrived = store(counted, since=F.min(day_of("start")).cast("string"))
-        known = self.clients.read(since=arrived.totals["since"])
+        arrived = store(counted, days=F.collect_set(day_of("start")))
+        known = self.clients.read().where(F.col("event_date").isin(arrived.totals["days"]))
         newcomers = self.clients.stage(arrived.rows.join(known, ["start", "ip"], "left_anti"))
 
         hour = F.col("start").cast("string").alias("timestamp_hour")
@@ -47,10 +47,11 @@ class TrafficTimeline:
             .toDF("timestamp_hour", *self.MEASURES)
         )
         totals = (
-            stack([gains.rows, self.hours.read(matching=gains)])
+            stack([gains.rows, self.hours.read_matching(gains)])
             .groupBy("timestamp_hour")
             .agg(*(F.sum(name).alias(name) for name in self.MEASURES), (F.count("changed_by") == 0).alias("is_new"))
         )
+        # The hours go first, since their gains were derived from the clients known before this batch.
         self.hours.upsert(totals.withColumn("changed_by", F.lit(str(batch))), batch)
         self.clients.commit([newcomers], batch)
 
@@ -85,7 +86,7 @@ class AuthActivity:
             return
         gains = store(auth_totals(auth))
         merged = (
-            stack([gains.rows, self.totals.read(matching=gains)])
+            stack([gains.rows, self.totals.read_matching(gains)])
             .groupBy(*self.KEYS)
             .agg(
                 F.sum("event_count").alias("event_count"),

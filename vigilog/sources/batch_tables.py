@@ -24,6 +24,7 @@ from vigilog.functions.times import day_of
 from vigilog.operators.frames import stack
 from vigilog.operators.joins import lookup_join
 from vigilog.schemas import BOOLEAN, DATE, STRING, schema_of
+from vigilog.session import side_by_side
 from vigilog.sources import files
 from vigilog.sources.scratch import Stored
 
@@ -141,10 +142,9 @@ class BatchTable:
             rows = rows.where(~F.col("batch").isin(names) | (F.col("event_date") >= first_day))
         return rows
 
-    def read(self, since: str | None = None) -> DataFrame:
-        """All rows; with `since`, an ISO date, only the partitions from that day on."""
-        rows = self._visible_rows().drop("batch")
-        return rows.where(F.col("event_date") >= since) if since else rows
+    def read(self) -> DataFrame:
+        """The rows as of now. The frame goes on showing just these, whatever is committed later."""
+        return self._visible_rows().drop("batch")
 
     def retire_days(self, names: Sequence[str], before: str) -> None:
         """Take the days before an ISO date out of some folders. Rows that arrive later are not affected."""
@@ -169,31 +169,51 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one row per key. An upsert writes only what changed; readers take each key's newest row."""
 
-    # With this many folders, the next upsert first merges them into one.
+    # Beyond this many folders, a commit goes on to merge them into one.
     MAX_FOLDERS = 16
 
     def __init__(self, spark: SparkSession, path: str, fields: dict[str, T.DataType], keys: Sequence[str]):
         super().__init__(spark, path, dict(fields, _removed=BOOLEAN))
         self.keys = list(keys)
 
-    def read(self, matching: Stored | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that agree with one of its rows in the key columns."""
-        rows = self._visible_rows()
-        if matching is not None:
-            keys = [key for key in self.keys if key in matching.rows.columns]
-            rows = lookup_join(rows, matching, keys, "left_semi")
-        if len(self.manifest().batches) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col("_removed")).select(*self.fields).drop("_removed")
+    def stage(self, rows: DataFrame, clustered_by: Sequence[str] = (), **options: str) -> str:
+        marked = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(None))
+        return super().stage(marked, clustered_by, **options)
+
+    def commit(self, names: Sequence[str], batch: BatchId | None = None, overwrite: bool = False, **notes) -> None:
+        super().commit(names, batch, overwrite, **notes)
+        if len(self.manifest().batches) > self.MAX_FOLDERS:
+            self.overwrite(self.read())
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` and take out the other keys in `removed`, unless the table has this batch."""
-        if self.has(batch):
-            return
-        if len(self.manifest().batches) >= self.MAX_FOLDERS:
-            self.overwrite(self.read().withColumn("_removed", F.lit(False)))
-        changes = [rows.withColumn("_removed", F.lit(False))]
         if removed is not None:
-            changes.append(removed.select(*self.keys, F.lit(True).alias("_removed")))
-        self.append(stack(changes), batch)
+            rows = stack([rows, removed.select(*self.keys, F.lit(True).alias("_removed"))])
+        self.append(rows, batch)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if len(self._seen.batches) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.where(F.isnull("_removed")).select(*self.fields).drop("_removed")
+
+    def read(self) -> DataFrame:
+        return self._newest(self._visible_rows())
+
+    def read_matching(self, wanted: Stored) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in those key columns that it has."""
+        keys = [key for key in self.keys if key in wanted.rows.columns]
+        return self._newest(lookup_join(self._visible_rows(), wanted, keys, "left_semi"))
+
+
+def append_in_order(batch: BatchId, changes: dict[BatchTable, DataFrame]) -> None:
+    """Give one batch to several tables, writing all at once but committing in the order given.
+
+    Put a table before those that its rows were derived from. After a stop, any table that still lacks the
+    batch then finds its sources as they were, and gets the same rows.
+    """
+    tables = [table for table in changes if not table.has(batch)]
+    if tables:
+        names = side_by_side(tables[0].spark, lambda table: table.stage(changes[table]), tables)
+        for table, name in zip(tables, names):
+            table.commit([name], batch)

@@ -1,15 +1,17 @@
 """Alerts on logins that other events make suspect, whichever of the two arrives first."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.functions.http import is_traversal
 from vigilog.functions.sshd import is_failure, is_login_attempt, is_success
-from vigilog.functions.times import HOUR, day_of, epoch_seconds, from_epoch_seconds, seconds_between, slot_of
+from vigilog.functions.times import HOUR, day_of, seconds_between, slot_of
 from vigilog.operators.frames import stack, stack_named
 from vigilog.operators.joins import lookup_join, tiled_join
 from vigilog.schemas import BIGINT, CLOCK_TIME, FAILURE_THRESHOLD, STRING
-from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable
+from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable, append_in_order
 from vigilog.sources.scratch import materialize, store
 from vigilog.streaming.job import StreamJob
 
@@ -39,7 +41,7 @@ class CompromiseAlerts(StreamJob):
         first_fail = F.min(F.when(is_failure(), F.col("timestamp"))).alias("first_fail")
         gains = store(attempts.groupBy("source_ip").agg(F.count_if(is_failure()).alias("failures"), first_fail))
         return (
-            stack([gains.rows, self.addresses.read(matching=gains)])
+            stack([gains.rows, self.addresses.read_matching(gains)])
             .groupBy("source_ip")
             .agg(
                 F.sum("failures").alias("failures"),
@@ -55,17 +57,14 @@ class CompromiseAlerts(StreamJob):
         arrived = attempts.where(is_success()).drop("action").toDF(*self.logins.fields)
         time, suspect_since, alerted_since = F.col("success_time"), F.col("suspect_since"), F.col("alerted_since")
         moved_back = F.when(~suspect_since.eqNullSafe(alerted_since), day_of(suspect_since))
-        profiles = store(self._updated_profiles(attempts), reopen=F.min(moved_back).cast("string"))
+        profiles = store(self._updated_profiles(attempts), reopen=F.min(moved_back))
 
         logins = [arrived.withColumn("is_new", F.lit(True))]
         if profiles.totals["reopen"]:
-            logins.append(self.logins.read(since=profiles.totals["reopen"]))
+            logins.append(self.logins.read().where(F.col("event_date") >= profiles.totals["reopen"]))
         unreported = F.isnotnull("is_new") | alerted_since.isNull() | (time < alerted_since)
         alerts = lookup_join(stack(logins), profiles, ["source_ip"]).where((time >= suspect_since) & unreported)
-        # Alerts go first: they are derived from the other two tables as these were before the batch.
-        self.alerts.append(alerts, batch)
-        self.logins.append(arrived, batch)
-        self.addresses.upsert(profiles.rows, batch)
+        append_in_order(batch, {self.alerts: alerts, self.logins: arrived, self.addresses: profiles.rows})
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -104,9 +103,11 @@ class ProbeThenLogin(StreamJob):
         return stack_named("side", {name: rows.toDF(*columns) for name, rows in sides.items()})
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        reach = from_epoch_seconds(epoch_seconds("timestamp") - self.within)
-        arrived = store(rows, since=F.min(day_of(reach)).cast("string"))
-        events = stack_named("age", {"new": arrived.rows, "old": self.events.read(since=arrived.totals["since"])})
+        reach = F.lit(timedelta(seconds=self.within))
+        reached_days = F.sequence(day_of(F.col("timestamp") - reach), day_of(F.col("timestamp") + reach))
+        arrived = store(rows, days=F.array_distinct(F.flatten(F.collect_set(reached_days))))
+        earlier = self.events.read().where(F.col("event_date").isin(arrived.totals["days"]))
+        events = stack_named("age", {"new": arrived.rows, "old": earlier})
 
         # A login lies in its probe's slot or in the next. `age` is that of the logins that a probe still needs.
         slot, is_new = slot_of("timestamp", self.within), F.col("age") == "new"
@@ -123,9 +124,8 @@ class ProbeThenLogin(StreamJob):
             logins.toDF(*keys, "login_id", "login_time", "target_user"),
             keys,
         )
-        # Matches go first: they are derived from the events as these were before the batch.
-        self.matches.append(pairs.where(seconds_between("probe_time", "login_time").between(0, self.within)), batch)
-        self.events.append(arrived.rows, batch)
+        matches = pairs.where(seconds_between("probe_time", "login_time").between(0, self.within))
+        append_in_order(batch, {self.matches: matches, self.events: arrived.rows})
 
     def read(self) -> DataFrame:
         return self.matches.read()

@@ -13,7 +13,7 @@ from vigilog.operators.frames import stack
 from vigilog.operators.joins import lookup_join
 from vigilog.operators.sequences import with_run_numbers
 from vigilog.schemas import BIGINT, CLOCK_TIME, CLOCK_TIMES, FAILURE_THRESHOLD, STRING
-from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable
+from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable, append_in_order
 from vigilog.sources.scratch import materialize, store
 from vigilog.streaming.job import StreamJob
 
@@ -43,24 +43,23 @@ class BruteForceAlerts(FailureJob):
         super().__init__(spark, folder, threshold)
         fields = dict(source_ip=STRING, failed_attempts=BIGINT, earliest=CLOCK_TIMES, attack_end=CLOCK_TIME)
         self.addresses = KeyedTable(spark, f"{folder}/addresses", fields, ["source_ip"])
+        times = dict.fromkeys(("attack_start", "threshold_time", "attack_end"), CLOCK_TIME)
+        alert = dict(source_ip=STRING, failed_attempts=BIGINT, **times)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", alert, ["source_ip"])
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         kept = self.threshold + 1
-        ticks = materialize(rows.groupBy("source_ip", "timestamp").count())
-        gains = store(
-            ticks.groupBy("source_ip").agg(
-                F.sum("count").alias("failed_attempts"), F.max("timestamp").alias("attack_end")
-            )
-        )
-        copies = F.least("count", F.lit(kept)).cast("int")
-        # Spark cuts to the first few ticks in each task, before the window's shuffle.
-        first_ticks = (
-            ticks.withColumn("place", F.row_number().over(Window.partitionBy("source_ip").orderBy("timestamp")))
+        failures = materialize(rows)
+        totals = [F.count("*").alias("failed_attempts"), F.max("timestamp").alias("attack_end")]
+        gains = store(failures.groupBy("source_ip").agg(*totals))
+        # Spark cuts to the first few rows of an address in each task, before the window's shuffle.
+        first_few = (
+            failures.withColumn("place", F.row_number().over(Window.partitionBy("source_ip").orderBy("timestamp")))
             .where(F.col("place") <= kept)
-            .select("source_ip", F.array_repeat("timestamp", copies).alias("earliest"))
+            .select("source_ip", F.array("timestamp").alias("earliest"))
         )
-        merged = (
-            stack([gains.rows, first_ticks, self.addresses.read(matching=gains)])
+        merged = materialize(
+            stack([gains.rows, first_few, self.addresses.read_matching(gains)])
             .groupBy("source_ip")
             .agg(
                 F.sum("failed_attempts").alias("failed_attempts"),
@@ -68,14 +67,13 @@ class BruteForceAlerts(FailureJob):
                 F.max("attack_end").alias("attack_end"),
             )
         )
-        self.addresses.upsert(merged, batch)
+        alerts = merged.where(F.col("failed_attempts") > self.threshold).withColumns(
+            {"attack_start": F.array_min("earliest"), "threshold_time": F.array_max("earliest")}
+        )
+        append_in_order(batch, {self.alerts: alerts, self.addresses: merged})
 
     def read(self) -> DataFrame:
-        alerted = self.addresses.read().where(F.col("failed_attempts") > self.threshold)
-        start, crossing = F.get("earliest", 0), F.get("earliest", self.threshold)
-        return alerted.select(
-            "source_ip", "failed_attempts", start.alias("attack_start"), crossing.alias("threshold_time"), "attack_end"
-        )
+        return self.alerts.read()
 
 
 class FailureWindows(FailureJob):
@@ -104,21 +102,20 @@ class FailureWindows(FailureJob):
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         window_start = F.window("timestamp", self.length, self.slide)["start"].alias("window_start")
         per_name = rows.select("source_ip", window_start, "target_user").groupBy(*self.KEYS, "target_user")
-        arrived = store(
-            per_name.agg(F.count("*").alias("failed_attempts")), since=F.min(day_of("window_start")).cast("string")
-        )
-        self.names.append(arrived.rows, batch)
-
+        counted = per_name.agg(F.count("*").alias("failed_attempts"))
+        arrived = store(counted, days=F.collect_set(day_of("window_start")))
+        earlier = self.names.read().where(F.col("event_date").isin(arrived.totals["days"]))
         touched = arrived.rows.select(*self.KEYS).distinct()
         recounted = (
-            lookup_join(self.names.read(since=arrived.totals["since"]), touched, self.KEYS, "left_semi")
+            stack([arrived.rows, lookup_join(earlier, touched, self.KEYS, "left_semi")])
             .groupBy(*self.KEYS)
             .agg(
                 F.sum("failed_attempts").alias("failed_attempts"),
                 F.count_distinct("target_user").alias("accounts_tried"),
             )
+            .where(F.col("failed_attempts") > self.threshold)
         )
-        self.windows.upsert(recounted.where(F.col("failed_attempts") > self.threshold), batch)
+        append_in_order(batch, {self.windows: recounted, self.names: arrived.rows})
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -147,7 +144,7 @@ class AttackEpisodes(FailureJob):
             .toDF(*self.KEYS, "last_second", "failed_attempts")
         )
         touched = store(spans.select("source_ip").distinct())
-        known = self.episodes.read(matching=touched).withColumn("known_start", F.col("first_second"))
+        known = self.episodes.read_matching(touched).withColumn("known_start", F.col("first_second"))
         merged = materialize(
             with_run_numbers(stack([spans, known]), "source_ip", self.gap)
             .groupBy("source_ip", "run")

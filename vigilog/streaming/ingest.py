@@ -6,8 +6,7 @@ from vigilog.operators.ingest.parsing import check_lines
 from vigilog.operators.ingest.validation import accepted, rejected
 from vigilog.plans.summaries import TrafficTimeline
 from vigilog.schemas import ACCESS, AUTH, BIGINT, DEFAULT_YEAR, STRING, LogKind
-from vigilog.session import together
-from vigilog.sources.batch_tables import BatchId, BatchTable
+from vigilog.sources.batch_tables import BatchId, BatchTable, append_in_order
 from vigilog.sources.scratch import materialize
 from vigilog.streaming.job import StreamJob
 
@@ -29,11 +28,7 @@ class LineIngest(StreamJob):
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         checked = materialize(rows)
-        together(
-            self.spark,
-            lambda: self.events.append(accepted(checked), batch),
-            lambda: self.quarantine.append(rejected(checked), batch),
-        )
+        append_in_order(batch, {self.quarantine: rejected(checked), self.events: accepted(checked)})
 
     def read(self) -> DataFrame:
         return self.events.read().drop("event_date")
