@@ -73,6 +73,7 @@ class _Maker(random.Random):
             step, paths = self.choice([9, 60]), self.randint(8, 12)
             rows += [(ip, at(7200 + n * step + self.randint(0, 2)), "GET", "/poll", 200, 1) for n in range(paths + 3)]
             rows += [(ip, at(14400 + n), "GET", f"/hidden{n % paths}?{n}", 404, 0) for n in range(paths + 2)]
+        rows += [(self.address(), at(hour * 3600), "GET", "/", 503, 0) for hour in (23, 24, 26) for _ in range(12)]
         return rows + [(HOT_ADDRESS, at(130_000), "GET", "/", 200, 0)] * 90
 
     def ssh_events(self, count: int) -> list[tuple]:

@@ -2,7 +2,7 @@
 
 from tests.rows import at, event, failure, failures, lines, request, sshd_line, success, table, unordered, values
 from vigilog.operators.ingest.quality import log_silences
-from vigilog.operators.ssh import activity, attack_patterns, brute_force
+from vigilog.operators.ssh import activity, attack_patterns, brute_force, response
 from vigilog.operators.web import clients, traffic, traversal
 
 HOUR, DAY = 3600, 86400
@@ -49,6 +49,15 @@ def test_only_strict_ipv4_rolls_up_to_networks(spark):
     ]
 
 
+def test_a_network_is_blocked_whole_only_if_no_known_user_is_in_it(spark):
+    guessers = [f"10.0.{network}.{host}" for network in (1, 2, 3) for host in (1, 2, 3)]
+    auth = table(spark, "auth_logs", [failure(ip) for ip in guessers] * 6 + [success("10.0.2.9"), success("10.0.1.1")])
+    directory = table(spark, "employee_directory", [("kim", "10.0.3.3", "Kim", "Ops")])
+    singles = [(ip, 1) for ip in guessers[3:-1]]
+    blocks = response.proposed_blocks(auth, directory)
+    assert unordered(blocks, "block", "guessing_sources") == [("10.0.1.0/24", 3), *singles]
+
+
 def test_a_session_takes_the_latest_login_of_the_last_minute(spark):
     rows = [success("early", 0), success("low id", 10), success("high id", 10)]
     rows += [event("Session Opened", "127.0.0.1", second, "kim(uid=7)") for second in (9, 70, 71)]

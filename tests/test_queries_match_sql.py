@@ -13,11 +13,11 @@ from vigilog.operators.web import queries as web
 from vigilog.plans import queries as plans
 
 SQL = {
-    audit.directory_in_effect: audit.DIRECTORY_IN_EFFECT_SQL,
     audit.approved_ip_history: audit.APPROVED_IP_HISTORY_SQL,
     audit.audit_verdict_changes: audit.VERDICT_CHANGES_SQL,
     audit.compromised_employee_accounts: audit.COMPROMISED_ACCOUNTS_SQL,
     audit.department_exposure: audit.DEPARTMENT_EXPOSURE_SQL,
+    audit.directory_in_effect: audit.DIRECTORY_IN_EFFECT_SQL,
     audit.extract_login_attempts: audit.LOGIN_ATTEMPTS_SQL,
     audit.stale_directory_entries: audit.STALE_ENTRIES_SQL,
     graphs.attack_campaigns: graphs.ATTACK_CAMPAIGNS_SQL,
@@ -51,20 +51,25 @@ SQL = {
     plans.refresh_traffic_timeline: plans.REFRESHED_TIMELINE_SQL,
     ssh.admin_account_attacks: ssh.ADMIN_ACCOUNT_ATTACKS_SQL,
     ssh.auth_activity: ssh.AUTH_ACTIVITY_SQL,
+    ssh.break_in_evidence: ssh.BREAK_IN_EVIDENCE_SQL,
     ssh.brute_force_bursts: ssh.BRUTE_FORCE_BURSTS_SQL,
     ssh.brute_force_compromises: ssh.BRUTE_FORCE_COMPROMISES_SQL,
     ssh.brute_force_sources: ssh.BRUTE_FORCE_SOURCES_SQL,
+    ssh.concurrent_sessions: ssh.CONCURRENT_SESSIONS_SQL,
     ssh.distributed_account_attacks: ssh.DISTRIBUTED_ATTACKS_SQL,
     ssh.new_login_addresses: ssh.NEW_LOGIN_ADDRESSES_SQL,
     ssh.password_spraying: ssh.PASSWORD_SPRAYING_SQL,
+    ssh.proposed_blocks: ssh.PROPOSED_BLOCKS_SQL,
     ssh.session_source_attribution: ssh.SESSION_SOURCES_SQL,
     ssh.ssh_sessions: ssh.SSH_SESSIONS_SQL,
     ssh.subnet_failure_rollup: ssh.SUBNET_FAILURES_SQL,
     ssh.success_after_failure_streak: ssh.STREAK_ENDING_LOGINS_SQL,
+    ssh.threshold_tradeoffs: ssh.THRESHOLD_TRADEOFFS_SQL,
     web.beaconing_clients: web.BEACONING_CLIENTS_SQL,
     web.busiest_hours: web.BUSIEST_HOURS_SQL,
     web.encoded_traversal_requests: web.ENCODED_TRAVERSAL_SQL,
     web.path_traversal_requests: web.PATH_TRAVERSAL_SQL,
+    web.server_error_incidents: web.SERVER_ERROR_INCIDENTS_SQL,
     web.top_talkers_daily: web.TOP_TALKERS_SQL,
     web.traffic_spikes: web.TRAFFIC_SPIKES_SQL,
     web.traffic_timeline: web.TRAFFIC_TIMELINE_SQL,

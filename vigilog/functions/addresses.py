@@ -12,16 +12,22 @@ def is_ipv4(address: Column | str) -> Column:
     return as_column(address).rlike(rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z")
 
 
+def _cidr(address: Column | str, prefix_length: int) -> Column:
+    octets = prefix_length // 8
+    return F.concat(F.substring_index(address, ".", octets), F.lit(".0" * (4 - octets) + f"/{prefix_length}"))
+
+
+def network_of(address: Column | str, prefix_length: int) -> Column:
+    """The /8, /16 or /24 of an IPv4 address, such as `10.1.0.0/16`; null for any other address."""
+    return F.when(is_ipv4(address), _cidr(address, prefix_length))
+
+
 def enclosing_networks(address: Column | str) -> Column:
     """An array of (network, prefix_length): the /24, /16 and /8 of an IPv4 address or `other`, then `all`."""
 
     def network(name: Column, prefix_length: int | None) -> Column:
         return F.struct(name.alias("network"), F.lit(prefix_length).cast("int").alias("prefix_length"))
 
-    def block(octets: int) -> Column:
-        tail = ".0" * (4 - octets) + f"/{8 * octets}"
-        return network(F.concat(F.substring_index(address, ".", octets), F.lit(tail)), 8 * octets)
-
     everything, other = network(F.lit("all"), None), network(F.lit("other"), None)
-    blocks = F.array(block(3), block(2), block(1), everything)
-    return F.when(is_ipv4(address), blocks).otherwise(F.array(other, everything))
+    blocks = (network(_cidr(address, length), length) for length in (24, 16, 8))
+    return F.when(is_ipv4(address), F.array(*blocks, everything)).otherwise(F.array(other, everything))

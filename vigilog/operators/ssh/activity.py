@@ -9,7 +9,7 @@ from vigilog.operators.frames import stack
 from vigilog.operators.ingest.parsing import parse_events
 from vigilog.operators.ingest.validation import accepted
 from vigilog.operators.joins import lookup_join
-from vigilog.operators.sequences import lowest, with_events_so_far, with_running, with_trailing
+from vigilog.operators.sequences import lowest, total, with_events_so_far, with_running, with_trailing
 from vigilog.schemas import AUTH, DEFAULT_YEAR, SESSION_CLOSED, SESSION_OPENED
 from vigilog.sources.scratch import materialize
 
@@ -53,6 +53,28 @@ def ssh_sessions(auth_lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     )
 
 
+def concurrent_sessions(sessions: DataFrame, per: str = "account") -> DataFrame:
+    """The most `ssh_sessions` that each account had open at once, a sign of a shared or stolen password.
+
+    Only peaks above one are reported. A session counts from its opening up to, not including, its closing. One
+    without a closing is left out, since a lost line would otherwise keep it open for good.
+    """
+    changes = F.create_map("opened_at", F.lit(1), "closed_at", F.lit(-1))
+    moments = (
+        sessions.where(F.col("duration_seconds") > 0)
+        .select(per, F.explode(changes).alias("time", "change"))
+        .groupBy(per, "time")
+        .agg(F.sum("change").alias("change"))
+    )
+    level = F.col("open_before") + F.col("change")
+    return (
+        with_running(moments, [per], ["time"], before={"open_before": total("change")})
+        .groupBy(per)
+        .agg(F.max(level).alias("peak_sessions"), F.min_by("time", F.struct(-level, "time")).alias("peak_time"))
+        .where(F.col("peak_sessions") > 1)
+    )
+
+
 def session_source_attribution(auth: DataFrame, within: int = MINUTE) -> DataFrame:
     """Give each opened session the address of its account's latest login at most `within` seconds earlier."""
     second = epoch_seconds("timestamp").alias("second")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilog.operators.audit.queries import DIRECTORY_IN_EFFECT_SQL, directory_in_effect
-from vigilog.operators.ingest.queries import KEPT_SSH_EVENTS_SQL, SSHD_ENVELOPES_SQL
-from vigilog.operators.ssh import activity, attack_patterns, brute_force
-from vigilog.sources.datasets import read_table
+from vigilog.operators.ingest.queries import KEPT_SSH_EVENTS_SQL, SSHD_ENVELOPES_SQL, stripped_sql
+from vigilog.operators.ssh import activity, attack_patterns, brute_force, response
+from vigilog.sources.datasets import read_table, read_tables
 
 FAILURES_SQL = "SELECT * FROM auth_logs WHERE action = 'Failed Login'"
 SUCCESSES_SQL = "SELECT * FROM auth_logs WHERE action = 'Successful Login'"
@@ -129,12 +129,14 @@ def subnet_failure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return attack_patterns.subnet_failure_rollup(read_table(spark, data_dir, "auth_logs"))
 
 
+_IS_IPV4_SQL = "len(parts) = 4 AND [try_cast(part AS UTINYINT)::VARCHAR FOR part IN parts] = parts"
+
 SUBNET_FAILURES_SQL = f"""
 WITH addresses AS (
     SELECT string_split(source_ip, '.') AS parts, count(*) AS failures FROM ({FAILURES_SQL}) GROUP BY ALL
 ), memberships AS (
     SELECT failures, unnest(CASE
-        WHEN len(parts) = 4 AND [try_cast(part AS UTINYINT)::VARCHAR FOR part IN parts] = parts
+        WHEN {_IS_IPV4_SQL}
         THEN [array_to_string(parts[:3], '.') || '.0/24', array_to_string(parts[:2], '.') || '.0.0/16',
               parts[1] || '.0.0.0/8', 'all']
         ELSE ['other', 'all'] END) AS network
@@ -178,6 +180,25 @@ QUALIFY action = 'Session Opened'
 """
 
 
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that had several sessions open at once."""
+    return activity.concurrent_sessions(ssh_sessions(spark, data_dir))
+
+
+CONCURRENT_SESSIONS_SQL = f"""
+WITH sessions AS MATERIALIZED (SELECT * FROM ({SSH_SESSIONS_SQL}) WHERE duration_seconds > 0), levels AS (
+    SELECT account, opened_at, (
+        SELECT count(*) FROM sessions
+        WHERE account = newest.account AND opened_at <= newest.opened_at AND closed_at > newest.opened_at
+    ) AS open_sessions
+    FROM sessions AS newest
+)
+SELECT account, max(open_sessions) AS peak_sessions,
+       first(opened_at ORDER BY open_sessions DESC, opened_at) AS peak_time
+FROM levels GROUP BY account HAVING peak_sessions > 1
+"""
+
+
 def session_source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real client address of each session, which is stored under the loopback placeholder."""
     return activity.session_source_attribution(read_table(spark, data_dir, "auth_logs"))
@@ -212,3 +233,74 @@ FROM (
 ) AS pair
 WHERE known_addresses > 0
 """
+
+
+_ADDRESS_RECORDS_SQL = f"""
+SELECT source_ip AS ip, count(*) FILTER (action = 'Failed Login') AS failures,
+       bool_or(action = 'Successful Login') AS entered, bool_or(action = 'approved') AS approved
+FROM (
+    SELECT source_ip, action FROM auth_logs WHERE action IN ('Failed Login', 'Successful Login')
+    UNION ALL
+    SELECT approved_ip, 'approved' FROM ({DIRECTORY_IN_EFFECT_SQL})
+)
+GROUP BY ip
+"""
+
+
+def threshold_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts, false alarms and misses each failure threshold would give."""
+    auth, labels = read_tables(spark, data_dir, "auth_logs", "source_labels")
+    return response.threshold_tradeoffs(auth, directory_in_effect(spark, data_dir), labels)
+
+
+THRESHOLD_TRADEOFFS_SQL = f"""
+SELECT threshold, count(*) FILTER (failures > threshold) AS alerted_sources,
+       count(*) FILTER (failures > threshold AND approved) AS employee_sources,
+       avg(hostile::INT) FILTER (failures > threshold) AS precision,
+       avg((failures > threshold)::INT) FILTER (hostile) AS recall
+FROM (
+    SELECT *, (SELECT max(hostile) FROM source_labels WHERE ip = address.ip) AS hostile,
+           unnest([1, 2, 3, 5, 10, 20, 50]) AS threshold
+    FROM ({_ADDRESS_RECORDS_SQL}) AS address WHERE failures > 0
+)
+GROUP BY threshold
+"""
+
+
+def proposed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks and addresses that can be blocked without locking out a known user."""
+    return response.proposed_blocks(read_table(spark, data_dir, "auth_logs"), directory_in_effect(spark, data_dir))
+
+
+PROPOSED_BLOCKS_SQL = f"""
+WITH addresses AS (
+    SELECT *, failures > 5 AND NOT approved AS guesses, string_split(ip, '.') AS parts,
+           CASE WHEN {_IS_IPV4_SQL} THEN array_to_string(parts[:3], '.') || '.0/24' END AS network
+    FROM ({_ADDRESS_RECORDS_SQL})
+), judged AS (
+    SELECT *, network IS NOT NULL AND count(*) FILTER (guesses) OVER neighbours >= 3
+              AND NOT bool_or(approved OR (entered AND NOT guesses)) OVER neighbours AS is_network
+    FROM addresses WINDOW neighbours AS (PARTITION BY network)
+)
+SELECT CASE WHEN is_network THEN network ELSE ip END AS block, is_network, count(*) AS guessing_sources,
+       sum(failures)::BIGINT AS failed_attempts
+FROM judged WHERE guesses GROUP BY ALL
+"""
+
+
+def break_in_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log lines that prove each break-in."""
+    return response.break_in_evidence(read_table(spark, data_dir, "auth_lines"))
+
+
+BREAK_IN_EVIDENCE_SQL = f"""
+WITH auth_logs AS MATERIALIZED ({KEPT_SSH_EVENTS_SQL}), firsts AS (
+    SELECT * FROM auth_logs JOIN ({GUESSING_ADDRESSES_SQL}) USING (source_ip)
+    WHERE action IN ('Failed Login', 'Successful Login') AND timestamp >= first_fail
+    QUALIFY row_number() OVER (PARTITION BY source_ip, action ORDER BY timestamp, line_id) = 1
+)
+SELECT source_ip, failed_count AS failed_attempts,
+       CASE action WHEN 'Failed Login' THEN 'first_failure' ELSE 'first_login' END AS step,
+       timestamp, line_id, log_file, {stripped_sql("line")} AS line
+FROM firsts JOIN auth_lines USING (line_id, log_file) QUALIFY count(*) OVER (PARTITION BY source_ip) = 2
+"""

@@ -53,6 +53,24 @@ QUALIFY count(*) OVER baseline = 24 AND request_count > baseline_mean + 3 * base
 """
 
 
+def server_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of hours in which the web server itself was failing."""
+    return traffic.server_error_incidents(read_table(spark, data_dir, "web_logs"))
+
+
+SERVER_ERROR_INCIDENTS_SQL = """
+WITH troubled AS (
+    SELECT *, date_trunc('hour', timestamp) AS hour_start FROM web_logs
+    WINDOW same_hour AS (PARTITION BY hour_start)
+    QUALIFY count(*) FILTER (status >= 500) OVER same_hour >= greatest(5, count(*) OVER same_hour / 5)
+)
+SELECT min(hour_start) AS incident_start, max(hour_start) + INTERVAL 1 HOUR AS incident_end, count(*) AS requests,
+       count(*) FILTER (status >= 500) AS server_errors, count(DISTINCT ip) FILTER (status >= 500) AS affected_clients
+FROM (SELECT *, hour_start - to_hours(dense_rank() OVER (ORDER BY hour_start)) AS incident FROM troubled)
+GROUP BY incident
+"""
+
+
 def top_talkers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten clients by bytes received."""
     return traffic.top_talkers_daily(read_table(spark, data_dir, "web_logs"))

@@ -83,6 +83,32 @@ def traffic_spikes(web: DataFrame, baseline_hours: int = 24, deviations: int = 3
     )
 
 
+def server_error_incidents(web: DataFrame, min_errors: int = 5, min_share: float = 0.2) -> DataFrame:
+    """Runs of consecutive hours in which the server itself failed often, and how many clients that reached.
+
+    The dashboard's error count mixes these with the misses of scanners, although they need another response.
+    """
+    requests, failed = with_hour(web), F.col("status") >= 500
+    bad_hours = (
+        requests.groupBy("hour")
+        .agg(F.count("*").alias("requests"), F.count_if(failed).alias("errors"))
+        .where((F.col("errors") >= min_errors) & (F.col("errors") / F.col("requests") >= min_share))
+    )
+    # From here to the join there is one row per bad hour. Consecutive hours are equally far from their rank.
+    incident = Window.partitionBy("run")
+    incidents = bad_hours.withColumn("run", F.col("hour") - F.row_number().over(Window.orderBy("hour"))).select(
+        "hour",
+        slot_start(F.min("hour").over(incident), HOUR).alias("incident_start"),
+        slot_start(F.max("hour").over(incident) + 1, HOUR).alias("incident_end"),
+        F.sum("requests").over(incident).alias("requests"),
+    )
+    return (
+        lookup_join(requests.where(failed).select("hour", "ip"), incidents, ["hour"])
+        .groupBy("incident_start", "incident_end", "requests")
+        .agg(F.count("*").alias("server_errors"), F.count_distinct("ip").alias("affected_clients"))
+    )
+
+
 def top_talkers_daily(web: DataFrame, k: int = 10) -> DataFrame:
     """Each day's `k` clients by bytes received, with their share of the day, to spot bulk copying.
 
