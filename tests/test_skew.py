@@ -57,6 +57,11 @@ def test_a_tiled_join_gives_every_pair_once_and_spreads_them(spark, as_on_a_clus
     assert largest_share(tiled) < 1 / 3
 
 
+def test_a_key_that_crowds_only_one_side_is_tiled_too(spark, capsys):
+    crowd = spark.range(100).select(F.lit(0).alias("key"), "id")
+    assert "_tile_row" in plan_of(joins.tiled_join(crowd, spark.range(1, 3).toDF("key"), ["key"], tile_rows=8), capsys)
+
+
 def test_running_aggregates_carry_across_pieces(spark, as_on_a_cluster):
     key = F.when(F.col("id") % 4 > 0, "hot").otherwise((F.col("id") % 28).cast("string"))
     rows = spark.range(2000).select(key.alias("key"), "id", F.when(F.col("id") % 500 < 9, F.hash("id")).alias("value"))

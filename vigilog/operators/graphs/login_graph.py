@@ -13,7 +13,7 @@ from vigilog.sources.scratch import Stored, materialize, store
 ADDRESS, ACCOUNT = "ip", "account"
 
 # A node's edges are split into lanes of about this many, so that a hub is not joined in one task.
-EDGES_PER_LANE = 50_000
+EDGES_PER_LANE = 2000
 
 # The number of steps of an iteration after which its intermediate tables or its plan are cut short.
 STEPS_PER_CUT = 10

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.operators.frames import stack
+from vigilog.operators.frames import stack_named
 from vigilog.session import shuffle_partitions
-from vigilog.sources.scratch import Stored, store
+from vigilog.sources.scratch import Stored, materialize, store
 
 # The most uncompressed data that is ever broadcast.
 BROADCAST_BYTES = 32 * 2**20
 
+# Several lanes to a shuffle partition even out the chance of their hashes colliding.
+LANES_PER_PARTITION = 4
+
 # A stream cannot be searched for heavy keys ahead of time, so each of its keys is split this many ways.
 STREAM_LANES = 16
 
@@ -47,15 +50,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
 
 
 def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As many of the most frequent keys as there are shuffle partitions, each with its share of them.
+    """The hashes of the keys that need more than one lane, each with the number of lanes its share comes to.
 
-    Any other key holds less than one partition's share. Keys are hashed, so a row takes 16 bytes.
+    Each such key holds more than one lane's share of all rows, so there are fewer of them than lanes.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
-    heaviest = store(counts.orderBy(F.desc("count")).limit(partitions), total=F.sum("count"))
-    share = F.col("count") / (heaviest.totals["total"] or 1)
-    return heaviest.rows.select("_key", F.ceil(share * partitions).alias("_lanes"))
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    lanes = F.ceil(share * LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return materialize(counts.select("_key", lanes.alias("_lanes")).where(F.col("_lanes") > 1))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -79,11 +81,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
 
     Both sides are read twice, so they should be cheap to read.
     """
-    sides = stack(side.select(*keys, F.lit(side is left).alias("_left")) for side in (left, right))
-    tile_counts = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("_left") / tile_rows).alias("_down"),
-        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_across"),
-    )
+
+    def tiles(side: str) -> Column:
+        return F.greatest(F.ceil(F.count_if(F.col("_side") == side) / tile_rows), F.lit(1))
+
+    sides = stack_named("_side", {"left": left.select(*keys), "right": right.select(*keys)})
+    tile_counts = sides.groupBy(*keys).agg(tiles("left").alias("_down"), tiles("right").alias("_across"))
     down, across = F.col("_down"), F.col("_across")
     crowded = store(tile_counts.where(down * across > 1))
     if not crowded.row_count:
