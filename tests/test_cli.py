@@ -47,8 +47,9 @@ def test_a_named_batch_is_stored_once(vigilog, tmp_path):
     records = ["ip,timestamp,method,url,status,bytes", "a,2026-03-03 10:00:00,GET,/only,200,1"]
     csv = write_log(tmp_path / "batch.csv", records)
     for _ in range(2):
-        vigilog("store", tmp_path, "web_logs", csv, "monday")
+        vigilog("store", tmp_path, "web_logs", csv, "--batch", "monday")
     assert vigilog("find", tmp_path, "web_logs").count("/only") == 1
+    assert "2026-03-03 10:00:00" in vigilog("refresh", tmp_path, "web_logs")
 
 
 def test_streams_follow_raw_log_folders(vigilog, data, tmp_path):
@@ -66,7 +67,11 @@ def test_a_trained_model_scores_later_runs(vigilog, awkward_dir, tmp_path):
 def test_failures_give_a_non_zero_exit(vigilog, data, awkward_dir, tmp_path, caplog):
     vigilog("run", tmp_path, "--access", tmp_path / "absent.log", "--auth", data / "auth_lines", exit_code=1)
     assert "Stage parse failed" in caplog.text and "absent.log" in caplog.text
-    assert not (data / "auth_logs").exists()
+    vigilog("run", tmp_path, exit_code=1)
+    assert not (tmp_path / "cleaned").exists() and not (data / "auth_logs").exists()
+    for command in (("find", tmp_path, "web_logs"), ("cluster", tmp_path), ("expire", tmp_path)):
+        vigilog(*command, exit_code=1)
+    assert "approved_ip" in vigilog("directory", tmp_path / "staff.csv", "--add", "kim", " ", "Kim", "Ops", exit_code=1)
     vigilog("sql", awkward_dir, "SELECT nothing FROM web_logs", exit_code=1)
     vigilog("sql", awkward_dir, "SELEKT", exit_code=1)
 

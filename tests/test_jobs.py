@@ -12,6 +12,7 @@ from tests.rows import (
     access_line,
     failed_password,
     failures,
+    request,
     sshd_line,
     table,
     unordered,
@@ -96,6 +97,14 @@ def test_a_failed_stage_stops_the_chain_and_a_new_run_starts_there(workspace, lo
     assert dict(made) == MANIFEST
 
 
+def test_newly_parsed_logs_are_not_mistaken_for_a_half_finished_load(workspace, logs, tmp_path):
+    with crash_at_commit("tables/auth_logs"), pytest.raises(stages.StageFailed):
+        stages.logs_to_reports(workspace, *logs)
+    next_log = write_log(tmp_path / "next.log", [access_line(url="/next")])
+    made = stages.logs_to_reports(workspace, next_log, logs[1], stages=["parse", "store"])
+    assert dict(values(made)) == {"web_logs": 5, "auth_logs": 7}
+
+
 def test_a_failing_detection_is_reported_and_the_others_still_run(spark, workspace, caplog):
     caplog.set_level(logging.INFO, "vigilog")
     workspace.table(AUTH).insert(table(spark, "auth_logs", failures("a", range(6))))
@@ -148,3 +157,16 @@ def test_a_summary_takes_each_batch_once(spark, awkward_dir, tmp_path, kind, rec
     summary.apply(first, BatchId("first"))
     assert unordered(summary.changes(BatchId("second"))) == changes
     assert unordered(summary.read()) == unordered(recount(events))
+
+
+def test_a_summary_follows_its_table_across_a_stop_and_a_further_load(spark, workspace):
+    stored, timeline = workspace.table(ACCESS), summaries.TrafficTimeline(spark, workspace.summary_folder(ACCESS))
+    web = table(spark, "web_logs", map(request, "abbc"))
+    stored.insert(web.where("id = 1"))
+    assert values(timeline.catch_up(stored), "total_requests", "active_ips") == [(1, 1)]
+    stored.insert(web.where("id = 2"))
+    with crash_at_commit("clients"), pytest.raises(Crash):
+        timeline.catch_up(stored)
+    stored.insert(web.where("id > 2"))
+    for _ in range(2):
+        assert values(timeline.catch_up(stored), "total_requests", "active_ips") == [(4, 3)]

@@ -31,6 +31,7 @@ log = logging.getLogger("vigilog")
 
 _PARSER = argparse.ArgumentParser(prog="vigilog", description=__doc__)
 _PARSER.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+_PARSER.add_argument("--spark-log", default="ERROR", help="Spark's own log level (default: %(default)s)")
 _COMMANDS = _PARSER.add_subparsers(required=True, metavar="COMMAND")
 
 
@@ -93,13 +94,18 @@ def load(spark: SparkSession, args: Namespace) -> None:
     log.info("Files loaded: %s", scheduled_load.load_new_files(Workspace(spark, args.workspace), landing, args.year))
 
 
-@command(WORKSPACE, TABLE, option("csv", help="a cleaned CSV"), option("batch", help="a name for this batch"))
+@command(WORKSPACE, TABLE, option("csv", help="a cleaned CSV"), option("--batch", help="store only once by this name"))
 def store(spark: SparkSession, args: Namespace) -> None:
-    """Add a cleaned CSV to its table and to that table's running summary, once per batch name."""
-    workspace, kind, batch = Workspace(spark, args.workspace), KINDS_BY_TABLE[args.table], BatchId(args.batch)
-    summary = summaries.SUMMARIES[kind](spark, workspace.summary_folder(kind))
-    ingest.store_logs(workspace, kind, args.csv, batch)
-    summary.apply(ingest.read_clean_csv(spark, args.csv, kind), batch)
+    """Add the valid rows of a cleaned CSV to their table."""
+    batch = BatchId(f"named-{args.batch}") if args.batch else None
+    ingest.store_logs(Workspace(spark, args.workspace), KINDS_BY_TABLE[args.table], args.csv, batch)
+
+
+@command(WORKSPACE, TABLE, ROWS, OUT)
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring a table's dashboard summary up to date from the rows stored since the last refresh."""
+    workspace, kind = Workspace(spark, args.workspace), KINDS_BY_TABLE[args.table]
+    _deliver(summaries.SUMMARIES[kind](spark, workspace.summary_folder(kind)).catch_up(workspace.table(kind)), args)
 
 
 @command(WORKSPACE, ROWS, OUT)
@@ -114,7 +120,8 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     workspace = Workspace(spark, args.workspace)
     upkeep.expire_old_logs(workspace, args.days)
     for kind in LOG_KINDS:
-        print(*workspace.table(kind).unused_folders(), sep="\n")
+        for folder in workspace.table(kind).unused_folders():
+            print(folder)
 
 
 @command(
@@ -183,6 +190,7 @@ def directory(spark: SparkSession, args: Namespace) -> None:
         refused = append_directory(additions, args.path).rejected
         if not refused.isEmpty():
             refused.drop("position").show(args.rows, truncate=100)
+            raise ValueError("The entries shown lack a field and were not added")
     _deliver(load_directory(spark, args.path).orderBy("username"), args)
 
 
@@ -238,8 +246,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _PARSER.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = start_session(args.master)
+    spark.sparkContext.setLogLevel(args.spark_log)
     try:
-        args.job(start_session(args.master), args)
+        args.job(spark, args)
     except stages.StageFailed as failure:
         log.error("%s: %s. Once that is put right, run again from that stage.", failure, failure.__cause__)
         return 1

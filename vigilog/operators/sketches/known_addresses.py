@@ -40,10 +40,8 @@ class KnownAddresses:
 
     def screen(self, web: DataFrame) -> DataFrame:
         """The clients of new requests, with `seen_before`: always true if known, rarely true if not."""
-        if not self.table.exists():
-            raise FileNotFoundError(f"No summary of known addresses at {self.table.path}")
         clients = web.groupBy("ip").agg(F.count("*").alias("requests"), F.min("timestamp").alias("first_seen"))
-        probed = clients.select("*", *self._probe(self.table.manifest().notes["words"]))
+        probed = clients.select("*", *self._probe(self.table.required().manifest().notes["words"]))
         seen_before = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
         tested = probed.join(self.table.read(), "word_no", "left")
         return tested.select(*clients.columns, seen_before.alias("seen_before"))

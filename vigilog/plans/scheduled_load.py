@@ -18,7 +18,7 @@ from vigilog.schemas import DEFAULT_YEAR, LOG_KINDS, LogKind
 from vigilog.session import side_by_side
 from vigilog.sources import files, scratch
 from vigilog.sources.batch_tables import BatchId, BatchTable
-from vigilog.sources.log_tables import append_logs
+from vigilog.sources.log_tables import append_logs, create_log_tables
 from vigilog.sources.text_logs import lines_of
 
 log = logging.getLogger(__name__)
@@ -63,7 +63,6 @@ def load_new_files(
     """Load every file in the landing folders that is not stored yet; return their number per kind of log."""
 
     def catch_up(kind: LogKind) -> int:
-        workspace.table(kind).create()
         with scratch.scope():
             loaded, taken = _complete_last_load(workspace, kind, year), files_per_load
         while taken == files_per_load:
@@ -72,6 +71,7 @@ def load_new_files(
                 loaded += _complete_last_load(workspace, kind, year)
         return loaded
 
+    create_log_tables(workspace.spark, workspace.tables_folder)
     return dict(zip((kind.name for kind in landing), side_by_side(workspace.spark, catch_up, landing)))
 
 

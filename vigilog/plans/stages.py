@@ -1,5 +1,6 @@
 """The whole chain from raw log files to reports, as stages that hand over through the workspace only."""
 
+import hashlib
 import logging
 from collections.abc import Collection
 
@@ -28,14 +29,18 @@ class StageFailed(RuntimeError):
 
 
 def _store_both(workspace: Workspace) -> dict[str, int]:
-    """Load both cleaned CSVs as one numbered batch. If only one got in, the next run adds just the other."""
-    loads = min(workspace.table(kind).manifest().applied.get("store", 0) for kind in LOG_KINDS)
+    """Load both cleaned CSVs as one batch. If only one of these very files got in, a rerun adds just the other."""
+    spark = workspace.spark
+    # Spark names parts uniquely, so their names tell the output of one parse from that of the next.
+    parts = [name for kind in LOG_KINDS for name in files.list_names(spark, workspace.cleaned_csv(kind))]
+    source = f"cleaned-{hashlib.sha256(' '.join(parts).encode()).hexdigest()[:16]}"
+    loads = min(workspace.table(kind).manifest().applied.get(source, 0) for kind in LOG_KINDS)
 
     def store(kind: LogKind) -> tuple[str, int]:
         csv_path = files.literal(workspace.cleaned_csv(kind))
-        return kind.table, store_logs(workspace, kind, csv_path, BatchId("store", loads + 1), multiline=False)
+        return kind.table, store_logs(workspace, kind, csv_path, BatchId(source, loads + 1), multiline=False)
 
-    return dict(side_by_side(workspace.spark, store, LOG_KINDS))
+    return dict(side_by_side(spark, store, LOG_KINDS))
 
 
 def logs_to_reports(
@@ -58,7 +63,8 @@ def logs_to_reports(
         return workspace.table(kind).events()
 
     def parse() -> dict[str, int]:
-        side_by_side(spark, lambda kind: parse_logs(workspace, kind, paths[kind], year), LOG_KINDS)
+        found = {kind: files.require(spark, paths[kind]) for kind in LOG_KINDS}
+        side_by_side(spark, lambda kind: parse_logs(workspace, kind, found[kind], year), LOG_KINDS)
         return {}
 
     def export(dataset: str) -> int:

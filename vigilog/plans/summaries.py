@@ -3,6 +3,8 @@
 Applying a batch a second time, or after a stop half way, changes nothing more.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,37 @@ from vigilog.operators.ssh.activity import auth_totals
 from vigilog.operators.web.traffic import client_hours
 from vigilog.schemas import ACCESS, AUTH, BIGINT, BOOLEAN, CLOCK_TIME, FAILED_LOGIN, FAILURE_THRESHOLD, STRING
 from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable
+from vigilog.sources.log_tables import LogTable
 from vigilog.sources.scratch import scope, store
 
 
-class TrafficTimeline:
+class Summary(ABC):
+    """A summary of one log. Feed it batches through `apply`, or let it follow a table through `catch_up`."""
+
+    # Its tables, in the order in which they take a batch.
+    tables: tuple[BatchTable, ...]
+
+    @abstractmethod
+    def apply(self, events: DataFrame, batch: BatchId) -> None:
+        """Take in more events, unless this batch has been taken in already."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The summary of all events so far."""
+
+    def catch_up(self, log: LogTable) -> DataFrame:
+        """Take in the events stored since the last call, first completing a call that was stopped half way."""
+        last_ids = [table.manifest().applied.get("ids") for table in self.tables]
+        done = last_ids[-1]
+        for last_id in (last_ids[0], log.required().last_id()):
+            if last_id != done:
+                events = log.events().where(F.col("id") <= last_id)
+                self.apply(events if done is None else events.where(F.col("id") > done), BatchId("ids", last_id))
+                done = last_id
+        return self.read()
+
+
+class TrafficTimeline(Summary):
     """The hourly traffic table.
 
     Distinct clients cannot be added up across batches, so the clients seen in each hour are kept beside it. A
@@ -28,12 +57,13 @@ class TrafficTimeline:
         fields = dict(timestamp_hour=STRING, **dict.fromkeys(self.MEASURES, BIGINT), changed_by=STRING, is_new=BOOLEAN)
         self.hours = KeyedTable(spark, f"{folder}/hours", fields, ["timestamp_hour"])
         self.clients = BatchTable(spark, f"{folder}/clients", dict(start=CLOCK_TIME, ip=STRING), dated_by="start")
+        self.tables = (self.hours, self.clients)
 
     @scope()
-    def apply(self, web: DataFrame, batch: BatchId) -> None:
+    def apply(self, events: DataFrame, batch: BatchId) -> None:
         if self.clients.has(batch):
             return
-        counted = client_hours(web).withColumn("start", slot_start("hour", HOUR))
+        counted = client_hours(events).withColumn("start", slot_start("hour", HOUR))
         arrived = store(counted, days=F.collect_set(day_of("start")))
         known = self.clients.read().where(F.col("event_date").isin(arrived.totals["days"]))
         newcomers = self.clients.stage(arrived.rows.join(known, ["start", "ip"], "left_anti"))
@@ -65,7 +95,7 @@ class TrafficTimeline:
         return self.hours.read().select("timestamp_hour", *self.MEASURES, kind.alias("change_kind"))
 
 
-class AuthActivity:
+class AuthActivity(Summary):
     """The running totals per address and action. A batch is merged with the totals alone."""
 
     KEYS = ("source_ip", "auth_result")
@@ -79,12 +109,13 @@ class AuthActivity:
             changed_by=STRING,
         )
         self.totals, self.threshold = KeyedTable(spark, folder, fields, self.KEYS), threshold
+        self.tables = (self.totals,)
 
     @scope()
-    def apply(self, auth: DataFrame, batch: BatchId) -> None:
+    def apply(self, events: DataFrame, batch: BatchId) -> None:
         if self.totals.has(batch):
             return
-        gains = store(auth_totals(auth))
+        gains = store(auth_totals(events))
         merged = (
             stack([gains.rows, self.totals.read_matching(gains)])
             .groupBy(*self.KEYS)

@@ -48,12 +48,11 @@ def _retire_archived(live: LogTable, archive: LogTable) -> None:
 def recluster(workspace: Workspace) -> list[LogTable]:
     """Replace both tables by their clustered copies, which also merges the small files of many loads."""
 
-    def rewrite(kind: LogKind) -> LogTable:
-        live = workspace.table(kind)
-        _retire_archived(live, workspace.archive(kind))
-        return cluster_logs(live.read(), kind, workspace.tables_folder)
+    def rewrite(live: LogTable) -> LogTable:
+        _retire_archived(live, workspace.archive(live.kind))
+        return cluster_logs(live.read(), live.kind, workspace.tables_folder)
 
-    return side_by_side(workspace.spark, rewrite, LOG_KINDS)
+    return side_by_side(workspace.spark, rewrite, [workspace.table(kind).required() for kind in LOG_KINDS])
 
 
 def _archive_days(live: LogTable, archive: LogTable, before: date) -> int:
@@ -76,7 +75,7 @@ def expire_old_logs(workspace: Workspace, retention_days: int = 14) -> dict[str,
     """
     if retention_days < 1:
         raise ValueError("At least one day must be kept")
-    tables = {kind.table: workspace.table(kind).read().select("event_date") for kind in LOG_KINDS}
+    tables = {kind.table: workspace.table(kind).required().read().select("event_date") for kind in LOG_KINDS}
     newest = stack_named("table_name", tables).agg(F.max("event_date")).first()[0]
     if newest is None:
         return dict.fromkeys(tables, 0)

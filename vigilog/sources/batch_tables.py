@@ -10,11 +10,12 @@ Files are never changed or deleted, so readers need no locks. A table has one wr
 """
 
 import json
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,13 +83,19 @@ class BatchTable:
     def exists(self) -> bool:
         return self.manifest().version > 0
 
+    def required(self) -> Self:
+        """This table, which must have been created: one at a mistyped path would just read as empty."""
+        if not self.exists():
+            raise FileNotFoundError(f"No stored table at {self.path}")
+        return self
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             self.commit([])
 
     def has(self, batch: BatchId | None) -> bool:
-        return batch is not None and self.manifest().applied.get(batch.source, -1) >= batch.number
+        return batch is not None and self.manifest().applied.get(batch.source, -math.inf) >= batch.number
 
     def stage(self, rows: DataFrame, clustered_by: Sequence[str] = (), **options: str) -> str:
         """Write rows to a new folder that stays invisible until `commit`, and return its name."""

@@ -46,7 +46,7 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False) -> int:
     return written.get["rows"]
 
 
-def read_records(spark: SparkSession, path: str, fields: Sequence[str], multiline: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: files.Paths, fields: Sequence[str], multiline: bool = True) -> DataFrame:
     """The named fields of every record as text, with its `position`, whatever the order of the columns.
 
     A field that is present but empty is the empty string; one that a short record lacks is null. Files are

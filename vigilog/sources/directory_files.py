@@ -22,6 +22,10 @@ def _batch_numbers(spark: SparkSession, path: str) -> list[int]:
     return [int(name) for name in files.list_names(spark, f"{path}.appended") if name.isdigit()]
 
 
+def _batch_path(path: str, number: int) -> str:
+    return f"{path}.appended/{number:010d}"
+
+
 def read_directory(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
     """Every record as written, with a `position` that orders them. A missing directory is an empty one."""
     path = path.rstrip("/")
@@ -30,9 +34,8 @@ def read_directory(spark: SparkSession, path: str, missing_ok: bool = True) -> D
         fields = (F.lit(None).cast("string").alias(name) for name in DIRECTORY_FIELDS)
         return spark.range(0).select(*fields, F.col("id").alias("position"))
 
-    parts = [files.literal(path)]
-    if _batch_numbers(spark, path):
-        parts.append(f"{files.literal(path)}.appended/[0-9]*")
+    appended = [files.literal(_batch_path(path, number)) for number in _batch_numbers(spark, path)]
+    parts = [files.literal(path), appended] if appended else [files.literal(path)]
     return stack(
         read_records(spark, part, DIRECTORY_FIELDS).withColumn(
             "position", F.struct(F.lit(number).alias("part"), "position.*")
@@ -46,6 +49,6 @@ def append_records(records: DataFrame, path: str) -> int:
     spark, path = records.sparkSession, path.rstrip("/")
     draft = f"{path}.appended/draft-{uuid.uuid4().hex}"
     appended = export_csv(records.select(*DIRECTORY_FIELDS), draft)
-    next_batch = f"{path}.appended/{max(_batch_numbers(spark, path), default=0) + 1:010d}"
+    next_batch = _batch_path(path, max(_batch_numbers(spark, path), default=0) + 1)
     files.publish(spark, draft, next_batch if files.exists(spark, path) else path)
     return appended

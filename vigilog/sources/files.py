@@ -27,6 +27,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def require(spark: SparkSession, paths: Paths) -> list[str]:
     """Return the paths or glob patterns as a list, raising FileNotFoundError for one that matches nothing."""
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
+        raise FileNotFoundError("No path was given to read from")
     for path in paths:
         system, location = _locate(spark, path)
         if not system.globStatus(location):

@@ -37,9 +37,7 @@ class LogTable(BatchTable):
 
     def events(self) -> DataFrame:
         """The `id` and fields of every event. A table that was never created is an error."""
-        if not self.exists():
-            raise FileNotFoundError(f"No stored table at {self.path}")
-        return self.read().select("id", *self.kind.fields)
+        return self.required().read().select("id", *self.kind.fields)
 
     def last_id(self) -> int | None:
         """The largest id ever stored, so that no id is given out again after rows have expired or been replaced."""
@@ -83,7 +81,7 @@ class LogTable(BatchTable):
         until: datetime | None = None,
     ) -> DataFrame:
         """Look events up by address, by status or action, and by time, `until` being excluded."""
-        rows = self.read()
+        rows = self.required().read()
         if address is not None:
             rows = rows.where(F.col(self.kind.address) == address)
         if categories:
