@@ -40,6 +40,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     found, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
     assert _columns(found) == _columns(expected), f"found {_columns(found)}, expected {_columns(expected)}"
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
-        assert all(map(_same, found_row, expected_row)), f"found {found_row}, expected {expected_row}"
-    assert found.num_rows == expected.num_rows, f"found {found.num_rows} rows, expected {expected.num_rows}"
+        assert all(map(_same, found_row, expected_row)), f"{data_dir}: found {found_row}, expected {expected_row}"
+    assert found.num_rows == expected.num_rows, f"{data_dir}: {found.num_rows} rows, expected {expected.num_rows}"
     return found.num_rows

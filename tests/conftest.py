@@ -1,14 +1,21 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from tests.comparison import assert_matches_sql
 from tests.rows import write_tables
 from vigilog.plans.workspace import Workspace
-from vigilog.session import start_session
+from vigilog.session import side_by_side, start_session
+
+# Small data takes the paths of large data when nothing is broadcast and partitions are not merged.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -39,9 +46,7 @@ def settings_changed(spark: SparkSession, changes: dict[str, str]) -> Iterator[N
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Make small data take the paths of large data: nothing is broadcast and partitions are not merged."""
-    changes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings_changed(spark, changes):
+    with settings_changed(spark, AS_ON_A_CLUSTER):
         yield
 
 
@@ -74,3 +79,21 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def assert_matches_everywhere(spark, sample_dir, awkward_dir, empty_dir) -> Callable:
+    """Hold a query to its SQL on the sample tables, on awkward ones with salted joins, and on empty ones."""
+    salting = spark.newSession()
+    for name, value in AS_ON_A_CLUSTER.items():
+        salting.conf.set(name, value)
+    sessions = {sample_dir: spark, awkward_dir: salting, empty_dir: spark.newSession()}
+
+    def check(query: Callable, sql: str) -> None:
+        def rows_in(data_dir: str) -> int:
+            return assert_matches_sql(query(sessions[data_dir], data_dir), sql, data_dir)
+
+        sample_rows, awkward_rows, _ = side_by_side(spark, rows_in, sessions)
+        assert sample_rows and awkward_rows, "a comparison of empty results proves little"
+
+    return check

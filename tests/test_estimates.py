@@ -6,7 +6,6 @@ import pytest
 
 from tests.comparison import connect
 from tests.rows import request, table, values
-from vigilog.operators.ingest.queries import KEPT_REQUESTS_SQL
 from vigilog.operators.sketches import queries
 from vigilog.operators.sketches.estimates import ClientSketches, heavy_hitters
 from vigilog.operators.sketches.known_addresses import KnownAddresses
@@ -22,13 +21,7 @@ def data_dir(request) -> str:
 
 
 def test_unique_clients(spark, data_dir):
-    periods = {grain: f"date_trunc('{grain}', timestamp)::TIMESTAMP" for grain in ("hour", "day", "week")}
-    periods["total"] = "(SELECT date_trunc('hour', min(timestamp)) FROM web_logs)"
-    exact = {
-        (grain, start): counts
-        for grain, period in periods.items()
-        for start, *counts in fetch(data_dir, f"SELECT {period}, count(*), count(DISTINCT ip) FROM web_logs GROUP BY 1")
-    }
+    exact = {(grain, start): counts for grain, start, *counts in fetch(data_dir, queries.EXACT_UNIQUE_CLIENTS_SQL)}
     found = values(queries.approx_unique_clients(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted(exact)
     for grain, start, requests, clients in found:
@@ -44,19 +37,8 @@ def test_late_requests_merge_into_their_hour(spark, tmp_path):
 
 
 def test_heavy_hitters(spark, data_dir):
-    failures = "(SELECT * FROM auth_logs WHERE action = 'Failed Login')"
-    dimensions = {
-        "web_ip": ("ip", "web_logs"),
-        "web_url": ("url", "web_logs"),
-        "failed_ip": ("source_ip", failures),
-        "failed_user": ("target_user", failures),
-    }
-    sql = " UNION ALL ".join(
-        f"""SELECT '{name}', {column}, count(*), sum(count(*)) OVER () AS total FROM {rows}
-            WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY 100 * count(*) >= total"""
-        for name, (column, rows) in dimensions.items()
-    )
-    assert sorted(values(queries.approx_heavy_hitters(spark, data_dir))) == sorted(fetch(data_dir, sql))
+    exact = fetch(data_dir, queries.EXACT_HEAVY_HITTERS_SQL)
+    assert sorted(values(queries.approx_heavy_hitters(spark, data_dir))) == sorted(exact)
 
 
 def test_a_value_at_exactly_the_limit_is_found_among_unique_ones(spark):
@@ -65,8 +47,7 @@ def test_a_value_at_exactly_the_limit_is_found_among_unique_ones(spark):
 
 
 def test_response_size_percentiles(spark, data_dir):
-    sql = "SELECT timestamp::DATE, status // 100, list(bytes ORDER BY bytes) FROM web_logs GROUP BY ALL"
-    exact = {(day, status_class): sizes for day, status_class, sizes in fetch(data_dir, sql)}
+    exact = {row[:2]: row[2] for row in fetch(data_dir, queries.SORTED_RESPONSE_SIZES_SQL)}
     found = values(queries.approx_response_size_percentiles(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted(exact)
     for day, status_class, requests, *estimates, largest in found:
@@ -79,9 +60,8 @@ def test_response_size_percentiles(spark, data_dir):
 
 
 def test_seen_before(spark, data_dir):
-    sql = f"""SELECT ip, count(*), min(timestamp), ip IN (SELECT ip FROM web_logs UNION SELECT source_ip FROM auth_logs)
-              FROM ({KEPT_REQUESTS_SQL}) GROUP BY ip"""
-    exact, found = sorted(fetch(data_dir, sql)), sorted(values(queries.approx_seen_before(spark, data_dir)))
+    exact = sorted(fetch(data_dir, queries.EXACT_SEEN_BEFORE_SQL))
+    found = sorted(values(queries.approx_seen_before(spark, data_dir)))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert all(row[3] for row, truth in zip(found, exact) if truth[3])
     newcomers = [row[3] for row, truth in zip(found, exact) if not truth[3]]

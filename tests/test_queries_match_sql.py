@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.comparison import assert_matches_sql
 from vigilog.learning import queries as learning
 from vigilog.operators.audit import queries as audit
 from vigilog.operators.graphs import queries as graphs
@@ -80,19 +79,7 @@ SQL = {
     web.web_visits: web.WEB_VISITS_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
-
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert assert_matches_sql(query(spark, sample_dir), SQL[query], sample_dir) > 0
-
-
-@each_query
-def test_on_awkward_tables_with_salted_joins(spark, awkward_dir, as_on_a_cluster, query):
-    assert assert_matches_sql(query(spark, awkward_dir), SQL[query], awkward_dir) > 0
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), SQL[query], empty_dir)
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(assert_matches_everywhere, query):
+    assert_matches_everywhere(query, SQL[query])

@@ -26,8 +26,27 @@ def test_rows_count_once_committed_and_only_once(spark, tmp_path):
     assert numbers.unused_folders() == [f"{numbers.path}/batch={abandoned}"]
 
 
+def test_of_two_overlapping_writers_the_slower_one_fails(spark, tmp_path):
+    slower, faster = (BatchTable(spark, str(tmp_path), dict(id=BIGINT)) for _ in range(2))
+    staged = slower.stage(spark.range(1))
+    faster.append(spark.range(1), BatchId("load"))
+    with pytest.raises(FileExistsError):
+        slower.commit([staged], BatchId("load"))
+    assert slower.read().count() == 1
+
+
+def test_many_batches_end_up_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "MERGE_AT", 2)
+    dated = BatchTable(spark, str(tmp_path), ACCESS.fields, dated_by="timestamp")
+    rows = [request(second=number * 30_000) for number in range(7)]
+    for number, row in enumerate(rows):
+        dated.append(table(spark, "web_logs", [row]), BatchId("stream", number))
+    assert list(dated.manifest().folders.values()) == [2, 1, 0]
+    assert unordered(dated.read(), *ACCESS.fields) == rows and dated.has(BatchId("stream", 6))
+
+
 def test_upserts_and_removals_survive_merging(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(BatchTable, "MERGE_AT", 2)
     keyed, expected = KeyedTable(spark, str(tmp_path), dict(id=BIGINT, value=BIGINT), ["id"]), {}
     for step in range(7):
         removed = spark.range(step - 1, step) if step % 2 else None
@@ -35,8 +54,7 @@ def test_upserts_and_removals_survive_merging(spark, tmp_path, monkeypatch):
         expected |= dict.fromkeys(range(step, step + 3), step)
         if removed:
             del expected[step - 1]
-        assert dict(values(keyed.read())) == expected
-        assert len(keyed.manifest().batches) <= 3
+        assert unordered(keyed.read()) == sorted(expected.items())
 
 
 def test_creating_the_log_tables_again_keeps_their_rows(spark, tmp_path):

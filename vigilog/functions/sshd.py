@@ -10,17 +10,17 @@ from vigilog.schemas import FAILED_LOGIN, SUCCESSFUL_LOGIN
 
 
 class Message(NamedTuple):
-    """A message of the daemon: its literal opening words and the pattern of what follows them."""
+    """The pattern of a message of the daemon, and a keyword by which other lines are ruled out cheaply."""
 
-    opening: str
-    details: str
+    keyword: str
+    pattern: str
 
 
 # The four messages that become events. The group holds `USER from IP`, or the user alone.
-FAILED_PASSWORD = Message("Failed password for ", r"(?:invalid user )?(\S+ from \S+) port [0-9]+")
-ACCEPTED_PASSWORD = Message("Accepted password for ", r"(\S+ from \S+) port [0-9]+")
-OPENED_SESSION = Message("pam_unix(sshd:session): session opened for user ", r"(\S+)")
-CLOSED_SESSION = Message("pam_unix(sshd:session): session closed for user ", r"(\S+)")
+FAILED_PASSWORD = Message("Failed password", r"Failed password for (?:invalid user )?(\S+ from \S+) port [0-9]+")
+ACCEPTED_PASSWORD = Message("Accepted password", r"Accepted password for (\S+ from \S+) port [0-9]+")
+OPENED_SESSION = Message("opened for user", r"pam_unix\(sshd:session\): session opened for user (\S+)")
+CLOSED_SESSION = Message("closed for user", r"pam_unix\(sshd:session\): session closed for user (\S+)")
 
 PASSWORD_MESSAGES = (FAILED_PASSWORD, ACCEPTED_PASSWORD)
 
@@ -31,8 +31,8 @@ PROTOCOL_SUFFIX = " ssh2"
 def find_message(text: Column | str, message: Message, suffix: str = "") -> Column:
     """The group of the first occurrence of a message anywhere in the text, or null."""
     text = as_column(text)
-    pattern = rf"(?U)\Q{message.opening}\E{message.details}{suffix}"
-    return F.when(text.contains(message.opening), F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0))
+    pattern = f"(?U){message.pattern}{suffix}"
+    return F.when(text.contains(message.keyword), F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0))
 
 
 def named_user(found: Column | str) -> Column:

@@ -30,7 +30,7 @@ def traffic_forecast(web: DataFrame, test_days: int = 7) -> DataFrame:
     # Day 0 was a Thursday, so this counts weekdays from Monday.
     weekday = F.pmod(day + 3, F.lit(7))
     calendar = (
-        web.sparkSession.range(first * 24, end * 24, numPartitions=1)
+        web.sparkSession.range(first * 24, end * 24)
         .toDF("hour")
         .join(counts.rows, "hour", "left")
         .fillna(0)

@@ -28,7 +28,7 @@ def ingest_blind_spots(
     """
     audited = sshd.named_address(sshd.find_message("line", sshd.FAILED_PASSWORD, sshd.PROTOCOL_SUFFIX))
     ingested = F.when((F.col("fate") == "kept") & sshd.is_failure(), F.col("source_ip"))
-    candidates = auth_lines.where(F.col("line").contains(sshd.FAILED_PASSWORD.opening))
+    candidates = auth_lines.where(F.col("line").contains(sshd.FAILED_PASSWORD.keyword))
     sightings = with_fate(candidates, AUTH, year).select(F.posexplode(F.array(audited, ingested)).alias("side", "ip"))
     by_audit, by_ingest = F.col("audit_failures"), F.col("ingest_failures")
     return (

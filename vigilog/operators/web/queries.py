@@ -1,12 +1,23 @@
 """The web analyses on a folder of tables, each with SQL that states its result."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilog.functions.http import TRAVERSAL_MARKERS
 from vigilog.operators.web import clients, traffic, traversal
 from vigilog.sources.datasets import read_table
 
-TRAVERSAL_PATTERN = r"\.\.|/[Ee][Tt][Cc]/|(/[Ww][Ii][Nn]|[Bb][Oo][Oo][Tt])\.[Ii][Nn][Ii]"
-IS_PROBE_SQL = f"regexp_matches(url, '{TRAVERSAL_PATTERN}')"
+
+def _ascii_lower_sql(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _has_marker_sql(url: str) -> str:
+    return "(" + " OR ".join(f"contains({_ascii_lower_sql(url)}, '{marker}')" for marker in TRAVERSAL_MARKERS) + ")"
+
+
+IS_PROBE_SQL = _has_marker_sql("url")
 
 
 def traffic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +151,7 @@ WITH RECURSIVE decodings(id, decoded_url, rounds) AS (
     FROM decodings WHERE regexp_matches(decoded_url, '(?i)%[2-6][0-9a-f]|%7[0-9a-e]')
 )
 SELECT id, ip, timestamp, url, status, decoded_url, rounds FROM decodings JOIN web_logs USING (id)
-QUALIFY rounds = max(rounds) OVER (PARTITION BY id) AND regexp_matches(decoded_url, '{TRAVERSAL_PATTERN}')
+QUALIFY rounds = max(rounds) OVER (PARTITION BY id) AND {_has_marker_sql("decoded_url")}
 """
 
 
@@ -150,8 +161,7 @@ def traversal_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAVERSAL_TARGETS_SQL = rf"""
-SELECT translate(regexp_replace(url, '(?s)^(.*\.\.)?[/\\]*', ''),
-                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS target,
+SELECT regexp_replace({_ascii_lower_sql("url")}, '(?s)^(.*\.\.)?[/\\]*', '') AS target,
        count(*) AS requests, count(DISTINCT ip) AS attackers, count(*) FILTER (status // 100 = 2) AS served,
        coalesce(sum(bytes) FILTER (status // 100 = 2), 0)::BIGINT AS bytes_served,
        min(timestamp) AS first_seen, max(timestamp) AS last_seen

@@ -58,7 +58,7 @@ def recluster(workspace: Workspace) -> list[LogTable]:
 def _archive_days(live: LogTable, archive: LogTable, before: date) -> int:
     """Rows and the note of their origin enter the archive together, so a stop at any point can be resumed."""
     _retire_archived(live, archive)
-    taken = {"folders": list(live.manifest().batches), "before": before.isoformat()}
+    taken = {"folders": list(live.manifest().folders), "before": before.isoformat()}
     expired = live.read().where(F.col("event_date") < taken["before"])
     if expired.isEmpty():
         return 0

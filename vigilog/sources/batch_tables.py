@@ -12,9 +12,9 @@ Files are never changed or deleted, so readers need no locks. A table has one wr
 import json
 import math
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigilog.functions.times import day_of
-from vigilog.operators.frames import stack
+from vigilog.operators.frames import no_rows, stack
 from vigilog.operators.joins import lookup_join
 from vigilog.schemas import BOOLEAN, DATE, STRING, schema_of
 from vigilog.session import side_by_side
@@ -44,12 +44,12 @@ class BatchId(NamedTuple):
 class Manifest:
     """The state of a table.
 
-    `batches` maps each visible folder to the first of its days that is still visible, if any were retired.
+    `folders` lists the visible folders, oldest first, each with the number of merges that it came out of.
     `applied` holds the last batch number taken from each source, and `notes` whatever a job records with them.
     """
 
     version: int = 0
-    batches: dict[str, str | None] = field(default_factory=dict)
+    folders: dict[str, int] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
@@ -57,6 +57,10 @@ class Manifest:
 class BatchTable:
     """An append-only table. With `dated_by`, a time column, it is partitioned by that column's `event_date`."""
 
+    # This many folders of like size are merged into one. However long a stream runs, the number of folders,
+    # and of times that a row is rewritten, then grows only with the logarithm of the number of batches.
+    MERGE_AT = 8
+
     def __init__(self, spark: SparkSession, path: str, fields: dict[str, T.DataType], dated_by: str | None = None):
         self.spark, self.path, self.fields, self.dated_by = spark, path.rstrip("/"), fields, dated_by
         self._partitions = {"event_date": DATE} if dated_by else {}
@@ -65,6 +69,9 @@ class BatchTable:
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version}.json"
 
+    def _folder_path(self, name: str) -> str:
+        return f"{self.path}/batch={name}"
+
     def manifest(self) -> Manifest:
         """The newest manifest, found in doubling steps from the last one seen."""
         version, step = self._seen.version, 1
@@ -75,11 +82,6 @@ class BatchTable:
             self._seen = Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
         return self._seen
 
-    def _advance(self, manifest: Manifest, **changes) -> None:
-        manifest = replace(manifest, version=manifest.version + 1, **changes)
-        files.create_text(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
-        self._seen = manifest
-
     def exists(self) -> bool:
         return self.manifest().version > 0
 
@@ -100,27 +102,47 @@ class BatchTable:
     def stage(self, rows: DataFrame, clustered_by: Sequence[str] = (), **options: str) -> str:
         """Write rows to a new folder that stays invisible until `commit`, and return its name."""
         name = f"{self.manifest().version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.select(*(F.col(column).cast(data_type) for column, data_type in self.fields.items()))
+        typed = rows.select(*(F.col(column).cast(data_type) for column, data_type in self.fields.items()))
         if self.dated_by:
-            rows = rows.withColumn("event_date", day_of(self.dated_by))
+            typed = typed.withColumn("event_date", day_of(self.dated_by))
         if clustered_by:
             order = [*self._partitions, *clustered_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif self.dated_by:
-            # Gathers a day's rows into few files, and still splits a large day over many tasks.
-            rows = rows.hint("rebalance", "event_date")
-        rows.write.options(**options).partitionBy(*self._partitions).parquet(f"{self.path}/batch={name}")
+            typed = typed.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif self.dated_by and "event_date" not in rows.columns:
+            # Rows that do not come by day already are gathered into few files. A large day is still split.
+            typed = typed.hint("rebalance", "event_date")
+        typed.write.options(**options).partitionBy(*self._partitions).parquet(self._folder_path(name))
         return name
 
+    def _publish(self, folders: dict[str, int], batch: BatchId | None = None, **notes) -> None:
+        applied = self._seen.applied | ({batch.source: batch.number} if batch else {})
+        manifest = Manifest(self._seen.version + 1, folders, applied, self._seen.notes | notes)
+        files.create_text(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
+        self._seen = manifest
+
     def commit(self, names: Sequence[str], batch: BatchId | None = None, overwrite: bool = False, **notes) -> None:
-        """Make staged folders visible, besides the earlier ones or instead of them."""
-        manifest = self.manifest()
-        self._advance(
-            manifest,
-            batches=({} if overwrite else manifest.batches) | dict.fromkeys(names),
-            applied=manifest.applied | ({batch.source: batch.number} if batch else {}),
-            notes=manifest.notes | notes,
-        )
+        """Make staged folders visible, besides the earlier ones or instead of them.
+
+        If another job has committed since they were staged, as when scheduled runs overlap, this one fails.
+        """
+        current = self.manifest()
+        if self.has(batch) or any(int(name.partition("-")[0]) != current.version + 1 for name in names):
+            raise FileExistsError(f"{self.path} was changed by another job in the meantime")
+        self._publish(({} if overwrite else current.folders) | dict.fromkeys(names, 0), batch, **notes)
+        self._merge_newest_folders()
+
+    def _merge_newest_folders(self) -> None:
+        folders = self._seen.folders
+        merges = next(reversed(folders.values()), 0)
+        alike = list(takewhile(lambda name: folders[name] <= merges, reversed(folders)))
+        if len(alike) >= self.MERGE_AT:
+            merged = self.stage(self._condensed(self.read_folders(alike)))
+            self._publish({name: folders[name] for name in folders if name not in alike} | {merged: merges + 1})
+            self._merge_newest_folders()
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        """What has to be kept of the rows of several folders."""
+        return rows.drop("event_date")
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows by column name, unless the table already has this batch."""
@@ -133,52 +155,28 @@ class BatchTable:
     def read_folders(self, names: Sequence[str]) -> DataFrame:
         """The rows of some folders, staged or visible, with the folder's name in a column `batch`."""
         schema = schema_of(**self.fields, batch=STRING, **self._partitions)
-        folders = [files.literal(f"{self.path}/batch={name}") for name in names]
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if not names:
+            return no_rows(self.spark, schema)
+        paths = (files.literal(self._folder_path(name)) for name in names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _visible_rows(self) -> DataFrame:
-        batches = self.manifest().batches
-        retired = defaultdict(list)
-        for name, first_day in batches.items():
-            if first_day:
-                retired[first_day].append(name)
-        rows = self.read_folders(list(batches))
-        for first_day, names in retired.items():
-            rows = rows.where(~F.col("batch").isin(names) | (F.col("event_date") >= first_day))
-        return rows
+        return self.read_folders(list(self.manifest().folders))
 
     def read(self) -> DataFrame:
         """The rows as of now. The frame goes on showing just these, whatever is committed later."""
         return self._visible_rows().drop("batch")
 
-    def retire_days(self, names: Sequence[str], before: str) -> None:
-        """Take the days before an ISO date out of some folders. Rows that arrive later are not affected."""
-        manifest = self.manifest()
-        cuts = {name: max(manifest.batches[name] or "", before) for name in names if name in manifest.batches}
-        if manifest.batches | cuts != manifest.batches:
-            self._advance(manifest, batches=manifest.batches | cuts)
-
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, for the storage's own clean-up while no job is writing."""
-        batches, unused = self.manifest().batches, []
-        for entry in files.list_names(self.spark, self.path):
-            name, folder = entry.removeprefix("batch="), f"{self.path}/{entry}"
-            if name != entry and name not in batches:
-                unused.append(folder)
-            elif first_day := batches.get(name):
-                days = files.list_names(self.spark, folder)
-                unused += [f"{folder}/{day}" for day in days if "event_date=" < day < f"event_date={first_day}"]
-        return unused
+        visible = {self._folder_path(name) for name in self.manifest().folders}
+        entries = (entry for entry in files.list_names(self.spark, self.path) if entry.startswith("batch="))
+        return sorted({f"{self.path}/{entry}" for entry in entries} - visible)
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key. An upsert writes only what changed; readers take each key's newest row."""
 
-    # Beyond this many folders, a commit goes on to merge them into one.
-    MAX_FOLDERS = 16
-
     def __init__(self, spark: SparkSession, path: str, fields: dict[str, T.DataType], keys: Sequence[str]):
         super().__init__(spark, path, dict(fields, _removed=BOOLEAN))
         self.keys = list(keys)
@@ -187,30 +185,28 @@ class KeyedTable(BatchTable):
         marked = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(None))
         return super().stage(marked, clustered_by, **options)
 
-    def commit(self, names: Sequence[str], batch: BatchId | None = None, overwrite: bool = False, **notes) -> None:
-        super().commit(names, batch, overwrite, **notes)
-        if len(self.manifest().batches) > self.MAX_FOLDERS:
-            self.overwrite(self.read())
-
     def upsert(self, rows: DataFrame, batch: BatchId | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` and take out the other keys in `removed`, unless the table has this batch."""
         if removed is not None:
             rows = stack([rows, removed.select(*self.keys, F.lit(True).alias("_removed"))])
         self.append(rows, batch)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if len(self._seen.batches) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(F.isnull("_removed")).select(*self.fields).drop("_removed")
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        # A key has at most one row per folder, which bounds the window.
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        newest = self._condensed(rows) if len(self._seen.folders) > 1 else rows
+        return newest.where(F.isnull("_removed")).select(*self.fields).drop("_removed")
 
     def read(self) -> DataFrame:
-        return self._newest(self._visible_rows())
+        return self._current(self._visible_rows())
 
     def read_matching(self, wanted: Stored) -> DataFrame:
         """The current rows that agree with a row of `wanted` in those key columns that it has."""
         keys = [key for key in self.keys if key in wanted.rows.columns]
-        return self._newest(lookup_join(self._visible_rows(), wanted, keys, "left_semi"))
+        return self._current(lookup_join(self._visible_rows(), wanted, keys, "left_semi"))
 
 
 def append_in_order(batch: BatchId, changes: dict[BatchTable, DataFrame]) -> None:

@@ -10,8 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilog.operators.frames import stack
-from vigilog.schemas import DIRECTORY_FIELDS
+from vigilog.operators.frames import no_rows, stack
+from vigilog.schemas import BIGINT, DIRECTORY_FIELDS, STRING, schema_of
 from vigilog.sources import files
 from vigilog.sources.csv_files import export_csv, read_records
 
@@ -31,8 +31,7 @@ def read_directory(spark: SparkSession, path: str, missing_ok: bool = True) -> D
     path = path.rstrip("/")
     if missing_ok and not files.exists(spark, path):
         log.warning("No employee directory at %s; continuing with an empty one", path)
-        fields = (F.lit(None).cast("string").alias(name) for name in DIRECTORY_FIELDS)
-        return spark.range(0).select(*fields, F.col("id").alias("position"))
+        return no_rows(spark, schema_of(**dict.fromkeys(DIRECTORY_FIELDS, STRING), position=BIGINT))
 
     appended = [files.literal(_batch_path(path, number)) for number in _batch_numbers(spark, path)]
     parts = [files.literal(path), appended] if appended else [files.literal(path)]

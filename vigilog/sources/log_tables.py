@@ -1,6 +1,7 @@
 """The two stored event tables, `web_logs` and `auth_logs`."""
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vigilog.operators.ingest.validation import accepted, rejected
 from vigilog.schemas import BIGINT, LOG_KINDS, STRING, LogKind
+from vigilog.sources import files
 from vigilog.sources.batch_tables import BatchId, BatchTable
 from vigilog.sources.positions import assign_ids
 
@@ -30,6 +32,9 @@ class LogTable(BatchTable):
     Besides the event's fields, a row has an `id` in load order and, where it is known, its `log_file`.
     """
 
+    # Loads are too large to be rewritten in passing; merging them is left to `recluster`.
+    MERGE_AT = math.inf
+
     def __init__(self, spark: SparkSession, folder: str, kind: LogKind):
         fields = dict(id=BIGINT, **kind.fields, log_file=STRING)
         super().__init__(spark, f"{folder.rstrip('/')}/{kind.table}", fields, dated_by="timestamp")
@@ -73,6 +78,33 @@ class LogTable(BatchTable):
         }
         return self.stage(events, [self.kind.category, self.kind.address, "timestamp", "id"], **bloom_filter)
 
+    def _first_days(self) -> dict[str, str]:
+        """The first day that still counts in each visible folder that has had days retired."""
+        retired = self._seen.notes.get("first_days", {})
+        return {name: day for name, day in retired.items() if name in self._seen.folders}
+
+    def retire_days(self, names: Sequence[str], before: str) -> None:
+        """Take the days before an ISO date out of some folders. Rows that arrive later are not affected."""
+        visible, first_days = self.manifest().folders, self._first_days()
+        later = first_days | {name: max(first_days.get(name, ""), before) for name in names if name in visible}
+        if later != first_days:
+            self.commit([], first_days=later)
+
+    def _visible_rows(self) -> DataFrame:
+        rows, first_days = super()._visible_rows(), self._first_days()
+        for day in set(first_days.values()):
+            names = [name for name in first_days if first_days[name] == day]
+            rows = rows.where(~F.col("batch").isin(names) | (F.col("event_date") >= day))
+        return rows
+
+    def unused_folders(self) -> list[str]:
+        unused = super().unused_folders()
+        for name, first_day in self._first_days().items():
+            folder = self._folder_path(name)
+            days = (entry for entry in files.list_names(self.spark, folder) if entry.startswith("event_date="))
+            unused += [f"{folder}/{day}" for day in days if day < f"event_date={first_day}"]
+        return unused
+
     def find(
         self,
         address: str | None = None,
