@@ -4,6 +4,7 @@ import csv
 import gzip
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -120,3 +121,13 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     with scratch.scope():
         inside = scratch.store(spark.range(1))
     assert os.path.exists(outside.folder.path) and not os.path.exists(inside.folder.path)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    def session(master: str) -> Mock:
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        return Mock(sparkContext=context, conf={})
+
+    assert scratch.shared_folder(session("local[2]"))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session("yarn"))

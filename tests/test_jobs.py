@@ -19,12 +19,15 @@ from tests.rows import (
     values,
     write_log,
 )
+from vigilog.operators.ingest.parsing import check_lines
 from vigilog.operators.ssh.activity import auth_totals
 from vigilog.operators.web.traffic import traffic_timeline
 from vigilog.plans import ingest, reports, scheduled_load, stages, summaries
 from vigilog.schemas import ACCESS, AUTH
 from vigilog.sources.batch_tables import BatchId
 from vigilog.sources.datasets import read_table
+from vigilog.sources.log_tables import append_logs
+from vigilog.sources.text_logs import scan_log_files
 
 BAD_TIME = access_line(time="31/Feb/2026:10:00:00 +0000")
 ACCESS_LOG = [access_line(url='/a,"b\\'), "noise", BAD_TIME, access_line(url="/../x"), access_line(), access_line()]
@@ -78,6 +81,13 @@ def test_a_second_load_repeats_the_rows_under_new_ids(workspace, tmp_path):
     ]
 
 
+def test_a_load_can_replace_the_table_without_reusing_ids(spark, workspace, logs):
+    stored, checked = workspace.table(ACCESS), check_lines(scan_log_files(spark, logs[0]), ACCESS)
+    for overwrite in (False, True):
+        assert append_logs(checked, stored, workspace.rejected_lines(ACCESS), overwrite=overwrite) == 4
+    assert unordered(stored.events(), "id", "url") == [(5, '/a,"b\\'), (6, "/../x"), (7, "/"), (8, "/")]
+
+
 def test_all_stages_at_once(workspace, logs):
     assert dict(values(stages.logs_to_reports(workspace, *logs, stages=stages.STAGES[::-1]))) == MANIFEST
     (part,) = Path(workspace.dashboard_csv("web_attack_details")).glob("part-*")

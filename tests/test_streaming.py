@@ -19,6 +19,8 @@ from vigilog.operators.ingest.validation import accepted, rejected
 from vigilog.operators.ssh.brute_force import logins_after_guessing
 from vigilog.operators.web.traffic import traffic_timeline
 from vigilog.schemas import FAILED_LOGIN, SUCCESSFUL_LOGIN
+from vigilog.sources import scratch
+from vigilog.sources.batch_tables import BatchTable
 from vigilog.sources.datasets import read_table
 from vigilog.streaming.audit import FailureAudit, LoginAudit
 from vigilog.streaming.break_ins import CompromiseAlerts, ProbeThenLogin
@@ -176,3 +178,22 @@ def test_a_late_failure_joins_two_episodes(spark, tmp_path):
     runner = Runner(spark, tmp_path, AttackEpisodes)
     assert runner.feed(events(*failures("a", [0] * 6 + [1200] * 6))).count() == 2
     assert values(runner.feed(events(failure("a", 600)))) == [("a", at(0), at(1200), 13)]
+
+
+def test_a_running_job_merges_its_batches_and_leaves_no_scratch_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "MERGE_AT", 2)
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "scratch"))
+    (tmp_path / "landing").mkdir()
+    for number in range(4):
+        pq.write_table(events(*failures("a", [-600 * number] * 2)), tmp_path / "landing" / f"{number}.parquet")
+
+    job = AttackEpisodes(spark, str(tmp_path / "job"))
+    stream = stream_parquet(spark, str(tmp_path / "landing"), "auth_logs", maxFilesPerTrigger=1)
+    running = job.start(stream, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert values(job.read()) == [("a", at(-1800), at(0), 8)]
+    finally:
+        running.stop()
+    assert len(job.episodes.manifest().folders) == 1
+    assert list((tmp_path / "scratch").iterdir()) == []

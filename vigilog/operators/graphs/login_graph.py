@@ -101,6 +101,8 @@ def risk_propagation(
     carries the scores of two consecutive iterations, `now` and `next`, across to the other side. That gives
     the same numbers for half the shuffled rows.
     """
+    if steps < 1:
+        raise ValueError("At least one step is needed")
     guessers = guessing_addresses(auth, threshold).select(F.col("source_ip").alias(ADDRESS), F.lit(1).alias("guesses"))
     pairs = materialize(lookup_join(_logins(auth).drop("timestamp"), guessers, [ADDRESS], "left").distinct())
     addresses = store(_nodes(pairs, ADDRESS, F.isnotnull("guesses")), sources=F.count_if(f"{ADDRESS}_facts.source"))

@@ -111,7 +111,8 @@ class BatchTable:
         elif self.dated_by and "event_date" not in rows.columns:
             # Rows that do not come by day already are gathered into few files. A large day is still split.
             typed = typed.hint("rebalance", "event_date")
-        typed.write.options(**options).partitionBy(*self._partitions).parquet(self._folder_path(name))
+        writer = typed.write.options(**files.NO_SUCCESS_MARKER, **options)
+        writer.partitionBy(*self._partitions).parquet(self._folder_path(name))
         return name
 
     def _publish(self, folders: dict[str, int], batch: BatchId | None = None, **notes) -> None:
@@ -136,13 +137,14 @@ class BatchTable:
         merges = next(reversed(folders.values()), 0)
         alike = list(takewhile(lambda name: folders[name] <= merges, reversed(folders)))
         if len(alike) >= self.MERGE_AT:
-            merged = self.stage(self._condensed(self.read_folders(alike)))
+            # Without their day column, the rows are gathered anew into few files.
+            merged = self.stage(self._condensed(self.read_folders(alike)).drop("event_date"))
             self._publish({name: folders[name] for name in folders if name not in alike} | {merged: merges + 1})
             self._merge_newest_folders()
 
     def _condensed(self, rows: DataFrame) -> DataFrame:
         """What has to be kept of the rows of several folders."""
-        return rows.drop("event_date")
+        return rows
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows by column name, unless the table already has this batch."""

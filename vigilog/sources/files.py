@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 Paths = str | Sequence[str]
 
+# Write options for folders that no other tool watches, which saves creating a file per write.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigilog.sources.files import TemporaryFolder, literal
+from vigilog.sources.files import NO_SUCCESS_MARKER, TemporaryFolder, literal
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -72,7 +72,7 @@ def _row_bytes(schema: T.StructType) -> Column:
 
 def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/data"
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
