@@ -46,6 +46,12 @@ def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
+def days_within(time: Column | str, seconds: int) -> Column:
+    """Aggregate: the distinct days that come within `seconds` of any of the times."""
+    time, reach = as_column(time), F.lit(seconds).cast("interval second")
+    return F.array_distinct(F.flatten(F.collect_set(F.sequence(day_of(time - reach), day_of(time + reach)))))
+
+
 def clock_reading(year: Column, month_name: Column, day: Column, clock: Column) -> Column:
     """Build a time from the texts `yyyy`, `Mon`, `d[d]` and `H[H]:m[m]:s[s]`; null unless that time exists."""
     month = F.find_in_set(F.lower(month_name), F.lit(_MONTHS))

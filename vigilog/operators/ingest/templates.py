@@ -4,6 +4,8 @@ The method is frequent-word clustering (Vaarandi, "A Data Clustering Algorithm f
 Logs", 2003). It needs counts only, so messages are never compared with each other.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +61,12 @@ def _refine(messages: DataFrame, words: Column, min_share: float, min_coverage:
     placed = messages.select("group", lines, F.posexplode(words).alias("place", "word"))
     counts = placed.groupBy("group", "place", "word").agg(F.sum(lines).alias("lines"))
     is_frequent = lines >= F.greatest(size * min_share, F.least(size, F.lit(2)))
-    # At most 1 / min_share words per place are frequent, which bounds the window and the list.
+    # Only the first 1 / min_share words of a place can be frequent. Spark cuts to them before it shuffles.
+    rank = F.row_number().over(Window.partitionBy("group", "place").orderBy(lines.desc(), "word"))
     fixed = (
-        lookup_join(counts, sizes, ["group"])
+        counts.withColumn("rank", rank)
+        .where(F.col("rank") <= math.ceil(1 / min_share))
+        .join(sizes, "group")
         .where(is_frequent)
         .withColumn("covered", F.sum(lines).over(Window.partitionBy("group", "place")))
         .where(F.col("covered") >= size * min_coverage)
@@ -100,7 +105,7 @@ def mine_templates(lines: DataFrame, min_share: float = 0.1, min_coverage: float
     )
     words = F.split("message", " ")
     messages = distinct.rows.withColumn("group", F.xxhash64("process", F.size(words)))
-    messages = _refine(messages, F.slice(words, 1, 1), min_share / 10, min_coverage)
+    messages = materialize(_refine(messages, F.slice(words, 1, 1), min_share / 10, min_coverage))
     messages = materialize(_refine(messages, words, min_share, min_coverage))
     return (
         _refine(messages, words, min_share, min_coverage)

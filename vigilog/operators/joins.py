@@ -28,7 +28,10 @@ def _fits_broadcast(table: Stored) -> bool:
 
 
 def _one_of(lanes: Column, rows: DataFrame) -> Column:
-    """A lane for each row. It is the same when a task is retried, and differs among identical rows."""
+    """A lane for each row, from its values and its input partition.
+
+    Neither changes when a task is retried, as a random number would. The partition splits up identical rows.
+    """
     spread = [] if rows.isStreaming else [F.spark_partition_id()]
     return F.pmod(F.xxhash64(*spread, *rows.columns), F.coalesce(lanes, F.lit(1)))
 

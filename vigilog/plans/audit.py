@@ -65,6 +65,7 @@ def append_directory(additions: DataFrame, path: str, order: str = "position") -
     complete, incomplete = check_additions(materialize(additions))
     appended = append_records(complete.orderBy(order), path)
     log.info("Appended %d entries to %s", appended, path)
+    # One row for each combination of the four fields.
     for row in incomplete.groupBy("missing_fields").count().collect():
         log.warning("Rejected %d additions without %s", row["count"], row.missing_fields)
 

@@ -47,6 +47,7 @@ def _complete_last_load(workspace: Workspace, kind: LogKind, year: int) -> int:
     load = BatchId(_SOURCE, ledger.manifest().applied.get(_SOURCE, 0))
     if not load.number or table.has(load):
         return 0
+    # One load's paths, at most `files_per_load`, which Spark needs in order to plan the scan.
     paths = [row.path for row in ledger.read().where(F.col("load_no") == load.number).select("path").collect()]
     lines = lines_of(workspace.spark.read.text([files.literal(path) for path in paths]))
     rows = append_logs(check_lines(lines, kind, year), table, workspace.rejected_lines(kind), load)

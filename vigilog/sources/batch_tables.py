@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from itertools import takewhile
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -205,10 +205,14 @@ class KeyedTable(BatchTable):
     def read(self) -> DataFrame:
         return self._current(self._visible_rows())
 
-    def read_matching(self, wanted: Stored) -> DataFrame:
-        """The current rows that agree with a row of `wanted` in those key columns that it has."""
+    def read_matching(self, wanted: Stored, lasting: Column | bool = True) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in those key columns that it has.
+
+        `lasting` is a further condition that no upsert ever turns false, so that the scan itself can apply it.
+        """
         keys = [key for key in self.keys if key in wanted.rows.columns]
-        return self._current(lookup_join(self._visible_rows(), wanted, keys, "left_semi"))
+        versions = self._visible_rows().where(F.lit(lasting) | F.isnotnull("_removed"))
+        return self._current(lookup_join(versions, wanted, keys, "left_semi"))
 
 
 def append_in_order(batch: BatchId, changes: dict[BatchTable, DataFrame]) -> None:

@@ -1,13 +1,11 @@
 """Alerts on logins that other events make suspect, whichever of the two arrives first."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.functions.http import is_traversal
 from vigilog.functions.sshd import is_failure, is_login_attempt, is_success
-from vigilog.functions.times import HOUR, day_of, seconds_between, slot_of
+from vigilog.functions.times import HOUR, day_of, days_within, seconds_between, slot_of
 from vigilog.operators.frames import stack, stack_named
 from vigilog.operators.joins import lookup_join, tiled_join
 from vigilog.schemas import BIGINT, CLOCK_TIME, FAILURE_THRESHOLD, STRING
@@ -103,9 +101,7 @@ class ProbeThenLogin(StreamJob):
         return stack_named("side", {name: rows.toDF(*columns) for name, rows in sides.items()})
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        reach = F.lit(timedelta(seconds=self.within))
-        reached_days = F.sequence(day_of(F.col("timestamp") - reach), day_of(F.col("timestamp") + reach))
-        arrived = store(rows, days=F.array_distinct(F.flatten(F.collect_set(reached_days))))
+        arrived = store(rows, days=days_within("timestamp", self.within))
         earlier = self.events.read().where(F.col("event_date").isin(arrived.totals["days"]))
         events = stack_named("age", {"new": arrived.rows, "old": earlier})
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions.sshd import is_failure
-from vigilog.functions.times import MINUTE, day_of, epoch_seconds, from_epoch_seconds, slot_of
-from vigilog.operators.frames import stack
+from vigilog.functions.times import MINUTE, days_within, epoch_seconds, from_epoch_seconds, slot_of, slot_start
+from vigilog.operators.frames import stack, stack_named
 from vigilog.operators.joins import lookup_join
 from vigilog.operators.sequences import with_run_numbers
 from vigilog.schemas import BIGINT, CLOCK_TIME, CLOCK_TIMES, FAILURE_THRESHOLD, STRING
@@ -79,41 +79,46 @@ class BruteForceAlerts(FailureJob):
 class FailureWindows(FailureJob):
     """The sliding windows in which an address failed more than `threshold` times, as input to temporary bans.
 
-    Names are counted exactly, from one row per address, window and name rather than from a growing set.
+    A window is `slots` slots of `slide` seconds. Names are counted exactly, from one row per address, slot and
+    name rather than from a growing set.
     """
 
     columns = ("source_ip", "timestamp", "target_user")
-    KEYS = ("source_ip", "window_start")
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         threshold: int = FAILURE_THRESHOLD,
-        length: str = "10 minutes",
-        slide: str = "5 minutes",
+        slide: int = 5 * MINUTE,
+        slots: int = 2,
     ):
         super().__init__(spark, folder, threshold)
-        counted = dict(source_ip=STRING, window_start=CLOCK_TIME, failed_attempts=BIGINT)
-        self.names = BatchTable(spark, f"{folder}/names", dict(counted, target_user=STRING), dated_by="window_start")
-        self.windows = KeyedTable(spark, f"{folder}/windows", dict(counted, accounts_tried=BIGINT), self.KEYS)
-        self.length, self.slide = length, slide
+        name = dict(source_ip=STRING, start=CLOCK_TIME, target_user=STRING, failures=BIGINT)
+        window = dict(source_ip=STRING, window_start=CLOCK_TIME, failed_attempts=BIGINT, accounts_tried=BIGINT)
+        self.names = BatchTable(spark, f"{folder}/names", name, dated_by="start")
+        self.windows = KeyedTable(spark, f"{folder}/windows", window, ["source_ip", "window_start"])
+        self.slide, self.slots = slide, slots
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        window_start = F.window("timestamp", self.length, self.slide)["start"].alias("window_start")
-        per_name = rows.select("source_ip", window_start, "target_user").groupBy(*self.KEYS, "target_user")
-        counted = per_name.agg(F.count("*").alias("failed_attempts"))
-        arrived = store(counted, days=F.collect_set(day_of("window_start")))
-        earlier = self.names.read().where(F.col("event_date").isin(arrived.totals["days"]))
-        touched = arrived.rows.select(*self.KEYS).distinct()
+        start = slot_start(slot_of("timestamp", self.slide), self.slide).alias("start")
+        counted = rows.groupBy("source_ip", start, "target_user").agg(F.count("*").alias("failures"))
+        slot, reach = slot_of("start", self.slide), self.slots - 1
+        arrived = store(counted, days=days_within("start", reach * self.slide))
+
+        neighbours = arrived.rows.select("source_ip", F.explode(F.sequence(slot - reach, slot + reach)).alias("slot"))
+        earlier = self.names.read().where(F.col("event_date").isin(arrived.totals["days"])).withColumn("slot", slot)
+        earlier = lookup_join(earlier, neighbours.distinct(), ["source_ip", "slot"], "left_semi")
         recounted = (
-            stack([arrived.rows, lookup_join(earlier, touched, self.KEYS, "left_semi")])
-            .groupBy(*self.KEYS)
+            stack_named("age", {"new": arrived.rows, "old": earlier})
+            .withColumn("first_slot", F.explode(F.sequence(slot - reach, slot)))
+            .groupBy("source_ip", slot_start("first_slot", self.slide).alias("window_start"))
             .agg(
-                F.sum("failed_attempts").alias("failed_attempts"),
+                F.sum("failures").alias("failed_attempts"),
                 F.count_distinct("target_user").alias("accounts_tried"),
+                F.bool_or(F.col("age") == "new").alias("touched"),
             )
-            .where(F.col("failed_attempts") > self.threshold)
+            .where(F.col("touched") & (F.col("failed_attempts") > self.threshold))
         )
         append_in_order(batch, {self.windows: recounted, self.names: arrived.rows})
 
@@ -137,16 +142,17 @@ class AttackEpisodes(FailureJob):
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         second = epoch_seconds("timestamp")
-        spans = materialize(
-            rows.groupBy("source_ip", slot_of("timestamp", self.gap).alias("slot"))
-            .agg(F.min(second), F.max(second), F.count("*"))
-            .drop("slot")
-            .toDF(*self.KEYS, "last_second", "failed_attempts")
+        slots = rows.groupBy("source_ip", slot_of("timestamp", self.gap).alias("slot")).agg(
+            F.min(second).alias("first_second"),
+            F.max(second).alias("last_second"),
+            F.count("*").alias("failed_attempts"),
         )
-        touched = store(spans.select("source_ip").distinct())
-        known = self.episodes.read_matching(touched).withColumn("known_start", F.col("first_second"))
+        spans = store(slots, earliest=F.coalesce(F.min("first_second"), F.lit(0)))
+        touched = store(spans.rows.select("source_ip").distinct())
+        within_reach = F.col("last_second") >= spans.totals["earliest"] - self.gap
+        known = self.episodes.read_matching(touched, within_reach).withColumn("known_start", F.col("first_second"))
         merged = materialize(
-            with_run_numbers(stack([spans, known]), "source_ip", self.gap)
+            with_run_numbers(stack([spans.rows, known]), "source_ip", self.gap)
             .groupBy("source_ip", "run")
             .agg(
                 F.min("first_second").alias("first_second"),
