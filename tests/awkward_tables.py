@@ -35,7 +35,7 @@ Mar 3 10:00:00 gw sshd:|Mar 3 10:00:60 gw sshd[1]:|Mar 3 10:00:00 gw CRON[1]:
 """.strip().replace("\n", "|").split("|")
 STAGED_TIMES = """
 2026-03-08T02:30:00.5+01:00|2026-02-30 10:00:00|2026-03-08|2026-03-08 10:00:60|2026-03-08 24:00:00| 2026-03-08 10:00:00
-2026-3-8 10:00:00+01:00|2026-04-01 00:00:00 and more
+2026-3-8 10:00:00+01:00|2026-04-01 00:00:00 and more|0001-01-01 00:00:00|1582-10-10 00:00:00
 """.strip().replace("\n", "|").split("|")
 BROKEN_BYTES = [b"\xff", b"\xc3", b"\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xef\xbf\xbd\x80"]
 

@@ -46,10 +46,10 @@ def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
-def days_within(time: Column | str, seconds: int) -> Column:
-    """Aggregate: the distinct days that come within `seconds` of any of the times."""
-    time, reach = as_column(time), F.lit(seconds).cast("interval second")
-    return F.array_distinct(F.flatten(F.collect_set(F.sequence(day_of(time - reach), day_of(time + reach)))))
+def days_within(time: Column | str, seconds: int = 0) -> Column:
+    """Aggregate: the distinct days, counted from 1970, that come within `seconds` of any of the times."""
+    first, last = (F.floor((epoch_seconds(time) + reach) / DAY) for reach in (-seconds, seconds))
+    return F.array_distinct(F.flatten(F.collect_set(F.sequence(first, last))))
 
 
 def clock_reading(year: Column, month_name: Column, day: Column, clock: Column) -> Column:

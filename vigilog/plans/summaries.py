@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilog.functions.times import HOUR, day_of, slot_start
+from vigilog.functions.times import HOUR, days_within, slot_start
 from vigilog.operators.frames import stack, sum_if
 from vigilog.operators.ssh.activity import auth_totals
 from vigilog.operators.web.traffic import client_hours
@@ -64,8 +64,8 @@ class TrafficTimeline(Summary):
         if self.clients.has(batch):
             return
         counted = client_hours(events).withColumn("start", slot_start("hour", HOUR))
-        arrived = store(counted, days=F.collect_set(day_of("start")))
-        known = self.clients.read().where(F.col("event_date").isin(arrived.totals["days"]))
+        arrived = store(counted, days=days_within("start"))
+        known = self.clients.read_days(arrived.totals["days"])
         newcomers = self.clients.stage(arrived.rows.join(known, ["start", "ip"], "left_anti"))
 
         hour = F.col("start").cast("string").alias("timestamp_hour")

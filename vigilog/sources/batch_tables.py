@@ -169,6 +169,10 @@ class BatchTable:
         """The rows as of now. The frame goes on showing just these, whatever is committed later."""
         return self._visible_rows().drop("batch")
 
+    def read_days(self, days: Sequence[int]) -> DataFrame:
+        """The rows of the partitions that `days_within` names."""
+        return self.read().where(F.unix_date("event_date").isin(days))
+
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, for the storage's own clean-up while no job is writing."""
         visible = {self._folder_path(name) for name in self.manifest().folders}

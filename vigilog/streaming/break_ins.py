@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vigilog.functions.http import is_traversal
 from vigilog.functions.sshd import is_failure, is_login_attempt, is_success
-from vigilog.functions.times import HOUR, day_of, days_within, seconds_between, slot_of
+from vigilog.functions.times import DAY, HOUR, days_within, seconds_between, slot_of
 from vigilog.operators.frames import stack, stack_named
 from vigilog.operators.joins import lookup_join, tiled_join
 from vigilog.schemas import BIGINT, CLOCK_TIME, FAILURE_THRESHOLD, STRING
@@ -54,12 +54,12 @@ class CompromiseAlerts(StreamJob):
         attempts = materialize(rows)
         arrived = attempts.where(is_success()).drop("action").toDF(*self.logins.fields)
         time, suspect_since, alerted_since = F.col("success_time"), F.col("suspect_since"), F.col("alerted_since")
-        moved_back = F.when(~suspect_since.eqNullSafe(alerted_since), day_of(suspect_since))
+        moved_back = F.when(~suspect_since.eqNullSafe(alerted_since), slot_of(suspect_since, DAY))
         profiles = store(self._updated_profiles(attempts), reopen=F.min(moved_back))
 
         logins = [arrived.withColumn("is_new", F.lit(True))]
-        if profiles.totals["reopen"]:
-            logins.append(self.logins.read().where(F.col("event_date") >= profiles.totals["reopen"]))
+        if (first_day := profiles.totals["reopen"]) is not None:
+            logins.append(self.logins.read().where(F.unix_date("event_date") >= first_day))
         unreported = F.isnotnull("is_new") | alerted_since.isNull() | (time < alerted_since)
         alerts = lookup_join(stack(logins), profiles, ["source_ip"]).where((time >= suspect_since) & unreported)
         append_in_order(batch, {self.alerts: alerts, self.logins: arrived, self.addresses: profiles.rows})
@@ -102,7 +102,7 @@ class ProbeThenLogin(StreamJob):
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         arrived = store(rows, days=days_within("timestamp", self.within))
-        earlier = self.events.read().where(F.col("event_date").isin(arrived.totals["days"]))
+        earlier = self.events.read_days(arrived.totals["days"])
         events = stack_named("age", {"new": arrived.rows, "old": earlier})
 
         # A login lies in its probe's slot or in the next. `age` is that of the logins that a probe still needs.

@@ -107,7 +107,7 @@ class FailureWindows(FailureJob):
         arrived = store(counted, days=days_within("start", reach * self.slide))
 
         neighbours = arrived.rows.select("source_ip", F.explode(F.sequence(slot - reach, slot + reach)).alias("slot"))
-        earlier = self.names.read().where(F.col("event_date").isin(arrived.totals["days"])).withColumn("slot", slot)
+        earlier = self.names.read_days(arrived.totals["days"]).withColumn("slot", slot)
         earlier = lookup_join(earlier, neighbours.distinct(), ["source_ip", "slot"], "left_semi")
         recounted = (
             stack_named("age", {"new": arrived.rows, "old": earlier})
