@@ -70,6 +70,8 @@ def test_an_export_is_ordinary_csv_in_row_order(spark, tmp_path, as_on_a_cluster
     assert export_csv(rows.orderBy("timestamp").select("timestamp", "url"), str(tmp_path)) == 50
     assert len(list(tmp_path.glob("part-*"))) > 1
     assert csv_rows(tmp_path) == [["timestamp", "url"]] + [[str(at(7200 + n)), url] for n, url in enumerate(urls)]
+    read_back = read_export(spark, str(tmp_path), rows.select("timestamp", "url").schema, in_order=True)
+    assert values(read_back, "url") == urls
 
     assert export_csv(rows.orderBy(F.desc("id")).select("id"), str(tmp_path), single_file=True) == 50
     assert len(list(tmp_path.glob("part-*"))) == 1

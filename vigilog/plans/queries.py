@@ -54,7 +54,7 @@ def _exported(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     events, path = _events(spark, data_dir), _scratch_workspace(spark).dashboard_csv(dataset)
     reports.export_dashboard(events, dataset, path)
     build, kind = reports.DASHBOARDS[dataset]
-    return read_export(spark, path, build(events(kind)).schema)
+    return read_export(spark, path, build(events(kind)).schema, in_order=True)
 
 
 def export_traffic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

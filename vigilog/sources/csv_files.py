@@ -67,8 +67,12 @@ def read_records(spark: SparkSession, path: files.Paths, fields: Sequence[str],
     return records.select(*values, position())
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back what `export_csv` wrote, with the types it had."""
+def read_export(spark: SparkSession, path: str, schema: T.StructType, in_order: bool = False) -> DataFrame:
+    """Read back what `export_csv` wrote, with the types it had and, if asked, in the order it had."""
     as_text = schema_of(**dict.fromkeys(schema.names, STRING))
-    records = spark.read.options(multiLine=True, lineSep="\n", **_READ_OPTIONS).schema(as_text).csv(path)
+    reader = spark.read.options(multiLine=True, lineSep="\n", **_READ_OPTIONS).schema(as_text)
+    records = reader.csv(files.literal(path))
+    if in_order and len(records.inputFiles()) > 1:
+        # Spark reads the parts by size, not by name.
+        records = records.select("*", position()).orderBy("position")
     return records.select(*(F.col(field.name).cast(field.dataType) for field in schema))
