@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.rows import accepted_password, failed_password, table, unordered, values, write_log
+from vigilog.operators.audit.directory import approved_ip_history
 from vigilog.plans.audit import Audit, append_directory, load_directory
 
 DIRECTORY = """department,username,employee_name,approved_ip
@@ -91,3 +92,13 @@ def test_appends_create_the_directory_and_keep_their_order(spark, tmp_path):
     for number in range(1, 5):
         append_directory(table(spark, "directory_additions", [("kim", f"10.0.0.{number}", "K", "Ops")]), path, "row_id")
         assert values(load_directory(spark, path), "approved_ip") == [f"10.0.0.{number}"]
+
+
+def test_a_return_to_an_earlier_address_is_a_new_version_and_a_new_department_is_not(spark):
+    changes = [("a", "Ops"), (" a", "Sales"), ("b", "Sales"), ("c", None), ("a", "Sales")]
+    records = table(spark, "employee_directory", [("kim", ip, "Kim", department) for ip, department in changes])
+    assert unordered(approved_ip_history(records)) == [
+        ("kim", 1, "a", 1, 3, False),
+        ("kim", 2, "b", 3, 5, False),
+        ("kim", 3, "a", 5, None, True),
+    ]

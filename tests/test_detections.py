@@ -133,3 +133,36 @@ def test_a_silence_is_longer_than_fifteen_minutes_and_may_span_days(spark):
     web = table(spark, "web_logs", [request(second=second) for second in (0, 900, 1801, 3 * DAY)])
     expected = [("a", at(900), at(1801), 901), ("a", at(1801), at(3 * DAY), 3 * DAY - 1801)]
     assert unordered(log_silences(web, per="ip")) == expected
+
+
+def test_spraying_needs_ten_accounts_and_at_most_two_tries_each(spark):
+    rows = [failure(ip, user=f"user{n}") for ip in ("sprayer", "insistent") for n in range(10)] * 2
+    rows += [failure("insistent", user="user0"), failure("sprayer", user=None), success("sprayer", DAY - 1, "other")]
+    rows += [failure("slow", n // 9 * DAY, f"user{n}") for n in range(10)]
+    found = attack_patterns.password_spraying(table(spark, "auth_logs", rows))
+    assert values(found) == [("sprayer", at(0).date(), 10, 20, 1)]
+
+
+def test_a_distributed_attack_counts_the_sources_that_stay_quiet_overall(spark):
+    rows = [failure(f"ip{n}", user="kim") for n in range(6)] + failures("ip0", [DAY] * 5, None)
+    rows += [failure(f"ip{n}", n // 5 * HOUR, "lee") for n in range(6)]
+    found = attack_patterns.distributed_account_attacks(table(spark, "auth_logs", rows))
+    assert values(found) == [("kim", at(0), 6, 6, 5)]
+
+
+def test_addresses_first_used_in_the_same_second_do_not_know_each_other(spark):
+    rows = [success("a"), success("b"), success("c", 10), success("c", 20), *failures("c", [9, 10, 11], None)]
+    assert values(activity.new_login_addresses(table(spark, "auth_logs", rows))) == [("kim", "c", at(10), 2, 2, 2)]
+
+
+def test_a_scanner_is_known_by_distinct_paths_and_half_its_requests_failing(spark):
+    rows = [request(ip, url=f"/{n}", status=404) for ip in ("scanner", "crawler") for n in range(10)]
+    rows += [request("scanner", url="/0?x")] * 10 + [request("crawler")] * 11
+    rows += [request("retrier", url=f"/gone?{n}", status=404) for n in range(10)]
+    assert values(clients.web_scanners(table(spark, "web_logs", rows))) == [("scanner", at(0), 20, 10, 10, 1)]
+
+
+def test_top_talkers_break_ties_by_address_and_have_no_share_of_nothing(spark):
+    rows = [request("b", size=2), request("a", size=2), request("c", size=4), request("a", DAY, size=0)]
+    found = traffic.top_talkers_daily(table(spark, "web_logs", rows), k=2).orderBy("event_date", "place")
+    assert values(found, "place", "ip", "byte_share") == [(1, "c", 0.5), (2, "a", 0.25), (1, "a", None)]

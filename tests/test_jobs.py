@@ -97,6 +97,14 @@ def test_all_stages_at_once(workspace, logs):
     ]
 
 
+def test_ids_follow_the_log_lines_through_the_cleaned_csv(workspace, logs, tmp_path, tiny_splits, as_on_a_cluster):
+    urls = [f"/{number}" for number in range(40)]
+    for name, part in {"a.log": urls[:3], "b.log": urls[3:]}.items():
+        write_log(tmp_path / "web" / name, [access_line(url=url) for url in part])
+    stages.logs_to_reports(workspace, str(tmp_path / "web"), logs[1], stages=["parse", "store"])
+    assert unordered(workspace.table(ACCESS).events(), "id", "url") == list(enumerate(urls, 1))
+
+
 def test_a_failed_stage_stops_the_chain_and_a_new_run_starts_there(workspace, logs):
     with crash_at_commit("tables/auth_logs"), pytest.raises(stages.StageFailed) as failure:
         stages.logs_to_reports(workspace, *logs)

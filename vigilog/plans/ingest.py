@@ -43,19 +43,22 @@ def read_clean_csv(spark: SparkSession, path: str, kind: LogKind, multiline: boo
 
 
 @scratch.scope()
-def parse_logs(workspace: Workspace, kind: LogKind, paths: files.Paths, year: int = DEFAULT_YEAR) -> ParseResult:
+def parse_logs(
+    workspace: Workspace, kind: LogKind, paths: files.Paths, year: int = DEFAULT_YEAR, in_order: bool = False
+) -> ParseResult:
     """Parse raw log files into the workspace's cleaned CSV, quarantining lines with an invalid time or size.
 
-    Nothing is shuffled, so the CSV keeps the order of lines within each split of a file, not across splits.
+    Lines keep their order within each split of a file. `in_order` keeps it throughout, at the cost of a shuffle.
     """
     checked = check_lines(scan_log_files(workspace.spark, paths), kind, year)
     parsed = scratch.store(checked, rejected=F.count("reject_reason"))
     events, quarantined = accepted(parsed.rows), parsed.totals["rejected"]
+    ordered = events.orderBy("position")
     rows, _, preview = together(
         workspace.spark,
-        lambda: write_clean_csv(events, workspace.cleaned_csv(kind), kind),
+        lambda: write_clean_csv(ordered if in_order else events, workspace.cleaned_csv(kind), kind),
         lambda: workspace.rejected_lines(kind).append(rejected(parsed.rows)),
-        lambda: events.orderBy("position").select(*kind.fields).take(PREVIEW_ROWS),
+        lambda: ordered.select(*kind.fields).take(PREVIEW_ROWS),
     )
     log.info("Parsed %d %s events and quarantined %d lines. The first are:", rows, kind.name, quarantined)
     for event in preview:

@@ -53,7 +53,7 @@ def logs_to_reports(
 ) -> DataFrame:
     """Run the chosen stages in their fixed order, and return (dataset, row_count) for all that they made.
 
-    The log paths are needed for the parse stage only.
+    The log paths are needed for the parse stage only. Stored rows get their ids in the order of the log lines.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"No such stage: {', '.join(sorted(unknown))}")
@@ -64,7 +64,7 @@ def logs_to_reports(
 
     def parse() -> dict[str, int]:
         found = {kind: files.require(spark, paths[kind]) for kind in LOG_KINDS}
-        side_by_side(spark, lambda kind: parse_logs(workspace, kind, found[kind], year), LOG_KINDS)
+        side_by_side(spark, lambda kind: parse_logs(workspace, kind, found[kind], year, in_order=True), LOG_KINDS)
         return {}
 
     def export(dataset: str) -> int:
