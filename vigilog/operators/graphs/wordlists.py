@@ -2,12 +2,15 @@
 
 This is an exact set similarity join by prefix filtering (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins
 for Near Duplicate Detection", 2008). With each list ordered rarest name first, two similar lists must share a
-name near their beginnings. Names that everybody tries come last and so pair up nobody.
+name near their beginnings. Names that everybody tries come last and so pair up nobody. Pairs that merely
+share a name are ruled out before any shuffle by comparing bitmaps of their lists (Sandes, Teodoro and Melo,
+"Bitmap filter: Speeding up exact set similarity joins with bitwise operations", 2020).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilog.functions.bits import single_bit
 from vigilog.functions.sshd import is_failure
 from vigilog.operators.frames import stack
 from vigilog.operators.joins import lookup_join, tiled_join
@@ -17,6 +20,8 @@ from vigilog.sources.scratch import materialize, store
 # Lists are compared as arrays of about this many names; a longer list is cut into shards by hash.
 NAMES_PER_SHARD = 1024
 
+_BITMAP_WORDS = 2
+
 # Bounds that are whole numbers on paper are loosened by this much, so that rounding cannot lose a pair.
 _SLACK = 1e-6
 
@@ -25,6 +30,18 @@ def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name not in shared})
 
 
+def _bitmap() -> Column:
+    """Aggregate: words of 64 bits in which each name flips one bit. Lists differ in no fewer names than bits."""
+    place = F.pmod(F.xxhash64("name"), F.lit(64 * _BITMAP_WORDS))
+    bits = (F.when(F.floor(place / 64) == word, single_bit(place)).otherwise(0) for word in range(_BITMAP_WORDS))
+    return F.struct(*(F.bit_xor(bit).alias(f"word{word}") for word, bit in enumerate(bits))).alias("bitmap")
+
+
+def _differing_bits() -> Column:
+    words = (f"word{word}" for word in range(_BITMAP_WORDS))
+    return sum(F.bit_count(F.col("bitmap_a")[word].bitwiseXOR(F.col("bitmap_b")[word])) for word in words)
+
+
 def _candidates(names: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of lists that could be similar enough, the shorter one as side a."""
     rarity = names.groupBy("name").agg(F.count("*").alias("lists"))
@@ -32,7 +49,7 @@ def _candidates(names: DataFrame, min_similarity: float) -> DataFrame:
     left = F.col("size") - F.col("rank")
     prefixes = materialize(
         ranked.where((F.col("lists") > 1) & (left >= min_similarity * F.col("size") - _SLACK)).select(
-            "name", "list", "size", left.alias("left")
+            "name", "list", "size", "bitmap", left.alias("left")
         )
     )
 
@@ -46,6 +63,7 @@ def _candidates(names: DataFrame, min_similarity: float) -> DataFrame:
         tiled_join(_side(shorter, "a", "name"), _side(prefixes, "b", "name"), ["name"])
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("list_a") < F.col("list_b"))))
         .where(F.least("left_a", "left_b") >= needed(size_a, size_b))
+        .where((size_a + size_b - _differing_bits()) / 2 >= needed(size_a, size_b))
         .select("list_a", "size_a", "list_b", "size_b")
         .distinct()
     )
@@ -81,11 +99,11 @@ def similar_wordlist_sources(auth: DataFrame, min_names: int = 10, min_similarit
     failures = auth.where(is_failure() & F.isnotnull("target_user"))
     tried = materialize(failures.select(F.col("source_ip").alias("ip"), F.col("target_user").alias("name")).distinct())
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "name")).alias(half) for half in ("high", "low")]
-    users = tried.groupBy("ip").agg(F.count("*").alias("size"), *fingerprint)
+    users = tried.groupBy("ip").agg(F.count("*").alias("size"), _bitmap(), *fingerprint)
     users = materialize(users.where(F.col("size") >= min_names))
-    identity = ["size", "high", "low"]
+    identity = ["size", "bitmap", "high", "low"]
     lists = store(users.groupBy(*identity).agg(F.min("ip").alias("list"), F.count("*").alias("users")))
-    first_users = lists.rows.select(F.col("list").alias("ip"), "size")
+    first_users = lists.rows.select(F.col("list").alias("ip"), "size", "bitmap")
     names = materialize(lookup_join(tried, first_users, ["ip"]).withColumnRenamed("ip", "list"))
 
     size, shared = F.col("size"), F.col("shared_names")

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilog.functions.bits import single_bit
 from vigilog.schemas import BIGINT
 from vigilog.sources.batch_tables import BatchTable
 
@@ -26,8 +27,7 @@ class KnownAddresses:
     def _probe(self, words: int) -> list[Column]:
         """The word of the address in `ip`, and the bits it sets there."""
         seed = F.xxhash64("ip", F.lit("bits"))
-        places = (F.shiftright(seed, 6 * index).bitwiseAND(63).cast("int") for index in range(self.BITS_PER_ADDRESS))
-        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        bits = (single_bit(F.shiftright(seed, 6 * index)) for index in range(self.BITS_PER_ADDRESS))
         mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
         return [F.pmod(F.xxhash64("ip"), F.lit(words)).alias("word_no"), mask.alias("mask")]
 
