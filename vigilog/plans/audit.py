@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vigilog.operators.audit import logins
 from vigilog.operators.audit.directory import check_additions, current_directory
 from vigilog.schemas import DIRECTORY_FIELDS, FAILURE_THRESHOLD
+from vigilog.session import together
 from vigilog.sources import files
 from vigilog.sources.directory_files import append_records, read_directory
 from vigilog.sources.scratch import materialize, store
@@ -35,8 +36,9 @@ class Audit:
     ):
         attempts = logins.extract_login_attempts(read_log_lines_lenient(spark, log_paths))
         attempts = logins.filter_attempts_by_ip(attempts, ip).select("outcome", "username", "ip", "position")
-        self.attempts = materialize(attempts)
-        self.directory = store(load_directory(spark, directory_path))
+        self.attempts, self.directory = together(
+            spark, lambda: materialize(attempts), lambda: store(load_directory(spark, directory_path))
+        )
         self.threshold = threshold
         log.info("Auditing against %d directory entries", self.directory.row_count)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vigilog.operators.ingest.validation import accepted, rejected
 from vigilog.schemas import BIGINT, LOG_KINDS, STRING, LogKind
+from vigilog.session import together
 from vigilog.sources import files
 from vigilog.sources.batch_tables import BatchId, BatchTable
 from vigilog.sources.positions import assign_ids
@@ -63,9 +64,10 @@ class LogTable(BatchTable):
         """
         if "log_file" not in events.columns:
             events = events.withColumn("log_file", F.lit(None))
-        name = self._stage_clustered(events) if clustered else self.stage(events)
+        stage = self._stage_clustered if clustered else self.stage
+        name, given = together(self.spark, lambda: stage(events), events.count)
         written, last_id = self.read_folders([name]).agg(F.count("*"), F.max("id")).first()
-        verify_count(f"The new batch of {self.path}", written, events.count())
+        verify_count(f"The new batch of {self.path}", written, given)
         known_ids = [known for known in (last_id, self.last_id()) if known is not None]
         self.commit([name], batch, overwrite, last_id=max(known_ids, default=None), **notes)
         log.info("Stored %d rows in %s", written, self.path)
