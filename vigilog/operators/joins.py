@@ -33,7 +33,8 @@ def _one_of(lanes: Column, rows: DataFrame) -> Column:
     Neither changes when a task is retried, as a random number would. The partition splits up identical rows.
     """
     spread = [] if rows.isStreaming else [F.spark_partition_id()]
-    return F.pmod(F.xxhash64(*spread, *rows.columns), F.coalesce(lanes, F.lit(1)))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.xxhash64(*spread, *hashable), F.coalesce(lanes, F.lit(1)))
 
 
 def _each_of(lanes: Column) -> Column:

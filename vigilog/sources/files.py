@@ -71,18 +71,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file so that readers see all of it or nothing."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode())
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that lasts until it is removed or the application ends."""
 
