@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilog.llm.components import lowest_connected
 from vigilog.llm.shingles import is_similar, stored_sets, verify
 from vigilog.llm.tasks import map_groups
 from vigilog.operators.frames import stack
@@ -110,11 +111,7 @@ def _link_tile(sides: pa.Table, threshold: Fraction) -> dict:
     rows, columns = np.nonzero(is_similar(_overlaps(*sets), left_sizes[:, None], right_sizes, threshold))
 
     nodes = np.concatenate([side.field("node").to_numpy() for side in (left, right)])
-    roots, columns = np.arange(len(nodes)), columns + len(left)
-    while (roots[rows] != roots[columns]).any():
-        np.minimum.at(roots, columns, roots[rows])
-        np.minimum.at(roots, rows, roots[columns])
-        roots = roots[roots]
+    roots = lowest_connected(len(nodes), rows, columns + len(left))
     tied = nodes != nodes[roots]
     return {"a": nodes[tied], "b": nodes[roots][tied]}
 

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilog.llm.components import connected_components
 from vigilog.llm.crowds import crowd_links
 from vigilog.llm.documents import KEY_TYPE, document_key, text, whole_row
 from vigilog.llm.shingles import is_similar, shingle_sets, verify
 from vigilog.llm.tasks import Batches, map_batches, offsets_of, slices, sum_vectors
-from vigilog.operators.graphs.campaigns import connected_components
 from vigilog.operators.joins import LANES_PER_PARTITION, lookup_join
 from vigilog.session import shuffle_partitions
 from vigilog.sources.scratch import Stored, materialize, store
