@@ -2,7 +2,7 @@
 
 P(grade > k) = sigmoid(evidence - threshold[k]). The evidence is the sum of the weights of the terms that a text holds,
 and all thresholds share those weights. Terms are words and their stems. Weights are never negative, so abuse cannot be
-hidden in a long harmless text, and an L1 penalty leaves only the terms that matter.
+hidden in a long harmless text.
 """
 
 import re
@@ -13,11 +13,13 @@ from math import fsum
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.llm.documents import bounded_sample, doc_id, text
-from vigilog.llm.tasks import Batches, as_bytes, map_batches, slices
+from vigilog.llm.shingles import shingle_set
+from vigilog.llm.tasks import Batches, as_bytes, column_function, map_batches, slices
 from vigilog.operators.joins import lookup_join
 from vigilog.sources.scratch import scope, store
 
@@ -26,7 +28,17 @@ TERM = re.compile(r"[^\W_]{1,64}")
 STEM_LETTERS = 5
 
 # A term is a candidate if the grades of its documents are this many standard errors above the mean.
-MIN_TREND = 3.0
+MIN_TREND = 5.0
+
+# Abusive terms come in company, so a fit left to itself would learn just enough of them to explain its examples. Each
+# weight is therefore drawn towards this multiple of the term's own log odds of marking a toxic document.
+PRIOR_SCALE = 4.0
+
+# Those odds are smoothed with this many average documents.
+PRIOR_DOCUMENTS = 4
+
+# Examples that agree in the lowest hash of their shingles of this many words are near copies, and count once.
+COPY_SHINGLE = 5
 
 FITTING_STEPS = 400
 
@@ -63,6 +75,10 @@ class _Examples(NamedTuple):
         return np.bincount(self.rows, weights[self.columns], len(self.grades))
 
 
+def _lowest_shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([shingle_set(content, COPY_SHINGLE)[:1].sum() for content in as_bytes(texts)], pa.int64())
+
+
 def _count_terms(batches: Batches) -> Iterator[dict]:
     for batch in slices(batches):
         by_grade = defaultdict(Counter)
@@ -79,11 +95,15 @@ def _gather_examples(docs: DataFrame, labels: DataFrame, column: str, max_exampl
     grades = store(rated.groupBy("doc_id").agg(F.max("grade").alias("grade")))
     sample = bounded_sample(grades.rows, grades.row_count, max_examples, seed=0)
     labelled = lookup_join(docs.select(doc_id(), text()), sample, ["doc_id"])
-    graded = store(
-        labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text")),
-        mean=F.avg("grade"),
-        spread=F.stddev_pop("grade"),
+    lowest_shingle = column_function(docs.sparkSession, _lowest_shingles, "long")("text")
+    originals = (
+        labelled.groupBy("doc_id", "grade")
+        .agg(F.max("text").alias("text"))
+        .withColumn("family", lowest_shingle)
+        .groupBy("family", "grade")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
     )
+    graded = store(originals, mean=F.avg("grade"), spread=F.stddev_pop("grade"))
 
     excess = F.sum((F.col("grade") - F.lit(graded.totals["mean"])) * F.col("documents"))
     trend = F.try_divide(excess, F.sqrt(F.sum("documents")) * F.lit(graded.totals["spread"]))
@@ -108,6 +128,15 @@ def _gather_examples(docs: DataFrame, labels: DataFrame, column: str, max_exampl
     return _Examples(terms, rows, columns, matrix["grade"].to_numpy())
 
 
+def _prior_weights(examples: _Examples) -> np.ndarray:
+    toxic, term_count = examples.grades > 0, len(examples.terms)
+    marked, unmarked = (
+        np.bincount(examples.columns, kind[examples.rows], term_count) + PRIOR_DOCUMENTS * kind.mean()
+        for kind in (toxic, ~toxic)
+    )
+    return PRIOR_SCALE * np.maximum(np.log(marked / unmarked), 0)
+
+
 def _fit(examples: _Examples, grade_count: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalized likelihood, by projected resilient gradient steps.
 
@@ -115,7 +144,7 @@ def _fit(examples: _Examples, grade_count: int, penalty: float) -> tuple[np.ndar
     """
     # A few made-up examples without terms, mostly harmless, keep the thresholds finite if a grade never occurs.
     examples = examples._replace(grades=np.concatenate([examples.grades, [0] * grade_count, range(1, grade_count)]))
-    grades, term_count = examples.grades, len(examples.terms)
+    grades, term_count, prior = examples.grades, len(examples.terms), _prior_weights(examples)
     least = np.concatenate([np.zeros(term_count), [-np.inf], np.full(grade_count - 2, 1e-3)])
     values = np.concatenate([np.zeros(term_count), np.ones(grade_count - 1)])
     strides, last_direction = np.full(len(values), 0.05), np.zeros(len(values))
@@ -125,7 +154,8 @@ def _fit(examples: _Examples, grade_count: int, penalty: float) -> tuple[np.ndar
         evidence, narrowness = examples.evidence(values[:term_count]), (1 / np.expm1(np.diff(bounds)))[grades]
         by_upper = _sigmoid(evidence - bounds[grades + 1]) + narrowness
         by_lower = -_sigmoid(bounds[grades] - evidence) - narrowness
-        by_weight = -np.bincount(examples.columns, (by_upper + by_lower)[examples.rows], term_count) - penalty
+        by_weight = -np.bincount(examples.columns, (by_upper + by_lower)[examples.rows], term_count)
+        by_weight -= penalty * (values[:term_count] - prior)
         by_threshold = np.bincount(grades, by_upper)[:-1] + np.bincount(grades, by_lower)[1:]
 
         direction = np.sign(np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]]))
@@ -148,7 +178,7 @@ def fit_to_grades(
     column: str = "grade",
     max_examples: int = 50_000,
     max_terms: int = 8192,
-    penalty: float = 0.5,
+    penalty: float = 0.2,
 ) -> SeverityModel:
     """Learn from labels (doc_id, `column`) whose grades run from 0, harmless, upwards.
 
@@ -164,20 +194,21 @@ def fit_to_flags(
     docs: DataFrame,
     labels: DataFrame,
     column: str = "toxic",
-    steps: tuple[float, ...] = (3.0, 7.0),
+    steps: tuple[float, ...] = (0.8, 2.0),
     max_examples: int = 50_000,
     max_terms: int = 8192,
-    penalty: float = 0.5,
+    penalty: float = 0.2,
 ) -> SeverityModel:
     """`fit_to_grades` for labels that only say 0 or 1. The grades above 1 are inferred, not observed.
 
     A first fit to the flags measures the evidence in each flagged document. Its grade is 1, and one more for each of
-    the `steps`, which are multiples of the evidence that it takes to be flagged at all.
+    the `steps` that it exceeds, which are multiples of the mean evidence in a flagged document.
     """
     examples = _gather_examples(docs, labels, column, max_examples, max_terms)
     flagged = np.minimum(examples.grades, 1)
-    weights, (threshold,) = _fit(examples._replace(grades=flagged), 2, penalty)
-    grades = flagged * (1 + np.searchsorted(np.multiply(steps, abs(threshold)), examples.evidence(weights)))
+    evidence = examples.evidence(_fit(examples._replace(grades=flagged), 2, penalty)[0])
+    typical = evidence @ flagged / max(flagged.sum(), 1)
+    grades = flagged * (1 + np.searchsorted(np.multiply(steps, typical), evidence))
     return _as_model(examples.terms, *_fit(examples._replace(grades=grades), len(steps) + 2, penalty))
 
 
