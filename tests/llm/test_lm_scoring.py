@@ -33,8 +33,8 @@ def one_token_at_a_time(model: AttentionModel, ids: list[int]) -> list[float]:
     embedded = weights.embedding[lexicon.rows[[END, *ids]]]
     for place, token in enumerate([*ids, END]):
         seen = np.arange(max(0, (place // TINY.stride - 1) * TINY.stride), place + 1)
-        attention = np.exp(embedded[seen] @ (embedded[place] @ weights.query) + weights.distance[place - seen])
-        hidden = np.tanh(embedded[place] + attention / attention.sum() @ embedded[seen] @ weights.value)
+        attention = np.exp(embedded[seen] @ (weights.query @ embedded[place]) + weights.distance[place - seen])
+        hidden = np.tanh(embedded[place] + attention / attention.sum() @ embedded[seen] @ weights.value.T)
         odds = np.exp(lexicon.log_shares + (weights.output @ hidden)[lexicon.classes])
         logs.append(math.log(odds[token] / odds.sum()))
     return logs

@@ -15,7 +15,6 @@ from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
 from vigilog.llm.tasks import offsets_of, run_sums
 
@@ -26,13 +25,13 @@ MAX_LOGIT = 60.0
 
 @dataclass(frozen=True)
 class Architecture:
-    """The defaults are sized to train on all of a corpus on CPUs. Tokens beyond `embedded` share embeddings."""
+    """The defaults are sized to train on all of a corpus on CPUs. `width` is even; rare tokens share embeddings."""
 
-    width: int = 16
+    width: int = 8
     stride: int = 16
     classes: int = 64
     embedded: int = 2048
-    batch_windows: int = 192
+    batch_windows: int = 120
     learning_rate: float = 0.02
 
     @property
@@ -106,9 +105,13 @@ class AttentionModel:
         self._weights = architecture.split(self.parameters)
         self._class_shares = lexicon.class_shares.astype(parameters.dtype)
         stride = architecture.stride
-        distances = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
+        distances = stride + np.arange(stride) - np.arange(2 * stride)[:, None]
         self._causal, self._distances = distances >= 0, np.maximum(distances, 0)
-        self._cells = np.arange(self._weights.embedding.size).reshape(self._weights.embedding.shape)
+        self._gradient = np.zeros_like(parameters)
+        self._slopes = architecture.split(self._gradient)
+        # Embedding slopes are scattered two at a time, as complex numbers, which halves the slowest step.
+        self._pair_type = np.result_type(parameters.dtype, np.complex64)
+        self._pairs = np.arange(self._weights.embedding.size // 2).reshape(architecture.embedded, -1)
 
     def in_blocks(self, ids: np.ndarray, offsets: np.ndarray) -> Blocks:
         """Each token is predicted at the token before it; for a document's first, that is an end id."""
@@ -123,23 +126,28 @@ class AttentionModel:
         return Blocks(inputs, targets, real, opens_document)
 
     def _forward(self, batch: Blocks) -> SimpleNamespace:
-        """`lift` is, for each token, the log of its probability in context over its share of the corpus."""
+        """`lift` is, for each token, the log of its probability in context over its share of the corpus.
+
+        Activations have one column per token, so that whatever is done to each token runs along whole rows.
+        """
         weights, (count, stride), width = self._weights, batch.targets.shape, self.architecture.width
         embedded = weights.embedding.take(batch.inputs, axis=0)
-        windows = as_strided(embedded, (count, 2 * stride, width), embedded.strides)
-        own = embedded[1:].reshape(-1, width)
-        queries = (own @ weights.query).reshape(count, stride, width)
+        windows = np.ndarray((count, 2 * stride, width), embedded.dtype, embedded, strides=embedded.strides)
+        own = np.ascontiguousarray(embedded[1:].reshape(-1, width).T)
+        queries = weights.query @ own
 
-        attention = queries @ windows.mT
-        np.exp(np.clip(attention, -MAX_SCORE, MAX_SCORE, out=attention), out=attention)
+        attention = windows @ self._by_block(queries)
+        np.exp(attention.clip(-MAX_SCORE, MAX_SCORE, out=attention), out=attention)
         attention *= np.exp(weights.distance)[self._distances] * self._causal
-        attention[batch.opens_document, :, :stride] = 0
-        scale = 1 / (attention.reshape(-1, 2 * stride) @ np.ones((2 * stride, 1), attention.dtype))
-        context = (attention @ windows).reshape(-1, width) * scale
-
-        hidden = np.tanh(own + context @ weights.value)
-        odds = weights.output @ hidden.T
-        chosen = batch.targets.ravel().astype(np.int64) * len(own) + np.arange(len(own))
+        attention[batch.opens_document, :stride] = 0
+        scale = 1 / (np.ones(2 * stride, attention.dtype) @ attention).ravel()
+        context = self._mix(windows, attention)
+        context *= scale
+
+        hidden = weights.value @ context
+        np.tanh(np.add(hidden, own, out=hidden), out=hidden)
+        odds = weights.output @ hidden
+        chosen = batch.targets.ravel() * np.int64(count * stride) + np.arange(count * stride)
         logits = odds.take(chosen)
         norms = self._class_shares @ np.exp(odds, out=odds)
         return SimpleNamespace(
@@ -148,36 +156,51 @@ class AttentionModel:
             predicting=(hidden, odds, chosen, norms),
         )
 
+    def _by_block(self, columns: np.ndarray) -> np.ndarray:
+        """A view of activations as one matrix per block."""
+        return columns.reshape(len(columns), -1, self.architecture.stride).swapaxes(0, 1)
+
+    def _mix(self, windows: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """For each token, the sum of the embeddings in its window, weighted by its column of `shares`."""
+        mixed = np.empty((self.architecture.width, len(windows) * self.architecture.stride), windows.dtype)
+        np.matmul(windows.mT, shares, out=self._by_block(mixed))
+        return mixed
+
     def gradient(self, batch: Blocks) -> np.ndarray:
-        """The gradient of the batch's negative log likelihood, as a flat vector."""
-        weights, (count, stride), width = self._weights, batch.targets.shape, self.architecture.width
-        state, flat = self._forward(batch), np.zeros_like(self.parameters)
+        """The gradient of the batch's negative log likelihood, as a flat vector that the next call overwrites."""
+        weights, slopes, stride = self._weights, self._slopes, self.architecture.stride
+        state = self._forward(batch)
         own, windows, queries, attention, scale, context = state.attending
         hidden, odds, chosen, norms = state.predicting
-        slopes = self.architecture.split(flat)
 
         # The error of the logits is class share * odds / norm; both factors are applied to the smaller matrices.
         odds.ravel()[chosen] -= norms / self._class_shares.take(batch.targets.ravel())
-        by_token, by_class = (batch.real.ravel() / norms)[:, None], self._class_shares[:, None]
-        slopes.output[:] = by_class * (odds @ (hidden * by_token))
-        d_own = odds.T @ (by_class * weights.output) * by_token * (1 - hidden * hidden)
-        slopes.value[:] = context.T @ d_own
-
-        d_context = d_own @ weights.value.T * scale
-        d_mixed = d_context.reshape(count, stride, width)
-        d_scores = d_mixed @ windows.mT
-        d_scores -= np.einsum("ij,ij->i", d_context, context).reshape(count, stride, 1)
+        by_token, by_class = batch.real.ravel() / norms, self._class_shares[:, None]
+        scaled = hidden * by_token
+        slopes.output[:] = by_class * (odds @ scaled.T)
+        d_own = (by_class * weights.output).T @ odds
+        d_own *= np.subtract(by_token, np.multiply(scaled, hidden, out=scaled), out=scaled)
+        slopes.value[:] = d_own @ context.T
+
+        d_context = weights.value.T @ d_own
+        d_context *= scale
+        d_scores = windows @ self._by_block(d_context)
+        d_scores -= np.einsum("ij,ij->j", d_context, context).reshape(-1, 1, stride)
         d_scores *= attention
         slopes.distance[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ windows).reshape(-1, width)
-        slopes.query[:] = own.T @ d_queries
-
-        d_windows = attention.mT @ d_mixed + d_scores.mT @ queries
-        d_embedded = np.zeros((count + 1, stride, width), flat.dtype)
-        d_embedded[1:] = d_windows[:, stride:] + (d_own + d_queries @ weights.query.T).reshape(d_mixed.shape)
-        d_embedded[:-1] += d_windows[:, :stride]
-        np.add.at(slopes.embedding.ravel(), self._cells.take(batch.inputs, axis=0).ravel(), d_embedded.ravel())
-        return flat
+        d_queries = self._mix(windows, d_scores)
+        slopes.query[:] = d_queries @ own.T
+        d_own += weights.query.T @ d_queries
+
+        d_windows = attention @ self._by_block(d_context).mT
+        d_windows += d_scores @ self._by_block(queries).mT
+        d_embedded = d_windows[:, stride:] + self._by_block(d_own).mT
+        d_embedded[:-1] += d_windows[1:, :stride]
+        slopes.embedding[:] = 0
+        for rows, d_rows in ((batch.inputs[0], d_windows[0, :stride]), (batch.inputs[1:], d_embedded)):
+            totals, additions = (part.ravel().view(self._pair_type) for part in (slopes.embedding, d_rows))
+            np.add.at(totals, self._pairs.take(rows, axis=0).ravel(), additions)
+        return self._gradient
 
     def train(self, corpus: Iterable[tuple[np.ndarray, np.ndarray]]) -> int:
         """One pass of Adam over every token, with a learning rate that falls. Returns the number of tokens."""
