@@ -23,6 +23,11 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(vocabulary, plain_ids,
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
 
 
+def test_every_letter_of_a_plain_word_is_encoded_as_the_tokenizer_would(vocabulary, plain_ids):
+    text = " ".join(f"{letter} a{letter}. {letter}b?!" for letter in map(chr, range(33, 0x530)))
+    assert vocabulary.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_forgetting_words_changes_nothing(vocabulary, plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
     for text in (prose(seed, 300, vocabulary=400) for seed in range(4)):

@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import re
+import struct
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,8 +18,8 @@ from vigilog.llm.tasks import as_bytes, offsets_of, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words of up to this many bytes, which takes about 120 MB.
-REMEMBERED_WORDS = 650_000
+# A worker remembers the ids of this many words of up to this many bytes, which takes about 200 MB.
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 40
 
 WORDS_PER_CALL = 256
@@ -25,46 +27,77 @@ WORDS_PER_CALL = 256
 # A tokenizer that ignores white space gives this text the ids of its words.
 SPACING_PROBE = " It's  a\tSmall\n\ntest, of 12 wörds. \r\n"
 
+# Latin or Cyrillic letters that lower-case one for one, and any marks after them. Most words are of this kind.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ]+)([.,;:!?]*)")
+
+# A tokenizer that only lower-cases such words, parts letters from marks and spells them in bytes agrees on these.
+PLAIN_PROBES = ("a", "Tokenizers,", "camelCase.", "ÉCOLE?!", "Straße;", "Łódź:", "Привет...")
+
+# The printable characters that byte-level tokenizers write for the bytes that are not printable themselves.
+BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 class _Encoder:
-    """A loaded tokenizer. One that ignores white space is asked only about words that it has not met lately."""
+    """A loaded tokenizer, with two short cuts that it takes only if it passes their probes.
+
+    One that ignores white space is asked only about words that it has not met lately. Plain words can then go straight
+    to its merge model, past the normalizer and the splitter, which take three quarters of its time.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
-        probe = SPACING_PROBE.encode()
-        self._word_by_word = self._text_ids(probe) == b"".join(self._word_ids(probe.split()))
+        self._word_by_word = self._text_ids(SPACING_PROBE) == b"".join(self._word_ids(SPACING_PROBE.split()))
+        self._plain_words = all(self._plain_word_ids(word) == self._text_ids(word) for word in PLAIN_PROBES)
+        self._known.clear()
 
-    def _text_ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+    def _text_ids(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return as_bytes(pack(np.array(encoding.ids, ID_TYPE), offsets_of(lengths)))
 
+    def _piece_ids(self, piece: str) -> bytes:
+        spelling = piece.encode()
+        if (ids := self._known.get(spelling)) is None:
+            tokens = self._merge(piece if piece.isascii() else spelling.decode("latin-1").translate(BYTE_SPELLING))
+            ids = self._known[spelling] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return ids
+
+    def _plain_word_ids(self, word: str) -> bytes | None:
+        parts = PLAIN_WORD.fullmatch(word)
+        return parts and self._piece_ids(parts[1].lower()) + self._piece_ids(parts[2])
+
     def _recall(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        # The words met first are mostly the frequent ones, so the latest make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - REMEMBERED_WORDS)):
-            self._known.popitem()
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            asked = [words[place] for place in places]
-            for place, word, ids in zip(places, asked, self._word_ids(asked)):
+        known, unusual = self._known, []
+        found = list(map(known.get, words))
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            may_be_plain = self._plain_words and len(word) <= REMEMBERED_BYTES
+            if may_be_plain and (ids := self._plain_word_ids(word.decode(errors="replace"))):
+                found[place] = known[word] = ids
+            else:
+                unusual.append(place)
+        for start in range(0, len(unusual), WORDS_PER_CALL):
+            places = unusual[start : start + WORDS_PER_CALL]
+            for place, ids in zip(places, self._word_ids([words[place].decode(errors="replace") for place in places])):
                 found[place] = ids
-                if len(word) <= REMEMBERED_BYTES:
-                    self._known[word] = ids
+                if len(words[place]) <= REMEMBERED_BYTES:
+                    known[words[place]] = ids
+        # The words met first are mostly the frequent ones, so the latest make room.
+        for _ in range(len(known) - REMEMBERED_WORDS):
+            known.popitem()
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._word_by_word:
-            return unpack(pa.array(map(self._text_ids, as_bytes(texts)), pa.binary()), ID_TYPE)
+            by_text = [self._text_ids(text.decode(errors="replace")) for text in as_bytes(texts)]
+            return unpack(pa.array(by_text, pa.binary()), ID_TYPE)
         words = split_words(texts)
         by_word = pa.array(self._recall(as_bytes(words.distinct)), pa.binary())
         ids, word_offsets = unpack(by_word.take(words.codes), ID_TYPE)
