@@ -82,16 +82,16 @@ class WaveletMatrix:
         code_of[alphabet] = np.arange(len(alphabet))
 
         codes, depth = code_of[ids], max(len(alphabet) - 1, 1).bit_length()
-        planes = np.zeros((depth, _plane_bytes(len(ids))), np.uint8)
+        planes, rearranged = np.zeros((depth, _plane_bytes(len(ids))), np.uint8), np.empty_like(codes)
         for plane, shift in zip(planes, reversed(range(depth))):
-            zeros, ones = [codes[:0]], []
+            unfilled = np.split(rearranged, [counts[(code_of & 1 << shift) == 0].sum()])
             for start in stretches:
                 stretch = codes[start : start + STRETCH]
                 bits = (stretch & 1 << shift) != 0
                 plane[start // 8 : (start + len(bits) + 7) // 8] = np.packbits(bits, bitorder="little")
-                zeros.append(stretch.compress(~bits))
-                ones.append(stretch.compress(bits))
-            codes = np.concatenate(zeros + ones)
+                for side, chosen in enumerate((stretch.compress(~bits), stretch.compress(bits))):
+                    unfilled[side][: len(chosen)], unfilled[side] = chosen, unfilled[side][len(chosen) :]
+            codes, rearranged = rearranged, codes
         return cls(alphabet.astype(ids.dtype), planes.ravel(), len(ids))
 
     @cached_property
@@ -133,13 +133,14 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """All ids, by undoing the rearrangement of each plane from the last one up."""
         codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
+        restored = np.empty_like(codes)
         for shift, plane in enumerate(reversed(self._planes)):
             codes[plane.zeros :] |= 1 << shift
-            restored, unread = np.empty_like(codes), [codes[: plane.zeros], codes[plane.zeros :]]
+            unread = np.split(codes, [plane.zeros])
             for start in range(0, self.length, STRETCH):
                 stretch = restored[start : start + STRETCH]
                 bits = np.unpackbits(plane.packed[start // 8 :], count=len(stretch), bitorder="little").view(bool)
                 for side, places in enumerate((np.flatnonzero(~bits), np.flatnonzero(bits))):
                     stretch[places], unread[side] = unread[side][: len(places)], unread[side][len(places) :]
-            codes = restored
+            codes, restored = restored, codes
         return self.alphabet[codes]
