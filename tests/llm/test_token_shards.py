@@ -29,7 +29,7 @@ def test_every_letter_of_a_plain_word_is_encoded_as_the_tokenizer_would(vocabula
 
 
 def test_forgetting_words_changes_nothing(vocabulary, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 500)
     for text in (prose(seed, 300, vocabulary=400) for seed in range(4)):
         assert vocabulary.encode(pa.array([text]))[0].tolist() == plain_ids(text)
 

@@ -5,10 +5,12 @@ import os
 import re
 import struct
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,9 +20,8 @@ from vigilog.llm.tasks import as_bytes, offsets_of, pack, unpack
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words of up to this many bytes, which takes about 200 MB.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_BYTES = 40
+# A worker remembers the ids of the words that it met last, in this many bytes: about a million words.
+REMEMBERED_BYTES = 36 * 2**20
 
 WORDS_PER_CALL = 256
 
@@ -49,10 +50,11 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._known: dict[bytes, bytes] = {}
+        self._mark_ids = lru_cache(256)(self._piece_ids)
+        self._words = self._ids = pa.array([], pa.binary())
+        self._ages = np.zeros(0, np.int32)
         self._word_by_word = self._text_ids(SPACING_PROBE) == b"".join(self._word_ids(SPACING_PROBE.split()))
         self._plain_words = all(self._plain_word_ids(word) == self._text_ids(word) for word in PLAIN_PROBES)
-        self._known.clear()
 
     def _text_ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
@@ -63,44 +65,46 @@ class _Encoder:
         return as_bytes(pack(np.array(encoding.ids, ID_TYPE), offsets_of(lengths)))
 
     def _piece_ids(self, piece: str) -> bytes:
-        spelling = piece.encode()
-        if (ids := self._known.get(spelling)) is None:
-            tokens = self._merge(piece if piece.isascii() else spelling.decode("latin-1").translate(BYTE_SPELLING))
-            ids = self._known[spelling] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        return ids
+        tokens = self._merge(piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_SPELLING))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def _plain_word_ids(self, word: str) -> bytes | None:
         parts = PLAIN_WORD.fullmatch(word)
-        return parts and self._piece_ids(parts[1].lower()) + self._piece_ids(parts[2])
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        known, unusual = self._known, []
-        found = list(map(known.get, words))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            may_be_plain = self._plain_words and len(word) <= REMEMBERED_BYTES
-            if may_be_plain and (ids := self._plain_word_ids(word.decode(errors="replace"))):
-                found[place] = known[word] = ids
-            else:
-                unusual.append(place)
+        return parts and self._piece_ids(parts[1].lower()) + self._mark_ids(parts[2])
+
+    def _new_word_ids(self, new_words: pa.Array) -> pa.Array:
+        words = [word.decode(errors="replace") for word in as_bytes(new_words)]
+        found = list(map(self._plain_word_ids, words)) if self._plain_words else [None] * len(words)
+        unusual = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(unusual), WORDS_PER_CALL):
             places = unusual[start : start + WORDS_PER_CALL]
-            for place, ids in zip(places, self._word_ids([words[place].decode(errors="replace") for place in places])):
+            for place, ids in zip(places, self._word_ids([words[place] for place in places])):
                 found[place] = ids
-                if len(words[place]) <= REMEMBERED_BYTES:
-                    known[words[place]] = ids
-        # The words met first are mostly the frequent ones, so the latest make room.
-        for _ in range(len(known) - REMEMBERED_WORDS):
-            known.popitem()
-        return found
+        return pa.array(found, pa.binary())
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They are remembered in Arrow arrays, which take a fifth of the room of a dict."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            recent = self._ages < np.quantile(self._ages, 0.75)
+            self._words, self._ids = self._words.filter(recent), self._ids.filter(recent)
+            self._ages = self._ages[recent]
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        met, entries = np.flatnonzero(places >= 0), np.full(len(words), -1)
+        entries[places[met]] = met
+        new = np.flatnonzero(entries < 0)
+        entries[new], new_words = len(self._words) + np.arange(len(new)), words.take(new)
+
+        self._ids = pa.concat_arrays([self._ids, self._new_word_ids(new_words)])
+        self._words, self._ages = pa.concat_arrays([self._words, new_words]), np.pad(self._ages + 1, (0, len(new)))
+        self._ages[met] = 0
+        return self._ids.take(entries)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._word_by_word:
             by_text = [self._text_ids(text.decode(errors="replace")) for text in as_bytes(texts)]
             return unpack(pa.array(by_text, pa.binary()), ID_TYPE)
         words = split_words(texts)
-        by_word = pa.array(self._recall(as_bytes(words.distinct)), pa.binary())
-        ids, word_offsets = unpack(by_word.take(words.codes), ID_TYPE)
+        ids, word_offsets = unpack(self._recall(words.distinct).take(words.codes), ID_TYPE)
         return ids, word_offsets[words.offsets]
 
 
