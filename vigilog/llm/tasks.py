@@ -54,6 +54,8 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterator[dict]], sche
     def typed(batches: Batches) -> Batches:
         for columns in task(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, types)
+        # Workers outlive their tasks, and would otherwise keep the most memory that any task needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
