@@ -90,7 +90,7 @@ def unigram_scores(texts: DataFrame, broadcast_words: int = BROADCAST_WORDS) ->
     partly = materialize(map_batches(texts, look_up, schema).withColumn("serial", F.monotonically_increasing_id()))
     the_rest = (
         partly.select("serial", F.explode("rare").alias("word"))
-        .join(counts.rows.where(~is_frequent), "word")
+        .join(counts.rows.where(~is_frequent).hint("shuffle_hash"), "word")
         .groupBy("serial")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain"))
     )
