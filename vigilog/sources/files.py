@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +39,27 @@ def require(spark: SparkSession, paths: Paths) -> list[str]:
     return paths
 
 
+def matches(spark: SparkSession, paths: Paths) -> Iterator[tuple]:
+    """The Hadoop file system and status of everything that some paths or patterns match."""
+    for path in require(spark, paths):
+        system, location = _locate(spark, path)
+        for status in system.globStatus(location):
+            yield system, status
+
+
+def has_splittable_file(spark: SparkSession, paths: Paths) -> bool:
+    """Whether any of some files, or of those in some folders, is larger than the smallest split that Spark makes."""
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    listed = (entry for system, status in matches(spark, paths) for entry in system.listStatus(status.getPath()))
+    return any(entry.isFile() and entry.getLen() > smallest_split for entry in listed)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in a path from the root on, up to the first that is a pattern."""
+    system, location = _locate(spark, re.sub(r"[^/]*(?<!\\)[*?\[{].*", "", path) or ".")
+    return system.makeQualified(location).depth()
+
+
 def literal(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

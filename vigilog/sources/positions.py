@@ -4,24 +4,46 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vigilog.operators.joins import lookup_join
+from vigilog.sources.listing import file_uri
 from vigilog.sources.scratch import materialize
 
+# A log too large for one writer may come as a folder NAME.pieces, whose files are its parts in order of name.
+PIECES = ".pieces"
+
 
 def position() -> Column:
     """For a file scan: a struct of file, split and row that sorts in reading order."""
     return F.struct(
-        F.col("_metadata.file_path").alias("file"),
+        file_uri().alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     ).alias("position")
 
 
-def file_name() -> Column:
-    """For a file scan: the file's name without its folder, and without the escapes of a URI."""
-    name = F.col("_metadata.file_name")
+def _whole_log(uri: Column) -> Column:
+    return F.when(uri.contains(f"{PIECES}/"), F.regexp_replace(uri, rf"\{PIECES}/[^/]*$", "")).otherwise(uri)
+
+
+def _unescaped(name: Column) -> Column:
     return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
+def file_name() -> Column:
+    """For a file scan: the log's name without its folder, and without the escapes of a URI."""
+    return _unescaped(F.substring_index(_whole_log(file_uri()), "/", -1))
+
+
+def name_below(uri: Column, depth: int) -> Column:
+    """A log's name with its folders, except for the first `depth` of them."""
+    return _unescaped(F.regexp_replace(_whole_log(uri), f"^[^/]*(//[^/]*)?/([^/]+/){{0,{depth}}}", ""))
+
+
+def _reading_order() -> list[Column | str]:
+    # Spark pads part numbers to five digits only, so part 100000 would sort before part 20000.
+    padded = F.regexp_replace("_file", r"/part-(?=[0-9]+-[^/]*$)", "/part-0000000")
+    return [F.regexp_replace(padded, r"/part-0*([0-9]{12}-[^/]*)$", "/part-$1"), "_file", "_split"]
+
+
 def _number(rows: DataFrame, name: str, start: int, only: Column, splits_in_order: WindowSpec) -> DataFrame:
     """Count the rows within each split, and shift each split by the sizes of those before it.
 
@@ -50,12 +72,10 @@ def assign_ids(rows: DataFrame, start: int = 1, name: str = "id", only: Column |
 
     `rows` is a scan that may be filtered but not shuffled. The result does not read those files again.
     """
-    # Spark pads part numbers to five digits only, so part 100000 would sort before part 20000.
-    padded = F.regexp_replace("_file", r"/part-(?=[0-9]+-[^/]*$)", "/part-0000000")
-    file_order = F.regexp_replace(padded, r"/part-0*([0-9]{12}-[^/]*)$", "/part-$1")
-    return _number(rows, name, start, F.lit(only), Window.orderBy(file_order, "_file", "_split"))
+    return _number(rows, name, start, F.lit(only), Window.orderBy(*_reading_order()))
 
 
 def number_within_files(rows: DataFrame, name: str) -> DataFrame:
-    """Like `assign_ids`, starting again at 1 in every file."""
-    return _number(rows, name, 1, F.lit(True), Window.partitionBy("_file").orderBy("_split"))
+    """Like `assign_ids`, starting again at 1 in every log."""
+    within_log = Window.partitionBy(_whole_log(F.col("_file"))).orderBy(*_reading_order())
+    return _number(rows, name, 1, F.lit(True), within_log)

@@ -1,21 +1,26 @@
-"""Raw log files: single files, folders of rotated files or glob patterns, plain or compressed."""
+"""Raw log files: single files, folders with their subfolders or glob patterns, plain or compressed, of any name."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.functions.text import decode_leniently, strip
+from vigilog.operators.frames import no_rows
+from vigilog.schemas import BIGINT, STRING, schema_of
 from vigilog.sources import files
+from vigilog.sources.listing import read_all_files
 from vigilog.sources.positions import file_name, number_within_files, position
 
 
 def scan_log_files(spark: SparkSession, paths: files.Paths) -> DataFrame:
     """Every line as written, with its `log_file` and `position`. A missing path is an error."""
-    return lines_of(spark.read.text(files.require(spark, paths)))
+    scan = read_all_files(spark, paths, "text")
+    return scan.select(file_name().alias("log_file"), position(), F.col("value").alias("line"))
 
 
-def lines_of(scan: DataFrame) -> DataFrame:
-    """Name the columns of a text scan as the parsers expect them."""
-    return scan.select(file_name().alias("log_file"), position(), F.col("value").alias("line"))
+def no_lines(spark: SparkSession) -> DataFrame:
+    """What `scan_log_files` would give for a log that a host does not keep."""
+    place = schema_of(file=STRING, split=BIGINT, row=BIGINT)
+    return no_rows(spark, schema_of(log_file=STRING, position=place, line=STRING))
 
 
 def read_log_lines(spark: SparkSession, paths: files.Paths) -> DataFrame:
