@@ -43,6 +43,23 @@ def test_rotated_files_may_be_compressed(spark, tmp_path):
     assert unordered(read_log_lines(spark, f"{tmp_path}/auth.log*")) == expected
 
 
+def test_no_log_is_passed_over_for_its_name_or_its_folder(spark, tmp_path, tiny_splits):
+    names = ["auth.log", "_x.log", ".x.log", "host2/auth.log", "_old/deep/a b%.log", "_day=1/c.log"]
+    for name in names:
+        write_log(tmp_path / name, [f"{name} {n}" for n in range(1, 60)])
+    (tmp_path / "_packed.gz").write_bytes(gzip.compress(b"packed"))
+    expected = [(Path(name).name, n, f"{name} {n}") for name in names for n in range(1, 60)]
+    for path in (str(tmp_path), f"{tmp_path}/*"):
+        assert unordered(read_log_lines(spark, path)) == sorted([*expected, ("_packed.gz", 1, "packed")])
+    assert read_log_lines_lenient(spark, str(tmp_path / "_x.log")).count() == 59
+
+
+def test_a_log_in_pieces_is_one_log(spark, tmp_path):
+    for part, texts in {"part-00009-x": "ab", "part-100000-x": "d", "part-20000-x": "c"}.items():
+        write_log(tmp_path / "big.log.pieces" / part, texts)
+    assert unordered(read_log_lines(spark, str(tmp_path))) == [("big.log", *line) for line in enumerate("abcd", 1)]
+
+
 @pytest.mark.parametrize("name", ["absent.log", "absent*"])
 def test_a_missing_path_is_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="absent"):
@@ -78,6 +95,23 @@ def test_an_export_is_ordinary_csv_in_row_order(spark, tmp_path, as_on_a_cluster
     assert csv_rows(tmp_path) == [["id"]] + [[str(n)] for n in range(50, 0, -1)]
 
 
+def test_a_failed_export_leaves_the_previous_one(spark, tmp_path):
+    export_csv(spark.range(2), str(tmp_path / "out"), single_file=True)
+    with pytest.raises(Exception, match="half way"):
+        export_csv(spark.range(9).selectExpr("if(id < 8, id, raise_error('half way')) AS id"), str(tmp_path / "out"))
+    assert (tmp_path / "out" / "part-all.csv").read_text() == "id\n0\n1\n"
+    assert os.listdir(tmp_path) == ["out"]
+
+
+@pytest.mark.parametrize(("last", "is_split"), [('"a,""b"""', True), ('"a\n7,b"', False)])
+def test_a_large_csv_is_shared_among_tasks_unless_a_record_spans_lines(spark, tmp_path, tiny_splits, last, is_split):
+    path = write_log(tmp_path / "large.csv", ["n,text", *(f"{n},plain" for n in range(200)), f"200,{last}"])
+    records = read_records(spark, path, ["n", "text"])
+    with open(path, newline="") as text:
+        assert values(records.orderBy("position"), "n", "text") == list(map(tuple, csv.reader(text)))[1:]
+    assert (records.select("position.split").distinct().count() > 1) == is_split
+
+
 def test_an_empty_export_has_its_header(spark, tmp_path):
     assert export_csv(spark.range(0), str(tmp_path)) == 0
     assert csv_rows(tmp_path) == [["id"]]

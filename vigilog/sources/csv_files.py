@@ -2,6 +2,7 @@
 
 import logging
 import re
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,13 @@ _WRITE_OPTIONS = dict(_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
 # The names that Spark leaves in the folder of an export, finished or not.
 _PART_OF_EXPORT = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
+# The only part of an export that was asked for as a single file. A saved dashboard can rely on this name.
+SINGLE_PART = "part-all.csv"
+
+# A line that is a whole record: each field is quoted properly or holds no quote.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     if files.is_file(spark, path) or not all(map(_PART_OF_EXPORT.fullmatch, files.list_names(spark, path))):
@@ -33,26 +41,46 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
 
 
 def export_csv(rows: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write rows to a folder of CSV parts, replacing an earlier export only, and return their number.
+    """Write rows to a folder of CSV parts, in place of an earlier export only, and return their number.
 
-    The parts, in the order of their names, keep the order of the rows. `single_file` writes one part from
-    one task and is meant for small results.
+    The parts, in the order of their names, keep the order of the rows. `single_file` writes `SINGLE_PART` from one
+    task and is meant for small results. The earlier export stays until the new one is complete, and is then kept in
+    `<path>.replaced/` for the storage's own clean-up.
     """
-    _require_replaceable(rows.sparkSession, path)
-    written = Observation()
+    spark, path, written = rows.sparkSession, path.rstrip("/"), Observation()
+    _require_replaceable(spark, path)
     rows = (rows.coalesce(1) if single_file else rows).observe(written, F.count("*").alias("rows"))
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    drafts = files.TemporaryFolder(spark, path[: path.rfind("/") + 1] or ".", ".draft")
+    draft = f"{drafts.path}/export"
+    try:
+        rows.write.options(**_WRITE_OPTIONS).csv(draft)
+        if single_file:
+            (part,) = (name for name in files.list_names(spark, draft) if name.startswith("part-"))
+            files.publish(spark, f"{draft}/{part}", f"{draft}/{SINGLE_PART}")
+        if files.exists(spark, path):
+            files.publish(spark, path, f"{path}.replaced/{time.time_ns()}")
+        files.publish(spark, draft, path)
+    finally:
+        drafts.remove()
     log.info("Wrote %d rows to %s", written.get["rows"], path)
     return written.get["rows"]
 
 
-def read_records(spark: SparkSession, path: files.Paths, fields: Sequence[str], multiline: bool = True) -> DataFrame:
+def _can_split(spark: SparkSession, path: files.Paths) -> bool:
+    """Whether files are large enough to be shared among tasks and, as a parallel scan shows, no record spans lines."""
+    if not files.has_splittable_file(spark, path):
+        return False
+    line = F.col("value")
+    return spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def read_records(spark: SparkSession, path: files.Paths, fields: Sequence[str]) -> DataFrame:
     """The named fields of every record as text, with its `position`, whatever the order of the columns.
 
-    A field that is present but empty is the empty string; one that a short record lacks is null. Files are
-    read one per task, unless `multiline=False` promises that no field holds a line break.
+    A field that is present but empty is the empty string; one that a short record lacks is null. Many tasks share a
+    large file, unless a field holds a line break, which only a task that reads the whole file can tell from an end.
     """
-    reader = spark.read.options(multiLine=multiline, **_READ_OPTIONS)
+    reader = spark.read.options(multiLine=not _can_split(spark, path), **_READ_OPTIONS)
     header = reader.csv(files.require(spark, path)).columns
     if absent := [field for field in fields if header and field not in header]:
         raise ValueError(f"{path} has no column {', '.join(absent)}")
