@@ -6,12 +6,14 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from tests.conftest import settings_changed
 from tests.crashes import Crash, crash_at_commit
 from tests.rows import at, failure, request, table, unordered, values
 from vigilog.plans import upkeep
 from vigilog.schemas import ACCESS, AUTH, BIGINT
 from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable
 from vigilog.sources.log_tables import create_log_tables
+from vigilog.sources.scratch import store
 
 DAY = 86400
 
@@ -57,6 +59,19 @@ def test_upserts_and_removals_survive_merging(spark, tmp_path, monkeypatch):
         assert unordered(keyed.read()) == sorted(expected.items())
 
 
+def test_looking_up_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "MERGE_AT", 2)
+    monkeypatch.setattr(KeyedTable, "ROWS_PER_GROUP", 1000)
+    keyed = KeyedTable(spark, str(tmp_path), dict(id=BIGINT), ["id"])
+    for start in (0, 200_000):
+        keyed.upsert(spark.range(start, start + 200_000))
+    with settings_changed(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = keyed.read_matching(store(spark.range(0, 400_000, 20_000)))
+        assert unordered(found) == [(key,) for key in range(0, 400_000, 20_000)]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40 * 1000
+
+
 def test_creating_the_log_tables_again_keeps_their_rows(spark, tmp_path):
     web, auth = create_log_tables(spark, str(tmp_path))
     web.insert(table(spark, "web_logs", [request()]))

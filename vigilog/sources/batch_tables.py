@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from vigilog.functions.times import day_of
 from vigilog.operators.frames import no_rows, stack
 from vigilog.operators.joins import lookup_join
-from vigilog.schemas import BOOLEAN, DATE, STRING, schema_of
+from vigilog.schemas import BOOLEAN, DATE, INT, STRING, schema_of
 from vigilog.session import side_by_side
 from vigilog.sources import files
 from vigilog.sources.scratch import Stored
@@ -181,15 +181,32 @@ class BatchTable:
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per key. An upsert writes only what changed; readers take each key's newest row."""
+    """A table with one row per key. An upsert writes only what changed; readers take each key's newest row.
+
+    Files are sorted by a hash bucket of the first key column, in small row groups. Looking up a few keys therefore
+    reads a few row groups, however large the table has grown.
+    """
+
+    BUCKETS = 2**16
+    ROWS_PER_GROUP = 20_000
+
+    # More keys than this touch nearly every row group, so the scan is not told their buckets.
+    FEW_KEYS = 10_000
 
     def __init__(self, spark: SparkSession, path: str, fields: dict[str, T.DataType], keys: Sequence[str]):
-        super().__init__(spark, path, dict(fields, _removed=BOOLEAN))
+        super().__init__(spark, path, dict(fields, _removed=BOOLEAN, _bucket=INT))
         self.keys = list(keys)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.keys[0]).cast(self.fields[self.keys[0]])), self.BUCKETS)
+
     def stage(self, rows: DataFrame, clustered_by: Sequence[str] = (), **options: str) -> str:
         marked = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(None))
-        return super().stage(marked, clustered_by, **options)
+        # Rows that have a bucket already come from a merge, whose folders hold most of a table.
+        arranged = marked.repartitionByRange("_bucket") if "_bucket" in rows.columns else marked
+        in_buckets = arranged.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+        small_groups = {"parquet.block.row.count.limit": str(self.ROWS_PER_GROUP)}
+        return super().stage(in_buckets, clustered_by, **small_groups, **options)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` and take out the other keys in `removed`, unless the table has this batch."""
@@ -204,7 +221,7 @@ class KeyedTable(BatchTable):
 
     def _current(self, rows: DataFrame) -> DataFrame:
         newest = self._condensed(rows) if len(self._seen.folders) > 1 else rows
-        return newest.where(F.isnull("_removed")).select(*self.fields).drop("_removed")
+        return newest.where(F.isnull("_removed")).select(*self.fields).drop("_removed", "_bucket")
 
     def read(self) -> DataFrame:
         return self._current(self._visible_rows())
@@ -216,6 +233,11 @@ class KeyedTable(BatchTable):
         """
         keys = [key for key in self.keys if key in wanted.rows.columns]
         versions = self._visible_rows().where(F.lit(lasting) | F.isnotnull("_removed"))
+        if any(self._seen.folders.values()) and wanted.row_count <= self.FEW_KEYS:
+            buckets = {bucket for (bucket,) in wanted.rows.select(self._bucket()).collect()}
+            # Files written without buckets get a scan of their own, as Parquet cannot skip on both tests at once.
+            in_buckets = versions.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+            versions = in_buckets.union(versions.where(F.isnull("_bucket")))
         return self._current(lookup_join(versions, wanted, keys, "left_semi"))
 
 
