@@ -1,6 +1,8 @@
 """The batch jobs from files to tables and reports, including stops and reruns. All log lines are made up."""
 
+import gzip
 import logging
+import os
 from pathlib import Path
 
 import pytest
@@ -23,6 +25,7 @@ from vigilog.operators.ingest.parsing import check_lines
 from vigilog.operators.ssh.activity import auth_totals
 from vigilog.operators.web.traffic import traffic_timeline
 from vigilog.plans import ingest, reports, scheduled_load, stages, summaries
+from vigilog.plans.workspace import Workspace
 from vigilog.schemas import ACCESS, AUTH
 from vigilog.sources.batch_tables import BatchId
 from vigilog.sources.datasets import read_table
@@ -105,6 +108,19 @@ def test_ids_follow_the_log_lines_through_the_cleaned_csv(workspace, logs, tmp_p
     assert unordered(workspace.table(ACCESS).events(), "id", "url") == list(enumerate(urls, 1))
 
 
+def test_stages_store_the_same_rows_together_as_one_at_a_time(spark, awkward_dir, tmp_path):
+    logs = [
+        write_log(tmp_path / name, values(read_table(spark, awkward_dir, name).orderBy("line_id"), "line"))
+        for name in ("access_lines", "auth_lines")
+    ]
+    at_once, in_turn = (Workspace(spark, str(tmp_path / name)) for name in ("at_once", "in_turn"))
+    stages.logs_to_reports(at_once, *logs, stages=["parse", "store"])
+    for stage in ("parse", "store"):
+        stages.logs_to_reports(in_turn, *logs, stages=[stage])
+    for kind in (ACCESS, AUTH):
+        assert unordered(at_once.table(kind).read()) == unordered(in_turn.table(kind).read()) != []
+
+
 def test_a_failed_stage_stops_the_chain_and_a_new_run_starts_there(workspace, logs):
     with crash_at_commit("tables/auth_logs"), pytest.raises(stages.StageFailed) as failure:
         stages.logs_to_reports(workspace, *logs)
@@ -152,11 +168,37 @@ def test_scheduled_loads_store_each_file_once(workspace, tmp_path, stopped_in):
     assert (run(), workspace.table(ACCESS).manifest().version) == (0, version)
 
     stored = dict(values(scheduled_load.stored_by_file(workspace), "log_file", "rows_stored"))
-    assert stored == {"m.log": 4, "copy [1].log": 4, "a.log": 1, "noise.log": 0}
+    assert stored == {"m.log": 4, "web2/copy [1].log": 4, "a.log": 1, "noise.log": 0}
     assert unordered(workspace.table(ACCESS).events(), "id") == list(range(1, 10))
     assert workspace.rejected_lines(ACCESS).read().count() == 2
 
 
+def test_rotation_that_reuses_names_neither_loses_nor_doubles_a_file(workspace, tmp_path):
+    landing = tmp_path / "landing"
+
+    def deliver(name: str, url: str) -> None:
+        # All files have the same time, so that it takes their content to tell which one was renamed.
+        os.utime(write_log(landing / name, [access_line(url=url)]), (1e9, 1e9))
+
+    def run() -> int:
+        return scheduled_load.load_new_files(workspace, {ACCESS: str(landing)})["access"]
+
+    deliver("web.log.1", "/1")
+    deliver("host2/_web.log.1", "/h")
+    assert run() == 2
+    (landing / "web.log.3.gz").write_bytes(gzip.compress((landing / "web.log.1").read_bytes()))
+    os.utime(landing / "web.log.3.gz", (1e9, 1e9))
+    deliver("web.log.1", "/2nd")
+    with crash_at_commit("tables/web_logs"), pytest.raises(Crash):
+        run()
+    (landing / "web.log.1").rename(landing / "web.log.2")
+    deliver("web.log.1", "/3")
+    assert (run(), run()) == (2, 0)
+    assert unordered(workspace.table(ACCESS).events(), "url") == ["/1", "/2nd", "/3", "/h"]
+    stored = dict(values(scheduled_load.stored_by_file(workspace), "log_file", "rows_stored"))
+    assert stored == {"web.log.1": 3, "host2/_web.log.1": 1}
+
+
 @pytest.mark.parametrize(
     ("kind", "recount", "stopped_in"),
     [(ACCESS, traffic_timeline, "hours"), (ACCESS, traffic_timeline, "clients"), (AUTH, auth_totals, "summary")],

@@ -1,7 +1,7 @@
 """Getting logs in: raw files to a cleaned CSV, and a cleaned CSV into its stored table."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,7 +16,8 @@ from vigilog.session import side_by_side, together
 from vigilog.sources import files, scratch
 from vigilog.sources.batch_tables import BatchId, BatchTable
 from vigilog.sources.csv_files import export_csv, read_records
-from vigilog.sources.log_tables import append_logs, verify_count
+from vigilog.sources.log_tables import LogTable, append_logs, verify_count
+from vigilog.sources.positions import assign_ids
 from vigilog.sources.text_logs import scan_log_files
 
 log = logging.getLogger(__name__)
@@ -36,29 +37,20 @@ def write_clean_csv(events: DataFrame, path: str, kind: LogKind) -> int:
     return export_csv(events.select(*kind.fields), path)
 
 
-def read_clean_csv(spark: SparkSession, path: str, kind: LogKind, multiline: bool = True) -> DataFrame:
+def read_clean_csv(spark: SparkSession, path: str, kind: LogKind) -> DataFrame:
     """The valid events of a cleaned CSV, typed as they would be stored."""
-    records = read_records(spark, path, list(kind.fields), multiline)
+    records = read_records(spark, path, list(kind.fields))
     return accepted(check_records(records, kind)).select(*kind.fields)
 
 
-@scratch.scope()
-def parse_logs(
-    workspace: Workspace, kind: LogKind, paths: files.Paths, year: int = DEFAULT_YEAR, in_order: bool = False
-) -> ParseResult:
-    """Parse raw log files into the workspace's cleaned CSV, quarantining lines with an invalid time or size.
-
-    Lines keep their order within each split of a file. `in_order` keeps it throughout, at the cost of a shuffle.
-    """
-    checked = check_lines(scan_log_files(workspace.spark, paths), kind, year)
-    parsed = scratch.store(checked, rejected=F.count("reject_reason"))
-    events, quarantined = accepted(parsed.rows), parsed.totals["rejected"]
-    ordered = events.orderBy("position")
-    rows, _, preview = together(
+def _deliver_parsed(workspace: Workspace, kind: LogKind, parsed: DataFrame, order: str, in_order: bool) -> ParseResult:
+    ordered = accepted(parsed).orderBy(order)
+    rows, quarantined, preview, _ = together(
         workspace.spark,
-        lambda: write_clean_csv(ordered if in_order else events, workspace.cleaned_csv(kind), kind),
-        lambda: workspace.rejected_lines(kind).append(rejected(parsed.rows)),
+        lambda: write_clean_csv(ordered if in_order else accepted(parsed), workspace.cleaned_csv(kind), kind),
+        rejected(parsed).count,
         lambda: ordered.select(*kind.fields).take(PREVIEW_ROWS),
+        lambda: workspace.rejected_lines(kind).append(rejected(parsed)),
     )
     log.info("Parsed %d %s events and quarantined %d lines. The first are:", rows, kind.name, quarantined)
     for event in preview:
@@ -67,24 +59,47 @@ def parse_logs(
 
 
 @scratch.scope()
-def store_logs(
-    workspace: Workspace, kind: LogKind, csv_path: str, batch: BatchId | None = None, multiline: bool = True
-) -> int:
-    """Append the valid rows of a cleaned CSV to their table under new ids, and return the table's row count.
+def parse_logs(workspace: Workspace, kind: LogKind, paths: files.Paths, year: int = DEFAULT_YEAR) -> ParseResult:
+    """Parse raw log files into the workspace's cleaned CSV, quarantining lines with an invalid time or size.
 
-    Loading the same CSV again stores its rows again, unless both loads name the same `batch`. If no field holds
-    a line break, as in the output of `parse_logs`, `multiline=False` lets many tasks share a large file.
+    Nothing is shuffled, so lines keep their order only within each split of a file.
     """
-    checked = check_records(read_records(workspace.spark, csv_path, list(kind.fields), multiline), kind)
-    table = workspace.table(kind)
+    parsed = scratch.materialize(check_lines(scan_log_files(workspace.spark, paths), kind, year))
+    return _deliver_parsed(workspace, kind, parsed, "position", in_order=False)
+
+
+def parse_in_order(workspace: Workspace, kind: LogKind, lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """`parse_logs` with the CSV in the order of the lines. Returns its events, numbered from 1, from scratch space."""
+    numbered = assign_ids(check_lines(lines, kind, year), only=F.isnull("reject_reason"))
+    _deliver_parsed(workspace, kind, numbered, "id", in_order=True)
+    return accepted(numbered)
+
+
+def _append_verified(table: LogTable, append: Callable[[], int]) -> int:
     table.create()
-    expected = table.read().count()
-    expected += append_logs(checked, table, workspace.rejected_records(kind), batch)
+    expected = table.read().count() + append()
     verify_count(table.path, table.read().count(), expected)
-    log.info("%s now holds %d rows", kind.table, expected)
+    log.info("%s now holds %d rows", table.kind.table, expected)
     return expected
 
 
+def store_parsed(table: LogTable, events: DataFrame, batch: BatchId) -> int:
+    """Store what `parse_in_order` returned, exactly as `store_logs` would store its CSV, without reading that."""
+    renumbered = events.withColumn("id", F.col("id") + (table.last_id() or 0)).select("id", *table.kind.fields)
+    return _append_verified(table, lambda: table.insert(renumbered, batch))
+
+
+@scratch.scope()
+def store_logs(workspace: Workspace, kind: LogKind, csv_path: str, batch: BatchId | None = None) -> int:
+    """Append the valid rows of a cleaned CSV to their table under new ids, and return the table's row count.
+
+    Loading the same CSV again stores its rows again, unless both loads name the same `batch`.
+    """
+    checked = check_records(read_records(workspace.spark, csv_path, list(kind.fields)), kind)
+    table = workspace.table(kind)
+    return _append_verified(table, lambda: append_logs(checked, table, workspace.rejected_records(kind), batch))
+
+
 # The required fields of each dataset that can wait to be loaded, and whether white space alone is missing.
 _WAITING_DATASETS = {
     "staged_web_rows": (REQUIRED_FIELDS[ACCESS], False),

@@ -2,13 +2,16 @@
 
 A load first records its files under the next load number, then stores their rows under that number. A run
 that finds a recorded load missing from the table completes it with the same files before it takes new ones.
-Files are known by their path, so they must be complete when they appear, as rotated logs are.
+
+A file is known by its modification time and a checksum of its lines, not by its name. Rotation may therefore rename or
+compress a loaded file and give its name to a new one. A file must be complete when it appears: one that grows is new.
 """
 
 import logging
 from collections.abc import Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilog.operators.frames import stack_named
@@ -17,9 +20,11 @@ from vigilog.plans.workspace import Workspace
 from vigilog.schemas import DEFAULT_YEAR, LOG_KINDS, LogKind
 from vigilog.session import side_by_side
 from vigilog.sources import files, scratch
-from vigilog.sources.batch_tables import BatchId, BatchTable
+from vigilog.sources.batch_tables import BatchId, KeyedTable
+from vigilog.sources.listing import file_uri, read_all_files
 from vigilog.sources.log_tables import append_logs, create_log_tables
-from vigilog.sources.text_logs import lines_of
+from vigilog.sources.positions import name_below
+from vigilog.sources.text_logs import scan_log_files
 
 log = logging.getLogger(__name__)
 
@@ -28,31 +33,77 @@ _SOURCE = "landing"
 # A backlog is worked off in loads of this many files, which bounds the list of paths that a load holds.
 FILES_PER_LOAD = 50_000
 
+# A file that agrees with the ledger in these has not been touched, and is not opened again.
+_UNTOUCHED = ["path", "size", "modified"]
+
+
+def _list_files(spark: SparkSession, landing: str) -> DataFrame:
+    modified = F.unix_millis("modificationTime").alias("modified")
+    found = read_all_files(spark, landing, "binaryFile")
+    return scratch.materialize(found.select(file_uri().alias("path"), F.col("length").alias("size"), modified))
+
+
+def _paths(listed: DataFrame) -> list[str]:
+    """The paths of some listed files, which Spark needs in order to plan their scan."""
+    return [files.literal(unquote(row.path)) for row in listed.select("path").collect()]
+
+
+def _checksums(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, checksum). A sum over the lines, so that any number of tasks can share a file."""
+    checksum = F.sum(F.xxhash64("line").cast("decimal(28, 0)")).cast("string").alias("checksum")
+    return scan_log_files(spark, paths).groupBy(F.col("position.file").alias("path")).agg(checksum)
+
+
+def _follow_renames(ledger: KeyedTable, listing: DataFrame) -> None:
+    """Note the new path of each recorded file that has left its old one and turned up elsewhere."""
+    if not ledger.exists():
+        return
+    # Compression keeps a file's time, though not always its fraction of a second.
+    second = F.floor(F.col("modified") / 1000)
+    vanished = ledger.read().join(listing, _UNTOUCHED, "left_anti").withColumn("second", second).drop(*_UNTOUCHED)
+    unfamiliar = listing.join(ledger.read(), _UNTOUCHED, "left_anti").withColumn("second", second)
+    if paths := _paths(unfamiliar.join(vanished, "second", "left_semi")):
+        alike = Window.partitionBy("second", "checksum")
+        turned_up = unfamiliar.join(_checksums(ledger.spark, paths), "path")
+        # Files with the same content and time are paired off one to one.
+        turned_up = turned_up.withColumn("twin", F.row_number().over(alike.orderBy("path")))
+        vanished = vanished.withColumn("twin", F.row_number().over(alike.orderBy(F.desc("load_no"), "first_path")))
+        ledger.upsert(vanished.join(turned_up, ["second", "checksum", "twin"]))
+
 
-def _record_next_load(ledger: BatchTable, landing: str, files_per_load: int) -> int:
-    """Record some of the files that no load has taken on, and return how many. No file is opened."""
-    spark = ledger.spark
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.require(spark, landing))
-    waiting = listing.select("path", F.col("length").alias("size")).join(ledger.read(), "path", "left_anti")
+def _record_next_load(ledger: KeyedTable, listing: DataFrame, landing: str, files_per_load: int) -> int:
+    """Record some of the files that no load has taken on, and return how many."""
+    waiting = listing.join(ledger.read(), _UNTOUCHED, "left_anti")
     chosen = scratch.store(waiting.orderBy("path").limit(files_per_load))
     if chosen.row_count:
         load = BatchId(_SOURCE, ledger.manifest().applied.get(_SOURCE, 0) + 1)
-        ledger.append(chosen.rows.withColumn("load_no", F.lit(load.number)), load)
+        name = name_below(F.col("path"), files.depth(ledger.spark, landing))
+        entries = chosen.rows.join(_checksums(ledger.spark, _paths(chosen.rows)), "path", "left")
+        origin = {"load_no": F.lit(load.number), "first_path": F.col("path"), "log_file": name}
+        ledger.upsert(entries.withColumns(origin), load)
     return chosen.row_count
 
 
-def _complete_last_load(workspace: Workspace, kind: LogKind, year: int) -> int:
+def _complete_last_load(workspace: Workspace, kind: LogKind, listing: DataFrame, year: int) -> int:
     """Store the rows of the last recorded load unless the table has them, and return its number of files."""
     ledger, table = workspace.loaded_files(kind), workspace.table(kind)
     load = BatchId(_SOURCE, ledger.manifest().applied.get(_SOURCE, 0))
     if not load.number or table.has(load):
         return 0
-    # One load's paths, at most `files_per_load`, which Spark needs in order to plan the scan.
-    paths = [row.path for row in ledger.read().where(F.col("load_no") == load.number).select("path").collect()]
-    lines = lines_of(workspace.spark.read.text([files.literal(path) for path in paths]))
-    rows = append_logs(check_lines(lines, kind, year), table, workspace.rejected_lines(kind), load)
-    log.info("Load %d stored %d rows from %d %s files", load.number, rows, len(paths), kind.name)
-    return len(paths)
+    recorded = ledger.read().where(F.col("load_no") == load.number)
+    entries = scratch.store(
+        recorded.join(listing.withColumn("present", F.lit(True)), _UNTOUCHED, "left"),
+        lost=F.max(F.when(F.isnull("present"), F.col("path"))),
+    )
+    if lost := entries.totals["lost"]:
+        raise FileNotFoundError(f"{lost} was changed or removed before load {load.number} had stored it")
+    # One load's names, at most `files_per_load`.
+    names = F.broadcast(entries.rows.select("path", "log_file"))
+    lines = scan_log_files(workspace.spark, _paths(entries.rows)).drop("log_file")
+    named = lines.join(names, F.col("position.file") == F.col("path"), "left").drop("path")
+    rows = append_logs(check_lines(named, kind, year), table, workspace.rejected_lines(kind), load)
+    log.info("Load %d stored %d rows from %d %s files", load.number, rows, entries.row_count, kind.name)
+    return entries.row_count
 
 
 def load_new_files(
@@ -63,13 +114,16 @@ def load_new_files(
 ) -> dict[str, int]:
     """Load every file in the landing folders that is not stored yet; return their number per kind of log."""
 
+    @scratch.scope()
     def catch_up(kind: LogKind) -> int:
+        ledger, listing = workspace.loaded_files(kind), _list_files(workspace.spark, landing[kind])
+        _follow_renames(ledger, listing)
         with scratch.scope():
-            loaded, taken = _complete_last_load(workspace, kind, year), files_per_load
+            loaded, taken = _complete_last_load(workspace, kind, listing, year), files_per_load
         while taken == files_per_load:
             with scratch.scope():
-                taken = _record_next_load(workspace.loaded_files(kind), landing[kind], files_per_load)
-                loaded += _complete_last_load(workspace, kind, year)
+                taken = _record_next_load(ledger, listing, landing[kind], files_per_load)
+                loaded += _complete_last_load(workspace, kind, listing, year)
         return loaded
 
     create_log_tables(workspace.spark, workspace.tables_folder)
@@ -77,10 +131,10 @@ def load_new_files(
 
 
 def stored_by_file(workspace: Workspace) -> DataFrame:
-    """For every file taken on, the number and time span of its rows in the table."""
+    """For every name that files arrived under, below their landing folder, the number and time span of their rows."""
 
     def summary(kind: LogKind) -> DataFrame:
-        taken = workspace.loaded_files(kind).read().select(F.substring_index("path", "/", -1).alias("log_file"))
+        taken = workspace.loaded_files(kind).read().select("log_file")
         stored = workspace.table(kind).read().groupBy("log_file")
         totals = stored.agg(
             F.count("*").alias("rows_stored"),

@@ -2,18 +2,19 @@
 
 import hashlib
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.plans.ingest import parse_logs, store_logs
+from vigilog.plans.ingest import parse_in_order, store_logs, store_parsed
 from vigilog.plans.reports import DASHBOARDS, export_dashboard, run_detections
 from vigilog.plans.workspace import Workspace
 from vigilog.schemas import ACCESS, AUTH, DEFAULT_YEAR, LOG_KINDS, LogKind
 from vigilog.session import side_by_side
-from vigilog.sources import files
+from vigilog.sources import files, scratch
 from vigilog.sources.batch_tables import BatchId
+from vigilog.sources.text_logs import no_lines, scan_log_files
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +29,11 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def _store_both(workspace: Workspace) -> dict[str, int]:
-    """Load both cleaned CSVs as one batch. If only one of these very files got in, a rerun adds just the other."""
+def _store_both(workspace: Workspace, just_parsed: Mapping[LogKind, DataFrame]) -> dict[str, int]:
+    """Load both cleaned CSVs as one batch. If only one of these very files got in, a rerun adds just the other.
+
+    Events that the same run has just parsed are stored as they are, instead of being read back from their CSV.
+    """
     spark = workspace.spark
     # Spark names parts uniquely, so their names tell the output of one parse from that of the next.
     parts = [name for kind in LOG_KINDS for name in files.list_names(spark, workspace.cleaned_csv(kind))]
@@ -37,12 +41,15 @@ def _store_both(workspace: Workspace) -> dict[str, int]:
     loads = min(workspace.table(kind).manifest().applied.get(source, 0) for kind in LOG_KINDS)
 
     def store(kind: LogKind) -> tuple[str, int]:
-        csv_path = files.literal(workspace.cleaned_csv(kind))
-        return kind.table, store_logs(workspace, kind, csv_path, BatchId(source, loads + 1), multiline=False)
+        batch = BatchId(source, loads + 1)
+        if kind in just_parsed:
+            return kind.table, store_parsed(workspace.table(kind), just_parsed[kind], batch)
+        return kind.table, store_logs(workspace, kind, files.literal(workspace.cleaned_csv(kind)), batch)
 
     return dict(side_by_side(spark, store, LOG_KINDS))
 
 
+@scratch.scope()
 def logs_to_reports(
     workspace: Workspace,
     access_paths: files.Paths = (),
@@ -53,18 +60,22 @@ def logs_to_reports(
 ) -> DataFrame:
     """Run the chosen stages in their fixed order, and return (dataset, row_count) for all that they made.
 
-    The log paths are needed for the parse stage only. Stored rows get their ids in the order of the log lines.
+    The log paths are needed for the parse stage only. Either log may be left out and is then empty, but a path that is
+    given must exist. Stored rows get their ids in the order of the log lines.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"No such stage: {', '.join(sorted(unknown))}")
-    spark, paths = workspace.spark, {ACCESS: access_paths, AUTH: auth_paths}
+    spark, paths, just_parsed = workspace.spark, {ACCESS: access_paths, AUTH: auth_paths}, {}
 
     def events(kind: LogKind) -> DataFrame:
         return workspace.table(kind).events()
 
     def parse() -> dict[str, int]:
-        found = {kind: files.require(spark, paths[kind]) for kind in LOG_KINDS}
-        side_by_side(spark, lambda kind: parse_logs(workspace, kind, found[kind], year, in_order=True), LOG_KINDS)
+        if not any(paths.values()):
+            raise FileNotFoundError("No path was given to read from")
+        lines = {kind: scan_log_files(spark, given) if given else no_lines(spark) for kind, given in paths.items()}
+        parsed = side_by_side(spark, lambda kind: parse_in_order(workspace, kind, lines[kind], year), lines)
+        just_parsed.update(zip(lines, parsed))
         return {}
 
     def export(dataset: str) -> int:
@@ -72,7 +83,7 @@ def logs_to_reports(
 
     work = {
         "parse": parse,
-        "store": lambda: _store_both(workspace),
+        "store": lambda: _store_both(workspace, just_parsed),
         "hunt": lambda: run_detections(events, workspace.detection_report()),
         "export": lambda: dict(zip(DASHBOARDS, side_by_side(spark, export, DASHBOARDS))),
     }

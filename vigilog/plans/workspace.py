@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from vigilog.schemas import BIGINT, CLOCK_TIME, STRING, LogKind, schema_of
-from vigilog.sources.batch_tables import BatchTable
+from vigilog.sources.batch_tables import BatchTable, KeyedTable
 from vigilog.sources.log_tables import LogTable
 
 
@@ -45,11 +45,13 @@ class Workspace:
         fields = dict(record=schema_of(**dict.fromkeys(kind.fields, STRING)), reject_reason=STRING)
         return BatchTable(self.spark, f"{self.root}/quarantine/{kind.name}_records", fields)
 
-    def loaded_files(self, kind: LogKind) -> BatchTable:
-        """Every file that a scheduled load has taken on, with the number of that load."""
-        fields = dict(path=STRING, size=BIGINT, load_no=BIGINT)
-        return BatchTable(self.spark, f"{self.root}/loaded_files/{kind.name}", fields)
+    def loaded_files(self, kind: LogKind) -> KeyedTable:
+        """Every file that a scheduled load has taken on: as what it arrived, and where it was last seen."""
+        arrival = dict(load_no=BIGINT, first_path=STRING, log_file=STRING, checksum=STRING)
+        fields = dict(arrival, path=STRING, size=BIGINT, modified=BIGINT)
+        return KeyedTable(self.spark, f"{self.root}/loaded_files/{kind.name}", fields, ["first_path", "load_no"])
 
     def detection_report(self) -> BatchTable:
-        fields = dict(detection=STRING, ip=STRING, event_time=CLOCK_TIME, detail=STRING, event_count=BIGINT)
-        return BatchTable(self.spark, f"{self.root}/reports/detections", fields)
+        """The columns that all detections have in common, and each whole `finding` as JSON."""
+        common = dict(detection=STRING, ip=STRING, event_time=CLOCK_TIME, detail=STRING, event_count=BIGINT)
+        return BatchTable(self.spark, f"{self.root}/reports/detections", dict(common, finding=STRING))
