@@ -53,6 +53,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
     return salted_join(rows, table.rows, keys, how)
 
 
+def narrowed_to(lookup: Stored, rows: DataFrame, keys: Sequence[str]) -> Stored:
+    """A lookup for few rows. One too large to broadcast is cut down to their keys, instead of being shuffled whole."""
+    if _fits_broadcast(lookup):
+        return lookup
+    return store(lookup_join(lookup.rows, rows.select(*keys).distinct(), keys, "left_semi"))
+
+
 def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that need more than one lane, each with the number of lanes its share comes to.
 

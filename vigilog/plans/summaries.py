@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vigilog.functions.times import HOUR, days_within, slot_start
 from vigilog.operators.frames import stack, sum_if
+from vigilog.operators.joins import lookup_join
 from vigilog.operators.ssh.activity import auth_totals
 from vigilog.operators.web.traffic import client_hours
 from vigilog.schemas import ACCESS, AUTH, BIGINT, BOOLEAN, CLOCK_TIME, FAILED_LOGIN, FAILURE_THRESHOLD, STRING
@@ -48,7 +49,8 @@ class TrafficTimeline(Summary):
     """The hourly traffic table.
 
     Distinct clients cannot be added up across batches, so the clients seen in each hour are kept beside it. A
-    batch reads those of the days it touches and writes only the hours it touches, however old they are.
+    batch reads those of the days it touches, shuffles only its own clients among them, and writes only the hours it
+    touches, however old they are.
     """
 
     MEASURES = ("total_requests", "active_ips", "error_responses")
@@ -65,7 +67,7 @@ class TrafficTimeline(Summary):
             return
         counted = client_hours(events).withColumn("start", slot_start("hour", HOUR))
         arrived = store(counted, days=days_within("start"))
-        known = self.clients.read_days(arrived.totals["days"])
+        known = lookup_join(self.clients.read_days(arrived.totals["days"]), arrived, ["start", "ip"], "left_semi")
         newcomers = self.clients.stage(arrived.rows.join(known, ["start", "ip"], "left_anti"))
 
         hour = F.col("start").cast("string").alias("timestamp_hour")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.operators.audit import logins
+from vigilog.operators.joins import narrowed_to
 from vigilog.schemas import BIGINT, BOOLEAN, FAILURE_THRESHOLD, STRING
 from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable
-from vigilog.sources.scratch import store
+from vigilog.sources.scratch import materialize, store
 from vigilog.sources.text_logs import decode_lines
 from vigilog.streaming.job import StreamJob
 
@@ -24,6 +25,8 @@ class AuditJob(StreamJob):
 class LoginAudit(AuditJob):
     """Appends an alert for every successful login that the directory does not approve."""
 
+    cites_rows = True
+
     def __init__(self, spark: SparkSession, folder: str, directory: DataFrame):
         super().__init__(spark, folder, directory)
         texts = dict.fromkeys(("log_file", "username", "ip", "verdict", "approved_ip"), STRING)
@@ -31,11 +34,13 @@ class LoginAudit(AuditJob):
 
     def prepare(self, raw_lines: DataFrame) -> DataFrame:
         attempts = logins.extract_login_attempts(decode_lines(raw_lines), (logins.ACCEPTED,))
-        verdicts = logins.login_verdicts(attempts, self.directory, "line_id", "log_file")
-        return verdicts.where(F.col("verdict") != logins.APPROVED).select(*self.alerts.fields)
+        return attempts.select("outcome", "username", "ip", "line_id", "log_file")
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self.alerts.append(rows, batch)
+        attempts = materialize(rows)
+        entries = narrowed_to(self.directory, attempts, ["username"])
+        verdicts = logins.login_verdicts(attempts, entries, "line_id", "log_file")
+        self.alerts.append(verdicts.where(F.col("verdict") != logins.APPROVED), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

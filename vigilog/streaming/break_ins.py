@@ -22,6 +22,7 @@ class CompromiseAlerts(StreamJob):
     """
 
     inputs = ("auth_logs",)
+    cites_rows = True
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = FAILURE_THRESHOLD):
         super().__init__(spark, folder)
@@ -72,10 +73,12 @@ class ProbeThenLogin(StreamJob):
     """Pairs each traversal probe with the SSH logins from the same address up to `within` seconds later.
 
     A batch joins its probes to all logins and the earlier probes to its logins, so a pair is found once, when
-    its second half arrives. Only the days that the batch can reach are read.
+    its second half arrives. Only the days that the batch can reach are read, and only the slots next to its own
+    are shuffled.
     """
 
     inputs = ("web_logs", "auth_logs")
+    cites_rows = True
 
     def __init__(self, spark: SparkSession, folder: str, within: int = HOUR):
         super().__init__(spark, folder)
@@ -102,11 +105,13 @@ class ProbeThenLogin(StreamJob):
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         arrived = store(rows, days=days_within("timestamp", self.within))
-        earlier = self.events.read_days(arrived.totals["days"])
+        slot, is_new = slot_of("timestamp", self.within), F.col("age") == "new"
+        nearby = arrived.rows.select("ip", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+        history = self.events.read_days(arrived.totals["days"]).withColumn("slot", slot)
+        earlier = materialize(lookup_join(history, nearby, ["ip", "slot"], "left_semi").select(*self.events.fields))
         events = stack_named("age", {"new": arrived.rows, "old": earlier})
 
         # A login lies in its probe's slot or in the next. `age` is that of the logins that a probe still needs.
-        slot, is_new = slot_of("timestamp", self.within), F.col("age") == "new"
         logins = events.where(F.col("side") == "login").select("ip", slot, "age", "id", "timestamp", "subject")
         probes = (
             events.where(F.col("side") == "probe")

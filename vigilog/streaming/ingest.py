@@ -15,6 +15,7 @@ class LineIngest(StreamJob):
     """Appends the events of raw lines to `events`, and lines with an invalid time or size to `quarantine`."""
 
     kind: LogKind
+    cites_rows = True
 
     def __init__(self, spark: SparkSession, folder: str, year: int = DEFAULT_YEAR):
         super().__init__(spark, folder)

@@ -1,30 +1,87 @@
 """Streams of the files that appear in a folder. Any other source with the same columns works as well."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from vigilog.operators.frames import stack_named
 from vigilog.operators.ingest.parsing import parse_events
 from vigilog.operators.ingest.validation import accepted
-from vigilog.schemas import DEFAULT_YEAR, KINDS_BY_TABLE, TABLE_SCHEMAS
-from vigilog.sources.positions import file_name
-from vigilog.sources.text_logs import as_bytes
+from vigilog.schemas import BIGINT, DEFAULT_YEAR, KINDS_BY_TABLE, STRING, TABLE_SCHEMAS
+from vigilog.sources import files, scratch
+from vigilog.sources.batch_tables import BatchId, BatchTable
+from vigilog.sources.listing import passed_over
+from vigilog.sources.positions import assign_ids, file_name
+from vigilog.sources.text_logs import as_bytes, no_lines, scan_log_files
+from vigilog.streaming.job import StreamJob
 
 # By default Spark ignores a file that is dated a week before the newest one, as a late delivery may be.
 _FOLLOW = dict(recursiveFileLookup=True, maxFileAge="36500d")
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+# A batch takes this many files of a folder at most, and numbers their lines within a range of this size.
+FILES_PER_BATCH = 50_000
+IDS_PER_BATCH = 10**12
+
 
 def stream_parquet(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
     """Follow Parquet files with the declared schema of one of the `TABLE_SCHEMAS`."""
     return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**_FOLLOW | options).parquet(folder)
 
 
-def stream_log_files(spark: SparkSession, folder: str, table: str, year: int = DEFAULT_YEAR, **options) -> DataFrame:
-    """Follow raw log files as a table of lines or, parsed on the way, as a table of events. Ids are null."""
+def _as_table(lines: DataFrame, table: str, year: int) -> DataFrame:
+    """Lines (line_id, log_file, line) as a table of lines or, parsed on the way, as a table of events."""
     id_column, *columns = TABLE_SCHEMAS[table].names
-    scan = spark.readStream.options(**_FOLLOW | options).text(folder)
-    rows = scan.select(file_name().alias("log_file"), F.col("value").alias("line"))
     if table in KINDS_BY_TABLE:
-        rows = accepted(parse_events(rows, KINDS_BY_TABLE[table], year))
+        lines = accepted(parse_events(lines, KINDS_BY_TABLE[table], year))
     elif "line_bytes" in columns:
-        rows = as_bytes(rows)
-    return rows.select(F.lit(None).cast("long").alias(id_column), *columns)
+        lines = as_bytes(lines)
+    return lines.select(F.col("line_id").alias(id_column), *columns)
+
+
+def followed_files(job: StreamJob) -> BatchTable:
+    """Where the ids that a job cites come from: id n is line n - `first_id` + 1 of the file whose range holds it."""
+    fields = dict(input=STRING, path=STRING, first_id=BIGINT, last_id=BIGINT)
+    return BatchTable(job.spark, f"{job.folder}/files", fields)
+
+
+def follow_log_files(
+    job: StreamJob, folders: Sequence[str], year: int = DEFAULT_YEAR, every: str | None = None
+) -> StreamingQuery:
+    """Start or resume a job on raw log files, with one folder for each of its inputs.
+
+    A stream cannot number its rows. A job that cites rows therefore follows the names of the files, and each batch
+    reads and numbers their lines, in the same way if it is replayed. A stream cannot see names that begin with `.` or
+    `_` either, so it refuses to start on a folder that holds such a log.
+    """
+    spark, inputs = job.spark, dict(zip(job.inputs, folders, strict=True))
+    if unseen := passed_over(spark, folders):
+        raise ValueError(f"A stream would never read {unseen[0]} or {len(unseen) - 1} more; rename them or use a load")
+
+    def unnumbered(folder: str) -> DataFrame:
+        scan = spark.readStream.options(**_FOLLOW).text(folder)
+        return scan.select(F.lit(None).cast("long"), file_name(), "value").toDF("line_id", "log_file", "line")
+
+    def names(folder: str) -> DataFrame:
+        reader = spark.readStream.options(**_FOLLOW, maxFilesPerTrigger=FILES_PER_BATCH)
+        return reader.load(folder, "binaryFile", _FILE_SCHEMA).select("path")
+
+    @scratch.scope()
+    def process(arrived: DataFrame, number: int) -> None:
+        batch, listed, numbered = BatchId("stream", number), arrived.collect(), {}
+        for table in inputs:
+            paths = [files.literal(row.path) for row in listed if row.input == table]
+            lines = scan_log_files(spark, paths) if paths else no_lines(spark)
+            lines = lines.withColumn("path", F.col("position.file"))
+            numbered[table] = assign_ids(lines, number * IDS_PER_BATCH + 1, "line_id")
+        ranges = stack_named("input", numbered).groupBy("input", "path").agg(F.min("line_id"), F.max("line_id"))
+        origins.append(ranges.toDF(*origins.fields), batch)
+        job.apply(job.prepare(*(_as_table(lines, table, year) for table, lines in numbered.items())), batch)
+
+    if not job.cites_rows:
+        return job.start(*(_as_table(unnumbered(folder), table, year) for table, folder in inputs.items()), every=every)
+    origins = followed_files(job)
+    return job.launch(stack_named("input", {table: names(folder) for table, folder in inputs.items()}), process, every)

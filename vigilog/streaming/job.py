@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,9 @@ class StreamJob(ABC):
     # The tables, by their names in `TABLE_SCHEMAS`, whose streams `start` takes.
     inputs: tuple[str, ...]
 
+    # Whether the result names input rows by their ids. `prepare` must then keep no state.
+    cites_rows = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -40,8 +44,12 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It takes a batch `every` interval, or else what is there now and ends."""
+        return self.launch(self.prepare(*streams), self._process, every)
+
+    def launch(self, stream: DataFrame, process: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+        """Hand each batch of a stream and its number to `process`, under this job's checkpoint."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._process)
+        writer = stream.writeStream.outputMode("update").foreachBatch(process)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def drain(self, *streams: DataFrame) -> DataFrame:
