@@ -43,6 +43,19 @@ def test_from_raw_logs_to_answers(vigilog, data, tmp_path):
     assert [part.read_text() for part in (tmp_path / "answer").glob("part-*")] == ["url\n/../x\n"]
 
 
+def test_a_host_with_one_log_gets_full_findings_and_stable_files(vigilog, data, tmp_path):
+    printed = vigilog("run", tmp_path, "--auth", data / "auth_lines", "--single-file")
+    assert all(column in printed for column in ("attack_end", "first_fail", "status", "bytes", "unique_ips"))
+    assert "|2026-03-03 10:00:00|2026-03-03 10:00:00|           kim|" in printed
+    assert "192.0.2.9" in (tmp_path / "dashboards" / "auth_activity.csv" / "part-all.csv").read_text()
+
+    assert "|  0|" in vigilog("sql", data, "SELECT count(*) AS n FROM auth_logs", "--until", "2026-03-03 10:00:00")
+    assert "192.0.2.9" not in vigilog("query", data, "brute_force_sources", "--since", "2026-03-04")
+    vigilog("sql", data, "EXPLAIN SELECT id FROM auth_logs WHERE event_date = '2026-03-03'", "--out", tmp_path / "plan")
+    (plan,) = (tmp_path / "plan").glob("part-*")
+    assert "2026-03-03" in plan.read_text().split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_a_named_batch_is_stored_once(vigilog, tmp_path):
     records = ["ip,timestamp,method,url,status,bytes", "a,2026-03-03 10:00:00,GET,/only,200,1"]
     csv = write_log(tmp_path / "batch.csv", records)
@@ -56,7 +69,10 @@ def test_streams_follow_raw_log_folders(vigilog, data, tmp_path):
     access, auth = data / "access_lines", data / "auth_lines"
     assert "/../x" in vigilog("stream", "probe_then_login", tmp_path / "pairs", access, auth)
     printed = vigilog("stream", "login_audit", tmp_path / "audit", auth, "--directory", tmp_path / "none.csv")
-    assert "UNKNOWN_USER" in printed and "auth.log" in printed
+    assert "UNKNOWN_USER" in printed and "|      7|auth.log|" in printed
+    assert "192.0.2.9" in vigilog("stream", "brute_force_alerts", tmp_path / "guessers", auth)
+    write_log(auth / "_gateway.log", ["a line that a stream would never see"])
+    vigilog("stream", "brute_force_alerts", tmp_path / "guessers", auth, exit_code=1)
 
 
 def test_a_trained_model_scores_later_runs(vigilog, awkward_dir, tmp_path):

@@ -22,10 +22,10 @@ from vigilog.schemas import DEFAULT_YEAR, DIRECTORY_FIELDS, KINDS_BY_TABLE, LOG_
 from vigilog.session import start_session
 from vigilog.sources.batch_tables import BatchId
 from vigilog.sources.csv_files import export_csv, read_records
-from vigilog.sources.datasets import read_tables
+from vigilog.sources.datasets import period, read_tables
 from vigilog.streaming.audit import AuditJob
 from vigilog.streaming.ingest import LineIngest
-from vigilog.streaming.inputs import stream_log_files, stream_parquet
+from vigilog.streaming.inputs import follow_log_files, stream_parquet
 
 log = logging.getLogger("vigilog")
 
@@ -56,6 +56,8 @@ WORKSPACE = option("workspace", help="the folder that holds tables and reports")
 DATA = option("data", help="a folder of tables, such as WORKSPACE/tables")
 TABLE = option("table", choices=KINDS_BY_TABLE)
 YEAR = option("--year", type=int, default=DEFAULT_YEAR, help="the year of syslog dates (default: %(default)s)")
+SINCE = option("--since", type=datetime.fromisoformat, help="leave out the events before this time")
+UNTIL = option("--until", type=datetime.fromisoformat, help="leave out the events from this time on")
 ROWS = option("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
 OUT = option("--out", help="write the whole result to this folder as CSV instead of printing")
 
@@ -72,7 +74,7 @@ def _deliver(result: DataFrame, args: Namespace, name: str = "") -> None:
     option("--access", nargs="+", default=(), help="web access log files, folders or patterns"),
     option("--auth", nargs="+", default=(), help="SSH log files, folders or patterns"),
     option("--stages", nargs="+", choices=stages.STAGES, default=stages.STAGES),
-    option("--single-file", action="store_true", help="write each dashboard CSV as one part"),
+    option("--single-file", action="store_true", help="write each dashboard CSV as the one file part-all.csv"),
     YEAR,
     ROWS,
 )
@@ -82,8 +84,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     manifest = stages.logs_to_reports(workspace, args.access, args.auth, args.stages, args.year, args.single_file)
     if "hunt" in args.stages:
         for name in reports.DETECTIONS:
-            findings = workspace.detection_report().read().where(F.col("detection") == name)
-            findings.orderBy(F.desc("event_count"), "event_time").show(args.rows, truncate=100)
+            reports.full_findings(workspace.detection_report(), name).show(args.rows, truncate=100)
     manifest.show(truncate=False)
 
 
@@ -129,8 +130,8 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     TABLE,
     option("--address"),
     option("--category", nargs="+", default=(), help="statuses or actions"),
-    option("--since", type=datetime.fromisoformat),
-    option("--until", type=datetime.fromisoformat),
+    SINCE,
+    UNTIL,
     ROWS,
     OUT,
 )
@@ -140,16 +141,18 @@ def find(spark: SparkSession, args: Namespace) -> None:
     _deliver(table.find(args.address, args.category, args.since, args.until).orderBy("timestamp", "id"), args)
 
 
-@command(DATA, option("statement", help="Spark SQL over web_logs and auth_logs"), ROWS, OUT)
+@command(DATA, option("statement", help="Spark SQL over web_logs and auth_logs"), SINCE, UNTIL, ROWS, OUT)
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run one SQL statement over the log tables."""
-    _deliver(run_sql(spark, args.data, args.statement), args)
+    """Run one SQL statement over the log tables. A filter on their column event_date skips the other days."""
+    with period(args.since, args.until):
+        _deliver(run_sql(spark, args.data, args.statement), args)
 
 
-@command(DATA, option("name", choices=QUERIES, metavar="name", help="see the command `catalog`"), ROWS, OUT)
+@command(DATA, option("name", choices=QUERIES, metavar="name", help="see `catalog`"), SINCE, UNTIL, ROWS, OUT)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named analyses."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    with period(args.since, args.until):
+        _deliver(QUERIES[args.name](spark, args.data), args)
 
 
 @command()
@@ -233,12 +236,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         if not args.directory:
             raise ValueError(f"{args.name} needs --directory")
         settings["directory"] = load_directory(spark, args.directory)
-    streams = [
-        stream_parquet(spark, folder, table) if args.parquet else stream_log_files(spark, folder, table, args.year)
-        for folder, table in zip(args.inputs, job_type.inputs)
-    ]
     job = job_type(spark, args.folder, **settings)
-    job.start(*streams, every=args.every).awaitTermination()
+    if args.parquet:
+        streams = (stream_parquet(spark, folder, table) for folder, table in zip(args.inputs, job.inputs))
+        job.start(*streams, every=args.every).awaitTermination()
+    else:
+        follow_log_files(job, args.inputs, args.year, args.every).awaitTermination()
     _deliver(job.read(), args)
 
 

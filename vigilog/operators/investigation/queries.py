@@ -8,7 +8,7 @@ from vigilog.operators.investigation import addresses, free_sql
 from vigilog.operators.ssh.queries import FAILURES_SQL, GUESSING_ADDRESSES_SQL
 from vigilog.operators.web.queries import IS_PROBE_SQL
 from vigilog.schemas import LOG_KINDS
-from vigilog.sources.datasets import read_table, read_tables
+from vigilog.sources.datasets import read_dated_events, read_tables
 
 
 def source_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def run_sql(
     spark: SparkSession, data_dir: str, statement: str = free_sql.DAILY_OVERLAP_STATEMENT, export_to: str | None = None
 ) -> DataFrame:
     """Any SQL statement over both log tables; by default, each day's errors and failures and their overlap."""
-    tables = {kind.table: read_table(spark, data_dir, kind.table) for kind in LOG_KINDS}
+    tables = {kind.table: read_dated_events(spark, data_dir, kind.table) for kind in LOG_KINDS}
     return free_sql.run_sql(spark, statement, export_to, **tables)
 
 

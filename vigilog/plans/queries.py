@@ -33,7 +33,7 @@ def detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of all four detections in one report."""
     report = _scratch_workspace(spark).detection_report()
     reports.run_detections(_events(spark, data_dir), report)
-    return report.read()
+    return report.read().drop("finding")
 
 
 DETECTION_REPORT_SQL = f"""

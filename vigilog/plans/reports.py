@@ -59,19 +59,22 @@ def run_detections(
     events: EventSource, report: BatchTable, detections: Mapping[str, Detection] = DETECTIONS
 ) -> dict[str, int]:
     """Run all detections, replace the report by their findings, and return how many each found."""
+    schemas = {}
 
     def stage(name: str) -> str | None:
         detection = detections[name]
         try:
             findings = detection.find(events(detection.kind))
-            return report.stage(findings.select(F.lit(name), *map(F.expr, detection.finding)).toDF(*report.fields))
+            schemas[name] = findings.schema.toDDL()
+            columns = [F.lit(name), *map(F.expr, detection.finding), F.to_json(F.struct("*"))]
+            return report.stage(findings.select(*columns).toDF(*report.fields))
         except Exception:
             log.exception("Detection %s failed", name)
             return None
 
     folders = dict(zip(detections, side_by_side(report.spark, stage, detections)))
     failed = [name for name, folder in folders.items() if folder is None]
-    report.commit([folder for folder in folders.values() if folder], overwrite=True, failed=failed)
+    report.commit([folder for folder in folders.values() if folder], overwrite=True, failed=failed, schemas=schemas)
 
     found = dict(report.read().groupBy("detection").count().collect())
     counts = {name: found.get(name, 0) for name in detections if name not in failed}
@@ -82,6 +85,13 @@ def run_detections(
     return counts
 
 
+def full_findings(report: BatchTable, name: str) -> DataFrame:
+    """One detection's findings in the last report with all their columns, the largest and then the earliest first."""
+    whole = F.from_json("finding", report.required().manifest().notes["schemas"][name]).alias("whole")
+    findings = report.read().where(F.col("detection") == name).orderBy(F.desc("event_count"), "event_time")
+    return findings.select("detection", whole).select("detection", "whole.*")
+
+
 def export_dashboard(events: EventSource, dataset: str, path: str, single_file: bool = False) -> int:
     """Replace one of the `DASHBOARDS` files and return its number of rows."""
     build, kind = DASHBOARDS[dataset]

@@ -1,15 +1,43 @@
 """A folder of named tables, which is what the `queries` modules run on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilog.functions.times import day_of
 from vigilog.schemas import KINDS_BY_TABLE, TABLE_SCHEMAS
 from vigilog.sources import files
 from vigilog.sources.csv_files import read_records
 from vigilog.sources.directory_files import read_directory
-from vigilog.sources.log_tables import LogTable
+from vigilog.sources.log_tables import LogTable, in_period
 from vigilog.sources.positions import assign_ids
 from vigilog.sources.text_logs import as_bytes, scan_log_files
 
+_period: ContextVar[tuple[datetime | None, datetime | None]] = ContextVar("period", default=(None, None))
+
+
+@contextmanager
+def period(since: datetime | None, until: datetime | None) -> Iterator[None]:
+    """Limit the two event tables to a period, `until` being excluded, for all analyses that are built inside."""
+    token = _period.set((since, until))
+    try:
+        yield
+    finally:
+        _period.reset(token)
+
+
+def read_dated_events(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An event table with the column `event_date`, a filter on which skips the other days of a stored table."""
+    schema, path = TABLE_SCHEMAS[name], f"{data_dir.rstrip('/')}/{name}.parquet"
+    if files.exists(spark, path):
+        rows = spark.read.schema(schema).parquet(files.literal(path)).withColumn("event_date", day_of("timestamp"))
+    else:
+        rows = LogTable(spark, data_dir, KINDS_BY_TABLE[name]).required().read().drop("log_file")
+    return in_period(rows, *_period.get())
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in `TABLE_SCHEMAS` from `<name>.parquet` or, failing that, from its native form.
@@ -17,13 +45,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     That is a stored table `<name>/` for events, a folder of log files `<name>/` for lines, and `<name>.csv`
     for the rest. Native lines and records get their ids in reading order.
     """
+    if name in KINDS_BY_TABLE:
+        return read_dated_events(spark, data_dir, name).drop("event_date")
+
     schema, path = TABLE_SCHEMAS[name], f"{data_dir.rstrip('/')}/{name}"
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.schema(schema).parquet(files.literal(f"{path}.parquet"))
 
-    if name in KINDS_BY_TABLE:
-        return LogTable(spark, data_dir, KINDS_BY_TABLE[name]).events()
-
     if "line_id" in schema.names:
         lines = scan_log_files(spark, files.literal(path))
         rows = assign_ids(as_bytes(lines) if "line_bytes" in schema.names else lines, name="line_id")

@@ -27,6 +27,17 @@ def verify_count(what: str, found: int, expected: int) -> None:
         raise RowCountMismatch(f"{what} has {found} rows where {expected} were expected")
 
 
+def in_period(rows: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The events from `since` up to, not including, `until`. The terms on `event_date` let a scan skip other days."""
+    if since is not None:
+        start = F.lit(since.isoformat()).cast("timestamp_ntz")
+        rows = rows.where((F.col("event_date") >= start.cast("date")) & (F.col("timestamp") >= start))
+    if until is not None:
+        end = F.lit(until.isoformat()).cast("timestamp_ntz")
+        rows = rows.where((F.col("event_date") <= end.cast("date")) & (F.col("timestamp") < end))
+    return rows
+
+
 class LogTable(BatchTable):
     """The events of one kind of log in `<folder>/<table name>`, partitioned by day.
 
@@ -121,13 +132,7 @@ class LogTable(BatchTable):
         if categories:
             data_type = self.kind.fields[self.kind.category]
             rows = rows.where(F.col(self.kind.category).isin([F.lit(one).cast(data_type) for one in categories]))
-        if since is not None:
-            start = F.lit(since.isoformat()).cast("timestamp_ntz")
-            rows = rows.where((F.col("event_date") >= start.cast("date")) & (F.col("timestamp") >= start))
-        if until is not None:
-            end = F.lit(until.isoformat()).cast("timestamp_ntz")
-            rows = rows.where((F.col("event_date") <= end.cast("date")) & (F.col("timestamp") < end))
-        return rows.drop("event_date")
+        return in_period(rows, since, until).drop("event_date")
 
 
 def create_log_tables(spark: SparkSession, folder: str) -> list[LogTable]:
