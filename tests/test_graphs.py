@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import at, failure, failures, success, table, unordered, values
 from vigilog.operators.graphs import campaigns, login_graph, wordlists
@@ -30,6 +31,25 @@ def test_a_compromise_spreads_forward_in_time_only_and_takes_the_earliest_way(sp
     assert unordered(login_graph.compromise_spread(table(spark, "auth_logs", rows))) == sorted(expected)
 
 
+def test_a_chain_of_120_hops_takes_few_steps(spark, monkeypatch):
+    steps, offers = [], login_graph._offers
+    monkeypatch.setattr(login_graph, "_offers", lambda *arguments: steps.append(1) or offers(*arguments))
+    rows = failures("ip0", range(6)) + [success(f"ip{(hop + 1) // 2}", hop, f"user{hop // 2}") for hop in range(120)]
+    expected = [("ip0", at(0))] + [(f"user{n}", at(2 * n)) for n in range(60)]
+    expected += [(f"ip{n + 1}", at(2 * n + 1)) for n in range(60)]
+    found = login_graph.compromise_spread(table(spark, "auth_logs", rows))
+    assert unordered(found, "node", "reached_at") == sorted(expected)
+    assert len(steps) < 25
+
+
+def test_lists_with_the_same_fingerprint_are_still_compared(spark, monkeypatch):
+    monkeypatch.setattr(wordlists, "_fingerprint", lambda: F.max(F.lit(0)))
+    lists = {"a": range(10), "b": range(10, 20), "c": range(10, 20), "d": range(10), "e": range(2, 12)}
+    rows = [failure(ip, user=f"name{name}") for ip, names in lists.items() for name in names]
+    found = unordered(wordlists.similar_wordlist_sources(table(spark, "auth_logs", rows)))
+    assert found == [("a", "d", 10, 1.0), ("a", "e", 8, 8 / 12), ("b", "c", 10, 1.0), ("d", "e", 8, 8 / 12)]
+
+
 @pytest.mark.parametrize("steps", [1, 4, 5])
 def test_risk_equals_plain_iteration_with_hubs_in_lanes(spark, monkeypatch, steps):
     monkeypatch.setattr(login_graph, "EDGES_PER_LANE", 3)

@@ -18,52 +18,78 @@ EDGES_PER_LANE = 2000
 # The number of steps of an iteration after which its intermediate tables or its plan are cut short.
 STEPS_PER_CUT = 10
 
+# Most spreads end within this many steps. A longer one starts to jump along its chains.
+SINGLE_STEPS = 4
+
 
 def _logins(auth: DataFrame) -> DataFrame:
     named = auth.where(is_success() & F.isnotnull("target_user"))
     return named.select(F.col("source_ip").alias(ADDRESS), F.col("target_user").alias(ACCOUNT), "timestamp")
 
 
-def compromise_spread(auth: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
-    """Every address and account that a guessing address could have reached, and the earliest time it could.
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("node").agg(F.min("reached_at").alias("reached_at"))
+
+
+def _offers(routes: DataFrame, reached: Stored) -> DataFrame:
+    """A route (node, peer, leaves, arrives) reaches its peer if its node was reached by the time that it leaves."""
+    caught = lookup_join(routes, reached, ["node"]).where(F.col("leaves") >= F.col("reached_at"))
+    return caught.select(F.col("peer").alias("node"), F.col("arrives").alias("reached_at"))
+
+
+def _still_useful(routes: DataFrame, reached: Stored) -> DataFrame:
+    known = lookup_join(routes, reached.rows.toDF("peer", "known"), ["peer"], "left")
+    return known.where(F.isnull("known") | (F.col("arrives") < F.col("known"))).select(*routes.columns)
 
-    A login passes the compromise on, in either direction, if one end was reached by then. Each step follows
-    only the nodes whose time improved in the step before, until none does.
-    """
-    node = ["node_kind", "node"]
 
-    def contact(start: str, end: str) -> Column:
-        ends = (F.lit(start), F.col(start), F.lit(end), F.col(end))
-        return F.struct(*(value.alias(name) for value, name in zip(ends, [*node, "peer_kind", "peer"])))
+def _first_routes(routes: DataFrame) -> Stored:
+    """For each peer, the route that could reach it first."""
+    first = F.min(F.struct("arrives", "leaves", "node")).alias("first")
+    return store(routes.groupBy("peer").agg(first).select("peer", "first.*"))
 
-    def earliest(arrivals: DataFrame) -> DataFrame:
-        return arrivals.groupBy(*node).agg(F.min("reached_at").alias("reached_at"))
 
-    both_ways = F.inline(F.array(contact(ADDRESS, ACCOUNT), contact(ACCOUNT, ADDRESS)))
-    contacts = materialize(_logins(auth)).select(both_ways, "timestamp")
-    guessers = guessing_addresses(auth, threshold).select(F.lit(ADDRESS), "source_ip", "first_fail")
-    frontier = sources = store(guessers.toDF(*node, "reached_at"))
-    found: list[Stored] = []
+def _doubled(jumps: Stored) -> Stored:
+    """Pointer jumping: put in front of each route the one that leads to its start in time."""
+    later = jumps.rows.select(F.col("node").alias("peer"), F.struct("*").alias("later"))
+    joined = lookup_join(later, jumps, ["peer"]).where(F.col("arrives") <= F.col("later.leaves"))
+    return store(joined.select("node", "later.peer", "leaves", "later.arrives").where("node != peer"))
+
+
+def compromise_spread(auth: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
+    """Every address and account that a guessing address could have reached, and the earliest time it could.
+
+    A login passes the compromise on, in either direction, if one end was reached by then. Each step follows only
+    the nodes whose time improved in the step before, until none does. A long spread also follows jumps along each
+    node's first contact, which double in length with every step, and drops the contacts that can no longer matter.
+    """
+    address, account = (F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name")) for kind in (ADDRESS, ACCOUNT))
+    both_ways = F.stack(F.lit(2), address, account, account, address).alias("node", "peer")
+    times = [F.col("timestamp").alias(name) for name in ("leaves", "arrives")]
+    contacts = materialize(_logins(auth).distinct()).select(both_ways, *times)
+    guessers = guessing_addresses(auth, threshold).withColumnRenamed("source_ip", ADDRESS)
+    frontier = sources = store(guessers.select(address, "first_fail").toDF("node", "reached_at"))
+
+    found, jumps, step = [sources.rows], None, 0
     while frontier.row_count:
-        passed_on = lookup_join(contacts, frontier, node).where(F.col("timestamp") >= F.col("reached_at"))
-        offers = passed_on.select("peer_kind", "peer", "timestamp").toDF(*node, "offer")
-        compared = (
-            stack([offers, sources.rows, *(step.rows for step in found)])
-            .groupBy(*node)
-            .agg(F.min("offer").alias("offer"), F.min("reached_at").alias("known"))
-        )
-        improves = F.isnotnull("offer") & (F.isnull("known") | (F.col("offer") < F.col("known")))
-        frontier = store(compared.where(improves).select(*node, F.col("offer").alias("reached_at")))
-        if len(found) >= STEPS_PER_CUT:
-            merged = store(earliest(stack(step.rows for step in found)))
-            for step in found:
-                step.folder.remove()
-            found = [merged]
-        found.append(frontier)
-
-    arrivals = stack([sources.rows.withColumn("source", F.lit(True)), *(step.rows for step in found)])
-    is_source = (F.count("source") > 0).alias("is_source")
-    return arrivals.groupBy(*node).agg(F.min("reached_at").alias("reached_at"), is_source)
+        offers = _offers(contacts, frontier)
+        if step >= SINGLE_STEPS:
+            reached = store(_earliest(stack(found)))
+            found = [reached.rows]
+            if (step - SINGLE_STEPS) % STEPS_PER_CUT == 0:
+                contacts = materialize(_still_useful(contacts, reached))
+                jumps = _first_routes(contacts)
+            if jumps.row_count:
+                offers, jumps = offers.union(_offers(jumps.rows, reached)), _doubled(jumps)
+        best = store(_earliest(offers).toDF("node", "offer"))
+        no_better = lookup_join(stack(found), best, ["node"]).where(F.col("reached_at") <= F.col("offer"))
+        frontier = store(best.rows.join(no_better.select("node"), "node", "left_anti").toDF("node", "reached_at"))
+        found.append(frontier.rows)
+        step += 1
+
+    arrivals = stack([sources.rows.withColumn("source", F.lit(True)), *found])
+    return arrivals.groupBy(F.col("node.kind").alias("node_kind"), F.col("node.name").alias("node")).agg(
+        F.min("reached_at").alias("reached_at"), (F.count("source") > 0).alias("is_source")
+    )
 
 
 def _nodes(edges: DataFrame, side: str, is_source: Column) -> DataFrame:

@@ -91,6 +91,24 @@ def _with_shared_names(pairs: DataFrame, names: DataFrame, min_similarity: float
     return compared.groupBy(*pairs.columns).agg(shared)
 
 
+def _fingerprint() -> Column:
+    """Aggregate: equal for equal lists. Attackers choose the names, so it may also be made equal for others."""
+    return F.sum(F.xxhash64("name").cast("decimal(28, 0)"))
+
+
+def _list_users(tried: DataFrame, min_names: int) -> DataFrame:
+    """(ip, size, bitmap, list), where `list` is an address that is shown, name by name, to have the same list."""
+    users = tried.groupBy("ip").agg(F.count("*").alias("size"), _bitmap(), _fingerprint().alias("fingerprint"))
+    users, identity = materialize(users.where(F.col("size") >= min_names)), ["size", "fingerprint"]
+    claims = materialize(lookup_join(users, users.groupBy(*identity).agg(F.min("ip").alias("list")), identity))
+
+    followers = store(claims.where(F.col("ip") != F.col("list")).select("ip", "list"))
+    followed = lookup_join(tried.toDF("list", "name"), followers.rows.select("list").distinct(), ["list"])
+    differing = lookup_join(lookup_join(tried, followers, ["ip"]), followed, ["list", "name"], "left_anti")
+    checked = lookup_join(claims, differing.select("ip", F.col("ip").alias("own")).distinct(), ["ip"], "left")
+    return materialize(checked.select("ip", "size", "bitmap", F.coalesce("own", "list").alias("list")))
+
+
 def similar_wordlist_sources(auth: DataFrame, min_names: int = 10, min_similarity: float = 0.5) -> DataFrame:
     """All pairs of addresses whose sets of failed names have a Jaccard similarity of `min_similarity` or more.
 
@@ -98,11 +116,8 @@ def similar_wordlist_sources(auth: DataFrame, min_names: int = 10, min_similarit
     """
     failures = auth.where(is_failure() & F.isnotnull("target_user"))
     tried = materialize(failures.select(F.col("source_ip").alias("ip"), F.col("target_user").alias("name")).distinct())
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "name")).alias(half) for half in ("high", "low")]
-    users = tried.groupBy("ip").agg(F.count("*").alias("size"), _bitmap(), *fingerprint)
-    users = materialize(users.where(F.col("size") >= min_names))
-    identity = ["size", "bitmap", "high", "low"]
-    lists = store(users.groupBy(*identity).agg(F.min("ip").alias("list"), F.count("*").alias("users")))
+    users = _list_users(tried, min_names)
+    lists = store(users.groupBy("list", "size", "bitmap").agg(F.count("*").alias("users")))
     first_users = lists.rows.select(F.col("list").alias("ip"), "size", "bitmap")
     names = materialize(lookup_join(tried, first_users, ["ip"]).withColumnRenamed("ip", "list"))
 
@@ -115,7 +130,7 @@ def similar_wordlist_sources(auth: DataFrame, min_names: int = 10, min_similarit
         .where(F.col("similarity") >= min_similarity)
     )
 
-    members = lookup_join(users, lists, identity).select("list", "ip")
+    members = users.select("list", "ip")
     for side in ("a", "b"):
         pairs = tiled_join(materialize(pairs), _side(members, side), [f"list_{side}"])
     return pairs.where((F.col("list_a") != F.col("list_b")) | (F.col("ip_a") < F.col("ip_b"))).select(
