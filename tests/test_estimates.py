@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import connect
 from tests.rows import request, table, values
 from vigilog.operators.sketches import queries
-from vigilog.operators.sketches.estimates import ClientSketches, heavy_hitters
+from vigilog.operators.sketches.estimates import ClientSketches, approx_response_size_percentiles, heavy_hitters
 from vigilog.operators.sketches.known_addresses import KnownAddresses
 
 
@@ -59,6 +59,12 @@ def test_response_size_percentiles(spark, data_dir):
             assert bisect_right(sizes, estimate) >= (quantile - 0.005) * requests
 
 
+def test_sizes_that_no_double_can_hold_come_back_unchanged(spark):
+    sizes = [7] * 20 + [2**53 + 1] * 50 + [2**60 + 1] * 27 + [2**60 + 3] * 3
+    found = approx_response_size_percentiles(table(spark, "web_logs", [request(size=size) for size in sizes]))
+    assert values(found, "p50_bytes", "p95_bytes", "p99_bytes") == [(2**53 + 1, 2**60 + 1, 2**60 + 3)]
+
+
 def test_seen_before(spark, data_dir):
     exact = sorted(fetch(data_dir, queries.EXACT_SEEN_BEFORE_SQL))
     found = sorted(values(queries.approx_seen_before(spark, data_dir)))

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from vigilog.functions.sshd import is_failure
 from vigilog.functions.times import HOUR, day_of, slot_start
 from vigilog.operators.frames import stack_named
+from vigilog.operators.sequences import total, with_running
 from vigilog.operators.web.traffic import with_hour
 from vigilog.schemas import BIGINT, BINARY
 from vigilog.sources.batch_tables import BatchId, BatchTable
+from vigilog.sources.scratch import store
+
+# The percentile sketch holds doubles, which cannot tell all whole numbers apart from here on.
+INEXACT_FROM = 2**53
 
 
 class ClientSketches:
@@ -78,11 +83,22 @@ def approx_response_size_percentiles(web: DataFrame, rank_error: float = 0.001)
     """Usual response sizes per day and status class, as a baseline for spotting unusually large ones."""
     quantiles = {"p50_bytes": 0.5, "p95_bytes": 0.95, "p99_bytes": 0.99}
     status_class = F.floor(F.col("status") / 100).cast("int").alias("status_class")
-    groups = web.groupBy(day_of("timestamp").alias("event_date"), status_class).agg(
-        F.count("*").alias("requests"),
-        F.percentile_approx("bytes", list(quantiles.values()), int(1 / rank_error)).alias("sizes"),
-        F.max("bytes").alias("max_bytes"),
+    sized = web.select(day_of("timestamp").alias("event_date"), status_class, "bytes")
+    keys = ["event_date", "status_class"]
+    sketch = F.percentile_approx("bytes", list(quantiles.values()), int(1 / rank_error))
+    estimates = (sketch[index].alias(name) for index, name in enumerate(quantiles))
+    summary = sized.groupBy(*keys).agg(F.count("*").alias("requests"), *estimates, F.max("bytes").alias("max_bytes"))
+    groups = store(summary, largest=F.max("max_bytes"))
+    if (groups.totals["largest"] or 0) < INEXACT_FROM:
+        return groups.rows
+
+    # An estimate in the inexact range is replaced by the exact quantile, counted down from the largest size.
+    huge = sized.where(F.col("bytes") >= INEXACT_FROM).groupBy(F.struct(*keys).alias("group"), "bytes").count()
+    keyed = groups.rows.withColumn("group", F.struct(*keys))
+    ranked = with_running(huge, ["group"], ["bytes"], after={"larger": total("count")}).join(keyed, "group")
+    at_or_below = 1 - F.col("larger") / F.col("requests")
+    exact = ranked.groupBy("group").agg(
+        *(F.min(F.when(at_or_below >= q, F.col("bytes"))).alias(f"exact_{name}") for name, q in quantiles.items())
     )
-    # The sketch holds doubles, which can lift a size beyond 2^53 above the true maximum.
-    sizes = (F.least(F.col("sizes")[index], "max_bytes").alias(name) for index, name in enumerate(quantiles))
-    return groups.select("event_date", "status_class", "requests", *sizes, "max_bytes")
+    mended = {name: F.expr(f"if({name} >= {INEXACT_FROM}, exact_{name}, {name})") for name in quantiles}
+    return keyed.join(exact, "group", "left").withColumns(mended).select(*groups.rows.columns)
