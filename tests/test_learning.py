@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import failures, lines, request, sshd_line, success, table, values
+from tests.rows import at, failures, lines, request, sshd_line, success, table, values
 from vigilog.learning import forecast, hostile_sources, login_anomalies, malicious_requests, queries
 from vigilog.learning.client_clusters import client_behavior_clusters
 from vigilog.operators.ingest import templates
@@ -121,12 +121,24 @@ def test_odd_logins_score_highest_each_for_its_reason(spark):
         success("desk2", 10 * HOUR, "user2"),
     ]
     newcomer = success("desk4", 9 * HOUR, "user4")
-    usual = [success(f"desk{n}", day * DAY + 9 * HOUR, f"user{n}") for n in range(4) for day in range(20)]
+    usual = [success(f"desk{n}", day * DAY + 9 * HOUR, f"user{n}") for n in range(4) for day in range(-20, 0)]
     auth = table(spark, "auth_logs", [*odd, newcomer, *usual, *failures("desk2", range(10 * HOUR - 9, 10 * HOUR))])
     directory = table(spark, "employee_directory", people).drop("row_id")
     scores = login_anomalies.login_anomaly_scores(auth, directory).orderBy("id").collect()
     assert [row.main_reason for row in scores[:3]] == ["time", "address", "failure"]
-    assert min(row.anomaly_score for row in scores[:3]) > 8 and max(row.anomaly_score for row in scores[3:]) < 1
+    with_history = [row for row in scores[3:] if row.timestamp >= at(-19 * DAY)]
+    assert min(row.anomaly_score for row in scores[:3]) > 8 and max(row.anomaly_score for row in with_history) < 1
+
+
+def test_an_intruder_cannot_vouch_for_a_login_by_coming_back(spark):
+    returns = {"once": 1, "often": 10, "always": 100}
+    rows = [success(f"desk {user}", -day * DAY + 9 * HOUR, user) for user in returns for day in range(1, 9)]
+    for user, logins in returns.items():
+        rows += [success(f"lair {user}", n // 5 * DAY + 3 * HOUR + n, user) for n in range(logins)]
+    directory = table(spark, "employee_directory", [(user, f"desk {user}", "Someone", "Ops") for user in returns])
+    scores = login_anomalies.login_anomaly_scores(table(spark, "auth_logs", rows), directory.drop("row_id")).collect()
+    (first_break_in,) = {row.anomaly_score for row in scores if row.timestamp == at(3 * HOUR)}
+    assert first_break_in > 20 and max(row.anomaly_score for row in scores if row.timestamp == at(9 * HOUR - DAY)) < 0.1
 
 
 def test_templates_keep_fixed_words_and_hide_the_rest(spark):

@@ -2,14 +2,17 @@
 
 A login has three traits: its time of day, its origin, and how many failures came from its address just
 before. Each gets a surprise in bits, minus the binary logarithm of how likely that value is, judged by the
-account's other logins. Where the account has few, its department's habits fill in.
+account's earlier days. Where the account has few, its department's habits fill in.
+
+A value counts once a day, and only from the next day on. An intruder can thus vouch for a login neither by repeating
+it nor by coming back later.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions.sshd import is_failure, is_login_attempt, is_success
-from vigilog.functions.times import MINUTE, epoch_seconds
+from vigilog.functions.times import MINUTE, day_of, epoch_seconds
 from vigilog.operators.joins import lookup_join
 from vigilog.operators.sequences import with_trailing
 from vigilog.schemas import FAILURE_THRESHOLD, UNKNOWN_USER
@@ -18,7 +21,7 @@ from vigilog.sources.scratch import materialize
 # How likely a value of each trait is taken to be in a department that has never shown it.
 BASE_RATES = {"time": 1 / 6, "address": 1 / 100, "failure": 1 / 20}
 
-# The department's habits count for as much as this many of the account's own logins.
+# The department's habits count for as much as this many of the account's own days.
 DEPARTMENT_WEIGHT = 5
 
 
@@ -47,22 +50,26 @@ def _traits() -> dict[str, Column]:
 
 
 def _surprises(logins: DataFrame) -> DataFrame:
-    """(username, trait, value, bits). A login is left out of its own counts, so it cannot vouch for itself."""
-    values = logins.unpivot(["peers", "username"], list(BASE_RATES), "trait", "value")
-    habits = rates = materialize(values.groupBy("peers", "username", "trait", "value").count())
+    """(username, day, trait, value, bits), each judged by the days before."""
+    values = logins.unpivot(["peers", "username", "day"], list(BASE_RATES), "trait", "value")
+    habits = rates = materialize(values.distinct())
     levels = {
+        "own_same": ["username", "trait", "value"],
         "own_all": ["username", "trait"],
         "peers_same": ["peers", "trait", "value"],
         "peers_all": ["peers", "trait"],
     }
     for name, keys in levels.items():
-        rates = lookup_join(rates, habits.groupBy(*keys).agg((F.sum("count") - 1).alias(name)), keys)
+        # A window holds one row per day, however many logins its key has.
+        earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("day")) - F.col("count")
+        history = habits.groupBy(*keys, "day").count().select(*keys, "day", earlier.alias(name))
+        rates = lookup_join(rates, history, [*keys, "day"])
 
     base_rate = F.coalesce(*(F.when(F.col("trait") == trait, rate) for trait, rate in BASE_RATES.items()))
     among_peers = (F.col("peers_same") + base_rate) / (F.col("peers_all") + 1)
-    likelihood = (F.col("count") - 1 + DEPARTMENT_WEIGHT * among_peers) / (F.col("own_all") + DEPARTMENT_WEIGHT)
+    likelihood = (F.col("own_same") + DEPARTMENT_WEIGHT * among_peers) / (F.col("own_all") + DEPARTMENT_WEIGHT)
     bits = F.when((F.col("trait") == "failure") & (F.col("value") == "none"), 0.0).otherwise(-F.log2(likelihood))
-    return materialize(rates.select("username", "trait", "value", bits.alias("bits")))
+    return materialize(rates.select("username", "day", "trait", "value", bits.alias("bits")))
 
 
 def login_anomaly_scores(auth: DataFrame, directory: DataFrame, lookback: int = 10 * MINUTE) -> DataFrame:
@@ -73,12 +80,13 @@ def login_anomaly_scores(auth: DataFrame, directory: DataFrame, lookback: int =
     named = _with_recent_failures(auth, lookback).withColumn("username", F.coalesce("target_user", F.lit(UNKNOWN_USER)))
     listed = lookup_join(named, directory.drop("employee_name"), ["username"], "left")
     peers = F.coalesce(F.concat(F.lit("in "), "department"), F.lit("unlisted"))
-    scored = materialize(listed.withColumns({"peers": peers, **_traits()}))
+    scored = materialize(listed.withColumns({"peers": peers, "day": day_of("timestamp"), **_traits()}))
 
     surprises, parts = _surprises(scored), {trait: F.col(f"{trait}_surprise") for trait in BASE_RATES}
     for trait in BASE_RATES:
-        of_trait = surprises.where(F.col("trait") == trait).drop("trait").toDF("username", trait, f"{trait}_surprise")
-        scored = lookup_join(scored, of_trait, ["username", trait])
+        of_trait = surprises.where(F.col("trait") == trait).drop("trait")
+        keys = ["username", "day", trait]
+        scored = lookup_join(scored, of_trait.toDF(*keys, f"{trait}_surprise"), keys)
     reason = F.greatest(*(F.struct(bits.alias("bits"), F.lit(trait).alias("trait")) for trait, bits in parts.items()))
     return scored.select(
         "id",

@@ -42,11 +42,12 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _surprise_sql(trait: str, base_rate: str) -> str:
-    def others(*keys: str) -> str:
-        return f"(count(*) OVER (PARTITION BY {', '.join(keys)}) - 1)"
+    def earlier(*keys: str) -> str:
+        frame = "ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"count(*) FILTER (new_{trait}) OVER (PARTITION BY {', '.join(keys)} {frame})"
 
-    among_peers = f"({others('department', trait)} + {base_rate}) / ({others('department')} + 1)"
-    return f"-log2(({others('account', trait)} + 5 * {among_peers}) / ({others('account')} + 5))"
+    among_peers = f"({earlier('department', trait)} + {base_rate}) / ({earlier('department')} + 1)"
+    return f"-log2(({earlier('account', trait)} + 5 * {among_peers}) / ({earlier('account')} + 5))"
 
 
 LOGIN_ANOMALY_SQL = f"""
@@ -59,8 +60,14 @@ WITH logins AS (
     FROM ({SUCCESSES_SQL}) AS login
 ), traits AS (
     SELECT *, hour(timestamp) // 4 AS day_part, nullif(source_ip, approved_ip) AS origin,
-           (recent_failures > 0)::INT + (recent_failures > 5)::INT AS trouble
+           (recent_failures > 0)::INT + (recent_failures > 5)::INT AS trouble,
+           timestamp::DATE - DATE '1970-01-01' AS day
     FROM logins LEFT JOIN ({DIRECTORY_IN_EFFECT_SQL}) ON username = account
+), once_a_day AS (
+    SELECT *, row_number() OVER (PARTITION BY account, day, day_part) = 1 AS new_day_part,
+           row_number() OVER (PARTITION BY account, day, origin) = 1 AS new_origin,
+           row_number() OVER (PARTITION BY account, day, trouble) = 1 AS new_trouble
+    FROM traits
 )
 SELECT id, timestamp, target_user, department, source_ip, recent_failures,
        {_surprise_sql("day_part", "1 / 6")} AS time_surprise,
@@ -69,5 +76,5 @@ SELECT id, timestamp, target_user, department, source_ip, recent_failures,
        time_surprise + address_surprise + failure_surprise AS anomaly_score,
        CASE greatest(time_surprise, address_surprise, failure_surprise)
            WHEN time_surprise THEN 'time' WHEN failure_surprise THEN 'failure' ELSE 'address' END AS main_reason
-FROM traits
+FROM once_a_day
 """

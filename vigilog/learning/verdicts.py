@@ -56,7 +56,10 @@ def train(
         *blanks, F.col("id").cast("double").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
     )
     regression = LogisticRegression(weightCol="weight", regParam=regularization, maxIter=40, tol=1e-4)
-    Pipeline(stages=[encoder, regression]).fit(materialize(stack([examples, prior]))).save(model_path)
+    model = Pipeline(stages=[encoder, regression]).fit(materialize(stack([examples, prior])))
+    if model.stages[-1].summary.totalIterations >= regression.getMaxIter():
+        log.warning("Training stopped at its limit of %d iterations", regression.getMaxIter())
+    model.save(model_path)
     log.info("Saved the model to %s", model_path)
     return PipelineModel.load(model_path)
 
