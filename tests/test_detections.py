@@ -51,11 +51,18 @@ def test_only_strict_ipv4_rolls_up_to_networks(spark):
 
 def test_a_network_is_blocked_whole_only_if_no_known_user_is_in_it(spark):
     guessers = [f"10.0.{network}.{host}" for network in (1, 2, 3) for host in (1, 2, 3)]
-    auth = table(spark, "auth_logs", [failure(ip) for ip in guessers] * 6 + [success("10.0.2.9"), success("10.0.1.1")])
-    directory = table(spark, "employee_directory", [("kim", "10.0.3.3", "Kim", "Ops")])
-    singles = [(ip, 1) for ip in guessers[3:-1]]
+    logins = [success("10.0.2.9", user="guest"), success("10.0.1.1", user="root")]
+    logins += [success("proxy"), success("proxy"), success("proxy", user="lee"), success("home")]
+    auth = table(spark, "auth_logs", [failure(ip) for ip in [*guessers, "proxy", "home"]] * 6 + logins)
+    directory = table(spark, "employee_directory", [("kim", "10.0.3.3", "Kim", "Ops"), ("lee", "desk", "Lee", "Ops")])
     blocks = response.proposed_blocks(auth, directory)
-    assert unordered(blocks, "block", "guessing_sources") == [("10.0.1.0/24", 3), *singles]
+    assert unordered(blocks, "block", "decision", "guessing_sources", "listed_users") == [
+        ("10.0.1.0/24", "block", 3, 0),
+        *((ip, "block", 1, 0) for ip in guessers[3:-1]),
+        ("10.0.3.3", "review", 1, 1),
+        ("home", "review", 1, 1),
+        ("proxy", "review", 1, 2),
+    ]
 
 
 def test_a_session_takes_the_latest_login_of_the_last_minute(spark):

@@ -268,22 +268,28 @@ GROUP BY threshold
 
 
 def proposed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks and addresses that can be blocked without locking out a known user."""
+    """The guessing addresses and networks to block, and those to review because listed users depend on them."""
     return response.proposed_blocks(read_table(spark, data_dir, "auth_logs"), directory_in_effect(spark, data_dir))
 
 
 PROPOSED_BLOCKS_SQL = f"""
-WITH addresses AS (
-    SELECT *, failures > 5 AND NOT approved AS guesses, string_split(ip, '.') AS parts,
+WITH listed AS ({DIRECTORY_IN_EFFECT_SQL}), uses AS (
+    SELECT approved_ip AS used_ip, username FROM listed
+    UNION
+    SELECT source_ip, username FROM ({SUCCESSES_SQL}) JOIN listed ON target_user = username
+), addresses AS (
+    SELECT *, failures > 5 AS guesses, (SELECT count(*) FROM uses WHERE used_ip = ip) AS users,
+           string_split(ip, '.') AS parts,
            CASE WHEN {_IS_IPV4_SQL} THEN array_to_string(parts[:3], '.') || '.0/24' END AS network
     FROM ({_ADDRESS_RECORDS_SQL})
 ), judged AS (
     SELECT *, network IS NOT NULL AND count(*) FILTER (guesses) OVER neighbours >= 3
-              AND NOT bool_or(approved OR (entered AND NOT guesses)) OVER neighbours AS is_network
+              AND NOT bool_or(users > 0 OR (entered AND NOT guesses)) OVER neighbours AS is_network
     FROM addresses WINDOW neighbours AS (PARTITION BY network)
 )
-SELECT CASE WHEN is_network THEN network ELSE ip END AS block, is_network, count(*) AS guessing_sources,
-       sum(failures)::BIGINT AS failed_attempts
+SELECT CASE WHEN is_network THEN network ELSE ip END AS block, is_network,
+       CASE WHEN users > 0 THEN 'review' ELSE 'block' END AS decision, count(*) AS guessing_sources,
+       sum(failures)::BIGINT AS failed_attempts, sum(users)::BIGINT AS listed_users
 FROM judged WHERE guesses GROUP BY ALL
 """
 

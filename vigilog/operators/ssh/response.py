@@ -53,14 +53,20 @@ def threshold_tradeoffs(
 def proposed_blocks(
     auth: DataFrame, directory: DataFrame, threshold: int = FAILURE_THRESHOLD, min_guessers: int = 3
 ) -> DataFrame:
-    """A block list that covers every unapproved guessing address once and locks no known user out.
+    """Every guessing address, once, under a proposal to `block` it or to `review` it by hand.
 
-    A whole /24 is proposed where it holds `min_guessers` of them, no approved address, and no other address
-    that ever logged in. The remaining guessers are listed one by one.
+    An address goes to review if it is approved for a listed user or one has logged in from it, as with a staff proxy or
+    a home; `listed_users` counts them. Blocking the rest locks no listed user out. A whole /24 is proposed where it
+    holds `min_guessers` of those, no address of a listed user, and no other address that ever logged in.
     """
-    guesses = (F.col("failures") > threshold) & ~F.col("approved")
-    records = materialize(_address_records(auth, directory).withColumn("network", network_of("ip", 24)))
-    in_use = F.col("approved") | (F.col("entered") & ~guesses)
+    logins = auth.where(is_success()).select(F.col("source_ip").alias("ip"), F.col("target_user").alias("username"))
+    used = lookup_join(logins.distinct(), directory.select("username"), ["username"]).select("ip", "username")
+    users = used.union(directory.select("approved_ip", "username")).distinct().groupBy("ip").count()
+    records = _address_records(auth, directory).join(users.toDF("ip", "listed_users"), "ip", "left")
+    records = materialize(records.fillna({"listed_users": 0}).withColumn("network", network_of("ip", 24)))
+
+    guesses, staffed = F.col("failures") > threshold, F.col("listed_users") > 0
+    in_use = staffed | (F.col("entered") & ~guesses)
     networks = (
         records.where(F.isnotnull("network"))
         .groupBy("network")
@@ -68,10 +74,15 @@ def proposed_blocks(
         .where("is_network")
     )
     block = F.when(F.col("is_network"), F.col("network")).otherwise(F.col("ip"))
+    decision = F.when(staffed, "review").otherwise("block")
     return (
         lookup_join(records.where(guesses), networks, ["network"], "left")
-        .groupBy(block.alias("block"), F.isnotnull("is_network").alias("is_network"))
-        .agg(F.count("*").alias("guessing_sources"), F.sum("failures").alias("failed_attempts"))
+        .groupBy(block.alias("block"), F.isnotnull("is_network").alias("is_network"), decision.alias("decision"))
+        .agg(
+            F.count("*").alias("guessing_sources"),
+            F.sum("failures").alias("failed_attempts"),
+            F.sum("listed_users").alias("listed_users"),
+        )
     )
 
 
