@@ -12,7 +12,7 @@ from vigilog.functions.text import WHITE_SPACE, sorted_list, strip
 from vigilog.operators.frames import stack_named
 from vigilog.operators.joins import lookup_join
 from vigilog.schemas import FAILURE_THRESHOLD
-from vigilog.sources.scratch import Stored
+from vigilog.sources.scratch import Stored, materialize
 
 FAILED, ACCEPTED = "failed", "accepted"
 APPROVED, IP_MISMATCH, UNLISTED = "APPROVED", "IP_MISMATCH", "UNKNOWN_USER"
@@ -129,8 +129,9 @@ def audit_summary(failed: DataFrame, successful: DataFrame) -> DataFrame:
 
 def audit_verdict_changes(attempts: DataFrame, directory: Directory, proposed: Directory) -> DataFrame:
     """The logins, by user and address, whose verdict would differ under a proposed directory."""
-    logins = attempts.where(F.col("outcome") == ACCEPTED).select("username", "ip")
+    accepted = attempts.where(F.col("outcome") == ACCEPTED)
+    logins = materialize(accepted.groupBy("username", "ip").agg(F.count("*").alias("logins")))
     for name, entries in (("old_verdict", directory), ("new_verdict", proposed)):
         logins = lookup_join(logins, entries, ["username"], "left").select(*logins.columns, _verdict().alias(name))
     changed = logins.where(F.col("old_verdict") != F.col("new_verdict"))
-    return changed.groupBy(*logins.columns).agg(F.count("*").alias("logins"))
+    return changed.select("username", "ip", "old_verdict", "new_verdict", "logins")
