@@ -37,7 +37,14 @@ def test_top_rows_are_cut_before_they_are_shuffled(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_talkers_daily")
 
 
+def modules_that_use(pattern: str) -> list[Path]:
+    package = Path(vigilog.__file__).parent
+    return [module.relative_to(package) for module in package.rglob("*.py") if re.search(pattern, module.read_text())]
+
+
 def test_the_library_keeps_rows_in_spark():
-    ways_out = re.compile(r"localCheckpoint|crossJoin|toPandas|toLocalIterator|\.rdd\b|\budf\b|InPandas|InArrow")
-    modules = Path(vigilog.__file__).parent.rglob("*.py")
-    assert [module.name for module in modules if ways_out.search(module.read_text())] == []
+    assert modules_that_use(r"localCheckpoint|crossJoin|toPandas|toLocalIterator|\.rdd\b|\budf\b") == []
+
+
+def test_only_the_corpus_operators_run_python_on_executors():
+    assert {module.parts[0] for module in modules_that_use("_udf|InPandas|InArrow")} <= {"llm"}
