@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vigilog.llm.documents import doc_id, text, whole_row
 from vigilog.llm.tasks import Batches, as_bytes, column_function, map_batches, pack, unpack
+from vigilog.operators.frames import evaluate_once
 from vigilog.operators.joins import lookup_join
 from vigilog.session import shuffle_partitions
 from vigilog.sources.scratch import store
@@ -123,6 +124,7 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
         return pc.if_else(_hits(seen_twice.value, digests), digests, None)
 
     digest = column_function(docs.sparkSession, digests_of_suspects, "binary")(text())
-    suspects = docs.where(digest.isNotNull()).select(whole_row(), doc_id(), digest.alias("digest"))
+    screened = evaluate_once(docs.select(whole_row(), doc_id(), text()), digest=digest)
+    suspects = screened.where(F.isnotnull("digest"))
     keepers = suspects.groupBy("digest").agg(F.max_by("row", F.struct("doc_id")).alias("row"))
-    return docs.where(digest.isNull()).union(keepers.select("row.*"))
+    return screened.where(F.isnull("digest")).select("row.*").union(keepers.select("row.*"))
