@@ -154,8 +154,8 @@ def _fit(examples: _Examples, grade_count: int, penalty: float) -> tuple[np.ndar
         evidence, narrowness = examples.evidence(values[:term_count]), (1 / np.expm1(np.diff(bounds)))[grades]
         by_upper = _sigmoid(evidence - bounds[grades + 1]) + narrowness
         by_lower = -_sigmoid(bounds[grades] - evidence) - narrowness
-        by_weight = -np.bincount(examples.columns, (by_upper + by_lower)[examples.rows], term_count)
-        by_weight -= penalty * (values[:term_count] - prior)
+        pull = penalty * (prior - values[:term_count])
+        by_weight = pull - np.bincount(examples.columns, (by_upper + by_lower)[examples.rows], term_count)
         by_threshold = np.bincount(grades, by_upper)[:-1] + np.bincount(grades, by_lower)[1:]
 
         direction = np.sign(np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]]))
