@@ -25,12 +25,13 @@ Batches = Iterator[pa.RecordBatch]
 
 # About how much text a task works on at a time.
 SLICE_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied = WeakSet()
 _supplying = Lock()
 
 
-def supply_package(spark: SparkSession) -> None:
+def _supply_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it was itself submitted as an archive."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _supplying:
@@ -46,9 +47,16 @@ def supply_package(spark: SparkSession) -> None:
         _supplied.add(context)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send tasks a slice at a time. A batch is held on both sides, off the heap."""
+    _supply_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def map_batches(rows: DataFrame, task: Callable[[Batches], Iterator[dict]], schema: str) -> DataFrame:
     """Run `task` on each partition. It yields dicts of columns, which are converted to the types of `schema`."""
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Batches) -> Batches:
@@ -62,7 +70,7 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterator[dict]], sche
 
 def map_groups(rows: DataFrame, key: str, task: Callable[[pa.Table], dict], schema: str) -> DataFrame:
     """Run `task` on all rows of each key at once, so the caller must have bounded them."""
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(group: pa.Table) -> pa.Table:
@@ -73,15 +81,15 @@ def map_groups(rows: DataFrame, key: str, task: Callable[[pa.Table], dict], sche
 
 def column_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable:
     """A function of Arrow arrays as a function of columns."""
-    supply_package(spark)
+    _prepare(spark)
     return F.arrow_udf(function, result_type)
 
 
 def slices(batches: Batches, column: str = "text") -> Batches:
     """The same rows in batches that hold about `SLICE_BYTES` of a column, plus one long value at most."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
         for start, stop in pairwise([0, *cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 
