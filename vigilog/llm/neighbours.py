@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vigilog.llm.centroids import WALKERS, CentroidGraph, balanced_centroids, squared_distances
 from vigilog.llm.documents import bounded_sample
-from vigilog.llm.tasks import Batches, map_batches
+from vigilog.llm.tasks import Batches, map_batches, pack, unpack
 from vigilog.operators.joins import lookup_join, tiled_join
 from vigilog.sources.scratch import materialize
 
@@ -61,23 +61,23 @@ def _matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _post(rows: DataFrame, dimensions: int, choose: Callable[[np.ndarray], tuple]) -> DataFrame:
-    """(list, vectors): blocks of the rows for which `choose` names each list."""
+    """(list, vectors): blocks of the rows for which `choose` names each list. Embeddings become packed doubles."""
 
     def route(batches: Batches) -> Iterator[dict]:
         for batch in batches:
             for start in range(0, batch.num_rows, WALKERS):
                 part = batch.slice(start, WALKERS)
-                owners, lists = choose(_matrix(part["embedding"], dimensions))
-                offsets = np.searchsorted(owners, np.arange(part.num_rows + 1))
-                chosen = pa.ListArray.from_arrays(offsets, lists)
-                yield {"vec_id": part["vec_id"], "embedding": part["embedding"], "lists": chosen}
+                matrix, places = _matrix(part["embedding"], dimensions), np.arange(part.num_rows + 1)
+                owners, lists = choose(matrix)
+                yield {
+                    "vec_id": part["vec_id"],
+                    "embedding": pack(matrix.ravel(), places * dimensions),
+                    "lists": pa.ListArray.from_arrays(np.searchsorted(owners, places), lists),
+                }
 
     fitting = _usable(rows).where(F.size("embedding") == dimensions)
-    routed = materialize(map_batches(fitting, route, "vec_id long, embedding array<double>, lists array<long>"))
-    return _in_blocks(routed.select("vec_id", "embedding", F.explode("lists").alias("list")))
-
-
-def _in_blocks(postings: DataFrame) -> DataFrame:
+    routed = materialize(map_batches(fitting, route, "vec_id long, embedding binary, lists array<long>"))
+    postings = routed.select("vec_id", "embedding", F.explode("lists").alias("list"))
     sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     return materialize(
         lookup_join(postings, sizes, ["list"])
@@ -149,7 +149,7 @@ def _best(matches: np.ndarray, k: int) -> np.ndarray:
 def _compare(asking: pa.Array, posted: pa.Array, dimensions: int, k: int) -> np.ndarray:
     """A matrix product makes a short list, with room for its rounding, whose distances are then worked out exactly."""
     query_ids, ids = (side.field("vec_id").to_numpy() for side in (asking, posted))
-    queries, vectors = (_matrix(side.field("embedding"), dimensions) for side in (asking, posted))
+    queries, vectors = (unpack(side.field("embedding"), "f8")[0].reshape(-1, dimensions) for side in (asking, posted))
     others = query_ids[:, None] != ids
     rough = np.where(others, squared_distances(queries, vectors), np.inf)
     last = min(k + len(ids) - len(np.unique(ids)), len(ids)) - 1
@@ -202,7 +202,7 @@ def measure_recall(index: VectorIndex, vectors: DataFrame, queries: DataFrame, k
     """The share of the true k nearest that `search` finds. The queries meet all vectors, block by block, for this."""
 
     def as_one_list(rows: DataFrame) -> DataFrame:
-        return _in_blocks(_usable(rows).where(F.size("embedding") == index.dimensions).withColumn("list", F.lit(0)))
+        return _post(rows, index.dimensions, lambda block: (np.arange(len(block)), np.zeros(len(block), np.int64)))
 
     truth = _scan(as_one_list(queries), as_one_list(vectors), index.dimensions, k).select("query_id", "vec_id")
     compared = truth.join(search(index, queries, k), ["query_id", "vec_id"], "left")
