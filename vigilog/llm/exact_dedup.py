@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.llm.documents import doc_id, text, whole_row
-from vigilog.llm.tasks import Batches, as_bytes, column_function, map_batches, pack, unpack
+from vigilog.llm.tasks import Batches, column_function, map_batches, pack, unpack
 from vigilog.operators.frames import evaluate_once
 from vigilog.operators.joins import lookup_join
 from vigilog.session import shuffle_partitions
