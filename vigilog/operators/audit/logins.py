@@ -63,10 +63,14 @@ def _verdict() -> Column:
     return F.when(approved_ip.isNull(), UNLISTED).when(approved_ip == F.col("ip"), APPROVED).otherwise(IP_MISMATCH)
 
 
+def _risk_level(tried_own: Column, tried_listed: Column) -> Column:
+    """Its owner's typo outweighs anything else that an address tried."""
+    return F.when(tried_own, "LOW").when(tried_listed, "CRITICAL").otherwise("HIGH").alias("risk")
+
+
 def _risk() -> Column:
-    """Aggregate over an address's failures. Its owner's typo outweighs anything else that it tried."""
-    own, listed = F.count_if(F.col("approved_ip") == F.col("ip")), F.count("approved_ip")
-    return F.when(own > 0, "LOW").when(listed > 0, "CRITICAL").otherwise("HIGH").alias("risk")
+    """Aggregate over an address's failures."""
+    return _risk_level(F.bool_or(F.col("approved_ip") == F.col("ip")), F.count("approved_ip") > 0)
 
 
 def _brute_force(threshold: int) -> Column:
@@ -74,11 +78,18 @@ def _brute_force(threshold: int) -> Column:
 
 
 def failure_ratings(attempts: DataFrame, directory: Directory, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
-    """failed_count, risk and brute_force per address. One aggregation of three counters, so fit for streams."""
+    """failed_count, risk and brute_force per address, without the names that it tried."""
     failures = _with_entries(attempts, FAILED, directory)
     return failures.groupBy("ip").agg(F.count("*").alias("failed_count"), _risk()).select("*", _brute_force(threshold))
 
 
+def combine_ratings(ratings: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
+    """The `failure_ratings` of a whole log, from those of its parts."""
+    risk = _risk_level(F.bool_or(F.col("risk") == "LOW"), F.bool_or(F.col("risk") == "CRITICAL"))
+    combined = ratings.groupBy("ip").agg(F.sum("failed_count").alias("failed_count"), risk)
+    return combined.select("*", _brute_force(threshold))
+
+
 def login_verdicts(attempts: DataFrame, directory: Directory, *columns: str) -> DataFrame:
     """Each accepted attempt with the given `columns`, its user's entry if there is one, and a `verdict`."""
     return _with_entries(attempts, ACCEPTED, directory, *columns).withColumn("verdict", _verdict())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.operators.audit import logins
+from vigilog.operators.frames import stack
 from vigilog.operators.joins import narrowed_to
 from vigilog.schemas import BIGINT, BOOLEAN, FAILURE_THRESHOLD, STRING
 from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable
@@ -47,7 +48,7 @@ class LoginAudit(AuditJob):
 
 
 class FailureAudit(AuditJob):
-    """Keeps each failing address's rating current. Spark's state store holds three counters per address."""
+    """Keeps each failing address's rating current. A batch looks up only its own names and addresses."""
 
     def __init__(self, spark: SparkSession, folder: str, directory: DataFrame, threshold: int = FAILURE_THRESHOLD):
         super().__init__(spark, folder, directory)
@@ -56,13 +57,13 @@ class FailureAudit(AuditJob):
 
     def prepare(self, raw_lines: DataFrame) -> DataFrame:
         attempts = logins.extract_login_attempts(decode_lines(raw_lines), (logins.FAILED,))
-        return logins.failure_ratings(attempts, self.directory, self.threshold)
+        return attempts.select("outcome", "username", "ip")
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        if self.ratings.has(batch):
-            # The state store only advances when a batch is computed, which holds for a replayed one too.
-            rows.write.format("noop").mode("append").save()
-        self.ratings.upsert(rows, batch)
+        attempts = materialize(rows)
+        gains = store(logins.failure_ratings(attempts, narrowed_to(self.directory, attempts, ["username"])))
+        parts = stack([gains.rows, self.ratings.read_matching(gains)])
+        self.ratings.upsert(logins.combine_ratings(parts, self.threshold), batch)
 
     def read(self) -> DataFrame:
         return self.ratings.read()
