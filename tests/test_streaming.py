@@ -20,7 +20,7 @@ from vigilog.operators.ssh.brute_force import logins_after_guessing
 from vigilog.operators.web.traffic import traffic_timeline
 from vigilog.schemas import FAILED_LOGIN, SUCCESSFUL_LOGIN
 from vigilog.sources import scratch
-from vigilog.sources.batch_tables import BatchTable
+from vigilog.sources.batch_tables import BatchId, BatchTable
 from vigilog.sources.datasets import read_table
 from vigilog.streaming.audit import FailureAudit, LoginAudit
 from vigilog.streaming.break_ins import CompromiseAlerts, ProbeThenLogin
@@ -149,7 +149,7 @@ def test_login_audit_with_a_directory_too_large_to_broadcast(spark, awkward_dir,
     assert unordered(alerts, *columns) == unordered(verdicts.where("verdict != 'APPROVED'"), *columns)
 
 
-def test_failure_audit(spark, awkward_dir, tmp_path):
+def test_failure_audit_with_a_directory_too_large_to_broadcast(spark, awkward_dir, tmp_path, as_on_a_cluster):
     directory = directory_in_effect(spark, awkward_dir)
     expected = logins.audit_failed_logins(extract_login_attempts(spark, awkward_dir), directory, order="line_id")
     ratings = Runner(spark, tmp_path, FailureAudit, directory).feed_with_crash(awkward_dir, "ratings")
@@ -174,6 +174,29 @@ def test_a_login_is_alerted_by_the_batch_that_completes_its_evidence(spark, tmp_
     assert unordered(runner.feed(events(failure("a", -200_000), start=20)), "id") == [1, 2]
 
 
+def test_only_logins_without_an_alert_are_kept_and_their_repeats_survive_a_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "MERGE_AT", 2)
+    runner = Runner(spark, tmp_path, CompromiseAlerts)
+    runner.feed(events(success("a", 5), success("a", 50), success("b", 5), *failures("a", range(10, 16))))
+    assert unordered(runner.feed(events(success("a", 5))), "id") == [2]
+    assert unordered(runner.job().logins.read(), "id") == [1, 1, 3]
+    assert unordered(runner.feed(events(failure("a", 0), start=20)), "id") == [1, 1, 2]
+
+
+def test_later_batches_raise_a_rating_and_then_withdraw_its_flag(spark, tmp_path):
+    job = FailureAudit(spark, str(tmp_path), spark.sql("SELECT 'kim' AS username, 'a' AS approved_ip"), threshold=1)
+
+    def ratings_after(number: int, name: str) -> list[tuple]:
+        attempts = spark.sql(f"SELECT 'failed' AS outcome, '{name}' AS username, explode(array('a', 'b')) AS ip")
+        job.apply(attempts, BatchId("stream", number))
+        return sorted(values(job.read()))
+
+    assert ratings_after(0, "guest") == [("a", 1, "HIGH", False), ("b", 1, "HIGH", False)]
+    assert ratings_after(1, "guest") == [("a", 2, "HIGH", True), ("b", 2, "HIGH", True)]
+    assert ratings_after(2, "kim") == [("a", 3, "LOW", False), ("b", 3, "CRITICAL", True)]
+    assert ratings_after(3, "guest") == [("a", 4, "LOW", False), ("b", 4, "CRITICAL", True)]
+
+
 def test_a_late_failure_joins_two_episodes(spark, tmp_path):
     runner = Runner(spark, tmp_path, AttackEpisodes)
     assert runner.feed(events(*failures("a", [0] * 6 + [1200] * 6))).count() == 2

@@ -180,11 +180,11 @@ class BatchTable:
         return sorted({f"{self.path}/{entry}" for entry in entries} - visible)
 
 
-class KeyedTable(BatchTable):
-    """A table with one row per key. An upsert writes only what changed; readers take each key's newest row.
+class BucketedTable(BatchTable):
+    """An append-only table that is searched by the keys in one column.
 
-    Files are sorted by a hash bucket of the first key column, in small row groups. Looking up a few keys therefore
-    reads a few row groups, however large the table has grown.
+    Files are sorted by a hash bucket of that column, in small row groups. Looking up a few keys therefore reads a few
+    row groups, however large the table has grown.
     """
 
     BUCKETS = 2**16
@@ -193,21 +193,43 @@ class KeyedTable(BatchTable):
     # More keys than this touch nearly every row group, so the scan is not told their buckets.
     FEW_KEYS = 10_000
 
-    def __init__(self, spark: SparkSession, path: str, fields: dict[str, T.DataType], keys: Sequence[str]):
-        super().__init__(spark, path, dict(fields, _removed=BOOLEAN, _bucket=INT))
-        self.keys = list(keys)
+    def __init__(self, spark: SparkSession, path: str, fields: dict[str, T.DataType], bucketed_by: str):
+        super().__init__(spark, path, dict(fields, _bucket=INT))
+        self.bucketed_by = bucketed_by
 
     def _bucket(self) -> Column:
-        return F.pmod(F.hash(F.col(self.keys[0]).cast(self.fields[self.keys[0]])), self.BUCKETS)
+        return F.pmod(F.hash(F.col(self.bucketed_by).cast(self.fields[self.bucketed_by])), self.BUCKETS)
 
     def stage(self, rows: DataFrame, clustered_by: Sequence[str] = (), **options: str) -> str:
-        marked = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(None))
-        # Rows that have a bucket already come from a merge, whose folders hold most of a table.
-        arranged = marked.repartitionByRange("_bucket") if "_bucket" in rows.columns else marked
+        # Rows that have a bucket already come from a merge, whose folders hold most of a table. The other columns
+        # let the rows of one heavy key be shared among tasks.
+        arranged = rows.repartitionByRange("_bucket", F.xxhash64(*self.fields)) if "_bucket" in rows.columns else rows
         in_buckets = arranged.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
         small_groups = {"parquet.block.row.count.limit": str(self.ROWS_PER_GROUP)}
         return super().stage(in_buckets, clustered_by, **small_groups, **options)
 
+    def read_buckets(self, wanted: Stored) -> DataFrame:
+        """All rows with a key of `wanted`, among others that a join has yet to rule out."""
+        rows = self._visible_rows()
+        if not any(self._seen.folders.values()) or wanted.row_count > self.FEW_KEYS:
+            return rows
+        buckets = {bucket for (bucket,) in wanted.rows.select(self._bucket()).collect()}
+        # Files written without buckets get a scan of their own, as Parquet cannot skip on both tests at once.
+        in_buckets = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        return in_buckets.union(rows.where(F.isnull("_bucket")))
+
+
+class KeyedTable(BucketedTable):
+    """A table with one row per key. An upsert writes only what changed; readers take each key's newest row."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: dict[str, T.DataType], keys: Sequence[str]):
+        super().__init__(spark, path, dict(fields, _removed=BOOLEAN), bucketed_by=keys[0])
+        self.keys = list(keys)
+
+    def stage(self, rows: DataFrame, clustered_by: Sequence[str] = (), **options: str) -> str:
+        marked = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(None))
+        return super().stage(marked, clustered_by, **options)
+
     def upsert(self, rows: DataFrame, batch: BatchId | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` and take out the other keys in `removed`, unless the table has this batch."""
         if removed is not None:
@@ -232,12 +254,7 @@ class KeyedTable(BatchTable):
         `lasting` is a further condition that no upsert ever turns false, so that the scan itself can apply it.
         """
         keys = [key for key in self.keys if key in wanted.rows.columns]
-        versions = self._visible_rows().where(F.lit(lasting) | F.isnotnull("_removed"))
-        if any(self._seen.folders.values()) and wanted.row_count <= self.FEW_KEYS:
-            buckets = {bucket for (bucket,) in wanted.rows.select(self._bucket()).collect()}
-            # Files written without buckets get a scan of their own, as Parquet cannot skip on both tests at once.
-            in_buckets = versions.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
-            versions = in_buckets.union(versions.where(F.isnull("_bucket")))
+        versions = self.read_buckets(wanted).where(F.lit(lasting) | F.isnotnull("_removed"))
         return self._current(lookup_join(versions, wanted, keys, "left_semi"))
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from vigilog.functions.http import is_traversal
 from vigilog.functions.sshd import is_failure, is_login_attempt, is_success
-from vigilog.functions.times import DAY, HOUR, days_within, seconds_between, slot_of
+from vigilog.functions.times import HOUR, days_within, seconds_between, slot_of
 from vigilog.operators.frames import stack, stack_named
 from vigilog.operators.joins import lookup_join, tiled_join
 from vigilog.schemas import BIGINT, CLOCK_TIME, FAILURE_THRESHOLD, STRING
-from vigilog.sources.batch_tables import BatchId, BatchTable, KeyedTable, append_in_order
+from vigilog.sources.batch_tables import BatchId, BatchTable, BucketedTable, KeyedTable, append_in_order
 from vigilog.sources.scratch import materialize, store
 from vigilog.streaming.job import StreamJob
 
@@ -19,6 +19,7 @@ class CompromiseAlerts(StreamJob):
 
     An address over the threshold is suspect since its first failure. That moment can only move back, so a
     batch alerts on its own logins since then, and on stored ones between the new moment and the previous.
+    Only logins without an alert are stored, and only those of the addresses whose moment moved are read again.
     """
 
     inputs = ("auth_logs",)
@@ -29,7 +30,7 @@ class CompromiseAlerts(StreamJob):
         login = dict(id=BIGINT, source_ip=STRING, success_time=CLOCK_TIME, target_user=STRING)
         profile = dict(source_ip=STRING, failures=BIGINT, first_fail=CLOCK_TIME, suspect_since=CLOCK_TIME)
         self.alerts = BatchTable(spark, f"{folder}/alerts", login)
-        self.logins = BatchTable(spark, f"{folder}/logins", login, dated_by="success_time")
+        self.logins = BucketedTable(spark, f"{folder}/logins", login, bucketed_by="source_ip")
         self.addresses = KeyedTable(spark, f"{folder}/addresses", profile, ["source_ip"])
         self.threshold = threshold
 
@@ -53,17 +54,20 @@ class CompromiseAlerts(StreamJob):
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         attempts = materialize(rows)
-        arrived = attempts.where(is_success()).drop("action").toDF(*self.logins.fields)
         time, suspect_since, alerted_since = F.col("success_time"), F.col("suspect_since"), F.col("alerted_since")
-        moved_back = F.when(~suspect_since.eqNullSafe(alerted_since), slot_of(suspect_since, DAY))
-        profiles = store(self._updated_profiles(attempts), reopen=F.min(moved_back))
-
-        logins = [arrived.withColumn("is_new", F.lit(True))]
-        if (first_day := profiles.totals["reopen"]) is not None:
-            logins.append(self.logins.read().where(F.unix_date("event_date") >= first_day))
-        unreported = F.isnotnull("is_new") | alerted_since.isNull() | (time < alerted_since)
-        alerts = lookup_join(stack(logins), profiles, ["source_ip"]).where((time >= suspect_since) & unreported)
-        append_in_order(batch, {self.alerts: alerts, self.logins: arrived, self.addresses: profiles.rows})
+        moved_back = ~suspect_since.eqNullSafe(alerted_since)
+        profiles = store(self._updated_profiles(attempts), reopened=F.count_if(moved_back))
+
+        arrived = attempts.where(is_success()).drop("action").toDF(*self.alerts.fields)
+        judged = lookup_join(arrived, profiles, ["source_ip"], "left")
+        unreported = [judged]
+        if profiles.totals["reopened"] and self.logins.exists():
+            reopened = store(profiles.rows.where(moved_back))
+            stored = lookup_join(self.logins.read_buckets(reopened), reopened, ["source_ip"])
+            unreported.append(stored.where(alerted_since.isNull() | (time < alerted_since)))
+        alerts = stack(unreported).where(time >= suspect_since)
+        unsuspected = judged.where(suspect_since.isNull() | (time < suspect_since))
+        append_in_order(batch, {self.alerts: alerts, self.logins: unsuspected, self.addresses: profiles.rows})
 
     def read(self) -> DataFrame:
         return self.alerts.read()
