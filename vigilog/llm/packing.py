@@ -1,8 +1,8 @@
 """Packing tokenized documents into training sequences, online and in bounded space.
 
 Each partition keeps a fixed number of windows open. A document goes to the window that it fits most tightly; when it
-fits none, the fullest window is emitted to make room. Only the windows still open at the end are shuffled, to be
-merged with those of other partitions.
+fits none, the fullest window is emitted to make room. The windows still open at the end are merged into each other.
+That leaves one per partition, and only those are shuffled, to be merged in the same way.
 """
 
 from bisect import bisect_left, insort
@@ -82,12 +82,16 @@ class Packer:
             else:
                 yield pieces
 
-    def drain(self) -> Iterator[list[Piece]]:
-        """Close all windows, emptying the emptiest into the others for as long as there are others."""
+    def consolidate(self) -> Iterator[list[Piece]]:
+        """Close all windows but one, emptying the emptiest into the others for as long as there are others."""
         self.limit = 1
         while len(self.windows) > 1:
             for piece in self.windows.pop().pieces:
                 yield from self.place(piece)
+
+    def drain(self) -> Iterator[list[Piece]]:
+        """Close all windows. Only the last can have more than `max_padding` unused places."""
+        yield from self.consolidate()
         while self.windows:
             yield self.windows.pop().pieces
 
@@ -144,9 +148,8 @@ def pack_documents(
                 # A copy, so that an open window does not keep the ids of a whole slice alive.
                 closed += packer.place(Piece(document, 0, stop - start, ids[start:stop].copy()))
             yield _as_sequences(closed, sequence_ids, length, pad_id, leftover=False)
-        for leftover in (False, True):
-            windows = [pieces for room, pieces in packer.windows if (room > max_padding) == leftover]
-            yield _as_sequences(windows, sequence_ids, length, pad_id, leftover)
+        yield _as_sequences(packer.consolidate(), sequence_ids, length, pad_id, leftover=False)
+        yield _as_sequences(packer.drain(), sequence_ids, length, pad_id, leftover=True)
 
     def merge(leftovers: pa.Table) -> dict:
         packer, sequences = Packer(length, open_windows, max_padding), leftovers.sort_by("sequence_id").to_pylist()
