@@ -44,9 +44,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert Counter((row.doc_id, lowered(row.text)) for row in kept.collect()) == expected
 
 
-def test_the_filter_catches_repeats_across_partitions_and_little_else(spark):
+@pytest.mark.parametrize("max_filter_bytes", [2**20, 500], ids=["roomy filter", "a fifth of a bit per row"])
+def test_the_filter_catches_repeats_across_partitions_and_little_else(spark, max_filter_bytes):
     texts = spark.range(0, 20_100, numPartitions=4).selectExpr("string(id % 20000) AS text")
-    seen_twice = exact_dedup._seen_twice(texts, exact_dedup._digests, 20_100, 2**20).value
+    seen_twice = exact_dedup._seen_twice(texts, exact_dedup._digests, 20_100, max_filter_bytes).value
+    assert seen_twice.nbytes <= max_filter_bytes
     hits = exact_dedup._hits(seen_twice, exact_dedup._digests(pa.array(map(str, range(20_000))))).to_pylist()
     assert all(hits[:100])
     assert sum(hits[100:]) < 200

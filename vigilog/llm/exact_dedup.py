@@ -4,11 +4,16 @@ The first pass gives each partition two Bloom filters, of the hashes seen and of
 The second pass looks every row up in the merged "seen twice" filter. A miss proves the text unique, and the row
 passes straight through. The hits are grouped by their full SHA-256, so a false hit costs time but never a row.
 
+The filters of the first pass grow with the corpus and stay spread over the executors. Only "seen twice", which is
+nearly empty, is folded onto itself and broadcast, so its size limits the number of repeated texts, not that of rows.
+
 Texts are equal when identical after lower-casing A to Z; null equals empty. Of equal texts the row with the largest
 id stays, a null id being the smallest. If that row is repeated, one of its repeats stays.
 """
 
 import hashlib
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,19 +24,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.llm.documents import doc_id, text, whole_row
-from vigilog.llm.tasks import Batches, column_function, map_batches, pack, unpack
+from vigilog.llm.tasks import Batches, as_bytes, column_function, map_batches, pack, unpack
 from vigilog.operators.frames import evaluate_once
 from vigilog.operators.joins import lookup_join
 from vigilog.session import shuffle_partitions
 from vigilog.sources.scratch import store
 
-# With 16 bits per row, about one unique text in 200 is taken for a repeat.
-BITS_PER_ROW = 16
+# The first pass keeps only the words in which a bit is set, so room is free. Chance sets one bit twice per 128 rows.
+SPARSE_BITS_PER_ROW = 1024
+
+# With 16 bits per repeated text in the folded filter, about one unique text in 200 is taken for a repeat.
+BITS_PER_REPEAT = 16
 MAX_FILTER_BYTES = 256 * 2**20
 
+# A task merges the filter words of about this many rows at most.
+ROWS_PER_MERGE = 2**21
+
 # A hash sets one bit in each quarter of one 64-bit word.
 QUARTERS = np.arange(0, 64, 16, dtype=np.uint64)
-FILTER_WORD = np.dtype([("index", "<u4"), ("seen", "<u8"), ("twice", "<u8")])
+FILTER_WORD = np.dtype([("index", "<u8"), ("seen", "<u8"), ("twice", "<u8")])
 
 
 def _digests(texts: pa.Array) -> pa.Array:
@@ -55,33 +66,46 @@ def _filter_words(positions: np.ndarray) -> np.ndarray:
     return words
 
 
+def _repeated_bits(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes among the filter words of several partitions, and the bits that one saw twice or two saw once."""
+    words = words[np.argsort(words["index"])]
+    indexes, starts = np.unique(words["index"], return_index=True)
+    twice = np.bitwise_or.reduceat(words["twice"], starts)
+    for bit in np.arange(64, dtype=np.uint64):
+        twice |= (np.add.reduceat(words["seen"] >> bit & 1, starts) > 1).astype(np.uint64) << bit
+    return indexes, twice
+
+
 def _seen_twice(values: DataFrame, digests: Callable, row_count: int, max_bytes: int) -> Broadcast:
     """The filter of the possibly repeated `digests` of a one-column frame. Executors merge it segment by segment."""
     spark = values.sparkSession
-    words = max(1, min(row_count * BITS_PER_ROW // 64, max_bytes // 8))
-    segment_words = max(64, words // (4 * shuffle_partitions(spark)))
+    words = max(1, min(row_count // 2 * BITS_PER_REPEAT // 64, max_bytes // 8))
+    # A multiple, so that folding takes each hash to the word in which the second pass looks for it.
+    sparse_words = words * (row_count * SPARSE_BITS_PER_ROW // 64 // words + 1)
+    tasks = max(shuffle_partitions(spark), math.ceil(row_count / ROWS_PER_MERGE))
+    segment_words = math.ceil(words / (4 * tasks))
     schema = "start int, words binary"
 
     def fill(batches: Batches) -> Iterator[dict]:
-        if positions := [_bit_positions(digests(batch[0]), words) for batch in batches]:
+        if positions := [_bit_positions(digests(batch[0]), sparse_words) for batch in batches]:
             filled = _filter_words(np.concatenate(positions))
-            segments, starts = np.unique(filled["index"] // segment_words, return_index=True)
+            filled = filled[np.argsort(filled["index"] % words)]
+            segments, starts = np.unique(filled["index"] % words // segment_words, return_index=True)
             yield {"start": segments * segment_words, "words": pack(filled, np.append(starts, len(filled)))}
 
     def merge(batches: Batches) -> Iterator[dict]:
-        segments = {}
+        segments = defaultdict(bytearray)
         for batch in batches:
-            for start, content in zip(batch["start"].to_pylist(), batch["words"]):
-                if start not in segments:
-                    segments[start] = np.zeros((2, min(segment_words, words - start)), np.uint64)
-                (seen, twice), part = segments[start], np.frombuffer(content.as_buffer(), FILTER_WORD)
-                at = part["index"] - start
-                twice[at] |= part["twice"] | (seen[at] & part["seen"])
-                seen[at] |= part["seen"]
-        yield {"start": list(segments), "words": [twice.tobytes() for _, twice in segments.values()]}
-
-    merged = np.zeros(words, np.uint64)
-    for start, content in map_batches(map_batches(values, fill, schema).repartition("start"), merge, schema).collect():
+            for start, content in zip(batch["start"].to_pylist(), as_bytes(batch["words"])):
+                segments[start] += content
+        for start, content in segments.items():
+            indexes, twice = _repeated_bits(np.frombuffer(content, FILTER_WORD))
+            folded = np.zeros(min(segment_words, words - start), np.uint64)
+            np.bitwise_or.at(folded, indexes % words - start, twice)
+            yield {"start": [start], "words": [folded.tobytes()]}
+
+    merged, parts = np.zeros(words, np.uint64), map_batches(values, fill, schema).repartition(tasks, "start")
+    for start, content in map_batches(parts, merge, schema).collect():
         merged[start : start + segment_words] = np.frombuffer(content, np.uint64)
     return spark.sparkContext.broadcast(merged)
 
@@ -94,7 +118,8 @@ def _hits(seen_twice: np.ndarray, digests: pa.Array) -> pa.Array:
 def mark_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row. The texts are read once.
 
-    The broadcast filter never exceeds `max_filter_bytes`. Below two bytes a row, more unique hashes are shuffled.
+    The broadcast filter never exceeds `max_filter_bytes`. Below two bytes for each text that is repeated, more unique
+    hashes are shuffled.
     """
     spark = docs.sparkSession
     digest = column_function(spark, _digests, "binary")(text()).alias("digest")
