@@ -47,6 +47,22 @@ def test_many_batches_end_up_in_few_folders(spark, tmp_path, monkeypatch):
     assert unordered(dated.read(), *ACCESS.fields) == rows and dated.has(BatchId("stream", 6))
 
 
+def test_reclaiming_takes_only_what_this_run_wrote_and_superseded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "MERGE_AT", 2)
+    earlier_run, numbers = (BatchTable(spark, str(tmp_path), dict(id=BIGINT)) for _ in range(2))
+    earlier_run.append(spark.range(1))
+    for start in (1, 2):
+        numbers.append(spark.range(start, start + 1))
+    uncommitted = numbers.stage(spark.range(3, 4))
+
+    numbers.reclaim(grace_seconds=3600)
+    assert len(numbers.unused_folders()) == 3
+    numbers.reclaim(grace_seconds=0)
+    first, last = map(os.path.basename, numbers.unused_folders())
+    assert first.startswith("batch=0000000001-") and last == f"batch={uncommitted}"
+    assert unordered(numbers.read(), "id") == [0, 1, 2]
+
+
 def test_upserts_and_removals_survive_merging(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(BatchTable, "MERGE_AT", 2)
     keyed, expected = KeyedTable(spark, str(tmp_path), dict(id=BIGINT, value=BIGINT), ["id"]), {}

@@ -221,6 +221,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
     option("--parquet", action="store_true", help="follow Parquet files instead of raw logs"),
     option("--every", help="keep running, with a batch at this interval, such as '5 minutes'"),
     option("--directory", help="the employee directory CSV, for the audits"),
+    option("--reclaim-after", type=float, metavar="SECONDS", help="delete this run's batches so long after merging"),
     YEAR,
     ROWS,
     OUT,
@@ -237,6 +238,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             raise ValueError(f"{args.name} needs --directory")
         settings["directory"] = load_directory(spark, args.directory)
     job = job_type(spark, args.folder, **settings)
+    job.reclaim_after = args.reclaim_after
     if args.parquet:
         streams = (stream_parquet(spark, folder, table) for folder, table in zip(args.inputs, job.inputs))
         job.start(*streams, every=args.every).awaitTermination()

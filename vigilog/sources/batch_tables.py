@@ -6,11 +6,12 @@ once a small manifest lists it:
     table/batch=0000000007-1f3a9c2e/event_date=2026-03-01/part-....parquet
     table/_manifests/7.json
 
-Files are never changed or deleted, so readers need no locks. A table has one writer at a time.
+Files are never changed, and deleted only by `reclaim`, so readers need no locks. A table has one writer at a time.
 """
 
 import json
 import math
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -65,6 +66,8 @@ class BatchTable:
         self.spark, self.path, self.fields, self.dated_by = spark, path.rstrip("/"), fields, dated_by
         self._partitions = {"event_date": DATE} if dated_by else {}
         self._seen = Manifest()
+        self._staged_here: dict[str, files.OwnFolder] = {}
+        self._superseded_at: dict[files.OwnFolder, float] = {}
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version}.json"
@@ -111,6 +114,7 @@ class BatchTable:
         elif self.dated_by and "event_date" not in rows.columns:
             # Rows that do not come by day already are gathered into few files. A large day is still split.
             typed = typed.hint("rebalance", "event_date")
+        self._staged_here[name] = files.OwnFolder(self.spark, self._folder_path(name))
         writer = typed.write.options(**files.NO_SUCCESS_MARKER, **options)
         writer.partitionBy(*self._partitions).parquet(self._folder_path(name))
         return name
@@ -119,6 +123,8 @@ class BatchTable:
         applied = self._seen.applied | ({batch.source: batch.number} if batch else {})
         manifest = Manifest(self._seen.version + 1, folders, applied, self._seen.notes | notes)
         files.create_text(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
+        for name in (self._seen.folders.keys() - folders.keys()) & self._staged_here.keys():
+            self._superseded_at[self._staged_here.pop(name)] = time.monotonic()
         self._seen = manifest
 
     def commit(self, names: Sequence[str], batch: BatchId | None = None, overwrite: bool = False, **notes) -> None:
@@ -173,6 +179,16 @@ class BatchTable:
         """The rows of the partitions that `days_within` names."""
         return self.read().where(F.unix_date("event_date").isin(days))
 
+    def reclaim(self, grace_seconds: float) -> None:
+        """Delete the folders that this very object wrote and then merged or replaced, at least `grace_seconds` ago.
+
+        A frame that was read before then stops working, so allow for the slowest reader. What earlier runs wrote stays.
+        """
+        for folder, since in list(self._superseded_at.items()):
+            if time.monotonic() - since >= grace_seconds:
+                folder.remove()
+                del self._superseded_at[folder]
+
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, for the storage's own clean-up while no job is writing."""
         visible = {self._folder_path(name) for name in self.manifest().folders}

@@ -108,15 +108,27 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     create_bytes(spark, path, text.encode())
 
 
-class TemporaryFolder:
+class OwnFolder:
+    """A folder that this run makes, under a name that was free. The library removes nothing else."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(f"{path} was made by someone else")
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
     """A new, uniquely named folder that lasts until it is removed or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        self._system.delete(self._location, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._location)

@@ -56,6 +56,9 @@ class LiveTrafficTimeline(StreamJob):
         super().__init__(spark, folder)
         self.timeline = TrafficTimeline(spark, folder)
 
+    def tables(self) -> list[BatchTable]:
+        return list(self.timeline.tables)
+
     def prepare(self, web: DataFrame) -> DataFrame:
         return web.select("ip", "timestamp", "status")
 

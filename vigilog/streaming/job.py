@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vigilog.sources import scratch
-from vigilog.sources.batch_tables import BatchId
+from vigilog.sources.batch_tables import BatchId, BatchTable
 
 
 class StreamJob(ABC):
@@ -23,6 +23,9 @@ class StreamJob(ABC):
     # Whether the result names input rows by their ids. `prepare` must then keep no state.
     cites_rows = False
 
+    # If set, folders that this run wrote are deleted so many seconds after it has merged them into larger ones.
+    reclaim_after: float | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -38,18 +41,30 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far. It can be read at any time, also by another application."""
 
-    def _process(self, rows: DataFrame, number: int) -> None:
+    def tables(self) -> list[BatchTable]:
+        """The tables that hold the job's results and state."""
+        return [part for part in vars(self).values() if isinstance(part, BatchTable)]
+
+    def process(self, rows: DataFrame, number: int) -> None:
+        """`apply` the batch with this number, leaving no intermediate results behind."""
         with scratch.scope():
             self.apply(rows, BatchId("stream", number))
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It takes a batch `every` interval, or else what is there now and ends."""
-        return self.launch(self.prepare(*streams), self._process, every)
+        return self.launch(self.prepare(*streams), self.process, every)
 
     def launch(self, stream: DataFrame, process: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
         """Hand each batch of a stream and its number to `process`, under this job's checkpoint."""
+
+        def process_and_reclaim(rows: DataFrame, number: int) -> None:
+            process(rows, number)
+            if self.reclaim_after is not None:
+                for table in self.tables():
+                    table.reclaim(self.reclaim_after)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(process)
+        writer = stream.writeStream.outputMode("update").foreachBatch(process_and_reclaim)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def drain(self, *streams: DataFrame) -> DataFrame:
