@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.crashes import crash_at_commit
-from tests.rows import arrow_table, at, failure, failures, in_any_order, numbered, success, unordered, values
+from tests.rows import arrow_table, at, failure, failures, in_any_order, numbered, success, unordered, values, write_log
 from vigilog.operators.audit import logins
 from vigilog.operators.audit.queries import directory_in_effect, extract_login_attempts
 from vigilog.operators.ingest.parsing import parse_events
@@ -26,7 +26,7 @@ from vigilog.streaming.audit import FailureAudit, LoginAudit
 from vigilog.streaming.break_ins import CompromiseAlerts, ProbeThenLogin
 from vigilog.streaming.failures import AttackEpisodes, BruteForceAlerts, FailureWindows
 from vigilog.streaming.ingest import AccessIngest, AuthIngest, LiveTrafficTimeline
-from vigilog.streaming.inputs import stream_parquet
+from vigilog.streaming.inputs import follow_log_files, stream_parquet
 
 
 class Runner:
@@ -211,6 +211,7 @@ def test_a_running_job_merges_its_batches_and_leaves_no_scratch_behind(spark, tm
         pq.write_table(events(*failures("a", [-600 * number] * 2)), tmp_path / "landing" / f"{number}.parquet")
 
     job = AttackEpisodes(spark, str(tmp_path / "job"))
+    job.reclaim_after = 0
     stream = stream_parquet(spark, str(tmp_path / "landing"), "auth_logs", maxFilesPerTrigger=1)
     running = job.start(stream, every="100 milliseconds")
     try:
@@ -218,5 +219,19 @@ def test_a_running_job_merges_its_batches_and_leaves_no_scratch_behind(spark, tm
         assert values(job.read()) == [("a", at(-1800), at(0), 8)]
     finally:
         running.stop()
-    assert len(job.episodes.manifest().folders) == 1
+    assert len(job.episodes.manifest().folders) == 1 and job.episodes.unused_folders() == []
     assert list((tmp_path / "scratch").iterdir()) == []
+
+
+def test_a_running_job_reports_a_log_that_arrives_under_a_hidden_name(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr("vigilog.streaming.inputs.SEARCH_INTERVAL", 0)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    running = follow_log_files(AuthIngest(spark, str(tmp_path / "job")), [str(landing)], every="100 milliseconds")
+    try:
+        for name in ("_gateway.log", "auth.log"):
+            Path(write_log(tmp_path / name, ["any line"])).rename(landing / name)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert "_gateway.log until it is renamed" in caplog.text

@@ -1,6 +1,8 @@
 """Streams of the files that appear in a folder. Any other source with the same columns works as well."""
 
-from collections.abc import Sequence
+import logging
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from vigilog.sources.positions import assign_ids, file_name
 from vigilog.sources.text_logs import as_bytes, no_lines, scan_log_files
 from vigilog.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 # By default Spark ignores a file that is dated a week before the newest one, as a late delivery may be.
 _FOLLOW = dict(recursiveFileLookup=True, maxFileAge="36500d")
 
@@ -26,6 +30,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 FILES_PER_BATCH = 50_000
 IDS_PER_BATCH = 10**12
 
+# A running stream looks for logs that it cannot see at most once in this many seconds.
+SEARCH_INTERVAL = 600
+
 
 def stream_parquet(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
     """Follow Parquet files with the declared schema of one of the `TABLE_SCHEMAS`."""
@@ -48,6 +55,21 @@ def followed_files(job: StreamJob) -> BatchTable:
     return BatchTable(job.spark, f"{job.folder}/files", fields)
 
 
+def _reporting_unseen(spark: SparkSession, folders: Sequence[str], process: Callable) -> Callable:
+    """`process`, followed now and then by an error message for each log that has arrived under a hidden name."""
+    searched = time.monotonic()
+
+    def process_and_search(rows: DataFrame, number: int) -> None:
+        nonlocal searched
+        process(rows, number)
+        if time.monotonic() - searched >= SEARCH_INTERVAL:
+            for uri in passed_over(spark, folders):
+                log.error("The stream will not read %s until it is renamed", uri)
+            searched = time.monotonic()
+
+    return process_and_search
+
+
 def follow_log_files(
     job: StreamJob, folders: Sequence[str], year: int = DEFAULT_YEAR, every: str | None = None
 ) -> StreamingQuery:
@@ -55,7 +77,7 @@ def follow_log_files(
 
     A stream cannot number its rows. A job that cites rows therefore follows the names of the files, and each batch
     reads and numbers their lines, in the same way if it is replayed. A stream cannot see names that begin with `.` or
-    `_` either, so it refuses to start on a folder that holds such a log.
+    `_` either, so it refuses to start on a folder that holds such a log, and reports one that arrives later.
     """
     spark, inputs = job.spark, dict(zip(job.inputs, folders, strict=True))
     if unseen := passed_over(spark, folders):
@@ -82,6 +104,8 @@ def follow_log_files(
         job.apply(job.prepare(*(_as_table(lines, table, year) for table, lines in numbered.items())), batch)
 
     if not job.cites_rows:
-        return job.start(*(_as_table(unnumbered(folder), table, year) for table, folder in inputs.items()), every=every)
+        prepared = job.prepare(*(_as_table(unnumbered(folder), table, year) for table, folder in inputs.items()))
+        return job.launch(prepared, _reporting_unseen(spark, folders, job.process), every)
     origins = followed_files(job)
-    return job.launch(stack_named("input", {table: names(folder) for table, folder in inputs.items()}), process, every)
+    arrivals = stack_named("input", {table: names(folder) for table, folder in inputs.items()})
+    return job.launch(arrivals, _reporting_unseen(spark, folders, process), every)
