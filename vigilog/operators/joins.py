@@ -15,9 +15,6 @@ BROADCAST_BYTES = 32 * 2**20
 # Several lanes to a shuffle partition even out the chance of their hashes colliding.
 LANES_PER_PARTITION = 4
 
-# A stream cannot be searched for heavy keys ahead of time, so each of its keys is split this many ways.
-STREAM_LANES = 16
-
 # A many-to-many join hands a task tiles of about this many rows from each side.
 TILE_ROWS = 1000
 
@@ -32,9 +29,8 @@ def _one_of(lanes: Column, rows: DataFrame) -> Column:
 
     Neither changes when a task is retried, as a random number would. The partition splits up identical rows.
     """
-    spread = [] if rows.isStreaming else [F.spark_partition_id()]
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.pmod(F.xxhash64(*spread, *hashable), F.coalesce(lanes, F.lit(1)))
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.coalesce(lanes, F.lit(1)))
 
 
 def _each_of(lanes: Column) -> Column:
@@ -73,13 +69,10 @@ def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that deals a heavy key's rows out to several lanes and copies its lookup row to each."""
-    heavy = None if rows.isStreaming else F.broadcast(_heavy_keys(rows, keys))
+    heavy = F.broadcast(_heavy_keys(rows, keys))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        if heavy is None:
-            side = side.withColumn("_lanes", F.lit(STREAM_LANES))
-        else:
-            side = side.withColumn("_key", F.xxhash64(*keys)).join(heavy, "_key", "left")
+        side = side.withColumn("_key", F.xxhash64(*keys)).join(heavy, "_key", "left")
         return side.withColumn("_lane", lane).drop("_key", "_lanes")
 
     dealt = in_lanes(rows, _one_of(F.col("_lanes"), rows))
