@@ -34,6 +34,9 @@ _ACCESS_TIME = (
 _ACCESS_LINE = rf'(\S++) \S++ \S++ \[(?:{_ACCESS_TIME}|[^\]]++)\] "(\S++) (\S++) [^"]++" ([0-9]{{3}}) ([0-9]+|-)'
 _ACCESS_GROUPS = "ip day month year clock offset method url status bytes".split()
 
+# What the combined format adds: a referrer and the user agent, either of which may be empty.
+_AGENT = r'(?: "[^"]*+" "([^"]*+)")?'
+
 # A classic syslog line written by the SSH daemon.
 _SSHD_LINE = (
     r"([\p{L}0-9_]{3})\s++([0-9]++)\s++([0-9]{2}:[0-9]{2}:[0-9]{2})\s++(\S++)\s++sshd\[([0-9]++)\]:\s++(.*\S)"
@@ -52,19 +55,23 @@ def _match(lines: DataFrame, pattern: str, groups: list[str], keep_skipped: bool
     return matched, {name: F.col("_groups")[index] for index, name in enumerate(groups)}
 
 
-def parse_access_log(lines: DataFrame, to_utc: bool = False, keep_skipped: bool = False) -> DataFrame:
+def parse_access_log(
+    lines: DataFrame, to_utc: bool = False, keep_skipped: bool = False, with_agent: bool = False
+) -> DataFrame:
     """Add ip, timestamp, offset_minutes, method, url, status and bytes, the last two still as text.
 
-    `timestamp` is the host's own clock reading, or that reading moved to UTC with `to_utc`.
+    `timestamp` is the host's own clock reading, or that reading moved to UTC with `to_utc`. `with_agent` adds
+    the `user_agent` as written, which is empty for a line without a complete one.
     """
-    matched, group = _match(lines, _ACCESS_LINE, _ACCESS_GROUPS, keep_skipped)
+    pattern, extras = (_ACCESS_LINE + _AGENT, ["user_agent"]) if with_agent else (_ACCESS_LINE, [])
+    matched, group = _match(lines, pattern, _ACCESS_GROUPS + extras, keep_skipped)
     reading = clock_reading(group["year"], group["month"], group["day"], group["clock"])
     offset = offset_minutes(group["offset"])
     fields = {
         "ip": group["ip"],
         "timestamp": reading - offset.cast("interval minute") if to_utc else reading,
         "offset_minutes": offset,
-        **{name: group[name] for name in ("method", "url", "status", "bytes")},
+        **{name: group[name] for name in ("method", "url", "status", "bytes", *extras)},
     }
     return matched.withColumns(fields).drop("_groups")
 

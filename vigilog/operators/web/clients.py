@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilog.functions.http import is_error, is_served, url_path
+from vigilog.functions.http import is_error, is_served, is_traversal, url_path
 from vigilog.functions.times import HOUR, day_of, epoch_seconds, slot_start
 from vigilog.operators.guessing import failure_profile, with_later_successes
 from vigilog.operators.joins import lookup_join
@@ -40,12 +40,19 @@ def web_scanners(web: DataFrame, min_missing_paths: int = 10) -> DataFrame:
     )
 
 
+def _posts(web: DataFrame) -> DataFrame:
+    return web.where(F.col("method") == "POST").withColumn("path", url_path())
+
+
+def guessed_forms(web: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
+    """The failure profile of each client and path with more than `threshold` refused posts."""
+    return failure_profile(_posts(web).where(F.col("status") == 401), ["ip", "path"], threshold)
+
+
 def web_login_guessing(web: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
     """Clients whose posts to one path were refused more than `threshold` times, and whether one then passed."""
-    keys, status = ["ip", "path"], F.col("status")
-    posts = web.where(F.col("method") == "POST").withColumn("path", url_path())
-    profile = failure_profile(posts.where(status == 401), keys, threshold)
-    return with_later_successes(profile, posts.where(status.between(200, 399)), keys)
+    passed = _posts(web).where(F.col("status").between(200, 399))
+    return with_later_successes(guessed_forms(web, threshold), passed, ["ip", "path"])
 
 
 def beaconing_clients(web: DataFrame, min_calls: int = 12, max_variation: float = 0.1) -> DataFrame:
@@ -77,3 +84,26 @@ def beaconing_clients(web: DataFrame, min_calls: int = 12, max_variation: float
     return sums.where((F.col("calls") >= min_calls) & steady).select(
         *series, "calls", (span / gaps).alias("mean_gap_seconds"), (F.sqrt(spread) / span).alias("gap_variation")
     )
+
+
+def user_agent_profiles(requests: DataFrame) -> DataFrame:
+    """The traffic, errors and probes of each `user_agent`, and how many clients are behind them.
+
+    Requests are first reduced to one row per agent and client, which spreads a popular browser over all tasks.
+    """
+    per_client = requests.groupBy("user_agent", "ip").agg(
+        F.count("*").alias("requests"),
+        F.count_if(is_error()).alias("errors"),
+        F.count_if(is_traversal()).alias("probes"),
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+    )
+    return per_client.groupBy("user_agent").agg(
+        F.sum("requests").alias("requests"),
+        F.count("*").alias("clients"),
+        F.sum("errors").alias("error_requests"),
+        F.sum("probes").alias("traversal_requests"),
+        F.count_if(F.col("probes") > 0).alias("probing_clients"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+    )

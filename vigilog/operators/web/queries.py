@@ -5,6 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilog.functions.http import TRAVERSAL_MARKERS
+from vigilog.operators.ingest.parsing import clean_web_logs, parse_access_log
+from vigilog.operators.ingest.queries import KEPT_REQUESTS_SQL, stripped_sql
+from vigilog.operators.ingest.validation import accepted
 from vigilog.operators.web import clients, traffic, traversal
 from vigilog.sources.datasets import read_table
 
@@ -216,3 +219,20 @@ FROM (
 )
 GROUP BY ALL HAVING calls >= 12 AND gap_variation < 0.1
 """
+
+
+def user_agent_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which client software sends the probes and error requests, from the user agents in the raw lines."""
+    parsed = parse_access_log(read_table(spark, data_dir, "access_lines"), with_agent=True)
+    return clients.user_agent_profiles(accepted(clean_web_logs(parsed)))
+
+
+USER_AGENT_PROFILES_SQL = rf"""
+SELECT regexp_extract({stripped_sql("line")},
+           '^[^ ]+ [^ ]+ [^ ]+ \[[^\]]+\] "[^ ]+ [^ ]+ [^"]+" \d\d\d (?:\d+|-) "[^"]*" "([^"]*)"', 1) AS user_agent,
+       count(*) AS requests, count(DISTINCT ip) AS clients, count(*) FILTER (status >= 400) AS error_requests,
+       count(*) FILTER ({IS_PROBE_SQL}) AS traversal_requests,
+       count(DISTINCT ip) FILTER ({IS_PROBE_SQL}) AS probing_clients,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM ({KEPT_REQUESTS_SQL}) JOIN access_lines USING (line_id) GROUP BY ALL
+"""
