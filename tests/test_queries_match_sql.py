@@ -46,6 +46,7 @@ SQL = {
     plans.export_auth_activity: ssh.AUTH_ACTIVITY_SQL,
     plans.export_traffic_timeline: web.TRAFFIC_TIMELINE_SQL,
     plans.export_web_attack_details: web.WEB_ATTACK_DETAILS_SQL,
+    plans.incident_cases: plans.INCIDENT_CASES_SQL,
     plans.merge_auth_activity: plans.MERGED_AUTH_ACTIVITY_SQL,
     plans.refresh_traffic_timeline: plans.REFRESHED_TIMELINE_SQL,
     ssh.admin_account_attacks: ssh.ADMIN_ACCOUNT_ATTACKS_SQL,
@@ -73,6 +74,7 @@ SQL = {
     web.traffic_spikes: web.TRAFFIC_SPIKES_SQL,
     web.traffic_timeline: web.TRAFFIC_TIMELINE_SQL,
     web.traversal_targets: web.TRAVERSAL_TARGETS_SQL,
+    web.user_agent_profiles: web.USER_AGENT_PROFILES_SQL,
     web.web_attack_details: web.WEB_ATTACK_DETAILS_SQL,
     web.web_login_guessing: web.WEB_LOGIN_GUESSING_SQL,
     web.web_scanners: web.WEB_SCANNERS_SQL,

@@ -5,11 +5,18 @@ They write to scratch space and return what they wrote, as read back. To keep th
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilog.operators.audit.queries import DIRECTORY_IN_EFFECT_SQL, directory_in_effect
 from vigilog.operators.ingest.queries import STORED_EVENTS_SQL, stripped_sql
 from vigilog.operators.ingest.validation import accepted, check_records
 from vigilog.operators.ssh.queries import BRUTE_FORCE_COMPROMISES_SQL, BRUTE_FORCE_SOURCES_SQL
-from vigilog.operators.web.queries import BUSIEST_HOURS_SQL, PATH_TRAVERSAL_SQL
-from vigilog.plans import ingest, reports, summaries, upkeep
+from vigilog.operators.web.queries import (
+    BUSIEST_HOURS_SQL,
+    ENCODED_TRAVERSAL_SQL,
+    PATH_TRAVERSAL_SQL,
+    WEB_LOGIN_GUESSING_SQL,
+    WEB_SCANNERS_SQL,
+)
+from vigilog.plans import cases, ingest, reports, summaries, upkeep
 from vigilog.plans.workspace import Workspace
 from vigilog.schemas import ACCESS, AUTH, LOG_KINDS, LogKind
 from vigilog.session import side_by_side
@@ -50,6 +57,41 @@ SELECT 'busiest_hours', NULL, hour_bucket::TIMESTAMP, NULL, request_count FROM (
 """
 
 
+def incident_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of the SSH and web detections, merged into one case per address and attack."""
+    return cases.write_cases(_scratch_workspace(spark), _events(spark, data_dir), directory_in_effect(spark, data_dir))
+
+
+INCIDENT_CASES_SQL = f"""
+WITH findings(detection, ip, since, until, account) AS (
+    SELECT 'brute_force_sources', source_ip, attack_start, attack_end, NULL FROM ({BRUTE_FORCE_SOURCES_SQL})
+    UNION ALL
+    SELECT 'brute_force_compromises', source_ip, success_time, success_time, target_user
+    FROM ({BRUTE_FORCE_COMPROMISES_SQL})
+    UNION ALL
+    SELECT 'path_traversal_requests', ip, timestamp, timestamp, NULL FROM ({PATH_TRAVERSAL_SQL})
+    UNION ALL
+    SELECT 'encoded_traversal_requests', ip, timestamp, timestamp, NULL FROM ({ENCODED_TRAVERSAL_SQL})
+    UNION ALL
+    SELECT 'web_login_guessing', ip, first_fail, last_fail, NULL FROM ({WEB_LOGIN_GUESSING_SQL})
+    UNION ALL
+    SELECT 'web_scanners', ip, hour_start, hour_start + INTERVAL 3599 SECOND, NULL FROM ({WEB_SCANNERS_SQL})
+), compared AS (
+    SELECT *, max(until) OVER (PARTITION BY ip ORDER BY since RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS reached
+    FROM findings
+), assigned AS (
+    SELECT *, max(since) FILTER (reached IS NULL OR since > reached + INTERVAL 1 HOUR)
+                  OVER (PARTITION BY ip ORDER BY since) AS case_start
+    FROM compared
+)
+SELECT ip, case_start, max(until) AS case_end, count(*) AS findings,
+       string_agg(DISTINCT detection, ',' ORDER BY detection) AS detections,
+       count(DISTINCT account) AS accounts_entered,
+       ip IN (SELECT approved_ip FROM ({DIRECTORY_IN_EFFECT_SQL})) AS staff_address
+FROM assigned GROUP BY ip, case_start
+"""
+
+
 def _exported(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     events, path = _events(spark, data_dir), _scratch_workspace(spark).dashboard_csv(dataset)
     reports.export_dashboard(events, dataset, path)

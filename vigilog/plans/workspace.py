@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType
 
 from vigilog.schemas import BIGINT, CLOCK_TIME, STRING, LogKind, schema_of
 from vigilog.sources.batch_tables import BatchTable, KeyedTable
@@ -23,6 +24,9 @@ class Workspace:
     def table(self, kind: LogKind) -> LogTable:
         return LogTable(self.spark, self.tables_folder, kind)
 
+    def events(self, kind: LogKind) -> DataFrame:
+        return self.table(kind).events()
+
     def archive(self, kind: LogKind) -> LogTable:
         return LogTable(self.spark, f"{self.root}/archive", kind)
 
@@ -55,3 +59,14 @@ class Workspace:
         """The columns that all detections have in common, and each whole `finding` as JSON."""
         common = dict(detection=STRING, ip=STRING, event_time=CLOCK_TIME, detail=STRING, event_count=BIGINT)
         return BatchTable(self.spark, f"{self.root}/reports/detections", dict(common, finding=STRING))
+
+    def cases(self) -> BatchTable:
+        span = dict(ip=STRING, case_start=CLOCK_TIME, case_end=CLOCK_TIME)
+        fields = dict(span, findings=BIGINT, detections=STRING, accounts_entered=BIGINT, staff_address=BooleanType())
+        return BatchTable(self.spark, f"{self.root}/reports/cases", fields)
+
+    def case_findings(self) -> BatchTable:
+        """Every finding, after the `ip` and `case_start` of its case."""
+        finding = dict(detection=STRING, finding_start=CLOCK_TIME, finding_end=CLOCK_TIME)
+        fields = dict(ip=STRING, case_start=CLOCK_TIME, **finding, event_id=BIGINT, subject=STRING)
+        return BatchTable(self.spark, f"{self.root}/reports/case_findings", fields)
