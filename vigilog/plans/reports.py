@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilog.operators.frames import stack
 from vigilog.operators.ssh.activity import auth_activity
 from vigilog.operators.ssh.brute_force import brute_force_compromises, brute_force_sources
 from vigilog.operators.web.traffic import busiest_hours, traffic_timeline
@@ -85,11 +86,22 @@ def run_detections(
     return counts
 
 
+def _unpacked(report: BatchTable, rows: DataFrame, name: str) -> DataFrame:
+    # By default, a list of names of over 20 million characters would silently be read as null.
+    options = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
+    whole = F.from_json("finding", report.manifest().notes["schemas"][name], options).alias("whole")
+    return rows.where(F.col("detection") == name).select("detection", whole).select("detection", "whole.*")
+
+
 def full_findings(report: BatchTable, name: str) -> DataFrame:
     """One detection's findings in the last report with all their columns, the largest and then the earliest first."""
-    whole = F.from_json("finding", report.required().manifest().notes["schemas"][name]).alias("whole")
-    findings = report.read().where(F.col("detection") == name).orderBy(F.desc("event_count"), "event_time")
-    return findings.select("detection", whole).select("detection", "whole.*")
+    return _unpacked(report, report.required().read().orderBy(F.desc("event_count"), "event_time"), name)
+
+
+def all_findings(report: BatchTable) -> DataFrame:
+    """Every finding in the last report with all the columns of its detection, and null in those of the others."""
+    rows = report.required().read()
+    return stack(_unpacked(report, rows, name) for name in DETECTIONS)
 
 
 def export_dashboard(events: EventSource, dataset: str, path: str, single_file: bool = False) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.plans.ingest import parse_in_order, store_logs, store_parsed
-from vigilog.plans.reports import DASHBOARDS, export_dashboard, run_detections
+from vigilog.plans.reports import DASHBOARDS, all_findings, export_dashboard, run_detections
 from vigilog.plans.workspace import Workspace
 from vigilog.schemas import ACCESS, AUTH, DEFAULT_YEAR, LOG_KINDS, LogKind
 from vigilog.session import side_by_side
@@ -67,24 +67,23 @@ def logs_to_reports(
         raise ValueError(f"No such stage: {', '.join(sorted(unknown))}")
     spark, paths, just_parsed = workspace.spark, {ACCESS: access_paths, AUTH: auth_paths}, {}
 
-    def events(kind: LogKind) -> DataFrame:
-        return workspace.table(kind).events()
-
     def parse() -> dict[str, int]:
         if not any(paths.values()):
             raise FileNotFoundError("No path was given to read from")
+        for kind in (kind for kind, given in paths.items() if not given):
+            log.warning("No %s log was given, so nothing is added to %s", kind.name, kind.table)
         lines = {kind: scan_log_files(spark, given) if given else no_lines(spark) for kind, given in paths.items()}
         parsed = side_by_side(spark, lambda kind: parse_in_order(workspace, kind, lines[kind], year), lines)
         just_parsed.update(zip(lines, parsed))
         return {}
 
     def export(dataset: str) -> int:
-        return export_dashboard(events, dataset, workspace.dashboard_csv(dataset), single_file)
+        return export_dashboard(workspace.events, dataset, workspace.dashboard_csv(dataset), single_file)
 
     work = {
         "parse": parse,
         "store": lambda: _store_both(workspace, just_parsed),
-        "hunt": lambda: run_detections(events, workspace.detection_report()),
+        "hunt": lambda: run_detections(workspace.events, workspace.detection_report()),
         "export": lambda: dict(zip(DASHBOARDS, side_by_side(spark, export, DASHBOARDS))),
     }
     made: dict[str, int] = {}
@@ -97,3 +96,11 @@ def logs_to_reports(
 
     counts = F.create_map(*(F.lit(part) for entry in made.items() for part in entry)).cast("map<string, bigint>")
     return spark.range(0, 1, 1, 1).select(F.explode(counts).alias("dataset", "row_count"))
+
+
+def hunt_logs(
+    workspace: Workspace, access_paths: files.Paths = (), auth_paths: files.Paths = (), year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Parse and store either log or both, replace the detection report, and return its findings with all columns."""
+    logs_to_reports(workspace, access_paths, auth_paths, ("parse", "store", "hunt"), year)
+    return all_findings(workspace.detection_report())
