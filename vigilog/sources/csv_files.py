@@ -2,8 +2,8 @@
 
 import logging
 import re
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from vigilog.schemas import STRING, schema_of
 from vigilog.sources import files
-from vigilog.sources.positions import position
+from vigilog.sources.positions import assign_ids, position
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,24 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier export, and is left as it is")
 
 
+@contextmanager
+def _drafted(rows: DataFrame, path: str) -> Iterator[tuple[str, int]]:
+    """Write rows to a new folder beside `path`, and give that folder and their number to a block that publishes it."""
+    drafts = files.TemporaryFolder(rows.sparkSession, path[: path.rfind("/") + 1] or ".", ".draft")
+    draft, written = f"{drafts.path}/export", Observation()
+    try:
+        rows.observe(written, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS).csv(draft)
+        yield draft, written.get["rows"]
+    finally:
+        drafts.remove()
+    log.info("Wrote %d rows to %s", written.get["rows"], path)
+
+
+def _only_part(spark: SparkSession, folder: str) -> str:
+    (part,) = (name for name in files.list_names(spark, folder) if name.startswith("part-"))
+    return f"{folder}/{part}"
+
+
 def export_csv(rows: DataFrame, path: str, single_file: bool = False) -> int:
     """Write rows to a folder of CSV parts, in place of an earlier export only, and return their number.
 
@@ -47,23 +65,26 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False) -> int:
     task and is meant for small results. The earlier export stays until the new one is complete, and is then kept in
     `<path>.replaced/` for the storage's own clean-up.
     """
-    spark, path, written = rows.sparkSession, path.rstrip("/"), Observation()
+    spark, path = rows.sparkSession, path.rstrip("/")
     _require_replaceable(spark, path)
-    rows = (rows.coalesce(1) if single_file else rows).observe(written, F.count("*").alias("rows"))
-    drafts = files.TemporaryFolder(spark, path[: path.rfind("/") + 1] or ".", ".draft")
-    draft = f"{drafts.path}/export"
-    try:
-        rows.write.options(**_WRITE_OPTIONS).csv(draft)
+    with _drafted(rows.coalesce(1) if single_file else rows, path) as (draft, count):
         if single_file:
-            (part,) = (name for name in files.list_names(spark, draft) if name.startswith("part-"))
-            files.publish(spark, f"{draft}/{part}", f"{draft}/{SINGLE_PART}")
-        if files.exists(spark, path):
-            files.publish(spark, path, f"{path}.replaced/{time.time_ns()}")
-        files.publish(spark, draft, path)
-    finally:
-        drafts.remove()
-    log.info("Wrote %d rows to %s", written.get["rows"], path)
-    return written.get["rows"]
+            files.publish(spark, _only_part(spark, draft), f"{draft}/{SINGLE_PART}")
+        files.supersede(spark, draft, path)
+    return count
+
+
+def export_csv_file(rows: DataFrame, path: str) -> int:
+    """`export_csv` as one plain file, with a header even without rows, for tools that cannot read a folder.
+
+    A file has one writer, so a single task streams the finished rows into it. Larger results belong in a folder.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, path) and not files.is_file(spark, path):
+        raise FileExistsError(f"{path} is a folder, and is left as it is")
+    with _drafted(rows.coalesce(1), path) as (draft, count):
+        files.supersede(spark, _only_part(spark, draft), path)
+    return count
 
 
 def _can_split(spark: SparkSession, path: files.Paths) -> bool:
@@ -104,3 +125,12 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, in_order:
         # Spark reads the parts by size, not by name.
         records = records.select("*", position()).orderBy("position")
     return records.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def read_numbered_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of an exported file as (record_no, field_1, ...), from the header at 0. No field is null."""
+    path = files.literal(path)
+    options = dict(_READ_OPTIONS, header=False, lineSep="\n", multiLine=not _can_split(spark, path))
+    records = spark.read.options(**options).csv(path)
+    fields = (F.coalesce(name, F.lit("")).alias(f"field_{number}") for number, name in enumerate(records.columns, 1))
+    return assign_ids(records.select(*fields, position()), start=0, name="record_no")

@@ -1,6 +1,7 @@
 """Small operations on paths, through Hadoop, so that they work on every file system Spark can read."""
 
 import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -83,6 +84,19 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not rename {draft} to {path}")
 
 
+def supersede(spark: SparkSession, draft: str, path: str) -> None:
+    """`publish` in place of an earlier version, which is kept in `<path>.replaced/` or, on failure, put back."""
+    if not exists(spark, path):
+        return publish(spark, draft, path)
+    earlier = f"{path}.replaced/{time.time_ns()}"
+    publish(spark, path, earlier)
+    try:
+        publish(spark, draft, path)
+    except BaseException:
+        publish(spark, earlier, path)
+        raise
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
