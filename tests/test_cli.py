@@ -56,6 +56,19 @@ def test_a_host_with_one_log_gets_full_findings_and_stable_files(vigilog, data,
     assert "2026-03-03" in plan.read_text().split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_from_one_log_to_findings_cases_and_dashboard_files(vigilog, data, tmp_path):
+    assert "|/../x|   200|  512|" in vigilog("hunt", tmp_path, "--access", data / "access_lines")
+
+    cases = ("cases", tmp_path, "--directory", tmp_path / "none.csv")
+    assert vigilog(*cases).count("path_traversal_requests") == 2
+    assert "192.0.2.9" not in vigilog(*cases, "--since", "2026-03-04")
+
+    printed = vigilog("publish", tmp_path, tmp_path / "board")
+    assert "tableau_web_attacks.csv: 1 rows" in printed and "tableau_ssh_attacks.csv: 0 rows" in printed
+    vigilog("publish", tmp_path / "mistyped", tmp_path / "board", exit_code=1)
+    assert "/../x" in (tmp_path / "board" / "tableau_web_attacks.csv").read_text()
+
+
 def test_a_named_batch_is_stored_once(vigilog, tmp_path):
     records = ["ip,timestamp,method,url,status,bytes", "a,2026-03-03 10:00:00,GET,/only,200,1"]
     csv = write_log(tmp_path / "batch.csv", records)

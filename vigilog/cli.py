@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.catalog import QUERIES, STREAM_JOBS
+from vigilog.functions.times import HOUR
 from vigilog.learning import hostile_sources, malicious_requests
 from vigilog.learning import queries as learning
 from vigilog.operators.investigation.queries import run_sql
-from vigilog.plans import ingest, reports, scheduled_load, stages, summaries, upkeep
+from vigilog.plans import ingest, publishing, reports, scheduled_load, stages, summaries, upkeep
 from vigilog.plans.audit import Audit, append_directory, load_directory
+from vigilog.plans.cases import write_cases
 from vigilog.plans.workspace import Workspace
-from vigilog.schemas import DEFAULT_YEAR, DIRECTORY_FIELDS, KINDS_BY_TABLE, LOG_KINDS
+from vigilog.schemas import DEFAULT_YEAR, DIRECTORY_FIELDS, KINDS_BY_TABLE, LOG_KINDS, LogKind
 from vigilog.session import start_session
 from vigilog.sources.batch_tables import BatchId
 from vigilog.sources.csv_files import export_csv, read_records
-from vigilog.sources.datasets import period, read_tables
+from vigilog.sources.datasets import period, read_table, read_tables
 from vigilog.streaming.audit import AuditJob
 from vigilog.streaming.ingest import LineIngest
 from vigilog.streaming.inputs import follow_log_files, stream_parquet
@@ -55,6 +57,9 @@ def command(*options: tuple[tuple[str, ...], dict]) -> Callable:
 WORKSPACE = option("workspace", help="the folder that holds tables and reports")
 DATA = option("data", help="a folder of tables, such as WORKSPACE/tables")
 TABLE = option("table", choices=KINDS_BY_TABLE)
+ACCESS_LOGS = option("--access", nargs="+", default=(), help="web access log files, folders or patterns")
+AUTH_LOGS = option("--auth", nargs="+", default=(), help="SSH log files, folders or patterns")
+DIRECTORY = option("--directory", required=True, help="the employee directory CSV")
 YEAR = option("--year", type=int, default=DEFAULT_YEAR, help="the year of syslog dates (default: %(default)s)")
 SINCE = option("--since", type=datetime.fromisoformat, help="leave out the events before this time")
 UNTIL = option("--until", type=datetime.fromisoformat, help="leave out the events from this time on")
@@ -71,8 +76,8 @@ def _deliver(result: DataFrame, args: Namespace, name: str = "") -> None:
 
 @command(
     WORKSPACE,
-    option("--access", nargs="+", default=(), help="web access log files, folders or patterns"),
-    option("--auth", nargs="+", default=(), help="SSH log files, folders or patterns"),
+    ACCESS_LOGS,
+    AUTH_LOGS,
     option("--stages", nargs="+", choices=stages.STAGES, default=stages.STAGES),
     option("--single-file", action="store_true", help="write each dashboard CSV as the one file part-all.csv"),
     YEAR,
@@ -88,6 +93,45 @@ def run(spark: SparkSession, args: Namespace) -> None:
     manifest.show(truncate=False)
 
 
+@command(WORKSPACE, ACCESS_LOGS, AUTH_LOGS, YEAR, ROWS, OUT)
+def hunt(spark: SparkSession, args: Namespace) -> None:
+    """Store either log or both, and deliver each detection's findings with all their columns."""
+    workspace = Workspace(spark, args.workspace)
+    stages.hunt_logs(workspace, args.access, args.auth, args.year)
+    for name in reports.DETECTIONS:
+        _deliver(reports.full_findings(workspace.detection_report(), name), args, name)
+
+
+@command(WORKSPACE, option("folder", help="where the dashboard looks for its files"))
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the dashboard's three CSV files from the stored tables, under names that never change."""
+    published = publishing.publish_dashboards(spark, Workspace(spark, args.workspace).events, args.folder)
+    for path, rows in published.items():
+        print(f"{path}: {rows} rows")
+
+
+@command(
+    WORKSPACE,
+    DIRECTORY,
+    option("--gap", type=int, default=HOUR, help="the most seconds between linked findings (default: %(default)s)"),
+    SINCE,
+    UNTIL,
+    ROWS,
+    OUT,
+)
+def cases(spark: SparkSession, args: Namespace) -> None:
+    """Merge the findings in the stored tables into one case per address and attack, break-ins first."""
+    workspace = Workspace(spark, args.workspace)
+
+    def events(kind: LogKind) -> DataFrame:
+        return read_table(spark, workspace.tables_folder, kind.table)
+
+    with period(args.since, args.until):
+        found = write_cases(workspace, events, load_directory(spark, args.directory), args.gap)
+    _deliver(found.orderBy(F.desc("accounts_entered"), F.desc("findings"), "ip", "case_start"), args, "cases")
+    _deliver(workspace.case_findings().read().orderBy("ip", "finding_start", "event_id"), args, "findings")
+
+
 @command(WORKSPACE, option("--access", help="landing folder"), option("--auth", help="landing folder"), YEAR)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Store the log files that are new in the landing folders. Safe to run on a schedule and to rerun."""
@@ -165,7 +209,7 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     option("logs", nargs="+", help="system log files, folders or patterns"),
-    option("--directory", required=True, help="the employee directory CSV"),
+    DIRECTORY,
     option("--ip", help="audit this address only"),
     ROWS,
     OUT,
@@ -258,7 +302,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except stages.StageFailed as failure:
         log.error("%s: %s. Once that is put right, run again from that stage.", failure, failure.__cause__)
         return 1
-    except (OSError, ValueError, PySparkException) as error:
+    except (OSError, ValueError, PySparkException, publishing.PublicationFailed) as error:
         log.error("%s", error)
         return 1
     return 0
